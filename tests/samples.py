@@ -6,10 +6,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.extract import Sources
 from starloom.sources.catalog import RAW_COLUMNS
+from starloom.sources.database import OPERATIONAL_TABLES, ParquetExport
+from starloom.sources.reviews import ReviewFiles
 
 ARROW_TYPES = {
     "bigint": (pa.int64(), int),
@@ -57,6 +61,20 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_sources(spark: SparkSession, folder: Path, tables: dict[str, list[dict]]) -> Sources:
+    """The tables as their sources hold them: a database export with CamelCase names, and a CSV file."""
+    database = ParquetExport(str(folder / "export"))
+    for table in OPERATIONAL_TABLES:
+        rows, path = arrow_table(table.raw_name, tables[table.raw_name]), Path(database.path(table))
+        names = [name.title().replace("_Id", "ID").replace("_Ytd", "YTD").replace("_", "") for name in rows.column_names]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.rename_columns(names), path)
+    (folder / "reviews").mkdir()
+    pyarrow.csv.write_csv(arrow_table("product_rating", tables["product_rating"]), folder / "reviews" / "all.csv")
+    responses = raw_frame(spark, "rate_response", tables["rate_response"])
+    return Sources(database, ReviewFiles(str(folder / "reviews")), responses)
+
+
 def rows_of(name: str, *rows: tuple) -> list[dict]:
     return [dict(zip(RAW_COLUMNS[name], row)) for row in rows]
 
