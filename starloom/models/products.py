@@ -10,6 +10,7 @@ from starloom.functions.dates import day_or_today
 from starloom.functions.money import MONEY, or_zero
 from starloom.functions.text import blank_to_null, decode, or_not_available, parse_id, parse_score
 from starloom.operators.shape import conform
+from starloom.sources.catalog import Tables
 
 SCORES = ("rating_product", "rating_overall")
 
@@ -159,3 +160,10 @@ def product_dimension(stg_product: DataFrame) -> DataFrame:
     """The cleaned products under their published names and types. The id doubles as the key."""
     renamed = stg_product.withColumnsRenamed({"margin": "margin_pct", "sold_for": "sold_for_months"})
     return conform(renamed.withColumn("product_key", F.col("product_id")), DIM_PRODUCT_COLUMNS)
+
+
+def with_category(rows: DataFrame, raw: Tables) -> DataFrame:
+    """Add the `product_name` and hierarchy of each row's `product_id`. An unknown product is in 'N/A'."""
+    products = raw["product"].select("product_id", F.col("name").alias("product_name"), "product_subcategory_id")
+    listed = rows.join(products, "product_id", "left")
+    return with_hierarchy(listed, raw["product_subcategory"], raw["product_category"])

@@ -122,6 +122,16 @@ def sales_orders(headers: DataFrame, details: DataFrame) -> DataFrame:
     return totals_per_order(details).join(shipped_orders(headers), "sales_order_id")
 
 
+def order_measures() -> list[Column]:
+    """Aggregates over `sales_orders`: `line_count`, `order_count`, `units` and `revenue`."""
+    return [
+        F.sum("line_count").alias("line_count"),
+        F.count("*").alias("order_count"),
+        F.sum("units").alias("units"),
+        total("revenue").alias("revenue"),
+    ]
+
+
 def clean_sales(headers: DataFrame, details: DataFrame) -> DataFrame:
     """One row per line of a shipped order, with 0 for missing figures. Header amounts repeat on each line."""
     filled = sales_lines(headers, details).withColumns({name: or_zero(name) for name in LINE_FIGURES})
