@@ -66,6 +66,10 @@ class Table:
         self.location = location
         self._folder = Folder(spark, location)
 
+    def companion(self, purpose: str) -> "Table":
+        """A table beside this one, for a job's own bookkeeping."""
+        return Table(self.spark, f"{self.name}_{purpose}", f"{self.location}_{purpose}")
+
     def exists(self) -> bool:
         return self._latest() is not None
 
