@@ -35,6 +35,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends. Only for one that it has created."""
+        self._fs.deleteOnExit(self._path(""))
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
         target = self._path(name)

@@ -4,6 +4,8 @@ Spark drops decimal places from a product whose type would need more than 38 dig
 that again can be off by one in the last place. The factors below are narrowed so that it fits.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,18 +17,33 @@ TOTAL = "decimal(28,4)"
 RATE = "decimal(10,4)"
 PUBLISHED_RATE = "decimal(12,6)"
 
+# The smallest amount that money columns can hold.
+UNIT = Decimal("0.0001")
+
 # How a rate compares with the one published before it.
 INCREASE, DECREASE, STABLE, UNKNOWN = RATE_DIRECTIONS = ("INCREASE", "DECREASE", "STABLE", "UNKNOWN")
 
 
 def or_zero(number: ColumnOrName) -> Column:
-    return F.coalesce(number, F.lit(0))
+    """0 in place of null. The narrowest integer type is used, so that the number keeps its own."""
+    return F.coalesce(number, F.expr("tinyint(0)"))
+
+
+def to_units(amount: ColumnOrName) -> Column:
+    """An amount as a whole number of units of 0.0001, for arithmetic that must not round."""
+    return (as_column(amount) * int(1 / UNIT)).cast("decimal(19,0)")
+
+
+def from_units(units: ColumnOrName) -> Column:
+    return (as_column(units) * UNIT).cast(MONEY)
 
 
 def line_amount(quantity: ColumnOrName, price: ColumnOrName, discount: ColumnOrName) -> Column:
     """Quantity times price less the discount fraction, to four places. Nulls count as 0."""
-    gross = (or_zero(quantity) * or_zero(price)).cast("decimal(26,4)")
-    return (gross * (1 - or_zero(discount)).cast("decimal(11,4)")).cast(TOTAL)
+    quantity, price, discount = as_column(quantity), as_column(price), as_column(discount)
+    discounted = (price * (quantity * (1 - discount)).cast(AMOUNT)).cast(TOTAL)
+    # Most lines have no discount, and are spared a multiplication and the rounding.
+    return or_zero(F.when(discount != 0, discounted).otherwise((price * quantity).cast(TOTAL)))
 
 
 def apply_rate(amount: ColumnOrName, rate: ColumnOrName, result_type: str = TOTAL) -> Column:

@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions import ColumnOrName
+from starloom.functions import ColumnOrName, as_column
 from starloom.functions.dates import month_boundaries
 from starloom.functions.money import or_zero
-from starloom.functions.text import NOT_AVAILABLE, blank_to_null, clean_code, or_not_available
+from starloom.functions.text import NOT_AVAILABLE, clean_code
 
 # Unit conversion factors.
 CM_PER_INCH = Decimal("2.54")
@@ -33,17 +33,18 @@ def metric_size(size: ColumnOrName, unit: ColumnOrName, strict: bool = False) ->
 
     An inch size that is not a number gives null, or fails the job if `strict`.
     """
-    text = blank_to_null(size)
+    text = F.trim(size)
     centimetres = F.round(text.try_cast("decimal(34,14)") * CM_PER_INCH, 2)
     converted = F.regexp_replace(centimetres.cast("string"), r"\.?0+$", "")
     if strict:
         converted = F.coalesce(converted, F.raise_error(F.concat(F.lit("inch size is not a number: "), text)))
-    return F.when(text.isNull(), NOT_AVAILABLE).when(clean_code(unit) == "IN", converted).otherwise(text)
+    metric = F.when(clean_code(unit) == "IN", converted).otherwise(text)
+    return F.when(text != "", metric).otherwise(NOT_AVAILABLE)
 
 
 def metric_size_unit(unit: ColumnOrName) -> Column:
-    code = or_not_available(clean_code(unit))
-    return F.when(code == "IN", "CM").otherwise(code)
+    code = clean_code(unit)
+    return F.when(code == "IN", "CM").when(code != "", code).otherwise(NOT_AVAILABLE)
 
 
 def metric_weight(weight: ColumnOrName, unit: ColumnOrName) -> Column:
@@ -54,7 +55,7 @@ def metric_weight(weight: ColumnOrName, unit: ColumnOrName) -> Column:
 
 def metric_weight_unit(unit: ColumnOrName) -> Column:
     """'KG' wherever a unit is given. The raw code report lists the units that this mislabels."""
-    return F.nvl2(blank_to_null(unit), F.lit("KG"), F.lit(NOT_AVAILABLE))
+    return F.when(F.trim(unit) != "", "KG").otherwise(NOT_AVAILABLE)
 
 
 def unit_profit(price: ColumnOrName, cost: ColumnOrName) -> Column:
@@ -64,15 +65,14 @@ def unit_profit(price: ColumnOrName, cost: ColumnOrName) -> Column:
 
 def margin_percent(price: ColumnOrName, cost: ColumnOrName) -> Column:
     """The profit as a percentage of the price, unrounded; 0 unless the price is above 0."""
-    return or_zero(F.when(or_zero(price) > 0, F.try_divide(unit_profit(price, cost) * 100, price)))
+    return or_zero(F.when(as_column(price) > 0, F.try_divide(unit_profit(price, cost) * 100, price)))
 
 
 def price_tier(price: ColumnOrName) -> Column:
     """The tier of a list price. A price of 0 or null means not for sale and has no tier."""
-    price = or_zero(price)
-    tier = F.when(price == 0, NOT_AVAILABLE)
+    tier = F.when(or_zero(price) == 0, NOT_AVAILABLE)
     for label, limit in zip(PRICE_TIERS, PRICE_TIER_LIMITS):
-        tier = tier.when(price < limit, label)
+        tier = tier.when(as_column(price) < limit, label)
     return tier.otherwise(PRICE_TIERS[-1])
 
 

@@ -25,8 +25,8 @@ def or_not_available(text: ColumnOrName) -> Column:
 
 
 def clean_code(code: ColumnOrName) -> Column:
-    """A code trimmed and in upper case; null if blank."""
-    return F.upper(blank_to_null(code))
+    """A code trimmed and in upper case."""
+    return F.upper(F.trim(code))
 
 
 def decode(code: ColumnOrName, labels: Mapping[str, str]) -> Column:

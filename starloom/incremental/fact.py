@@ -10,7 +10,7 @@ from starloom.functions.money import AMOUNT
 from starloom.incremental.loads import BACKFILL_UNTIL, next_load
 from starloom.models.rates import daily_rates
 from starloom.models.sales import FACT_SALES_COLUMNS, clean_sales, distinct_lines, in_pln, sales_fact
-from starloom.operators.merge import cached
+from starloom.operators.merge import cached, within_range_of
 from starloom.operators.shape import conform, stack
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables, raw_tables
@@ -36,16 +36,17 @@ def merge_sales_fact(table: Table, raw: Tables, until: datetime | None = None) -
         table.replace(changes, ORDER_MONTH, load.progress)
         return
 
-    changed_keys = [
-        load.new(raw["sales_order_header"]).select("sales_order_id"),
-        load.new(raw["sales_order_detail"]).selectExpr("sales_order_detail_id AS sales_fact_key"),
-    ]
+    changed_keys = {
+        "sales_order_id": load.new(raw["sales_order_header"]).select("sales_order_id"),
+        "sales_fact_key": load.new(raw["sales_order_detail"]).selectExpr("sales_order_detail_id AS sales_fact_key"),
+    }
+    stored = table.read()
+    outdated = (within_range_of(stored, keys, key).join(keys, key, "left_semi") for key, keys in changed_keys.items())
     with cached(changes):
-        outdated = (table.read().join(keys, keys.columns, "left_semi") for keys in changed_keys)
         months = table.partitions_of(stack([changes, *outdated]))
         kept = table.read(months)
-        for keys in changed_keys:
-            kept = kept.join(keys, keys.columns, "left_anti")
+        for key, keys in changed_keys.items():
+            kept = kept.join(keys, key, "left_anti")
         table.replace_partitions(kept.unionByName(changes), months, load.progress)
 
 
@@ -61,7 +62,11 @@ def fact_sales_incremental_merge(
 
 
 def _at_current_rates(fact: DataFrame, daily: DataFrame) -> DataFrame:
-    stored = {"usd_pln_rate": "old_rate", "rate_change_direction": "old_direction", "line_total_pln": "old_line_total_pln"}
+    stored = {
+        "usd_pln_rate": "old_rate",
+        "rate_change_direction": "old_direction",
+        "line_total_pln": "old_line_total_pln",
+    }
     return in_pln(fact.withColumnsRenamed(stored), day_of_key("order_date_key"), daily)
 
 

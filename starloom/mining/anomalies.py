@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero, total
-from starloom.models.products import with_category
-from starloom.models.sales import sales_lines
+from starloom.models.sales_data import SalesData
 from starloom.operators.series import fill_gaps, span_of
 from starloom.scratch import materialize
-from starloom.sources.catalog import raw_tables
 
 SERIES = ["grain", "territory_id", "category_name"]
 GRAINS = ["territory_category", "territory", "category", "total"]
@@ -78,5 +76,5 @@ def revenue_alerts(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 def sales_anomaly_alerts(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """Alerts on the daily revenue of each territory and category, and of their subtotals."""
-    raw = raw_tables(spark, data_dir)
-    return revenue_alerts(with_category(sales_lines(raw["sales_order_header"], raw["sales_order_detail"]), raw), threshold)
+    sales = SalesData(spark, data_dir)
+    return revenue_alerts(sales.with_category(sales.lines), threshold)

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import ratio
-from starloom.models.sales import sales_lines
+from starloom.models.sales_data import SalesData
 from starloom.operators.components import connected_components
 from starloom.operators.itemsets import frequent_items, frequent_pairs, frequent_sets
 from starloom.scratch import materialize
-from starloom.sources.catalog import Tables, raw_tables
 
 
-def basket_members(raw: Tables) -> DataFrame:
-    """One row per `basket` and `item`."""
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
-    return materialize(lines.selectExpr("sales_order_id AS basket", "product_id AS item").distinct())
+def basket_members(purchases: DataFrame) -> DataFrame:
+    """Distinct rows of an order and a product, as `basket` and `item`."""
+    return purchases.selectExpr("sales_order_id AS basket", "product_id AS item")
+
+
+def _all_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(basket_members(SalesData(spark, data_dir).purchases))
 
 
 def product_pairs(members: DataFrame, min_orders: int) -> DataFrame:
@@ -29,7 +31,7 @@ def product_pairs(members: DataFrame, min_orders: int) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Pairs of products that are ordered together, with confidence and lift, for cross-selling."""
-    members = basket_members(raw_tables(spark, data_dir))
+    members = _all_members(spark, data_dir)
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     return product_pairs(members, min_orders).withColumns(
         {
@@ -42,7 +44,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 20, max_size: int = 4) -> DataFrame:
     """The sets of 2 to `max_size` products that at least `min_orders` baskets hold, as candidates for bundles."""
-    sets = frequent_sets(basket_members(raw_tables(spark, data_dir)), min_orders, max_size)
+    sets = frequent_sets(_all_members(spark, data_dir), min_orders, max_size)
     products = (F.get("items", at).alias(f"product_{at + 1}") for at in range(max_size))
     return sets.select(*products, F.size("items").alias("set_size"), F.col("baskets").alias("order_count"))
 
@@ -55,7 +57,7 @@ def product_affinity_groups(
     Two products are linked if they share `min_orders` baskets, and these are `min_overlap_percent`
     of those that hold either. A family is named by its smallest id; an unlinked product is its own.
     """
-    members = basket_members(raw_tables(spark, data_dir))
+    members = _all_members(spark, data_dir)
     overlaps = f"100 * pair_orders >= {min_overlap_percent} * (orders_a + orders_b - pair_orders)"
     links = product_pairs(members, min_orders).where(overlaps).selectExpr("product_a AS a", "product_b AS b")
     products = members.selectExpr("item AS node").distinct()

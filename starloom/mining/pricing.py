@@ -1,11 +1,14 @@
-"""What prices and discounts reveal. Copies of an order line count once."""
+"""What prices and discounts reveal.
+
+Copies of an order line count once. The raw lines are read, since staging turns missing figures into 0.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero
-from starloom.models.products import with_category
 from starloom.models.sales import distinct_lines, sales_lines
+from starloom.models.sales_data import SalesData
 from starloom.operators.trimming import trimmed_values
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
@@ -24,9 +27,9 @@ def unit_price_outliers(spark: SparkSession, data_dir: str, sigmas: int = 3) ->
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of quantity on discount per category and channel; null if discounts never vary."""
-    raw = raw_tables(spark, data_dir)
-    details = distinct_lines(raw["sales_order_detail"].where(F.isnotnull("order_qty")))
-    lines = with_category(sales_lines(raw["sales_order_header"], details), raw)
+    sales = SalesData(spark, data_dir)
+    details = distinct_lines(sales.raw["sales_order_detail"].where(F.isnotnull("order_qty")))
+    lines = sales.with_category(sales_lines(sales.raw["sales_order_header"], details))
     quantity, discount = F.col("order_qty"), or_zero("unit_price_discount").cast("double")
 
     def varies(value: Column) -> Column:

@@ -5,75 +5,85 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
-from starloom.mining.baskets import product_pairs
-from starloom.models.sales import sales_lines
+from starloom.concurrency import call_together
+from starloom.mining.baskets import basket_members, product_pairs
+from starloom.models.calendar import OPEN_YEAR_START
+from starloom.models.sales_data import SalesData
 from starloom.operators.ranking import dense_index, first_rows
 from starloom.operators.shape import stack
 from starloom.scratch import materialize
-from starloom.sources.catalog import raw_tables
 
 # Added to a product's baskets when judging its partners, so that a rare product's count for less.
 SHRINKAGE_BASKETS = 10
-RANKS_PER_ROW = 1_000
+PLACES_PER_ROW = 1_000
 
+CUSTOMER_AND_PRODUCT = ["customer_id", "product_id"]
 
-def similar_products(purchases: DataFrame, min_orders: int, neighbours: int) -> DataFrame:
-    """The nearest-neighbour model: per `product_id`, the `partner`s most often in its baskets, by `affinity`."""
-    pairs = product_pairs(purchases.selectExpr("sales_order_id AS basket", "product_id AS item"), min_orders)
-    directions = (
-        f"struct(product_{own} AS product_id, product_{other} AS partner, "
-        f"pair_orders / (orders_{own} + {SHRINKAGE_BASKETS}) AS affinity)"
-        for own, other in ("ab", "ba")
-    )
-    partners = pairs.selectExpr(f"inline(array({', '.join(directions)}))")
-    return first_rows(partners, ["product_id"], [F.desc("affinity"), "partner"], neighbours, "rank").drop("rank")
+
+def association_rules(purchases: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
+    """Every rule "who orders `product_id` also orders `partner`" that has enough orders and `confidence`."""
+
+    def rule(own: str, other: str) -> str:
+        confidence = f"pair_orders / (orders_{own} + {SHRINKAGE_BASKETS})"
+        return f"struct(product_{own} AS product_id, product_{other} AS partner, {confidence} AS confidence)"
+
+    pairs = product_pairs(basket_members(purchases), min_orders)
+    rules = pairs.selectExpr(f"inline(array({rule('a', 'b')}, {rule('b', 'a')}))")
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def popular_candidates(owned: DataFrame, n: int) -> DataFrame:
     """Enough of the best-selling products for each customer to find `n` new ones among them.
 
     Someone who owns m products needs the first m + n, so the candidates grow with the purchases and
-    not with customers times products. Scores are below 0, and so below those of the model.
+    not with customers times products. Scores are below 0, and so below those that rules give.
     """
-    buyers = owned.groupBy("product_id").count()
-    bestsellers = dense_index(buyers, [F.desc("count"), "product_id"], "place").drop("count")
-    needs = owned.groupBy("customer_id").agg((F.count("*") + n).alias("places"))
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    bestsellers = dense_index(buyers, [F.desc("buyers"), "product_id"], "place").drop("buyers")
+    needs = owned.groupBy("customer_id").agg((F.count("*") + n - 1).alias("last_place"))
     # Two steps, so that the places of a customer who owns most of the catalogue are never one array.
-    stretches = needs.withColumn("start", F.expr(f"explode(sequence(0, places - 1, {RANKS_PER_ROW}))")).hint("rebalance")
-    places = stretches.withColumn("place", F.expr(f"explode(sequence(start, least(start + {RANKS_PER_ROW}, places) - 1))"))
-    return places.join(bestsellers, "place").selectExpr("customer_id", "product_id", "1 / (place + 2) - 1 AS score")
+    starts = F.explode(F.sequence(F.lit(0), "last_place", F.lit(PLACES_PER_ROW)))
+    stretch = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, "last_place"))
+    places = needs.withColumn("start", starts).hint("rebalance").withColumn("place", F.explode(stretch))
+    return places.join(bestsellers, "place").selectExpr(*CUSTOMER_AND_PRODUCT, "1 / (place + 2) - 1 AS score")
 
 
-def recommend(purchases: DataFrame, n: int = 10, min_orders: int = 3, neighbours: int = 20) -> DataFrame:
+def recommend(purchases: DataFrame, n: int = 10, min_orders: int = 3, min_confidence: float = 0.05) -> DataFrame:
     """The `n` best products for each customer among those they have not bought.
 
     `purchases` holds distinct rows of `customer_id`, `sales_order_id` and `product_id`. A product
-    scores its summed affinity to what the customer owns, weighted by how often they ordered each.
-    Products that the model says nothing about follow, by their number of buyers.
+    scores the confidence of every rule that leads to it from what the customer owns, weighted by how
+    often they ordered that. Products that no rule leads to follow, by their number of buyers.
     """
-    owned, model = run_together(
+
+    def owned_and_popular() -> tuple[DataFrame, DataFrame]:
+        counted = materialize(purchases.groupBy(*CUSTOMER_AND_PRODUCT).agg(F.count("*").alias("orders")))
+        return counted, popular_candidates(counted, n)
+
+    (owned, popular), rules = call_together(
         purchases.sparkSession,
-        lambda derive: materialize(derive()),
-        [purchases.groupBy("customer_id", "product_id").count, lambda: similar_products(purchases, min_orders, neighbours)],
+        owned_and_popular,
+        lambda: materialize(association_rules(purchases, min_orders, min_confidence)),
+    )
+    votes = owned.join(rules, "product_id").selectExpr(
+        "customer_id", "partner AS product_id", "orders * confidence AS vote"
+    )
+    scored = (
+        stack([votes, popular, owned])
+        .groupBy(*CUSTOMER_AND_PRODUCT)
+        .agg(F.coalesce(F.sum("vote"), F.max("score")).alias("score"), F.sum("orders").alias("orders"))
     )
-    related = owned.join(model, "product_id").selectExpr("customer_id", "partner AS product_id", "count * affinity AS vote")
-    excluded = owned.selectExpr("customer_id", "product_id", "true AS is_owned")
-    candidates = stack([related, popular_candidates(owned, n), excluded]).groupBy("customer_id", "product_id")
-    scored = candidates.agg(F.coalesce(F.sum("vote"), F.max("score")).alias("score"), F.count("is_owned").alias("owned"))
-    new = scored.where("owned = 0").drop("owned")
+    new = scored.where(F.isnull("orders")).drop("orders")
     return first_rows(new, ["customer_id"], [F.desc("score"), "product_id"], n, "recommendation_rank")
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, test_from: date = date(2014, 1, 1), n: int = 10
+    spark: SparkSession, data_dir: str, test_from: date = OPEN_YEAR_START, n: int = 10
 ) -> DataFrame:
     """Recommendations learned from the orders before `test_from`, and whether each was bought from then on."""
-    raw = raw_tables(spark, data_dir)
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
-    keys = ["customer_id", "product_id"]
     later = (F.col("order_date") >= test_from).alias("bought_later")
-    purchases = materialize(lines.select(*keys, "sales_order_id", later).distinct())
+    purchases = materialize(SalesData(spark, data_dir).purchases.select(*CUSTOMER_AND_PRODUCT, "sales_order_id", later))
     outcomes = purchases.where("bought_later").drop("sales_order_id").distinct()
-    tested = recommend(purchases.where("NOT bought_later"), n).join(outcomes, keys, "left").fillna(False, "bought_later")
+    recommended = recommend(purchases.where("NOT bought_later"), n)
+    tested = recommended.join(outcomes, CUSTOMER_AND_PRODUCT, "left").fillna(False, "bought_later")
     return tested.select("customer_id", "recommendation_rank", "product_id", "score", "bought_later")

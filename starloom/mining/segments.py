@@ -5,9 +5,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.models.sales_data import SalesData
 from starloom.reports.customers import customer_totals
 from starloom.scratch import materialize
-from starloom.sources.catalog import raw_tables
 
 
 def standard_features(totals: DataFrame) -> DataFrame:
@@ -29,8 +29,7 @@ def standard_features(totals: DataFrame) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
     """Every customer with a sale, placed in one of `segments` k-means clusters by recency, frequency and spend."""
-    raw = raw_tables(spark, data_dir)
-    customers = standard_features(materialize(customer_totals(raw["sales_order_header"], raw["sales_order_detail"])))
+    customers = standard_features(materialize(customer_totals(SalesData(spark, data_dir).orders)))
     features = customers.drop("customer_id").columns
     # k-means needs at least two different points.
     if customers.where(F.greatest(*features) > 0).isEmpty():

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero
+from starloom.models.calendar import OPEN_YEAR_START
 from starloom.models.sales import shipped_orders, totals_per_order
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
@@ -37,13 +38,14 @@ def score_late_risk(history: DataFrame, orders: DataFrame) -> DataFrame:
     cases = materialize(history.withColumns(features).groupBy(*features, F.expr("int(is_late) AS label")).count())
     if cases.isEmpty():
         return orders.withColumn("late_probability", F.lit(0.5))
-    encoder = FeatureHasher(numFeatures=1 << 14, inputCols=[*features], categoricalCols=[*features], outputCol="features")
+    names = list(features)
+    encoder = FeatureHasher(numFeatures=1 << 14, inputCols=names, categoricalCols=names, outputCol="features")
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
     scored = learner.fit(encoder.transform(cases)).transform(encoder.transform(orders.withColumns(features)))
     return scored.select(*orders.columns, vector_to_array("probability")[1].alias("late_probability"))
 
 
-def late_shipment_risk(spark: SparkSession, data_dir: str, test_from: date = date(2014, 1, 1)) -> DataFrame:
+def late_shipment_risk(spark: SparkSession, data_dir: str, test_from: date = OPEN_YEAR_START) -> DataFrame:
     """The risk of each shipped order from `test_from` on, learned from those before, beside what happened."""
     raw = raw_tables(spark, data_dir)
     shipped = shipped_orders(raw["sales_order_header"]).where(F.isnotnull("ship_date"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.models.calendar import CLOSING_DAY, date_dimension, sales_days
 from starloom.models.products import clean_products, product_dimension
 from starloom.models.rates import SALES_CURRENCY, daily_rates, rates_on_sales_days
-from starloom.models.sales import clean_sales, sales_fact
+from starloom.models.sales import clean_sales, sales_fact, sales_orders
 from starloom.models.salespeople import clean_salespeople, salesperson_dimension
 from starloom.models.territories import clean_territories, territory_dimension
 from starloom.sources.catalog import LazyTables, Tables, raw_tables
@@ -83,6 +83,9 @@ def derived_models(raw: Tables, options: ModelOptions = ModelOptions()) -> Table
     models = warehouse_models(options)
 
     def derive(name: str) -> DataFrame:
+        if name == "stg_date":
+            # Orders span the same days as their lines, and are fewer to join.
+            return sales_days(sales_orders(raw["sales_order_header"], raw["sales_order_detail"]))
         if name == "fact_sales":
             # The staged rates are cut to the sales range, which would take a second pass over the sales.
             rates = daily_rates(raw["currency_rate_data"], options.currency, options.ignore_case)
@@ -99,9 +102,12 @@ def stored_models(warehouse: Warehouse) -> Tables:
     return LazyTables(lambda name: warehouse.read(models[name].table))
 
 
+def is_built(warehouse: Warehouse) -> bool:
+    """Whether a build has got as far as the fact, which comes last."""
+    return warehouse.table(f"{MAIN}.fact_sales").exists()
+
+
 def open_models(spark: SparkSession, data_dir: str, options: ModelOptions = AT_CLOSING) -> Tables:
     """The stored models if `data_dir` is a built warehouse; otherwise plans over its raw tables."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.table(f"{MAIN}.fact_sales").exists():
-        return stored_models(warehouse)
-    return derived_models(raw_tables(spark, data_dir), options)
+    return stored_models(warehouse) if is_built(warehouse) else derived_models(raw_tables(spark, data_dir), options)

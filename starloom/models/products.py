@@ -10,7 +10,6 @@ from starloom.functions.dates import day_or_today
 from starloom.functions.money import MONEY, or_zero
 from starloom.functions.text import blank_to_null, decode, or_not_available, parse_id, parse_score
 from starloom.operators.shape import conform
-from starloom.sources.catalog import Tables
 
 SCORES = ("rating_product", "rating_overall")
 
@@ -88,13 +87,12 @@ def rating_totals(reviews: DataFrame) -> DataFrame:
     Totals of different batches of reviews can be added up, which means cannot.
     """
     parsed = reviews.select(parse_id("productid").alias("product_id"), *(parse_score(s).alias(s) for s in SCORES))
-    totals = parsed.groupBy("product_id").agg(
-        F.count("product_id").alias("review_count"),
+    products = parsed.where(F.isnotnull("product_id")).groupBy("product_id")
+    return products.agg(
+        F.count("*").alias("review_count"),
         *(F.sum(score).alias(f"{score}_sum") for score in SCORES),
         *(F.count(score).alias(f"{score}_count") for score in SCORES),
     )
-    # Filtering on the count drops the group of unreadable ids without parsing every id twice.
-    return totals.where("review_count > 0")
 
 
 def rating_means(totals: DataFrame) -> DataFrame:
@@ -141,7 +139,7 @@ def clean_products(
             "weight_kg": attribute.metric_weight("weight", "weight_unit_measure_code"),
             "weight_unit": attribute.metric_weight_unit("weight_unit_measure_code"),
             **{column: decode(column, labels) for column, labels in attribute.CODE_LABELS.items()},
-            "profit": attribute.unit_profit("list_price", "standard_cost"),
+            "profit": F.round(attribute.unit_profit("list_price", "standard_cost"), 2),
             "margin": attribute.margin_percent("list_price", "standard_cost"),
             "discrete_price": attribute.price_tier("list_price"),
             "active": attribute.lifecycle("sell_end_date", "discontinued_date"),
@@ -160,10 +158,3 @@ def product_dimension(stg_product: DataFrame) -> DataFrame:
     """The cleaned products under their published names and types. The id doubles as the key."""
     renamed = stg_product.withColumnsRenamed({"margin": "margin_pct", "sold_for": "sold_for_months"})
     return conform(renamed.withColumn("product_key", F.col("product_id")), DIM_PRODUCT_COLUMNS)
-
-
-def with_category(rows: DataFrame, raw: Tables) -> DataFrame:
-    """Add the `product_name` and hierarchy of each row's `product_id`. An unknown product is in 'N/A'."""
-    products = raw["product"].select("product_id", F.col("name").alias("product_name"), "product_subcategory_id")
-    listed = rows.join(products, "product_id", "left")
-    return with_hierarchy(listed, raw["product_subcategory"], raw["product_category"])

@@ -14,6 +14,7 @@ IN_PROCESS, APPROVED, BACKORDERED, REJECTED, SHIPPED, CANCELLED = ORDER_STATUSES
 
 ORDER_DATES = ("order_date", "due_date", "ship_date")
 ORDER_AMOUNTS = ("sub_total", "tax_amt", "freight", "total_due")
+ORDER_COLUMNS = (*ORDER_DATES, "online_order_flag", "customer_id", "sales_person_id", "territory_id", *ORDER_AMOUNTS)
 LINE_FIGURES = ("order_qty", "unit_price", "unit_price_discount")
 
 STG_SALES_ORDER_COLUMNS = {
@@ -109,17 +110,18 @@ def line_measures() -> list[Column]:
     ]
 
 
-def totals_per_order(details: DataFrame) -> DataFrame:
-    return priced_lines(details).groupBy("sales_order_id").agg(*line_measures())
+def totals_per_order(details: DataFrame, *by: str) -> DataFrame:
+    """The `line_measures` of each order, or of each part of it that the line columns `by` tell apart."""
+    return priced_lines(details).groupBy("sales_order_id", *by).agg(*line_measures())
 
 
-def sales_orders(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Shipped orders that have lines, with the `line_measures` of each.
+def sales_orders(headers: DataFrame, details: DataFrame, *by: str) -> DataFrame:
+    """The `totals_per_order` of the shipped orders, with the columns of their header.
 
     Lines are added up before they meet their header, so the shuffle carries about one row per
     order, a huge order costs no more than a small one, and counting orders needs no distinct.
     """
-    return totals_per_order(details).join(shipped_orders(headers), "sales_order_id")
+    return totals_per_order(details, *by).join(shipped_orders(headers), "sales_order_id")
 
 
 def order_measures() -> list[Column]:

@@ -1,34 +1,27 @@
 """Splitting a group's amounts over its rows, so that the shares add up exactly."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import MONEY
+from starloom.functions.money import from_units, to_units
 from starloom.operators.ranking import running_totals, window_totals
 
-UNITS_PER_WHOLE = 10_000
-
 
 def allocate(
-    rows: DataFrame, group: str, item: str, weight: Column, amounts: Mapping[str, str], oversized: DataFrame | None
+    rows: DataFrame, group: str, item: str, weight: Column, amounts: Mapping[str, str], small_groups: bool = False
 ) -> DataFrame:
-    """Add each row's share of amounts that all rows of its group repeat. `amounts` names them by result.
+    """Replace amounts that all rows of a group repeat by each row's share. `amounts` names them by result.
 
     Shares follow the weights, which are not negative; if all are 0, the rows share equally. A row
-    gets the truncated share of all rows up to it, less that of the rows before it. So no share is
-    off by a whole 0.0001, and nothing is left over.
+    gets the truncated share of all rows up to its `item`, less that of the rows before it. So no
+    share is off by a whole 0.0001, and nothing is left over.
 
-    The groups listed in `oversized` are spread over several tasks.
+    A group is spread over several tasks, unless the caller has made sure of `small_groups`.
     """
-    sums = {"weight": (weight * UNITS_PER_WHOLE).cast("decimal(28,0)"), "rows": F.lit(1)}
-    if oversized is None:
-        weighed = window_totals(rows, [group], [item], sums)
-    else:
-        ordinary = window_totals(rows.join(oversized, group, "left_anti"), [group], [item], sums)
-        weighed = ordinary.unionByName(running_totals(rows.join(oversized, group, "left_semi"), [group], [item], sums))
+    sums = {"weight": to_units(weight), "rows": F.lit(1)}
+    weighed = (window_totals if small_groups else running_totals)(rows, [group], [item], sums)
 
     def by_weight_or_equally(weighted: Column, equal: Column) -> Column:
         return F.when(F.col("weight_total") > 0, weighted).otherwise(equal)
@@ -38,12 +31,13 @@ def allocate(
             "_own": by_weight_or_equally(sums["weight"], sums["rows"]),
             "_before": by_weight_or_equally(F.col("weight_before"), F.col("rows_before")),
             "_total": by_weight_or_equally(F.col("weight_total"), F.col("rows_total")),
+            **{amount: to_units(amount) for amount in amounts.values()},
         }
     )
 
-    def share(amount: str) -> Column:
-        units = f"cast({amount} * {UNITS_PER_WHOLE} AS decimal(19,0))"
-        own_units = F.expr(f"{units} * (_before + _own) div _total - {units} * _before div _total")
-        return (own_units * (1 / Decimal(UNITS_PER_WHOLE))).cast(MONEY)
+    def share(units: str) -> Column:
+        # `div` would do too, but takes several times as long on decimals.
+        return from_units(F.expr(f"bigint({units} * (_before + _own) / _total) - bigint({units} * _before / _total)"))
 
-    return parts.select(*rows.columns, *(share(amount).alias(name) for name, amount in amounts.items()))
+    shares = {name: share(amount) for name, amount in amounts.items()}
+    return parts.withColumns(shares).select(*rows.columns, *shares).drop(*amounts.values())

@@ -1,14 +1,14 @@
 """Exact counts of the items that occur together in baskets of any size.
 
-Pairing up a whole basket takes time in the square of its size, so that is never done:
+Pairing up a whole basket takes time in the square of its size, so three steps keep that in check:
 
 * Callers pass only items that are frequent by themselves.
 * A pair needs `min_baskets` baskets, so it still shows up if each item is withheld from
   `min_baskets - 1` of the largest baskets it is in (prefix filtering, Chaudhuri et al., 2006).
   That empties a giant basket. It is only looked into afterwards, for the few candidate pairs
   that it could lift over the threshold.
-* Whatever is left of a large basket is cut into blocks of about `block_size` items, which are
-  matched in different tasks. No row or task ever holds more of a basket than that.
+* Whatever is left of a large basket is cut into blocks of about `block_size` items. Two blocks
+  meet in a tile of their own, so no join key ever stands for more of a basket than that.
 
 Larger sets are grown the same way: a set of k + 1 items is a frequent pair among the baskets that
 share a stem of k - 1 items (Zaki, 2000).
@@ -41,7 +41,9 @@ def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     return _counted(members, ["item"], min_baskets)
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, stem: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> Pairs:
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, stem: Sequence[str] = (), block_size: int = BLOCK_SIZE
+) -> Pairs:
     """The pairs that at least `min_baskets` baskets hold, from distinct rows of `basket` and `item`.
 
     With `stem` columns, each of their values is a collection of baskets of its own.
@@ -49,22 +51,15 @@ def frequent_pairs(members: DataFrame, min_baskets: int, stem: Sequence[str] = (
     basket, item, pair = [*stem, "basket"], [*stem, "item"], [*stem, "item_a", "item_b"]
     large = oversized_groups(members, basket, block_size)
     if large is None:
-        occurrences = _pairs_in_blocks(_blocks(members.withColumn("slack", F.lit(0)), basket), basket).drop("slack")
+        occurrences = _pairs_in_tiles(_one_tile(members).withColumn("slack", F.lit(0)), basket).drop("slack")
         return Pairs(_counted(occurrences, pair, min_baskets), occurrences)
 
     in_large = materialize(members.join(large, basket))
     largest = first_rows(in_large, item, [F.desc("group_size"), "basket"], min_baskets - 1, "rank")
     withheld = materialize(largest.groupBy(*item).agg(F.collect_list("basket").alias("withheld_from")))
-
-    def with_slack(rows: DataFrame) -> DataFrame:
-        """Drop the withheld rows. An item's `slack` is how many of its baskets go uncounted for that."""
-        marked = rows.join(withheld, item, "left").withColumn("withheld_from", F.coalesce("withheld_from", F.array()))
-        return marked.where("NOT array_contains(withheld_from, basket)").withColumn("slack", F.size("withheld_from"))
-
-    small_blocks = _blocks(with_slack(members.join(large, basket, "left_anti")), basket)
-    seen = _pairs_in_blocks(small_blocks, basket)
-    if not (remainder := with_slack(in_large)).isEmpty():
-        seen = seen.unionByName(_pairs_in_large_baskets(remainder, basket, block_size))
+    small_tiles = _one_tile(_without_withheld(members.join(large, basket, "left_anti"), withheld, item))
+    large_tiles = _many_tiles(_without_withheld(in_large, withheld, item), basket, block_size)
+    seen = _pairs_in_tiles(stack([small_tiles, large_tiles]), basket)
 
     counts = seen.groupBy(*pair).agg(F.count("*").alias("baskets"), F.max("slack").alias("slack"))
     candidates = materialize(counts.where(F.expr("baskets + slack") >= min_baskets))
@@ -93,33 +88,38 @@ def _counted(rows: DataFrame, keys: Sequence[str], min_baskets: int) -> DataFram
     return rows.groupBy(*keys).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Use every shuffle partition. Adaptive execution would merge them, not knowing that the rows multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _without_withheld(members: DataFrame, withheld: DataFrame, item: Sequence[str]) -> DataFrame:
+    """Drop the withheld rows. An item's `slack` is how many of its baskets go uncounted for that."""
+    marked = members.join(withheld, item, "left").withColumn("withheld_from", F.coalesce("withheld_from", F.array()))
+    return marked.where("NOT array_contains(withheld_from, basket)").withColumn("slack", F.size("withheld_from"))
 
 
-def _blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return members.groupBy(*keys).agg(F.collect_list(F.struct("item", "slack")).alias("items"))
+def _one_tile(members: DataFrame) -> DataFrame:
+    return members.withColumns({"tile": F.lit(0), "side": F.lit(0)})
 
 
-def _matched(blocks: DataFrame, basket: Sequence[str], left: str, right: str) -> DataFrame:
-    firsts = blocks.select(*basket, right, F.inline(left).alias("item_a", "slack_a"))
-    both = firsts.select("*", F.inline(right).alias("item_b", "slack_b")).where("item_a < item_b")
-    return both.select(*basket, "item_a", "item_b", F.least("slack_a", "slack_b").alias("slack"))
+def _many_tiles(members: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:
+    """Copy each member to every `tile` in which its block meets a block of the basket.
+
+    Two different blocks take the `side`s 1 and -1 of their tile; a block that meets itself has side 0.
+    """
+    needed = members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    placed = members.join(needed, basket).hint("rebalance").withColumn("own", F.pmod(F.xxhash64("item"), "blocks"))
+    copies = placed.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    return copies.withColumns(
+        {"tile": F.expr("least(own, other) * blocks + greatest(own, other)"), "side": F.expr("int(sign(own - other))")}
+    )
 
 
-def _pairs_in_blocks(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
-    return _matched(blocks, basket, "items", "items")
+def _pairs_in_tiles(tiled: DataFrame, basket: Sequence[str]) -> DataFrame:
+    tile = [*basket, "tile"]
 
+    def end(suffix: str) -> DataFrame:
+        return tiled.select(*tile, *(F.col(name).alias(f"{name}_{suffix}") for name in ("item", "side", "slack")))
 
-def _pairs_in_large_baskets(members: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:
-    needed = materialize(members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks")))
-    placed = members.join(needed, basket).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    blocks = _blocks(placed, [*basket, "blocks", "block"])
-    tile = [*basket, "other_block"]
-    firsts = blocks.select(*basket, "items", F.expr("explode(sequence(0, blocks - 1))").alias("other_block"))
-    seconds = blocks.selectExpr(*basket, "block AS other_block", "items AS other_items")
-    return _matched(_spread(firsts, tile).join(seconds.hint("shuffle_hash"), tile), basket, "items", "other_items")
+    # Both ends of a merge join read the same shuffle.
+    pairs = end("a").join(end("b").hint("merge"), tile).where("item_a < item_b AND side_a + side_b = 0")
+    return pairs.select(*basket, "item_a", "item_b", F.least("slack_a", "slack_b").alias("slack"))
 
 
 def _withheld_occurrences(pairs: DataFrame, withheld: DataFrame, in_large: DataFrame, stem: Sequence[str]) -> DataFrame:

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
+_SAFE_CASTS = {("timestamp_ntz", "date"), ("int", "boolean"), ("int", "bigint")}
+
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select the declared columns, in order and in their declared types.
@@ -15,14 +18,14 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     the session runs in ANSI mode.
     """
     found = dict(rows.dtypes)
-    return rows.selectExpr(
-        *(f"`{name}`" if found.get(name) == kind else _checked_cast(name, kind) for name, kind in columns.items())
-    )
+    return rows.selectExpr(*(f"{_cast(name, found.get(name), kind)} AS `{name}`" for name, kind in columns.items()))
 
 
-def _checked_cast(name: str, kind: str) -> str:
-    failure = f"raise_error(concat('{name} does not fit {kind}: ', cast(`{name}` AS string)))"
-    return f"coalesce(try_cast(`{name}` AS {kind}), if(`{name}` IS NULL, NULL, {failure})) AS `{name}`"
+def _cast(name: str, found: str | None, declared: str) -> str:
+    if found == declared or (found, declared) in _SAFE_CASTS:
+        return f"cast(`{name}` AS {declared})"
+    failure = f"raise_error(concat('{name} does not fit {declared}: ', cast(`{name}` AS string)))"
+    return f"coalesce(try_cast(`{name}` AS {declared}), if(`{name}` IS NULL, NULL, {failure}))"
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

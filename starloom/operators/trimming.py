@@ -1,32 +1,21 @@
-"""Removing outliers again and again, so that a gross one cannot hide a smaller one."""
+"""Removing outliers again and again, so that a gross one cannot hide a smaller one.
+
+The equal values of a group form one `entry`, with the `value`, the same in whole `units` of 0.0001,
+and its `count`. A group's `moments` are sums over its entries, and decide which of them are outliers.
+"""
 
 from collections.abc import Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.money import to_units
 from starloom.operators.shape import stack
 from starloom.operators.skew import oversized_groups
 from starloom.scratch import materialize
 
-# Values are compared in whole units of 0.0001, exactly as far as 38 digits reach and in floating
-# point beyond. These are a group's moments: the type of each, and what a value `v` adds to it.
-_MOMENTS = {
-    "n": ("bigint", "v.count"),
-    "total": ("decimal(38,0)", "v.units * v.count"),
-    "squares": ("decimal(38,0)", "try_multiply(v.units * v.units, v.count)"),
-    "rough_squares": ("double", "pow(v.units, 2) * v.count"),
-}
-
-
-def _is_outlier(sigmas: int) -> str:
-    """|v - mean| > sigmas * sample deviation for moments `m`, multiplied out so that nothing is divided."""
-    gap = "(m.n * v.units - m.total)"
-    spread = "try_multiply(m.n, m.squares) - try_multiply(m.total, m.total)"
-    exact = f"try_multiply(try_multiply({gap}, {gap}), m.n - 1) > try_multiply({spread}, {sigmas**2} * m.n)"
-    rough = f"{gap} != 0 AND pow({gap}, 2) * (m.n - 1) > (m.n * m.rough_squares - pow(m.total, 2)) * {sigmas**2} * m.n"
-    return f"coalesce({exact}, {rough})"
+_MOMENT_TYPES = {"n": "bigint", "total": "decimal(38,0)", "squares": "decimal(38,0)", "rough_squares": "double"}
 
 
 def trimmed_values(
@@ -41,38 +30,79 @@ def trimmed_values(
     A group with more than `values_per_row` different values stays spread out, at one job per pass.
     """
     counted = rows.groupBy(*by, F.col(value).alias("value")).count()
-    values = materialize(counted.selectExpr(*by, "struct(value, cast(value * 10000 AS decimal(19,0)) AS units, count) AS v"))
-    oversized = oversized_groups(values, by, values_per_row)
+    entry = F.struct("value", to_units("value").alias("units"), "count")
+    entries = materialize(counted.select(*by, entry.alias("entry")))
+    oversized = oversized_groups(entries, by, values_per_row)
     if oversized is None:
-        removed = _trim_within_rows(values, by, sigmas)
+        removed = _trim_within_rows(entries, by, sigmas)
     else:
-        ordinary = _trim_within_rows(values.join(oversized, by, "left_anti"), by, sigmas)
-        removed = stack([ordinary, *_trim_across_tasks(values.join(oversized, by, "left_semi"), by, sigmas)])
-    return removed.select(*by, F.col("v.value").alias(value), "removed_in_round")
-
-
-def _trim_within_rows(values: DataFrame, by: Sequence[str], sigmas: int) -> DataFrame:
-    zero = ", ".join(f"cast(0 AS {kind}) AS {name}" for name, (kind, _) in _MOMENTS.items())
-    plus = ", ".join(f"try_add(m.{name}, {term}) AS {name}" for name, (_, term) in _MOMENTS.items())
-    survivors = f"reduce(passes[0], struct({zero}), (m, v) -> struct({plus}), m -> filter(passes[0], v -> NOT {_is_outlier(sigmas)}))"
-    # `passes` lists what was left after each pass, latest first, and stops growing once two agree.
-    settled = "size(passes) > 1 AND size(passes[0]) = size(passes[1])"
-    passes = f"reduce(values, array(values), (passes, _) -> if({settled}, passes, concat(array({survivors}), passes)))"
+        ordinary = _trim_within_rows(entries.join(oversized, by, "left_anti"), by, sigmas)
+        removed = stack([ordinary, *_trim_across_tasks(entries.join(oversized, by, "left_semi"), by, sigmas)])
+    return removed.select(*by, F.col("entry.value").alias(value), "removed_in_round")
+
+
+def _moment_terms(entry: Column) -> dict[str, Column]:
+    """What an entry adds to each moment."""
+    units, repeats = entry["units"], entry["count"]
+    return {
+        "n": repeats,
+        "total": units * repeats,
+        "squares": F.try_multiply(units * units, repeats),
+        "rough_squares": F.pow(units, 2) * repeats,
+    }
+
+
+def _is_outlier(entry: Column, moments: Column, sigmas: int) -> Column:
+    """|value - mean| > sigmas * sample deviation, squared and multiplied out so that nothing is divided.
+
+    The comparison is exact as far as 38 digits reach, and in floating point beyond.
+    """
+    n, total = moments["n"], moments["total"]
+    gap = n * entry["units"] - total
+    spread = F.try_multiply(n, moments["squares"]) - F.try_multiply(total, total)
+    exact = F.try_multiply(F.try_multiply(gap, gap), n - 1) > F.try_multiply(spread, sigmas**2 * n)
+    rough_spread = n * moments["rough_squares"] - F.pow(total, 2)
+    rough = (gap != 0) & (F.pow(gap, 2) * (n - 1) > rough_spread * sigmas**2 * n)
+    return F.coalesce(exact, rough)
+
+
+def _survivors(entries: Column, sigmas: int) -> Column:
+    """What one pass leaves of an array of entries."""
+
+    def add(moments: Column, entry: Column) -> Column:
+        return F.struct(*(F.try_add(moments[name], term).alias(name) for name, term in _moment_terms(entry).items()))
+
+    def keep(moments: Column) -> Column:
+        return F.filter(entries, lambda entry: ~_is_outlier(entry, moments, sigmas))
+
+    zero = F.struct(*(F.lit(0).cast(kind).alias(name) for name, kind in _MOMENT_TYPES.items()))
+    return F.aggregate(entries, zero, add, keep)
+
+
+def _trim_within_rows(entries: DataFrame, by: Sequence[str], sigmas: int) -> DataFrame:
+    def add_pass(history: Column, _: Column) -> Column:
+        """`history` lists what was left after each pass, latest first, and stops growing once two agree."""
+        settled = (F.size(history) > 1) & (F.size(history[0]) == F.size(F.get(history, 1)))
+        return F.when(settled, history).otherwise(F.concat(F.array(_survivors(history[0], sigmas)), history))
+
+    groups = entries.groupBy(*by).agg(F.collect_list("entry").alias("entries"), F.sum("entry.count").alias("n"))
     # In a group of n values, none can lie more than sqrt(n - 1) deviations from the mean.
-    groups = values.groupBy(*by).agg(F.collect_list("v").alias("values"), F.sum("v.count").alias("n"))
-    trimmed = groups.where(f"n > {sigmas**2 + 1} AND size(values) > 1").selectExpr(*by, f"reverse({passes}) AS passes")
-    losses = "zip_with(passes, slice(passes, 2, size(passes)), (before, after) -> array_except(before, after))"
-    per_pass = trimmed.selectExpr(*by, f"posexplode({losses}) AS (earlier_passes, lost)")
-    return per_pass.selectExpr(*by, "explode(lost) AS v", "earlier_passes + 1 AS removed_in_round")
+    groups = groups.where((F.col("n") > sigmas**2 + 1) & (F.size("entries") > 1))
+    # Every pass but the last removes an entry, so there are at most as many passes as entries.
+    trimmed = groups.select(*by, F.reverse(F.aggregate("entries", F.array("entries"), add_pass)).alias("history"))
+    losses = F.zip_with("history", F.slice("history", 2, F.size("history")), F.array_except)
+    per_pass = trimmed.select(*by, F.posexplode(losses).alias("earlier_passes", "lost"))
+    return per_pass.selectExpr(*by, "explode(lost) AS entry", "earlier_passes + 1 AS removed_in_round")
 
 
-def _trim_across_tasks(values: DataFrame, by: Sequence[str], sigmas: int) -> Iterator[DataFrame]:
-    moments = F.struct(*(F.expr(f"try_sum({term})").alias(name) for name, (_, term) in _MOMENTS.items()))
+def _trim_across_tasks(entries: DataFrame, by: Sequence[str], sigmas: int) -> Iterator[DataFrame]:
+    sums = F.struct(*(F.try_sum(term).alias(name) for name, term in _moment_terms(F.col("entry")).items()))
+    is_outlier = _is_outlier(F.col("entry"), F.col("moments"), sigmas).alias("is_outlier")
     for number in count(1):
-        groups = materialize(values.groupBy(*by).agg(moments.alias("m")))
-        judged = materialize(values.join(groups, by).selectExpr(*by, "v", f"{_is_outlier(sigmas)} AS is_outlier"))
+        groups = materialize(entries.groupBy(*by).agg(sums.alias("moments")))
+        judged = materialize(entries.join(groups, by).select(*by, "entry", is_outlier))
         removed = judged.where("is_outlier")
         if removed.isEmpty():
             return
-        yield removed.select(*by, "v", F.lit(number).alias("removed_in_round"))
-        values = judged.where("NOT is_outlier").select(*by, "v")
+        yield removed.select(*by, "entry", F.lit(number).alias("removed_in_round"))
+        entries = judged.where("NOT is_outlier").select(*by, "entry")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.shape import declared_rows, stack
+from starloom.operators.shape import INTEGER_TYPES, declared_rows, stack
 from starloom.sources.catalog import Tables
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 NOT_NULL, UNIQUE, ACCEPTED_VALUES, RELATIONSHIPS = KINDS = ("not_null", "unique", "accepted_values", "relationships")
 PASS, ERROR = "PASS", "ERROR"
 
-_EVIDENCE = "check_id int, value string, is_parent boolean"
+# A value is held as a `number` if its check is on integers, which is much faster, and else as `text`.
+_EVIDENCE = "check_id int, number bigint, text string, is_parent boolean"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,12 @@ class Check:
         if self.kind not in KINDS:
             raise ValueError(f"unknown check {self.kind!r}; the kinds are {', '.join(KINDS)}")
 
+    @property
+    def inputs(self) -> list[tuple[str, str]]:
+        """The models and columns that the check reads."""
+        parents = [(self.parent_model, self.parent_column)] if self.kind == RELATIONSHIPS else []
+        return [(self.model, self.column), *parents]
+
 
 def not_null(model: str, *columns: str) -> list[Check]:
     """Fails once per row with a null."""
@@ -67,18 +74,27 @@ def relationships(model: str, column: str, parent_model: str, parent_column: str
 
 
 def _is_runnable(tables: Tables, check: Check) -> bool:
-    needed = [(check.model, check.column)]
-    if check.kind == RELATIONSHIPS:
-        needed.append((check.parent_model, check.parent_column))
     try:
-        return all(column in tables[model].columns for model, column in needed)
+        return all(column in tables[model].columns for model, column in check.inputs)
     except LookupError:
         return False
 
 
-def _evidence(check_id: int, column: str, applies: Column, is_parent: bool = False) -> Column:
-    piece = f"struct({check_id} AS check_id, string(`{column}`) AS value, {is_parent} AS is_parent)"
-    return F.when(applies, F.expr(f"array({piece})")).otherwise(F.expr("array()"))
+def _may_fail(check: Check) -> Column:
+    """Whether a row has to give evidence."""
+    if check.kind == ACCEPTED_VALUES:
+        return F.isnotnull(check.column) & ~F.col(check.column).isin(*check.accepted)
+    return F.isnull(check.column) if check.kind == NOT_NULL else F.isnotnull(check.column)
+
+
+def _evidence(check_id: int, column: str, is_integer: bool, is_parent: bool = False) -> Column:
+    number, text = (f"`{column}`", "NULL") if is_integer else ("NULL", f"`{column}`")
+    value = f"bigint({number}) AS number, string({text}) AS text"
+    return F.expr(f"struct({check_id} AS check_id, {value}, {is_parent} AS is_parent)")
+
+
+def _one_row_each(table: DataFrame, pieces: Sequence[Column]) -> DataFrame:
+    return table.select(F.explode(F.array(*pieces)).alias("piece")).where(F.isnotnull("piece")).select("piece.*")
 
 
 def _gather_evidence(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -87,15 +103,12 @@ def _gather_evidence(spark: SparkSession, tables: Tables, checks: Sequence[Check
         if not _is_runnable(tables, check):
             log.error("cannot run %s: a table or column is missing", check)
             continue
-        if check.kind == ACCEPTED_VALUES:
-            suspect = F.isnotnull(check.column) & ~F.col(check.column).isin(*check.accepted)
-        else:
-            suspect = F.isnull(check.column) if check.kind == NOT_NULL else F.isnotnull(check.column)
-        pieces[check.model].append(_evidence(check_id, check.column, suspect))
+        is_integer = all(dict(tables[model].dtypes)[column] in INTEGER_TYPES for model, column in check.inputs)
+        pieces[check.model].append(F.when(_may_fail(check), _evidence(check_id, check.column, is_integer)))
         if check.kind == RELATIONSHIPS:
-            parent_key = _evidence(check_id, check.parent_column, F.isnotnull(check.parent_column), is_parent=True)
-            pieces[check.parent_model].append(parent_key)
-    scans = [tables[model].select(F.inline(F.concat(*arrays))) for model, arrays in pieces.items()]
+            parent_key = _evidence(check_id, check.parent_column, is_integer, is_parent=True)
+            pieces[check.parent_model].append(F.when(F.isnotnull(check.parent_column), parent_key))
+    scans = [_one_row_each(tables[model], own) for model, own in pieces.items()]
     return stack(scans) if scans else declared_rows(spark, [], _EVIDENCE)
 
 
@@ -104,10 +117,10 @@ def _of_kind(checks: Sequence[Check], *kinds: str) -> Column:
 
 
 def _failing_values(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    values = _gather_evidence(spark, tables, checks).groupBy("check_id", "value")
+    values = _gather_evidence(spark, tables, checks).groupBy("check_id", "number", "text")
     counted = values.agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
     passes = F.col("has_parent") | (_of_kind(checks, UNIQUE) & (F.col("row_count") == 1))
-    return counted.where(~passes)
+    return counted.where(~passes).withColumn("value", F.coalesce("text", F.col("number").cast("string")))
 
 
 def _listed(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:

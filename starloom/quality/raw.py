@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.product import CODE_LABELS
-from starloom.functions.text import clean_code
+from starloom.functions.text import blank_to_null, clean_code
 from starloom.models.sales import ORDER_STATUSES
 from starloom.operators.profile import column_profile
 from starloom.quality.checks import accepted_values, failing_values, relationships, unique
@@ -59,7 +59,7 @@ def quality_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that the cleaning would silently relabel or filter away. Case and outer spaces are no fault."""
     raw = raw_tables(spark, data_dir)
-    products = raw["product"].withColumns({column: clean_code(column) for column in PRODUCT_CODES})
+    products = raw["product"].withColumns({column: blank_to_null(clean_code(column)) for column in PRODUCT_CODES})
     tables = {"product": products, "sales_order_header": raw["sales_order_header"]}
     return failing_values(spark, tables, RAW_CODES).selectExpr(
         "model AS table_name", "column_name", "value AS code", "row_count"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.money import TOTAL, or_zero, total
 from starloom.models.rates import daily_rates, published_rates, rates_of, with_rate
-from starloom.models.sales import is_shipped, priced_lines, sales_lines, sales_orders, shipped_orders, totals_per_order
+from starloom.models.sales import is_shipped, priced_lines, shipped_orders, totals_per_order
+from starloom.models.sales_data import SalesData
 from starloom.operators.series import as_of_fill, as_of_join, date_spine
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
@@ -35,7 +36,8 @@ def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     # Folding copies before the join counts different lines without a distinct aggregate.
     lines = priced_lines(raw["sales_order_detail"].groupBy(raw["sales_order_detail"].columns).count())
     headers = raw["sales_order_header"].select("sales_order_id", "status", F.to_date("order_date").alias("order_day"))
-    rated = with_rate(lines.join(headers, "sales_order_id", "left"), "order_day", daily_rates(raw["currency_rate_data"]))
+    matched = lines.join(headers, "sales_order_id", "left")
+    rated = with_rate(matched, "order_day", daily_rates(raw["currency_rate_data"]))
     outcome = (
         F.when(F.isnull("status"), "no_header")
         .when(~is_shipped(), "not_shipped")
@@ -56,18 +58,17 @@ def stale_rate_periods(spark: SparkSession, data_dir: str, max_age_days: int = 4
     Only the publication of a usable rate ends a run, so the days of a run are those that share
     their latest such publication. Grouping by it needs no window over the whole calendar.
     """
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
+    sales = SalesData(spark, data_dir)
     measures = or_zero(F.sum("line_count")).alias("line_count"), total("revenue").alias("revenue")
-    sales = materialize(orders.groupBy(F.col("order_date").alias("date_day")).agg(*measures))
+    sold = materialize(sales.orders.groupBy(F.col("order_date").alias("date_day")).agg(*measures))
 
     history = Window.partitionBy("currency").orderBy("rate_date")
     last_usable = F.max(F.when(F.isnotnull("rate"), F.col("rate_date"))).over(history)
-    published = published_rates(rates_of(raw["currency_rate_data"])).withColumn("last_usable", last_usable)
+    published = published_rates(rates_of(sales.raw["currency_rate_data"])).withColumn("last_usable", last_usable)
     in_force = as_of_fill(published, ["currency"], "rate_date")
-    days = as_of_join(date_spine(sales, "date_day"), "date_day", in_force, "rate_date")
+    days = as_of_join(date_spine(sold, "date_day"), "date_day", in_force, "rate_date")
     bad_days = days.where(F.isnull("rate") | (F.datediff("date_day", "last_usable") > max_age_days))
-    runs = bad_days.join(sales, "date_day", "left").groupBy("last_usable")
+    runs = bad_days.join(sold, "date_day", "left").groupBy("last_usable")
     return runs.agg(
         F.min("date_day").alias("first_day"),
         F.max("date_day").alias("last_day"),
@@ -78,16 +79,16 @@ def stale_rate_periods(spark: SparkSession, data_dir: str, max_age_days: int = 4
 
 def sales_outside_sell_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold before they went on offer, after their offer ended or after they were discontinued."""
-    raw = raw_tables(spark, data_dir)
+    sales = SalesData(spark, data_dir)
     dates = (F.to_date(name).alias(name) for name in ("sell_start_date", "sell_end_date", "discontinued_date"))
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
+    offers = sales.raw["product"].select("product_id", *dates)
     day = F.col("order_date")
     reason = (
         F.when(day < F.col("sell_start_date"), "before_start")
         .when(day > F.col("sell_end_date"), "after_end")
         .when(day > F.col("discontinued_date"), "after_discontinued")
     )
-    judged = lines.join(raw["product"].select("product_id", *dates), "product_id").withColumn("reason", reason)
+    judged = sales.lines.join(offers, "product_id").withColumn("reason", reason)
     return (
         judged.where(F.isnotnull("reason"))
         .groupBy("product_id", "reason")

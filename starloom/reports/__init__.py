@@ -1,5 +1,5 @@
-"""Reports on the sales. Each takes a session and the place of the raw tables, and returns a DataFrame.
+"""Reports on the sales. Each takes a session and a folder, and returns a DataFrame.
 
-Unless a report says otherwise, it covers the lines of shipped orders, a repeated line counts each
-time, and amounts are in USD.
+The folder is a warehouse or holds the raw tables as Parquet. Unless a report says otherwise, it
+covers the lines of shipped orders, a repeated line counts each time, and amounts are in USD.
 """

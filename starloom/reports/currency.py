@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import is_weekend, month_start
 from starloom.functions.money import RATE, TOTAL, apply_rate, or_zero, ratio, total
-from starloom.models.rates import SALES_CURRENCY, daily_rates, published_rates, rate_changes, with_rate
-from starloom.models.sales import in_pln, line_measures, order_measures, sales_lines, sales_orders
+from starloom.models.rates import SALES_CURRENCY, published_rates, rate_changes, with_rate
+from starloom.models.sales import in_pln, line_measures, order_measures
+from starloom.models.sales_data import SalesData
 from starloom.operators.series import as_of_fill, span_of
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
 
-def _rates_in_force(rates: DataFrame, sales: DataFrame) -> DataFrame:
+def _rates_in_force(rates: DataFrame, order_days: DataFrame) -> DataFrame:
     """Every currency on every day that the sales span, with its unrounded rate and when that was published."""
-    published = published_rates(rates).selectExpr("currency", "rate_date AS date_day", "rate_date AS published_on", "rate")
-    return as_of_fill(published, ["currency"], "date_day", span_of(sales, "order_date"), pad_start=True)
+    published = published_rates(rates).selectExpr(
+        "currency", "rate_date AS date_day", "rate_date AS published_on", "rate"
+    )
+    return as_of_fill(published, ["currency"], "date_day", span_of(order_days, "order_date"), pad_start=True)
 
 
 def rate_direction_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +29,9 @@ def rate_direction_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rates_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published rate of every currency on each day of the sales range."""
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
-    days = materialize(orders.select("order_date").distinct())
-    return _rates_in_force(raw["currency_rate_data"], days).withColumn("rate", F.col("rate").cast(RATE))
+    sales = SalesData(spark, data_dir)
+    days = materialize(sales.orders.select("order_date").distinct())
+    return _rates_in_force(sales.raw["currency_rate_data"], days).withColumn("rate", F.col("rate").cast(RATE))
 
 
 def revenue_in_reporting_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,9 @@ def revenue_in_reporting_currencies(spark: SparkSession, data_dir: str) -> DataF
 
     Nothing is rounded per line, so days are totalled first and only then paired with the currencies.
     """
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
-    days = materialize(orders.groupBy("order_date").agg(*order_measures()))
-    rates = _rates_in_force(raw["currency_rate_data"], days).withColumnRenamed("date_day", "order_date")
+    sales = SalesData(spark, data_dir)
+    days = materialize(sales.orders.groupBy("order_date").agg(*order_measures()))
+    rates = _rates_in_force(sales.raw["currency_rate_data"], days).withColumnRenamed("date_day", "order_date")
     base = rates.where(F.col("currency") == SALES_CURRENCY).select("order_date", F.col("rate").alias("base_rate"))
     paired = days.join(base, "order_date", "left").join(rates, "order_date")
     converts = (or_zero("base_rate") > 0) & (or_zero("rate") > 0)
@@ -53,9 +54,8 @@ def revenue_in_reporting_currencies(spark: SparkSession, data_dir: str) -> DataF
 
 def sales_by_rate_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales on days when the USD rate had risen, fallen or held, apart for weekdays and weekends."""
-    raw = raw_tables(spark, data_dir)
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
-    converted = in_pln(lines, "order_date", daily_rates(raw["currency_rate_data"]))
+    sales = SalesData(spark, data_dir)
+    converted = in_pln(sales.lines, "order_date", sales.daily_rates)
     days = converted.groupBy("order_date", "rate_change_direction").agg(
         *line_measures(), total("line_total_pln").alias("revenue_pln")
     )
@@ -74,9 +74,9 @@ def constant_currency_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only lines that have both rates are compared.
     """
-    raw = raw_tables(spark, data_dir)
-    rates = daily_rates(raw["currency_rate_data"]).drop("rate_change_direction")
-    lines = with_rate(sales_lines(raw["sales_order_header"], raw["sales_order_detail"]), "order_date", rates)
+    sales = SalesData(spark, data_dir)
+    rates = sales.daily_rates.drop("rate_change_direction")
+    lines = with_rate(sales.lines, "order_date", rates)
     lines = with_rate(lines, F.add_months("order_date", -12), rates.withColumnRenamed("usd_pln_rate", "earlier_rate"))
     comparable = F.isnotnull("usd_pln_rate") & F.isnotnull("earlier_rate")
     months = lines.groupBy(month_start("order_date").alias("month_start")).agg(

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_boundaries, month_start
 from starloom.functions.money import ratio, total
 from starloom.models.calendar import CLOSING_DAY
-from starloom.models.sales import is_shipped, sales_orders
+from starloom.models.sales import is_shipped
+from starloom.models.sales_data import SalesData
 from starloom.operators.ranking import latest_per_key, quantile_scores
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
 
-def customer_totals(headers: DataFrame, details: DataFrame) -> DataFrame:
+def customer_totals(orders: DataFrame) -> DataFrame:
     """Per customer with a sale: `last_order_day`, `order_count` and `revenue`."""
-    customers = sales_orders(headers, details).groupBy("customer_id")
-    return customers.agg(
+    return orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_day"),
         F.count("*").alias("order_count"),
         total("revenue").alias("revenue"),
@@ -34,21 +34,20 @@ def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, levels: int = 5) -> DataFrame:
     """Every customer scored from 1 to `levels` on recency, frequency and spend. Higher is better."""
-    raw = raw_tables(spark, data_dir)
-    totals = customer_totals(raw["sales_order_header"], raw["sales_order_detail"])
+    totals = customer_totals(SalesData(spark, data_dir).orders)
     recency = F.datediff(F.lit(as_of), "last_order_day").alias("recency_days")
     measures = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
         "monetary_score": F.col("revenue"),
     }
-    return quantile_scores(materialize(totals.select("customer_id", recency, "order_count", "revenue")), measures, levels)
+    customers = materialize(totals.select("customer_id", recency, "order_count", "revenue"))
+    return quantile_scores(customers, measures, levels)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the month of their first purchase: how many buy in each later month, and for how much."""
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
+    orders = SalesData(spark, data_dir).orders
     revenue = total("revenue").alias("revenue")
     # With one row per month, even the busiest customer is a small window.
     months = orders.groupBy("customer_id", month_start("order_date").alias("month")).agg(revenue)

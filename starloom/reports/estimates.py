@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.functions.money import AMOUNT
-from starloom.models.products import with_category
-from starloom.models.sales import sales_lines
-from starloom.sources.catalog import raw_tables
+from starloom.models.sales_data import SalesData
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -18,24 +16,24 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, precision_bits
     Counts of buyers cannot be summed but their HyperLogLog sketches can, so the lines are sketched
     once by month and the longer periods merge those sketches.
     """
-    raw = raw_tables(spark, data_dir)
-    lines = with_category(sales_lines(raw["sales_order_header"], raw["sales_order_detail"]), raw)
-    months = lines.groupBy("category_name", month_start("order_date").alias("month"))
+    sales = SalesData(spark, data_dir)
+    months = sales.with_category(sales.lines).groupBy("category_name", month_start("order_date").alias("month"))
     sketches = months.agg(F.hll_sketch_agg("customer_id", precision_bits).alias("buyers"))
     year, month = F.year("month"), F.month("month")
     periods = F.array(F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all"))
     merged = sketches.withColumn("period", F.explode(periods)).groupBy("category_name", "period")
-    return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
+    buyers = F.hll_union_agg("buyers")
+    # A sketch remembers the order in which it met its values. A union with itself forgets it, so reruns agree.
+    return merged.agg(F.hll_sketch_estimate(F.hll_union(buyers, buyers)).alias("approx_customers"))
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of the line amounts per category and channel. Each is an amount that occurs."""
-    raw = raw_tables(spark, data_dir)
-    lines = with_category(sales_lines(raw["sales_order_header"], raw["sales_order_detail"]), raw)
+    sales = SalesData(spark, data_dir)
+    groups = sales.with_category(sales.lines).groupBy("category_name", "online_order_flag")
     quantiles = F.percentile_approx(F.col("line_total").cast(AMOUNT), list(QUANTILES.values()), round(1 / rank_error))
-    return lines.groupBy("category_name", "online_order_flag").agg(
-        F.count("*").alias("line_count"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES))
-    )
+    named = (quantiles[at].alias(name) for at, name in enumerate(QUANTILES))
+    return groups.agg(F.count("*").alias("line_count"), *named)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
@@ -44,9 +42,11 @@ def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: floa
     Every product with `min_share` of the lines appears, and none with less than half of it: the
     cut lies midway, and a frequent-items sketch with m counters is off by under 3.5 / m of the lines.
     """
-    raw = raw_tables(spark, data_dir)
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
-    sketch = F.expr(f"approx_top_k(product_id, {round(2 / min_share)}, {round(16 / min_share)})")
-    territories = lines.groupBy("territory_id").agg(sketch.alias("top"), F.count("*").alias("territory_lines"))
-    products = territories.select("territory_id", F.inline("top").alias("product_id", "approx_lines"), "territory_lines")
+    reported, counters = round(2 / min_share), round(16 / min_share)
+    territories = SalesData(spark, data_dir).lines.groupBy("territory_id")
+    sketched = territories.agg(
+        F.expr(f"approx_top_k(product_id, {reported}, {counters})").alias("top"),
+        F.count("*").alias("territory_lines"),
+    )
+    products = sketched.select("territory_id", F.inline("top").alias("product_id", "approx_lines"), "territory_lines")
     return products.where(F.col("approx_lines") >= 0.75 * min_share * F.col("territory_lines"))

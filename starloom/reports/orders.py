@@ -15,9 +15,9 @@ from starloom.models.sales import (
     is_shipped,
     order_measures,
     sales_lines,
-    sales_orders,
     shipped_orders,
 )
+from starloom.models.sales_data import SalesData
 from starloom.models.salespeople import salesperson_key
 from starloom.operators.allocation import allocate
 from starloom.operators.ranking import dense_index, rank_descending, window_totals
@@ -26,6 +26,9 @@ from starloom.operators.skew import oversized_groups
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
+# The header amounts that are spread over an order's lines, by the name of each line's share.
+CHARGES = {"allocated_tax": "tax_amt", "allocated_freight": "freight"}
+
 
 def order_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order headers numbered from 0 without gaps in key order, for use as a dense surrogate key."""
@@ -35,8 +38,7 @@ def order_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly header amounts of web and assisted orders, each order counted once however many lines it has."""
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
+    orders = SalesData(spark, data_dir).orders
     totals = orders.groupBy(month_start("order_date").alias("month_start"), "online_order_flag").agg(
         F.count("*").alias("order_count"),
         F.sum("line_count").alias("line_count"),
@@ -51,24 +53,44 @@ def order_charge_allocation(spark: SparkSession, data_dir: str, lines_per_task:
     Copies of a line count once. An order with more than `lines_per_task` lines is split over tasks.
     """
     raw = raw_tables(spark, data_dir)
-    charges = {"allocated_tax": "tax_amt", "allocated_freight": "freight"}
-    lines = sales_lines(raw["sales_order_header"], distinct_lines(raw["sales_order_detail"])).select(
-        "sales_order_detail_id", "sales_order_id", F.col("line_total").cast(AMOUNT), *charges.values()
-    )
-    oversized = oversized_groups(raw["sales_order_detail"], ["sales_order_id"], lines_per_task)
+    headers, details = raw["sales_order_header"], raw["sales_order_detail"]
+    oversized = oversized_groups(details, ["sales_order_id"], lines_per_task)
+    if oversized is None:
+        return _charges_of_small_orders(headers, details)
+    ordinary = _charges_of_small_orders(headers, details.join(oversized, "sales_order_id", "left_anti"))
+    large_headers = materialize(headers.join(oversized, "sales_order_id", "left_semi"))
+    large_details = distinct_lines(details.join(oversized, "sales_order_id", "left_semi"))
+    return ordinary.unionByName(_allocate_charges(_charged_lines(large_headers, large_details), small_groups=False))
+
+
+def _charged_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
+    amount = F.col("line_total").cast(AMOUNT)
+    return sales_lines(headers, details).select("sales_order_detail_id", "sales_order_id", amount, *CHARGES.values())
+
+
+def _allocate_charges(lines: DataFrame, small_groups: bool) -> DataFrame:
     weight = F.greatest("line_total", F.lit(0))
-    return allocate(lines, "sales_order_id", "sales_order_detail_id", weight, charges, oversized).drop(*charges.values())
+    return allocate(lines, "sales_order_id", "sales_order_detail_id", weight, CHARGES, small_groups)
+
+
+def _charges_of_small_orders(headers: DataFrame, details: DataFrame) -> DataFrame:
+    # One shuffle by order serves the join, the removal of copies and the running totals.
+    lines = _charged_lines(headers, details.repartition("sales_order_id")).distinct()
+    return _allocate_charges(lines, small_groups=True)
 
 
 def salesperson_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salesperson's yearly revenue, quota attainment, commission and rank in their home territory."""
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
-    keyed = orders.withColumns({"year": F.year("order_date"), "salesperson_key": salesperson_key("sales_person_id")})
-    yearly = keyed.groupBy("year", "salesperson_key").agg(*order_measures())
-    staff = raw["sales_person"].withColumnRenamed("business_entity_id", "salesperson_key")
+    sales = SalesData(spark, data_dir)
+    year, salesperson = F.year("order_date").alias("year"), salesperson_key("sales_person_id").alias("salesperson_key")
+    yearly = sales.orders.groupBy(year, salesperson).agg(*order_measures())
+    staff = sales.raw["sales_person"].withColumnRenamed("business_entity_id", "salesperson_key")
     results = yearly.join(staff, "salesperson_key", "left").select(
-        *("year", "salesperson_key", "territory_id", "order_count", "revenue"),
+        "year",
+        "salesperson_key",
+        "territory_id",
+        "order_count",
+        "revenue",
         ratio_to_positive("revenue", "sales_quota").alias("quota_attainment"),
         apply_rate("revenue", "commission_pct", "decimal(28,2)").alias("commission"),
     )
@@ -83,7 +105,8 @@ def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = shipped_orders(raw_tables(spark, data_dir)["sales_order_header"]).where(F.isnotnull("ship_date"))
     keys = ["territory_id", "month_start"]
-    timed = orders.withColumns({"month_start": month_start("order_date"), "days": F.datediff("ship_date", "order_date")})
+    lead_time = F.datediff("ship_date", "order_date")
+    timed = orders.withColumns({"month_start": month_start("order_date"), "days": lead_time})
     frequencies = timed.groupBy(*keys, "days").agg(
         F.count("*").alias("orders"), F.count_if(F.expr("ship_date > due_date")).alias("late")
     )

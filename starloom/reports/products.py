@@ -10,24 +10,21 @@ from starloom.functions.money import TOTAL, or_zero, ratio, ratio_to_positive, t
 from starloom.functions.product import ACTIVE, lifecycle, margin_percent
 from starloom.functions.text import parse_id, parse_iso_date
 from starloom.models.calendar import CLOSING_DAY
-from starloom.models.products import summarize_ratings, with_category, with_hierarchy
+from starloom.models.products import summarize_ratings, with_hierarchy
 from starloom.models.sales import line_measures, sales_lines
+from starloom.models.sales_data import SalesData
 from starloom.operators.ranking import first_rows, latest_per_key, running_totals
 from starloom.operators.series import as_of_fill, span_of
 from starloom.operators.shape import stack
 from starloom.scratch import materialize
-from starloom.sources.catalog import Tables, raw_tables
+from starloom.sources.catalog import raw_tables
 
 # The percentage of revenue that the better-ranked products must stay below, for classes A and B.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def _lines(raw: Tables) -> DataFrame:
-    return sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
-
-
-def _sales_per_product(raw: Tables, *more_measures: Column) -> DataFrame:
-    return _lines(raw).groupBy("product_id").agg(*line_measures(), *more_measures)
+def _sales_per_product(sales: SalesData, *more_measures: Column) -> DataFrame:
+    return sales.lines.groupBy("product_id").agg(*line_measures(), *more_measures)
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,21 +34,26 @@ def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and reviews as one dated feed. Repeats stay; reviews without a real date or id are left out."""
-    raw = raw_tables(spark, data_dir)
-    sales = _lines(raw).selectExpr(
+    sales = SalesData(spark, data_dir)
+    sold = sales.lines.selectExpr(
         "product_id", "'sale' AS activity", "order_date AS activity_date", "coalesce(order_qty, 0) AS units"
     )
-    reviews = raw["product_rating"].select(
+    reviews = sales.raw["product_rating"].select(
         parse_id("productid").alias("product_id"),
         F.lit("review").alias("activity"),
         parse_iso_date("review_date").alias("activity_date"),
     )
-    return stack([sales, reviews.dropna()])
+    return stack([sold, reviews.dropna()])
 
 
 def product_price_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price at which each product was last sold, at every month end from its first sale on."""
-    lines = _lines(raw_tables(spark, data_dir)).withColumn("month", month_start("order_date"))
+    """The price at which each product was last sold, at every month end from its first sale on.
+
+    This reads the raw lines, because staging drops the time of day and turns a missing price into 0.
+    """
+    raw = raw_tables(spark, data_dir)
+    sold = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
+    lines = sold.withColumn("month", month_start("order_date"))
     last_sales = latest_per_key(lines, ["product_id", "month"], ["ordered_at", "sales_order_detail_id"])
     prices = materialize(last_sales.selectExpr("product_id", "month", "order_date AS sold_on", "unit_price"))
     carried = as_of_fill(prices, ["product_id"], "month", span_of(prices, "month"), step="month")
@@ -60,11 +62,11 @@ def product_price_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFra
 
 def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin that each listed product earned after discounts, beside its list margin."""
-    raw = raw_tables(spark, data_dir)
-    sold = _sales_per_product(raw, total(F.expr("order_qty * unit_price")).alias("undiscounted"))
+    sales = SalesData(spark, data_dir)
+    sold = _sales_per_product(sales, total(F.expr("order_qty * unit_price")).alias("undiscounted"))
     units, revenue = or_zero("units"), or_zero("revenue")
     gross_profit = (revenue - units * or_zero("standard_cost")).cast(TOTAL)
-    products = raw["product"].join(sold, "product_id", "left")
+    products = sales.raw["product"].join(sold, "product_id", "left")
     return products.select(
         "product_id",
         units.alias("units"),
@@ -78,9 +80,9 @@ def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The `n` products with the most revenue in each category and quarter; ties go to the smaller id."""
-    raw = raw_tables(spark, data_dir)
-    quarters = _lines(raw).groupBy("product_id", F.trunc("order_date", "quarter").alias("quarter"))
-    sold = with_category(quarters.agg(total("line_total").alias("revenue")), raw)
+    sales = SalesData(spark, data_dir)
+    quarters = sales.lines.groupBy("product_id", F.trunc("order_date", "quarter").alias("quarter"))
+    sold = sales.with_category(quarters.agg(total("line_total").alias("revenue")))
     best = first_rows(sold, ["quarter", "category_name"], [F.desc("revenue"), "product_id"], n, "product_rank")
     label = quarter_label("quarter").alias("quarter_label")
     return best.select(label, "category_name", "product_rank", "product_id", "product_name", "revenue")
@@ -88,10 +90,11 @@ def top_products_by_category(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with revenue, ranked by it and classed A, B or C by the share of those ranked above them."""
-    sold = _sales_per_product(raw_tables(spark, data_dir)).where("revenue > 0").select("product_id", "revenue")
+    sold = _sales_per_product(SalesData(spark, data_dir)).where("revenue > 0").select("product_id", "revenue")
     sums = {"revenue": F.col("revenue"), "products": F.lit(1)}
     classes = (
-        F.when(F.expr(f"100 * revenue_before < {percent} * revenue_total"), name) for name, percent in ABC_LIMITS.items()
+        F.when(100 * F.col("revenue_before") < percent * F.col("revenue_total"), name)
+        for name, percent in ABC_LIMITS.items()
     )
     return running_totals(sold, [], [F.desc("revenue"), "product_id"], sums).select(
         "product_id",
@@ -104,9 +107,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category and whole-number rating, to show whether better-rated products sell more."""
-    raw = raw_tables(spark, data_dir)
+    sales = SalesData(spark, data_dir)
+    raw = sales.raw
     rated = raw["product"].join(summarize_ratings(raw["product_rating"]), "product_id", "left")
-    sold = rated.join(_sales_per_product(raw), "product_id", "left")
+    sold = rated.join(_sales_per_product(sales), "product_id", "left")
     products = with_hierarchy(sold, raw["product_subcategory"], raw["product_category"])
     bands = products.groupBy("category_name", F.floor("avg_rating_product").cast("int").alias("rating_band")).agg(
         F.count("*").alias("product_count"),
@@ -121,10 +125,11 @@ def dormant_active_products(
     spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, max_idle_days: int = 180
 ) -> DataFrame:
     """Products still on offer that, on `as_of`, had not sold for over `max_idle_days`, or ever."""
-    raw = raw_tables(spark, data_dir)
-    sold = _lines(raw).where(F.col("order_date") <= as_of)
+    sales = SalesData(spark, data_dir)
+    sold = sales.lines.where(F.col("order_date") <= as_of)
     last_sales = sold.groupBy("product_id").agg(F.max("order_date").alias("last_sold_on"))
-    on_offer = raw["product"].where(lifecycle("sell_end_date", "discontinued_date") == ACTIVE).where("list_price > 0")
+    is_active = lifecycle("sell_end_date", "discontinued_date") == ACTIVE
+    on_offer = sales.raw["product"].where(is_active & (F.col("list_price") > 0))
     idle = on_offer.join(last_sales, "product_id", "left").select(
         "product_id",
         F.col("name").alias("product_name"),

@@ -9,32 +9,33 @@ from starloom.functions.money import TOTAL, ratio, ratio_to_positive, total
 from starloom.functions.product import PRICE_TIERS, price_tier
 from starloom.functions.text import NOT_AVAILABLE, or_not_available
 from starloom.models.graph import open_models
-from starloom.models.products import with_category
-from starloom.models.rates import daily_rates
-from starloom.models.sales import (
-    in_pln,
-    line_measures,
-    order_measures,
-    priced_lines,
-    sales_lines,
-    sales_orders,
-    shipped_orders,
-)
-from starloom.models.territories import clean_territories, with_territory
+from starloom.models.sales import in_pln, line_measures, order_measures
+from starloom.models.sales_data import SalesData
+from starloom.models.territories import with_territory
 from starloom.operators.series import fill_gaps, span_of
+from starloom.operators.shape import stack
 from starloom.scratch import materialize
-from starloom.sources.catalog import raw_tables
 from starloom.warehouse import Warehouse
 
 SALES_CUBE_TABLE = "reports.sales_cube"
 WIDE_EXPORT_TABLE = "reports.sales_wide_export"
 
 WIDE_EXPORT_COLUMNS = (
-    *("sales_fact_key", "full_date", "quarter_label"),
-    *("product_key", "product_name", "category_name", "discrete_price"),
-    *("salesperson_key", "full_name"),
-    *("territory_key", "territory_name", "country_name"),
-    *("order_qty", "line_total", "line_total_pln"),
+    "sales_fact_key",
+    "full_date",
+    "quarter_label",
+    "product_key",
+    "product_name",
+    "category_name",
+    "discrete_price",
+    "salesperson_key",
+    "full_name",
+    "territory_key",
+    "territory_name",
+    "country_name",
+    "order_qty",
+    "line_total",
+    "line_total_pln",
 )
 
 
@@ -49,27 +50,32 @@ def _subtotals() -> list[Column]:
 
 
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales in USD and PLN per month, with subtotals per quarter, half-year and year and a grand total."""
-    raw = raw_tables(spark, data_dir)
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"])
-    converted = in_pln(lines, "order_date", daily_rates(raw["currency_rate_data"]))
-    orders = converted.groupBy("sales_order_id", month_start("order_date").alias("start")).agg(
-        *line_measures(), total("line_total_pln").alias("revenue_pln")
-    )
-    revenue_pln = total("revenue_pln").alias("revenue_pln")
-    months = orders.groupBy("start").agg(*order_measures(), revenue_pln)
+    """Sales in USD and PLN per month, with subtotals per quarter, half-year and year and a grand total.
+
+    An order lies in one month, so the longer periods add up the months, order counts included.
+    """
+    sales = SalesData(spark, data_dir)
+    start = month_start("order_date").alias("start")
+    converted = in_pln(sales.lines, "order_date", sales.daily_rates)
+    amounts = converted.groupBy(start).agg(*line_measures(), total("line_total_pln").alias("revenue_pln"))
+    orders = sales.orders.groupBy(start).agg(F.count("*").alias("order_count"))
+
     periods = {"year": F.year, "half_year": half_year, "quarter": F.quarter, "month": F.month}
-    levels = months.withColumns({name: part("start") for name, part in periods.items()}).rollup(*periods)
-    rolled = levels.agg(_grain(*reversed(periods), "total"), *_subtotals(), revenue_pln)
+    months = stack([amounts, orders]).withColumns({name: part("start") for name, part in periods.items()})
+    rolled = months.rollup(*periods).agg(
+        _grain("month", "quarter", "half_year", "year", "total"),
+        *_subtotals(),
+        total("revenue_pln").alias("revenue_pln"),
+    )
     return rolled.select("grain", *periods, "line_count", "order_count", "units", "revenue", "revenue_pln")
 
 
 def sales_territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue, orders and customers per territory, with subtotals per country and territory group."""
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"]).withColumn("year", F.year("order_date"))
-    customers = orders.groupBy("year", "territory_id", "customer_id").agg(*order_measures())
-    placed = with_territory(customers, clean_territories(raw["sales_territory"], raw["country_region"]))
+    sales = SalesData(spark, data_dir)
+    year = F.year("order_date").alias("year")
+    customers = sales.orders.groupBy(year, "territory_id", "customer_id").agg(*order_measures())
+    placed = with_territory(customers, sales.models["stg_territory"])
     keys = ["year", "territory_group", "country_name", "territory_id"]
     rolled = placed.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
         _grain("territory", "country", "group"),
@@ -89,14 +95,13 @@ def sales_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     the category can split an order. Totals are therefore taken per order with and without it,
     and the cube is formed over their small summary instead of over sixteen copies of each line.
     """
-    raw = raw_tables(spark, data_dir)
-    lines = with_category(priced_lines(raw["sales_order_detail"]), raw)
-    keys = ["sales_order_id", "category_name"]
-    parts = lines.groupingSets([keys, keys[:1]], *keys).agg(*line_measures())
-    orders = parts.join(shipped_orders(raw["sales_order_header"]), "sales_order_id")
-    year = F.year("order_date").alias("year")
-    summary = orders.groupBy(year, "category_name", "territory_id", "online_order_flag").agg(*order_measures())
-    placed = summary.join(raw["sales_territory"], "territory_id", "left")
+    sales = SalesData(spark, data_dir)
+    lines = sales.with_category(sales.lines).withColumn("year", F.year("order_date"))
+    order = ["sales_order_id", "year", "territory_id", "online_order_flag"]
+    order_part = [*order, "category_name"]
+    parts = lines.groupingSets([order_part, order], *order_part).agg(*line_measures())
+    summary = parts.groupBy("year", "category_name", "territory_id", "online_order_flag").agg(*order_measures())
+    placed = summary.join(sales.raw["sales_territory"], "territory_id", "left")
 
     axes = ["year", "category_name", "territory_group", "online_order_flag"]
     cube = placed.withColumn("territory_group", or_not_available("group_name")).cube(*axes)
@@ -107,24 +112,25 @@ def sales_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 def sales_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category, against the month before and the same month a year earlier."""
-    raw = raw_tables(spark, data_dir)
-    lines = with_category(sales_lines(raw["sales_order_header"], raw["sales_order_detail"]), raw)
-    months = lines.groupBy("category_name", month_start("order_date").alias("month_start"))
+    sales = SalesData(spark, data_dir)
+    months = sales.with_category(sales.lines).groupBy("category_name", month_start("order_date").alias("month_start"))
     sold = materialize(months.agg(total("line_total").alias("revenue")))
     series = fill_gaps(sold, ["category_name"], "month_start", span_of(sold, "month_start"), step="month")
     history = Window.partitionBy("category_name").orderBy("month_start")
-    earlier = {"month": F.lag("revenue", 1).over(history), "year": F.lag("revenue", 12).over(history)}
+    last_month, last_year = F.lag("revenue", 1).over(history), F.lag("revenue", 12).over(history)
     return series.withColumns(
-        {f"previous_{period}_revenue": before for period, before in earlier.items()}
-        | {f"{period}_growth": ratio_to_positive(F.col("revenue") - before, before) for period, before in earlier.items()}
+        {
+            "previous_month_revenue": last_month,
+            "previous_year_revenue": last_year,
+            "month_growth": ratio_to_positive(F.col("revenue") - last_month, last_month),
+            "year_growth": ratio_to_positive(F.col("revenue") - last_year, last_year),
+        }
     )
 
 
 def daily_sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per territory, with 7-day, 28-day and year-to-date totals."""
-    raw = raw_tables(spark, data_dir)
-    orders = sales_orders(raw["sales_order_header"], raw["sales_order_detail"])
-    days = orders.groupBy("territory_id", F.col("order_date").alias("date_day"))
+    days = SalesData(spark, data_dir).orders.groupBy("territory_id", F.col("order_date").alias("date_day"))
     sold = materialize(days.agg(total("revenue").alias("revenue")))
     history = Window.partitionBy("territory_id").orderBy("date_day")
     frames = {
@@ -138,11 +144,10 @@ def daily_sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales_by_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per ISO week, in one column for each price tier of the products sold."""
-    raw = raw_tables(spark, data_dir)
-    tiers = raw["product"].select("product_id", price_tier("list_price").alias("tier"))
-    lines = sales_lines(raw["sales_order_header"], raw["sales_order_detail"]).join(tiers, "product_id", "left")
+    sales = SalesData(spark, data_dir)
+    tiers = sales.raw["product"].select("product_id", price_tier("list_price").alias("tier"))
     suffixes = {tier: tier.lower().replace(" ", "_") for tier in PRICE_TIERS} | {NOT_AVAILABLE: "na"}
-    weeks = lines.groupBy(F.trunc("order_date", "week").alias("week_start"))
+    weeks = sales.lines.join(tiers, "product_id", "left").groupBy(F.trunc("order_date", "week").alias("week_start"))
     return weeks.agg(
         iso_year("week_start").alias("iso_year"),
         F.weekofyear("week_start").alias("iso_week"),

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This computes a result once for several uses and cuts its lineage. It also makes an aggregate
     a good partner in a join: Spark now knows its real size, so it broadcasts it only if it is
     small, and otherwise shuffles both sides, which lets adaptive execution split hot keys.
+
+    The files are removed when the Spark application ends.
     """
     location = new_location(rows.sparkSession, "scratch")
-    rows.write.parquet(location)
+    rows.write.parquet(location, mode="errorifexists")
+    Folder(rows.sparkSession, location).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

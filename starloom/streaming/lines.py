@@ -79,7 +79,7 @@ def match_lines_with_orders(
     """
     closed, waiting = target.companion("closed_orders"), target.companion("waiting_lines")
     closed.create_if_missing(CLOSED_ORDER_COLUMNS, id_ranges("sales_order_id"))
-    waiting.create_if_missing(LINE_COLUMNS)
+    waiting.create_if_missing(LINE_COLUMNS, id_ranges("sales_order_id"))
     target.create_if_missing(MATCHED_LINE_COLUMNS)
 
     closing = headers.where(F.col("status").isin(SHIPPED, REJECTED, CANCELLED))
@@ -90,14 +90,15 @@ def match_lines_with_orders(
         is_header = F.isnotnull("status")
         if batch.is_new_to(closed):
             closed.append(batch.rows.where(is_header).select(*CLOSED_ORDER_COLUMNS), batch.progress)
-        # A match needs a line or a header of this batch, so older ranges of orders are not read.
-        orders = within_range_of(closed.read(closed.partitions_of(batch.rows)), batch.rows, "sales_order_id")
-        pending = waiting.read().unionByName(batch.rows.where(~is_header).select(*LINE_COLUMNS))
+        # A match needs a line or a header of this batch, so other ranges of orders are left alone.
+        ranges = closed.partitions_of(batch.rows)
+        orders = within_range_of(closed.read(ranges), batch.rows, "sales_order_id")
+        pending = waiting.read(ranges).unionByName(batch.rows.where(~is_header).select(*LINE_COLUMNS))
         if batch.is_new_to(target):
             matched = priced_lines(pending).join(orders.where(is_shipped()), "sales_order_id")
             complete = matched.withColumn("complete_at", F.greatest("modified_date", "closed_at"))
             target.append(conform(complete, MATCHED_LINE_COLUMNS), batch.progress)
         # Written last: until then, a batch that is delivered again finds the same lines waiting.
-        waiting.replace(pending.join(orders, "sales_order_id", "left_anti"), progress=batch.progress)
+        waiting.replace_partitions(pending.join(orders, "sales_order_id", "left_anti"), ranges, batch.progress)
 
     return start_stream(arrivals, waiting, apply, every)
