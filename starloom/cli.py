@@ -1,10 +1,13 @@
 """Run the warehouse's jobs. The exit status is 0 on success and 1 if a job or a data check fails."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,30 +18,38 @@ from starloom.incremental.summary import MONTHLY_SALES_TABLE, upsert_monthly_sal
 from starloom.jobs import REPORTS, STREAMS
 from starloom.models.graph import ModelOptions, warehouse_models
 from starloom.models.rates import SALES_CURRENCY
-from starloom.plans.build import build_models
+from starloom.operators.diff import compare_tables
+from starloom.operators.profile import table_sizes
+from starloom.plans.build import BuildError, build_models
 from starloom.plans.extract import Sources, extract_sources, fetch_missing_rates, load_rates
 from starloom.plans.refresh import CHECK_RESULTS_TABLE, check_warehouse, full_refresh
 from starloom.quality.checks import ERROR
 from starloom.quality.suites import ALL_CHECKS
 from starloom.session import build_session
-from starloom.sources.catalog import raw_tables
+from starloom.sources.catalog import CatalogError, raw_tables
 from starloom.sources.database import JdbcDatabase, ParquetExport
+from starloom.sources.rate_feed import RateFeedError
 from starloom.sources.reviews import ReviewFiles
 from starloom.streaming.runtime import read_stream
-from starloom.warehouse import WAREHOUSE_SETTING, Warehouse
+from starloom.warehouse import WAREHOUSE_SETTING, MissingTableError, Warehouse
+
+log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
 # The database login comes from the environment, so that it does not show in the list of processes.
 LOGIN_VARIABLES = {"user": "STARLOOM_JDBC_USER", "password": "STARLOOM_JDBC_PASSWORD"}
 
+# A report's parameters of these types become its options.
+OPTION_TYPES = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat}
+
 
 def _show(result: DataFrame, arguments: Arguments) -> None:
     result.show(arguments.rows, truncate=60)
 
 
 def _options(arguments: Arguments) -> ModelOptions:
-    return ModelOptions(arguments.as_of, arguments.currency, arguments.strict, arguments.ignore_case)
+    return ModelOptions(**{option.name: getattr(arguments, option.name) for option in fields(ModelOptions)})
 
 
 def _sources(spark: SparkSession, arguments: Arguments) -> Sources:
@@ -51,6 +62,11 @@ def _sources(spark: SparkSession, arguments: Arguments) -> Sources:
     return Sources(database, reviews, raw_tables(spark, arguments.raw)["rate_response"])
 
 
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation in OPTION_TYPES]
+
+
 def _show_failed_checks(warehouse: Warehouse) -> int:
     failed = warehouse.read(CHECK_RESULTS_TABLE).where(f"status = '{ERROR}'")
     if failed.isEmpty():
@@ -115,15 +131,16 @@ def restate(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Keep a table in the namespace `live` current from the files that arrive in <inbox>/<raw table>."""
-    spark, job = warehouse.spark, STREAMS[arguments.table]
-    streams = [read_stream(spark, f"{arguments.inbox}/{name}", name, arguments.files_per_batch) for name in job.streamed]
+    spark, job, inbox = warehouse.spark, STREAMS[arguments.table], arguments.inbox
+    streams = [read_stream(spark, f"{inbox}/{name}", name, arguments.files_per_batch) for name in job.streamed]
     static = [raw_tables(spark, arguments.raw)[name] for name in job.static]
     job.start(*streams, *static, warehouse.table(f"live.{arguments.table}"), arguments.every).awaitTermination()
 
 
 def report(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run a report, audit or prediction."""
-    result = REPORTS[arguments.name](warehouse.spark, arguments.raw)
+    chosen = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(arguments.job)}
+    result = arguments.job(warehouse.spark, arguments.raw, **chosen)
     _show(warehouse.replace(arguments.save_as, result) if arguments.save_as else result, arguments)
 
 
@@ -133,6 +150,18 @@ def sql(warehouse: Warehouse, arguments: Arguments) -> None:
     _show(warehouse.spark.sql(arguments.statement), arguments)
 
 
+def tables(warehouse: Warehouse, arguments: Arguments) -> None:
+    """List the warehouse's tables with their sizes."""
+    if stored := [(table.name, table.read()) for table in warehouse.tables()]:
+        table_sizes(stored, ["table_name"]).show(len(stored), truncate=False)
+
+
+def diff(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Count, per column, the keys whose values differ between two tables."""
+    old, new = warehouse.read(arguments.old), warehouse.read(arguments.new)
+    compare_tables(old, new, arguments.key).show(len(old.columns), truncate=False)
+
+
 def compact(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge the folders that appends have left, and print those that no table needs any more."""
     for table in map(warehouse.table, arguments.tables) if arguments.tables else warehouse.tables():
@@ -141,30 +170,65 @@ def compact(warehouse: Warehouse, arguments: Arguments) -> None:
             print(folder)
 
 
-def _parser() -> argparse.ArgumentParser:
-    common, sources, strictness, modelling, selection = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    common.add_argument("--warehouse", required=True, help="the root folder of the warehouse")
-    common.add_argument("--raw", help="a folder of <table>.parquet to read in place of the extract namespace")
-    common.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
-    database = sources.add_mutually_exclusive_group(required=True)
+def _common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="the root folder of the warehouse")
+    command.add_argument("--raw", help="a folder of <table>.parquet to read in place of the extract namespace")
+    command.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
+    command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+
+
+def _source_options(command: argparse.ArgumentParser) -> None:
+    database = command.add_mutually_exclusive_group(required=True)
     database.add_argument("--jdbc-url", help=f"the database; log in with {' and '.join(LOGIN_VARIABLES.values())}")
     database.add_argument("--export", help="a Parquet export of the database, as <schema>/<table>")
-    sources.add_argument("--reviews", required=True, help="the folder of the review files")
-    sources.add_argument("--review-pattern", default="*.csv")
-    strictness.add_argument("--strict", action="store_true", help="fail on unusable rate answers and product sizes")
-    modelling.add_argument("--as-of", type=date.fromisoformat, help="when open offers end; today by default")
-    modelling.add_argument("--currency", default=SALES_CURRENCY, help="the currency that sales are priced in")
-    modelling.add_argument("--ignore-case", action="store_true", help="match currency and person type in any case")
+    command.add_argument("--reviews", required=True, help="the folder of the review files")
+    command.add_argument("--review-pattern", default="*.csv")
+
+
+def _strict_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="fail on unusable rate answers and product sizes")
+
+
+def _model_options(command: argparse.ArgumentParser) -> None:
+    _strict_option(command)
+    command.add_argument("--as-of", type=date.fromisoformat, help="when open offers end; today by default")
+    command.add_argument("--currency", default=SALES_CURRENCY, help="the currency that sales are priced in")
+    command.add_argument("--ignore-case", action="store_true", help="match currency and person type in any case")
+    command.add_argument("--partition-fact", action="store_true", help="store the fact by order month")
+
+
+def _select_option(command: argparse.ArgumentParser) -> None:
     models = list(warehouse_models())
-    selection.add_argument("--select", nargs="+", choices=models, default=models, metavar="MODEL")
+    command.add_argument("--select", nargs="+", choices=models, default=models, metavar="MODEL")
+
+
+def _described(commands, name: str, job: Callable) -> argparse.ArgumentParser:
+    """A subcommand whose help is the job's docstring."""
+    description = inspect.getdoc(job)
+    return commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
 
+
+def _add_reports(commands) -> None:
+    reports = _described(commands, "report", report).add_subparsers(required=True, metavar="NAME")
+    for name, job in REPORTS.items():
+        command = _described(reports, name, job)
+        command.set_defaults(run=report, job=job)
+        _common_options(command)
+        command.add_argument("--save-as", metavar="TABLE", help="store the result, for example as reports.growth")
+        for parameter in _parameters(job):
+            flag, kind = f"--{parameter.name.replace('_', '-')}", OPTION_TYPES[parameter.annotation]
+            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=[common, *shared], help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    def add(job: Callable, *shared_options: Callable) -> argparse.ArgumentParser:
+        command = _described(commands, job.__name__.replace("_", "-"), job)
+        command.set_defaults(run=job)
+        for add_options in (_common_options, *shared_options):
+            add_options(command)
         return command
 
     command = add(fetch_rates)
@@ -172,41 +236,55 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--currencies", nargs="+", default=[SALES_CURRENCY])
     command.add_argument("--start", type=date.fromisoformat, required=True)
     command.add_argument("--end", type=date.fromisoformat, required=True)
-    add(extract_rates, strictness)
-    add(extract, sources, strictness)
-    add(build, strictness, modelling, selection).add_argument("--threads", type=int, default=DEFAULT_THREADS)
-    add(check, selection)
-    add(refresh, sources, strictness, modelling)
+
+    add(extract_rates, _strict_option)
+    add(extract, _source_options, _strict_option)
+    add(build, _model_options, _select_option).add_argument("--threads", type=int, default=DEFAULT_THREADS)
+    add(check, _select_option)
+    add(refresh, _source_options, _model_options)
+
     command = add(merge)
     command.add_argument("target", choices=["fact", "monthly-sales", "rates"])
     command.add_argument("--until", type=datetime.fromisoformat, help="load only sales modified before this moment")
     add(restate).add_argument("--table", default=INCREMENTAL_FACT_TABLE)
+
     command = add(stream)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--inbox", required=True)
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help="keep running at an interval such as '1 minute'; by default, catch up and end")
-    command = add(report)
-    command.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    command.add_argument("--save-as", metavar="TABLE", help="store the result, for example as reports.growth")
+
+    _add_reports(commands)
     add(sql).add_argument("statement")
+    add(tables)
+
+    command = add(diff)
+    command.add_argument("old")
+    command.add_argument("new")
+    command.add_argument("--key", required=True, help="the column that identifies a row")
+
     add(compact).add_argument("tables", nargs="*", help="all by default; none may be written to meanwhile")
     return parser
 
 
-def run(spark: SparkSession, arguments: Arguments) -> int:
-    """Run a parsed command on a session and return its exit status."""
+def parse(argv: Sequence[str] | None = None) -> Arguments:
+    arguments = _parser().parse_args(argv)
     arguments.raw = arguments.raw or arguments.warehouse
-    spark.conf.set(WAREHOUSE_SETTING, arguments.warehouse)
-    return arguments.run(Warehouse(spark, arguments.warehouse), arguments) or 0
+    return arguments
 
 
-def parse(argv: Sequence[str] | None = None) -> Arguments:
-    return _parser().parse_args(argv)
+def run(spark: SparkSession, arguments: Arguments) -> int:
+    """Run a parsed command on a session and return its exit status."""
+    spark.conf.set(WAREHOUSE_SETTING, arguments.warehouse)
+    try:
+        return arguments.run(Warehouse(spark, arguments.warehouse), arguments) or 0
+    except (BuildError, CatalogError, MissingTableError, RateFeedError) as error:
+        log.error("%s", error)
+        return 1
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    return run(build_session(), arguments)
+    return run(build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf)), arguments)

@@ -9,7 +9,7 @@ from starloom.functions.dates import day_of_key
 from starloom.functions.money import AMOUNT
 from starloom.incremental.loads import BACKFILL_UNTIL, next_load
 from starloom.models.rates import daily_rates
-from starloom.models.sales import FACT_SALES_COLUMNS, clean_sales, distinct_lines, in_pln, sales_fact
+from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales, distinct_lines, in_pln, sales_fact
 from starloom.operators.merge import cached, within_range_of
 from starloom.operators.shape import conform, stack
 from starloom.scratch import materialize
@@ -17,7 +17,6 @@ from starloom.sources.catalog import Tables, raw_tables
 from starloom.warehouse import Table, Warehouse
 
 INCREMENTAL_FACT_TABLE = "main.fact_sales_incremental"
-ORDER_MONTH = "order_date_key div 100"
 
 
 def merge_sales_fact(table: Table, raw: Tables, until: datetime | None = None) -> None:

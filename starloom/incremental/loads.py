@@ -1,17 +1,19 @@
 """Which orders and lines an incremental run has to load."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.models.calendar import OPEN_YEAR_START
 from starloom.operators.merge import within_range_of
+from starloom.operators.shape import stack
 from starloom.sources.catalog import Tables
 from starloom.warehouse import Table
 
 # A new table gets the years closed by this moment in one run, and the open year in the next.
-BACKFILL_UNTIL = datetime(2014, 1, 1)
+BACKFILL_UNTIL = datetime.combine(OPEN_YEAR_START, time.min)
 
 
 def _modified_before(moment: datetime) -> Column:
@@ -53,7 +55,7 @@ def last_run(table: Table) -> int:
 def next_load(table: Table, raw: Tables, until: datetime | None = None) -> Load | None:
     """The load that takes `table` up to `until`, by default past the latest change. None if it is there."""
     if until is None:
-        changes = raw["sales_order_header"].select("modified_date").union(raw["sales_order_detail"].select("modified_date"))
+        changes = stack(raw[name].select("modified_date") for name in ("sales_order_header", "sales_order_detail"))
         latest = changes.agg(F.max("modified_date")).first()[0]
         if latest is None:
             return None

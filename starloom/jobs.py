@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.mining import anomalies, baskets, forecast, pricing, recommendations, segments, shipping_risk
-from starloom.plans import extract
-from starloom.quality import raw, reconciliation, repair, suites
+from starloom.plans import extract, refresh
+from starloom.quality import raw, reconciliation, repair, suites, timeliness
 from starloom.reports import currency, customers, estimates, orders, products, sales
 from starloom.streaming import lines, summaries
 
@@ -42,6 +42,7 @@ REPORTS = {
         products.sales_by_rating_band,
         products.dormant_active_products,
         customers.latest_order_per_customer,
+        customers.customer_territory_history,
         customers.customer_rfm_scores,
         customers.customer_cohort_retention,
         estimates.approx_distinct_customers,
@@ -66,10 +67,13 @@ REPORTS = {
         reconciliation.source_to_fact_reconciliation,
         reconciliation.stale_rate_periods,
         reconciliation.sales_outside_sell_window,
+        timeliness.source_freshness,
+        timeliness.late_arriving_sales,
         repair.fact_sales_quarantine,
         repair.dimension_inferred_members,
         extract.rate_feed_failures,
         extract.rate_windows_to_fetch,
+        refresh.fact_sales_refresh_preview,
     )
 }
 

@@ -63,9 +63,8 @@ def forecast_orders(history: DataFrame, start: date) -> DataFrame:
     age = F.datediff(F.lit(start), "date_day")
     # The floor keeps the shares defined even if every order is centuries old.
     weight = F.sum(F.col("orders") * F.greatest(F.pow(0.5, age / SHARE_HALF_LIFE_DAYS), F.lit(1e-100)))
-    territories = history.groupBy("territory_id").agg(
-        (or_zero(F.sum(_orders_if(age <= HORIZON_DAYS))) / HORIZON_DAYS).alias("baseline_orders"), weight.alias("weight")
-    )
+    baseline = or_zero(F.sum(_orders_if(age <= HORIZON_DAYS))) / HORIZON_DAYS
+    territories = history.groupBy("territory_id").agg(baseline.alias("baseline_orders"), weight.alias("weight"))
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=HORIZON_DAYS - 1))))
     days = territories.withColumn("date_day", horizon).join(F.broadcast(_company_forecast(history, start)), "date_day")
     forecast = F.col("expected") * F.col("weight") / history.agg(weight).scalar()

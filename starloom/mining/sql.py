@@ -53,13 +53,15 @@ FROM trimmed WHERE removed
 """
 
 DISCOUNT_RESPONSE = f"""
-SELECT category_name, online AS online_order_flag, n AS line_count, (y - spread_xy / nullif(spread_x, 0) * x) / n AS intercept,
+SELECT category_name, online AS online_order_flag, n AS line_count,
+       (y - spread_xy / nullif(spread_x, 0) * x) / n AS intercept,
        10000 * spread_xy / nullif(spread_x, 0) AS slope,
        spread_xy / nullif(spread_x, 0) * spread_xy / nullif(spread_y, 0) AS r_squared
 FROM (SELECT ifnull(category, 'N/A') AS category_name, online, count(*) AS n, sum(points) AS x, sum(quantity) AS y,
              n * sum(points * points) - x * x AS spread_x, n * sum(quantity * quantity) - y * y AS spread_y,
              n * sum(points * quantity) - x * y AS spread_xy
       FROM (SELECT *, (ifnull(unit_price_discount, 0) * 10000)::HUGEINT AS points, order_qty::HUGEINT AS quantity
-            FROM ({DISTINCT_SALES_LINES}) LEFT JOIN ({PRODUCT_HIERARCHY}) USING (product_id) WHERE order_qty IS NOT NULL)
+            FROM ({DISTINCT_SALES_LINES}) LEFT JOIN ({PRODUCT_HIERARCHY}) USING (product_id)
+            WHERE order_qty IS NOT NULL)
       GROUP BY 1, 2)
 """

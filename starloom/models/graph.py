@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.models.calendar import CLOSING_DAY, date_dimension, sales_days
 from starloom.models.products import clean_products, product_dimension
 from starloom.models.rates import SALES_CURRENCY, daily_rates, rates_on_sales_days
-from starloom.models.sales import clean_sales, sales_fact, sales_orders
+from starloom.models.sales import ORDER_MONTH, clean_sales, sales_fact, sales_orders
 from starloom.models.salespeople import clean_salespeople, salesperson_dimension
 from starloom.models.territories import clean_territories, territory_dimension
 from starloom.sources.catalog import LazyTables, Tables, raw_tables
@@ -28,12 +28,15 @@ class ModelOptions:
     currency: the currency that sales are priced in.
     strict: fail on a product size that cannot be converted.
     ignore_case: match the currency and the person type whatever their case and trailing spaces.
+    partition_fact: store the fact by order month. That costs one more shuffle, and in return queries
+        and rate restatements can skip the months that do not concern them.
     """
 
     as_of: date | None = None
     currency: str = SALES_CURRENCY
     strict: bool = False
     ignore_case: bool = False
+    partition_fact: bool = False
 
 
 AT_CLOSING = ModelOptions(as_of=CLOSING_DAY)
@@ -47,6 +50,7 @@ class Model:
     name: str
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    partition_by: str | None = None
 
     @property
     def table(self) -> str:
@@ -61,6 +65,7 @@ def warehouse_models(options: ModelOptions = ModelOptions()) -> dict[str, Model]
     products = partial(clean_products, as_of=options.as_of, strict=options.strict)
     salespeople = partial(clean_salespeople, ignore_case=options.ignore_case)
     rates = partial(rates_on_sales_days, currency=options.currency, ignore_case=options.ignore_case)
+    fact_partitions = ORDER_MONTH if options.partition_fact else None
     catalogue = ("product", "product_subcategory", "product_category", "product_rating")
     models = (
         Model(STAGING, "stg_product", products, catalogue),
@@ -73,7 +78,7 @@ def warehouse_models(options: ModelOptions = ModelOptions()) -> dict[str, Model]
         Model(MAIN, "dim_salesperson", salesperson_dimension, ("stg_salesperson", "stg_territory")),
         Model(MAIN, "dim_territory", territory_dimension, ("stg_territory",)),
         Model(MAIN, "dim_date", date_dimension, ("stg_date",)),
-        Model(MAIN, "fact_sales", sales_fact, ("stg_sales_order", "stg_exchange_rate")),
+        Model(MAIN, "fact_sales", sales_fact, ("stg_sales_order", "stg_exchange_rate"), fact_partitions),
     )
     return {model.name: model for model in models}
 

@@ -17,8 +17,9 @@ def publish_model(
     warehouse: Warehouse | None = None,
     options: ModelOptions = AT_CLOSING,
 ) -> DataFrame:
-    rows = derived_models(raw_tables(spark, data_dir), options)[name]
-    return (warehouse or Warehouse.of_session(spark)).replace(warehouse_models()[name].table, rows)
+    """Derive the named model from the raw tables in `data_dir` and replace its table."""
+    model, rows = warehouse_models(options)[name], derived_models(raw_tables(spark, data_dir), options)[name]
+    return (warehouse or Warehouse.of_session(spark)).replace(model.table, rows, model.partition_by)
 
 
 def stg_product(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

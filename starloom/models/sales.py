@@ -61,6 +61,9 @@ FACT_SALES_COLUMNS = {
     "order_total_due": AMOUNT,
 }
 
+# The month of a fact row as the number YYYYMM, for partitioning.
+ORDER_MONTH = "order_date_key div 100"
+
 
 def is_shipped() -> Column:
     return F.col("status") == SHIPPED

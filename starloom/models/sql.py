@@ -34,7 +34,8 @@ FROM ({SALES_LINES}) sale ASOF LEFT JOIN ({USD_RATES}) usd ON sale.order_day >=
 """
 
 PRODUCT_HIERARCHY = """
-SELECT product_id, product.name AS product_name, product_subcategory.name AS subcategory, product_category.name AS category
+SELECT product_id, product.name AS product_name, product_subcategory.name AS subcategory,
+       product_category.name AS category
 FROM product
 LEFT JOIN product_subcategory USING (product_subcategory_id)
 LEFT JOIN product_category USING (product_category_id)
@@ -75,7 +76,8 @@ SELECT product_id, product_name, product_number, make_flag <> 0 AS make_flag,
        if(size_code = 'IN', 'CM', ifnull(size_code, 'N/A')) AS size_unit,
        ifnull(round(weight * if(weight_code = 'LB', 0.453592, 1.0), 4), 0)::DECIMAL(10,4) AS weight_kg,
        if(weight_code IS NULL, 'N/A', 'KG') AS weight_unit,
-       ifnull(MAP {{'R': 'Road', 'M': 'Mountain', 'T': 'Touring', 'S': 'Standard'}}[upper(trim(product_line, ' '))], 'N/A')
+       ifnull(MAP {{'R': 'Road', 'M': 'Mountain', 'T': 'Touring', 'S': 'Standard'}}[upper(trim(product_line, ' '))],
+           'N/A')
            AS product_line,
        ifnull(MAP {{'L': 'Low', 'M': 'Medium', 'H': 'High'}}[upper(trim(class, ' '))], 'N/A') AS class,
        ifnull(MAP {{'W': 'Women', 'M': 'Men', 'U': 'Universal'}}[upper(trim(style, ' '))], 'N/A') AS style,
@@ -86,7 +88,8 @@ SELECT product_id, product_name, product_number, make_flag <> 0 AS make_flag,
        if(list_price > 0, {_quotient_in_cents("100 * (list_price - standard_cost)", "list_price")}, 0)::DECIMAL(24,2)
            AS margin,
        if(coalesce(sell_end_date, discontinued_date) IS NULL, 'ACTIVE', 'INACTIVE') AS active,
-       if(list_price = 0, 0, date_diff('month', sell_start_date, ifnull(sell_end_date, DATE '2014-07-01')))::INT AS sold_for,
+       if(list_price = 0, 0, date_diff('month', sell_start_date, ifnull(sell_end_date, DATE '2014-07-01')))::INT
+           AS sold_for,
        if(list_price = 0, 'N/A', ['LOW', 'MEDIUM', 'HIGH', 'VERY HIGH'][
            1 + (list_price >= 100)::INT + (list_price >= 300)::INT + (list_price >= 500)::INT]) AS discrete_price,
        ifnull(avg_rating_product, 0)::DECIMAL(5,2) AS avg_rating_product,
@@ -139,7 +142,8 @@ SELECT product_id AS product_key, product_id, product_number, product_name, cate
        product_line, class, style, color, size, size_unit, weight_kg, weight_unit,
        round(list_price, 2)::DECIMAL(10,2) AS list_price, round(standard_cost, 2)::DECIMAL(10,2) AS standard_cost,
        profit::DECIMAL(10,2) AS profit, margin::DECIMAL(7,2) AS margin_pct, discrete_price, active, sell_start_date,
-       sell_end_date, sold_for AS sold_for_months, avg_rating_product, avg_rating_overall, review_count::INT AS review_count
+       sell_end_date, sold_for AS sold_for_months, avg_rating_product, avg_rating_overall,
+       review_count::INT AS review_count
 FROM ({STG_PRODUCT})
 """
 
@@ -148,11 +152,13 @@ SELECT salesperson_id AS salesperson_key, salesperson_id, COLUMNS('^(full|first|
        ifnull(COLUMNS('^(territory_name|country_name|territory_group)$'), 'N/A'),
        round(sales_quota, 2)::DECIMAL(18,2) AS sales_quota, round(bonus, 2)::DECIMAL(10,2) AS bonus,
        commission_pct::DECIMAL(5,4) AS commission_pct, round(COLUMNS('^sales_(ytd|last_year)$'), 2)::DECIMAL(18,2)
-FROM ({STG_SALESPERSON}) LEFT JOIN (SELECT * EXCLUDE (sales_ytd, sales_last_year) FROM ({STG_TERRITORY})) USING (territory_id)
+FROM ({STG_SALESPERSON}) LEFT JOIN (SELECT * EXCLUDE (sales_ytd,
+    sales_last_year) FROM ({STG_TERRITORY})) USING (territory_id)
 """
 
 DIM_TERRITORY = f"""
-SELECT territory_id AS territory_key, * EXCLUDE (sales_ytd, sales_last_year), round(COLUMNS('^sales_'), 2)::DECIMAL(18,2)
+SELECT territory_id AS territory_key, * EXCLUDE (sales_ytd, sales_last_year),
+       round(COLUMNS('^sales_'), 2)::DECIMAL(18,2)
 FROM ({STG_TERRITORY})
 """
 

@@ -1,4 +1,4 @@
-"""Dated series: calendars, gap filling and as-of lookups.
+"""Dated series: calendars, gap filling, as-of lookups and histories of changes.
 
 Inputs hold at most one row per series and day. The calendar therefore bounds the size of every
 window here, however many source rows a hot key had before it was aggregated.
@@ -83,3 +83,20 @@ def as_of_join(rows: DataFrame, day: ColumnOrName, daily: DataFrame, on: str) ->
     last_day = daily.agg(F.max(on)).scalar()
     keyed = rows.withColumn("_as_of", F.when(day.isNotNull(), F.least(day, last_day)))
     return keyed.join(F.broadcast(daily.withColumnRenamed(on, "_as_of")), "_as_of", "left").drop("_as_of")
+
+
+def change_history(observations: DataFrame, by: Sequence[str], on: str, tracked: Sequence[str]) -> DataFrame:
+    """One row per stretch of a series in which the `tracked` columns stay the same: a type 2 dimension.
+
+    Stretches have a `version` from 1 and last from `valid_from` to `valid_until`, both included. The
+    current one has no end.
+    """
+    history, state = Window.partitionBy(*by).orderBy(on), F.struct(*tracked)
+    changes = observations.withColumn("_repeats", state.eqNullSafe(F.lag(state).over(history))).where("NOT _repeats")
+    return changes.select(
+        *by,
+        F.row_number().over(history).alias("version"),
+        *tracked,
+        F.col(on).alias("valid_from"),
+        F.date_sub(F.lead(on).over(history), 1).alias("valid_until"),
+    )

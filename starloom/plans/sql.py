@@ -1,10 +1,13 @@
 """What the runs must report, stated in DuckDB SQL over the raw tables. The tests compare both."""
 
+from starloom.models.sales import FACT_SALES_COLUMNS
+from starloom.models.sql import FACT_SALES
 from starloom.quality.sql import MODEL_NAMES, MODEL_TABLES, union_all
 
 PARSED_RESPONSES = """
 SELECT * REPLACE (upper(currency) AS currency),
-       CASE WHEN http_status = 200 AND json_type(parsed, '$.rates') = 'ARRAY' THEN parsed -> '$.rates[*]' END AS elements,
+       CASE WHEN http_status = 200 AND json_type(parsed, '$.rates') = 'ARRAY' THEN parsed -> '$.rates[*]' END
+           AS elements,
        CASE WHEN http_status NOT IN (200, 404) THEN 'failed_request'
             WHEN http_status = 200 AND elements IS NULL THEN 'unreadable_body' END AS failure
 FROM (SELECT *, try_cast(body AS JSON) AS parsed FROM rate_response)
@@ -22,7 +25,8 @@ FROM (SELECT * EXCLUDE (body, parsed, elements), unnest(elements) AS element,
 FETCHED_RATES = f"SELECT rate_date, currency, rate FROM ({RATE_ELEMENTS}) WHERE rate_date IS NOT NULL"
 
 RATE_FEED_FAILURES = f"""
-SELECT response_id, currency, start_date, end_date, http_status, failure, NULL::INT AS position, NULL::VARCHAR AS element
+SELECT response_id, currency, start_date, end_date, http_status, failure, NULL::INT AS position,
+       NULL::VARCHAR AS element
 FROM ({PARSED_RESPONSES}) WHERE failure IS NOT NULL
 UNION ALL
 SELECT response_id, currency, start_date, end_date, http_status, 'invalid_date', position,
@@ -38,7 +42,8 @@ WITH wanted AS (
 missing AS (
     SELECT *, day - (row_number() OVER (PARTITION BY currency ORDER BY day))::INT AS run FROM wanted
     WHERE NOT EXISTS (FROM ({PARSED_RESPONSES}) answer
-                      WHERE failure IS NULL AND answer.currency = wanted.currency AND day BETWEEN start_date AND end_date))
+                      WHERE failure IS NULL AND answer.currency = wanted.currency
+                          AND day BETWEEN start_date AND end_date))
 SELECT currency, start_date, least(start_date + 364, last_day) AS end_date
 FROM (SELECT currency, max(day) AS last_day,
              unnest(generate_series(min(day), max(day), INTERVAL 365 DAY))::DATE AS start_date
@@ -56,3 +61,14 @@ width (model, column_count) AS (
 SELECT if(model LIKE 'stg%', 'staging', 'main') AS namespace, model, column_count, row_count
 FROM ({MODEL_ROW_COUNTS}) JOIN width USING (model)
 """
+
+FACT_SALES_REFRESH_CHANGES = f"""
+WITH stored AS (SELECT DISTINCT * FROM ({FACT_SALES})),
+refreshed AS (WITH currency_rate_data AS ({FETCHED_RATES}) SELECT DISTINCT * FROM ({FACT_SALES}))
+""" + union_all(
+    f"""SELECT '{column}' AS column_name, count(*) FILTER (a IS NOT DISTINCT FROM b) AS unchanged,
+               count(*) FILTER (a <> b) AS changed, count(b) FILTER (a IS NULL) AS filled,
+               count(a) FILTER (b IS NULL) AS emptied
+        FROM (SELECT stored.{column} AS a, refreshed.{column} AS b FROM stored JOIN refreshed USING (sales_fact_key))"""
+    for column in FACT_SALES_COLUMNS
+)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
+from starloom.concurrency import call_together, run_together
 from starloom.functions.text import NOT_AVAILABLE
 from starloom.models.graph import open_models
 from starloom.models.sales import with_dimension_keys
@@ -43,8 +43,11 @@ def quarantine_fact(models: Tables, warehouse: Warehouse) -> DataFrame:
     """Split the fact into a table of passing rows and a quarantine, and return the quarantine."""
     fact = models["fact_sales"]
     judged = with_reasons(fact, models["dim_product"], models["dim_territory"])
-    parts = {QUARANTINE_TABLE: judged.where("reasons != ''"), PASSING_TABLE: judged.where("reasons = ''").drop("reasons")}
-    failing, passing = run_together(warehouse.spark, lambda name: warehouse.replace(name, parts[name]), parts)
+    failing, passing = call_together(
+        warehouse.spark,
+        lambda: warehouse.replace(QUARANTINE_TABLE, judged.where("reasons != ''")),
+        lambda: warehouse.replace(PASSING_TABLE, judged.where("reasons = ''").drop("reasons")),
+    )
     expected, *written = run_together(warehouse.spark, lambda rows: rows.count(), [fact, failing, passing])
     if sum(written) != expected:
         raise VerificationError(f"the fact has {expected} rows, but its two parts hold {sum(written)}")

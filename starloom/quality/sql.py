@@ -154,3 +154,26 @@ INFERRED_MEMBERS = f"WITH sale AS ({SALES_LINES}) " + union_all(
         ("dim_territory", "sale.territory_id", "sales_territory", "territory_id"),
     )
 )
+
+SOURCE_FRESHNESS = """
+WITH delivery (table_name, currency, day) AS (
+    SELECT unnest(['sales_order_header', 'sales_order_detail', 'product_rating']), NULL::VARCHAR, NULL::DATE
+    UNION ALL SELECT 'sales_order_header', NULL, modified_date::DATE FROM sales_order_header
+    UNION ALL SELECT 'sales_order_detail', NULL, modified_date::DATE FROM sales_order_detail
+    UNION ALL SELECT 'product_rating', NULL, try_cast(review_date AS DATE) AS day FROM product_rating
+              WHERE day::VARCHAR = review_date
+    UNION ALL SELECT 'currency_rate_data', currency, if(rate IS NULL, NULL, rate_date) FROM currency_rate_data)
+SELECT table_name, currency, max(day) FILTER (day <= DATE '2014-07-01') AS latest_day,
+       (DATE '2014-07-01' - latest_day)::INT AS age_days, if(age_days <= 7, 'PASS', 'ERROR') AS status
+FROM delivery GROUP BY 1, 2
+"""
+
+LATE_ARRIVING_SALES = f"""
+SELECT month_start, count(*) AS line_count, sum(amount)::DECIMAL(28,4) AS revenue,
+       count(*) FILTER (delay > 0) AS late_lines, sum(if(delay > 0, amount, 0))::DECIMAL(28,4) AS late_revenue,
+       max(arrived_on) AS settled_on, greatest(max(delay), 0)::INT AS days_to_settle
+FROM (SELECT *, greatest(modified_date, order_modified_date)::DATE AS arrived_on,
+             arrived_on - last_day(order_day) AS delay
+      FROM ({SALES_LINES}))
+GROUP BY 1
+"""

@@ -11,6 +11,7 @@ from starloom.models.calendar import CLOSING_DAY
 from starloom.models.sales import is_shipped
 from starloom.models.sales_data import SalesData
 from starloom.operators.ranking import latest_per_key, quantile_scores
+from starloom.operators.series import change_history
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
@@ -32,6 +33,18 @@ def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("customer_id", "sales_order_id", order_day, "territory_id", "total_due")
 
 
+def customer_territory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The territory that each customer ordered from over time, with the days on which it was valid.
+
+    The source has no table of customers, so their orders of any status tell where they were. A day's
+    last order decides, and one without a territory changes nothing.
+    """
+    placed = raw_tables(spark, data_dir)["sales_order_header"].where(F.isnotnull("territory_id"))
+    dated = placed.withColumn("order_day", F.to_date("order_date"))
+    days = latest_per_key(dated, ["customer_id", "order_day"], ["order_date", "sales_order_id"])
+    return change_history(days, ["customer_id"], "order_day", ["territory_id"])
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, levels: int = 5) -> DataFrame:
     """Every customer scored from 1 to `levels` on recency, frequency and spend. Higher is better."""
     totals = customer_totals(SalesData(spark, data_dir).orders)

@@ -294,3 +294,18 @@ EXACT_PRODUCT_FREQUENCIES = f"""
 SELECT territory_id, product_id, count(*) AS lines, sum(count(*)) OVER (PARTITION BY territory_id) AS territory_lines
 FROM ({SALES_LINES}) GROUP BY 1, 2
 """
+
+CUSTOMER_TERRITORY_HISTORY = """
+WITH seen AS (
+    SELECT DISTINCT ON (customer_id, day) customer_id, order_date::DATE AS day, territory_id
+    FROM sales_order_header WHERE territory_id IS NOT NULL
+    ORDER BY customer_id, day, order_date DESC, sales_order_id DESC),
+stay AS (
+    SELECT customer_id, territory_id, min(day) AS valid_from
+    FROM (SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY day)
+                    - rank() OVER (PARTITION BY customer_id, territory_id ORDER BY day) AS run FROM seen)
+    GROUP BY customer_id, territory_id, run)
+SELECT customer_id, (rank() OVER history)::INT AS version, territory_id, valid_from,
+       lead(valid_from) OVER history - 1 AS valid_until
+FROM stay WINDOW history AS (PARTITION BY customer_id ORDER BY valid_from)
+"""

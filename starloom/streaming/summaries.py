@@ -84,7 +84,8 @@ def track_current_rates(rates: DataFrame, target: Table, every: str | None = Non
         latest = stored.select("currency", "rate_date", "rate")
         previous = stored.selectExpr("currency", "previous_date AS rate_date", "previous_rate AS rate")
         history = rate_changes(stack([latest, previous.dropna(subset="rate_date"), batch.rows]))
-        upsert(target, history.where(F.isnull("valid_until")).select(*CURRENT_RATE_COLUMNS), ["currency"], batch.progress)
+        current = history.where(F.isnull("valid_until")).select(*CURRENT_RATE_COLUMNS)
+        upsert(target, current, ["currency"], batch.progress)
 
     return start_stream(rates, target, apply, every)
 
@@ -97,16 +98,17 @@ def monitor_line_quality(
     target.create_if_missing({"modified_day": "date", **dict.fromkeys(counts, "bigint")})
     faults = {fault: F.isnull(column) for fault, column in LINE_FAULTS.items()}
     faults["failing_lines"] = F.greatest(*faults.values())
+    known_orders = headers.selectExpr("sales_order_id", "true AS has_order")
+    known_products = products.selectExpr("product_id", "true AS has_product")
 
     def combined(rows: DataFrame) -> DataFrame:
         return rows.groupBy("modified_day").agg(*(F.sum(name).alias(name) for name in counts))
 
     def apply(batch: Batch) -> None:
-        orders = within_range_of(headers, batch.rows, "sales_order_id").selectExpr("sales_order_id", "true AS has_order")
-        listed = products.selectExpr("product_id", "true AS has_product")
-        checked = batch.rows.join(orders, "sales_order_id", "left").join(listed, "product_id", "left")
+        orders = within_range_of(known_orders, batch.rows, "sales_order_id")
+        checked = batch.rows.join(orders, "sales_order_id", "left").join(known_products, "product_id", "left")
         days = checked.groupBy(F.to_date("modified_date").alias("modified_day"))
-        found = days.agg(F.count("*").alias("line_count"), *(F.count_if(test).alias(name) for name, test in faults.items()))
-        accumulate(target, found, combined, batch.progress)
+        found = (F.count_if(applies).alias(fault) for fault, applies in faults.items())
+        accumulate(target, days.agg(F.count("*").alias("line_count"), *found), combined, batch.progress)
 
     return start_stream(lines, target, apply, every)

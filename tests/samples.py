@@ -61,14 +61,17 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def _camel_case(name: str) -> str:
+    return name.title().replace("_Id", "ID").replace("_Ytd", "YTD").replace("_", "")
+
+
 def write_sources(spark: SparkSession, folder: Path, tables: dict[str, list[dict]]) -> Sources:
     """The tables as their sources hold them: a database export with CamelCase names, and a CSV file."""
     database = ParquetExport(str(folder / "export"))
     for table in OPERATIONAL_TABLES:
         rows, path = arrow_table(table.raw_name, tables[table.raw_name]), Path(database.path(table))
-        names = [name.title().replace("_Id", "ID").replace("_Ytd", "YTD").replace("_", "") for name in rows.column_names]
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.rename_columns(names), path)
+        pq.write_table(rows.rename_columns([_camel_case(name) for name in rows.column_names]), path)
     (folder / "reviews").mkdir()
     pyarrow.csv.write_csv(arrow_table("product_rating", tables["product_rating"]), folder / "reviews" / "all.csv")
     responses = raw_frame(spark, "rate_response", tables["rate_response"])

@@ -8,7 +8,7 @@ from starloom.models import sql as model_sql
 from starloom.models.graph import AT_CLOSING, MAIN, Model, open_models, warehouse_models
 from starloom.plans import sql
 from starloom.plans.build import BuildError, build_models, build_warehouse
-from starloom.plans.refresh import full_refresh
+from starloom.plans.refresh import fact_sales_refresh_preview, full_refresh
 from starloom.sources.catalog import CatalogError, raw_tables
 from starloom.warehouse import MissingTableError
 from tests.samples import CLEAN, write_sources, write_tables
@@ -51,6 +51,17 @@ def test_a_failed_model_skips_its_dependants_and_a_rerun_completes_the_build(spa
     assert_matches_sql(warehouse.read("main.fact_sales"), awkward_dir, model_sql.FACT_SALES)
 
 
+def test_the_fact_can_be_stored_by_month(spark, warehouse, awkward_dir):
+    build_warehouse(spark, awkward_dir, warehouse, replace(AT_CLOSING, partition_fact=True))
+    fact = warehouse.table("main.fact_sales")
+    assert_matches_sql(fact.read(), awkward_dir, model_sql.FACT_SALES)
+    assert_rows(fact.read(["201401"]).select("order_date_key"), [(20140104,), (20140105,)])
+
+
+def test_the_preview_counts_what_a_refresh_would_change(spark, data_dir):
+    assert_matches_sql(fact_sales_refresh_preview(spark, data_dir), data_dir, sql.FACT_SALES_REFRESH_CHANGES)
+
+
 def test_a_model_can_be_added(spark, warehouse, clean_dir):
     groups = Model(MAIN, "groups", lambda territories: territories.select("territory_group"), ("stg_territory",))
     models = {"groups": groups, "stg_territory": warehouse_models()["stg_territory"]}

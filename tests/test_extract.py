@@ -113,7 +113,8 @@ def test_a_large_table_is_read_over_jdbc_in_key_ranges(bounds, is_split):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_reviews_survive_the_csv_files_unchanged(warehouse, tmp_path, line_end):
     rows = [tuple(row.values()) for row in AWKWARD["product_rating"]]
-    for name, part in {"ratings-1.csv": rows[:5], "ratings-2.csv": rows[5:], "ratings-3.csv": [], "x.csv": rows}.items():
+    files = {"ratings-1.csv": rows[:5], "ratings-2.csv": rows[5:], "ratings-3.csv": [], "x.csv": rows}
+    for name, part in files.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=line_end).writerows([RAW_COLUMNS["product_rating"], *part])
     loaded = extract.load_reviews(warehouse, ReviewFiles(str(tmp_path), "ratings-*.csv"))
@@ -176,7 +177,8 @@ def test_only_failed_windows_are_fetched_again(spark, warehouse):
 
         return get
 
-    wanted, template = frame(spark, PERIODS, [("USD", "2011-01-01", "2012-06-30")]), "{currency}/{start_date}/{end_date}"
+    wanted = frame(spark, PERIODS, [("USD", "2011-01-01", "2012-06-30")])
+    template = "{currency}/{start_date}/{end_date}"
     for failing_year in ("2012", "2011", "2011"):
         landed = extract.fetch_missing_rates(warehouse, wanted, template, get=service(failing_year))
     assert_rows(landed.selectExpr("year(start_date)", "http_status"), [(2011, 200), (2012, 503), (2012, 200)])

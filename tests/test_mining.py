@@ -30,7 +30,8 @@ def test_a_constant_quantity_has_slope_zero_and_a_constant_discount_no_line(spar
     orders = [order(1, "2013-01-01"), order(2, "2013-01-01", online_order_flag=0)]
     lines = [line(n, 1, quantity=3, discount=n / 10) for n in range(5)]
     lines += [line(n, 2, quantity=n, discount="0.1") for n in range(5, 40)]
-    fitted = pricing.discount_response(spark, write_tables(tmp_path, sales_order_header=orders, sales_order_detail=lines))
+    folder = write_tables(tmp_path, sales_order_header=orders, sales_order_detail=lines)
+    fitted = pricing.discount_response(spark, folder)
     assert_rows(fitted, [("N/A", True, 5, 3.0, 0.0, None), ("N/A", False, 35, None, None, None)])
 
 
@@ -85,7 +86,8 @@ def test_recommendations_are_new_complete_and_beat_the_bestsellers(spark, data_d
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     purchases = [(1, product, product) for product in range(2_500)] + [(2, 9_000, 2_500), (2, 9_000, 2_501)]
-    advice = recommendations.recommend(frame(spark, "customer_id bigint, sales_order_id bigint, product_id bigint", purchases))
+    schema = "customer_id bigint, sales_order_id bigint, product_id bigint"
+    advice = recommendations.recommend(frame(spark, schema, purchases))
     expected = [(1, 2_500), (1, 2_501), *((2, product) for product in range(10))]
     assert_rows(advice.select("customer_id", "product_id"), expected)
 
@@ -163,5 +165,5 @@ def test_planted_anomalies_are_flagged_and_quiet_weekends_are_not(spark):
 
 
 def test_alerts_are_rare(spark, data_dir):
-    ((territory_days,),) = run_sql(data_dir, f"SELECT count(DISTINCT (order_day, territory_id)) FROM ({SALES_LINES})").fetchall()
+    territory_days = len(run_sql(data_dir, f"SELECT DISTINCT order_day, territory_id FROM ({SALES_LINES})").fetchall())
     assert anomalies.sales_anomaly_alerts(spark, data_dir).where("grain = 'territory'").count() <= 0.03 * territory_days

@@ -17,12 +17,14 @@ from starloom.functions.dates import date_key, day_of_key
 from starloom.functions.money import apply_rate, line_amount
 from starloom.operators import ranking, series
 from starloom.operators.components import connected_components
+from starloom.operators.diff import compare_tables
 from starloom.operators.itemsets import frequent_pairs, frequent_sets
 from starloom.operators.trimming import trimmed_values
 from tests.samples import frame
 from tests.support import assert_rows, physical_plan
 
 few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None)
+series_and_day = st.tuples(st.sampled_from(["a", "b", None]), st.integers(-5, 15))
 
 
 def day(number: int) -> date:
@@ -36,7 +38,8 @@ def test_amounts_are_rounded_once(spark):
     rows = [(sign, Decimal("0.1235"), Decimal(points) / 10_000) for points in range(10_000) for sign in (1, -1)]
     lines = frame(spark, "quantity int, price decimal(19,4), share decimal(10,4)", rows)
     amounts = lines.select(line_amount("quantity", "price", "share"), apply_rate(F.expr("quantity * price"), "share"))
-    assert_rows(amounts, [(four_places(n * price * (1 - share)), four_places(n * price * share)) for n, price, share in rows])
+    expected = [(four_places(n * price * (1 - share)), four_places(n * price * share)) for n, price, share in rows]
+    assert_rows(amounts, expected)
 
 
 def test_the_spine_has_every_day_and_keys_lead_back_to_it(spark):
@@ -46,9 +49,10 @@ def test_the_spine_has_every_day_and_keys_lead_back_to_it(spark):
 
 @few_examples
 @example(observations={("a", -3): 1, ("a", 2): None, (None, 4): 2, ("b", 15): 3})
-@given(observations=st.dictionaries(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-5, 15)), st.none() | st.integers(0, 9)))
+@given(observations=st.dictionaries(series_and_day, st.none() | st.integers(0, 9)))
 def test_as_of_fill_takes_the_latest_observation(spark, observations):
-    rows = frame(spark, "key string, day date, value int", [(key, day(n), value) for (key, n), value in observations.items()])
+    dated = [(key, day(n), value) for (key, n), value in observations.items()]
+    rows = frame(spark, "key string, day date, value int", dated)
     span = series.span_of(frame(spark, "day date", [(day(0),), (day(10),)]), "day")
     expected = []
     for key in {key for key, _ in observations}:
@@ -65,6 +69,20 @@ def test_as_of_join_carries_the_last_value_but_not_to_undated_rows(spark):
     assert_rows(series.as_of_join(rows, "day", daily, "since"), expected)
 
 
+def test_a_history_starts_a_version_at_each_change_nulls_included(spark):
+    observed = [(1, day(n), state) for n, state in enumerate([None, None, 5, 5, 6, 5])]
+    states = frame(spark, "key int, day date, state int", observed)
+    stays = [(None, day(0), day(1)), (5, day(2), day(3)), (6, day(4), day(4)), (5, day(5), None)]
+    expected = [(1, version, *stay) for version, stay in enumerate(stays, start=1)]
+    assert_rows(series.change_history(states, ["key"], "day", ["state"]), expected)
+
+
+def test_comparing_tables_counts_each_key_once(spark):
+    old = frame(spark, "id int, group int", [(1, 1), (1, 1), (2, 2), (3, None), (4, 4), (5, None), (6, 6)])
+    new = frame(spark, "id int, group int", [(1, 1), (1, 1), (2, 9), (3, 3), (4, None), (5, None), (7, 7), (8, None)])
+    assert_rows(compare_tables(old, new, "id"), [("id", 5, 0, 2, 1), ("group", 2, 1, 1, 1)])
+
+
 def test_dense_index_numbers_across_slices(spark):
     ids = random.Random(1).sample(range(-(2**40), 2**40), 5_000)
     numbered = ranking.dense_index(frame(spark, "id bigint", [(n,) for n in ids]), [F.desc("id")], "index", slices=7)
@@ -93,13 +111,15 @@ def test_ties_share_ranks_and_scores(spark):
 
 
 def test_the_latest_row_is_picked_before_the_shuffle(spark):
-    latest = ranking.latest_per_key(spark.range(100, numPartitions=4).withColumn("key", F.expr("id % 2")), ["key"], ["id"])
+    rows = spark.range(100, numPartitions=4).withColumn("key", F.expr("id % 2"))
+    latest = ranking.latest_per_key(rows, ["key"], ["id"])
     assert ", 1, Partial" in physical_plan(latest)
     assert_rows(latest, [(98, 0), (99, 1)])
 
 
 def members_of(spark, baskets):
-    return frame(spark, "basket bigint, item bigint", [(at, item) for at, items in enumerate(baskets) for item in items])
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    return frame(spark, "basket bigint, item bigint", members)
 
 
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 4), (6, 7), (4, 100)])

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from starloom.models.graph import open_models
-from starloom.quality import checks, raw, reconciliation, repair, sql, suites
+from starloom.quality import checks, raw, reconciliation, repair, sql, suites, timeliness
 from starloom.sources.catalog import raw_tables
 from tests.samples import frame
 from tests.support import assert_matches_sql, assert_rows, by_key, physical_plan
@@ -21,6 +21,8 @@ STATEMENTS = {
     reconciliation.source_to_fact_reconciliation: sql.SOURCE_TO_FACT_RECONCILIATION,
     reconciliation.stale_rate_periods: sql.STALE_RATE_PERIODS,
     reconciliation.sales_outside_sell_window: sql.SALES_OUTSIDE_SELL_WINDOW,
+    timeliness.source_freshness: sql.SOURCE_FRESHNESS,
+    timeliness.late_arriving_sales: sql.LATE_ARRIVING_SALES,
     repair.fact_sales_quarantine: sql.QUARANTINED_KEYS,
     repair.dimension_inferred_members: sql.INFERRED_MEMBERS,
 }
@@ -47,6 +49,12 @@ def test_each_kind_of_check_counts_its_own_kind_of_failure(spark, tables):
     assert_rows(results, [("unique", 2), ("not_null", 2), ("accepted_values", 1), ("relationships", 5)])
 
 
+def test_ids_held_as_text_can_refer_to_numbers(spark, tables):
+    tables["child"] = frame(spark, "id string", [("2",), ("x",), (None,)])
+    failing = checks.failing_values(spark, tables, checks.relationships("child", "id", "parent", "key"))
+    assert_rows(failing.select("value", "row_count"), [("x", 1)])
+
+
 def test_a_check_that_cannot_run_does_not_stop_the_others(spark, tables):
     broken = [*checks.not_null("child", "absent"), *checks.relationships("child", "id", "nowhere")]
     results = checks.run_checks(spark, tables, [*broken, *checks.accepted_values("child", "id", [1, 2, 3])])

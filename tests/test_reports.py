@@ -6,6 +6,7 @@ import pytest
 
 from starloom.models.sql import DISTINCT_SALES_LINES
 from starloom.reports import currency, customers, estimates, orders, products, sales, sql
+from tests.samples import line, order, write_tables
 from tests.support import assert_matches_sql, assert_rows, by_key, physical_plan, run_sql
 
 STATEMENTS = {
@@ -35,6 +36,7 @@ STATEMENTS = {
     products.sales_by_rating_band: sql.SALES_BY_RATING_BAND,
     products.dormant_active_products: sql.DORMANT_ACTIVE_PRODUCTS,
     customers.latest_order_per_customer: sql.LATEST_ORDER_PER_CUSTOMER,
+    customers.customer_territory_history: sql.CUSTOMER_TERRITORY_HISTORY,
     customers.customer_rfm_scores: sql.CUSTOMER_RFM_SCORES,
     customers.customer_cohort_retention: sql.CUSTOMER_COHORT_RETENTION,
 }
@@ -49,7 +51,8 @@ def test_report_matches_its_sql(spark, data_dir, report):
 
 
 @pytest.mark.parametrize(
-    ("report", "table"), [(sales.sales_cube, sales.SALES_CUBE_TABLE), (sales.sales_wide_export, sales.WIDE_EXPORT_TABLE)]
+    ("report", "table"),
+    [(sales.sales_cube, sales.SALES_CUBE_TABLE), (sales.sales_wide_export, sales.WIDE_EXPORT_TABLE)],
 )
 def test_a_stored_report_replaces_the_earlier_one(spark, warehouse, awkward_dir, clean_dir, report, table):
     report(spark, awkward_dir, warehouse)
@@ -82,12 +85,21 @@ def test_splitting_large_orders_over_tasks_changes_no_share(spark, data_dir):
 
 
 def test_customer_estimates_are_close(spark, data_dir):
-    exact = {(category, period): n for category, period, n in run_sql(data_dir, sql.EXACT_DISTINCT_CUSTOMERS).fetchall()}
-    found = {(category, period): n for category, period, n in estimates.approx_distinct_customers(spark, data_dir).collect()}
+    exact = {row[:2]: row[2] for row in run_sql(data_dir, sql.EXACT_DISTINCT_CUSTOMERS).fetchall()}
+    found = {row[:2]: row[2] for row in estimates.approx_distinct_customers(spark, data_dir).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[key] - n) <= max(0.04 * n, 1) for key, n in exact.items())
 
 
+def test_customer_estimates_ignore_repeated_rows_and_their_order(spark, tmp_path):
+    headers = [order(n, f"2013-{1 + n % 12:02d}-01", customer_id=n) for n in range(30_000)]
+    lines = [line(n, n) for n in range(30_000)]
+    once = write_tables(tmp_path / "once", sales_order_header=headers, sales_order_detail=lines)
+    twice = write_tables(tmp_path / "twice", sales_order_header=headers[::-1], sales_order_detail=lines[::-1] * 2)
+    expected = estimates.approx_distinct_customers(spark, once).collect()
+    assert_rows(estimates.approx_distinct_customers(spark, twice), expected)
+
+
 def test_amount_quantiles_occur_and_are_close_in_rank(spark, data_dir):
     groups = {tuple(key): amounts for *key, amounts in run_sql(data_dir, sql.SORTED_LINE_AMOUNTS).fetchall()}
     found = estimates.approx_line_amount_quantiles(spark, data_dir).collect()
