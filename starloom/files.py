@@ -19,6 +19,9 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -48,5 +51,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name} was written by another job")

@@ -29,9 +29,9 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.expr("tinyint(0)"))
 
 
-def to_units(amount: ColumnOrName) -> Column:
+def to_units(amount: ColumnOrName, result_type: str = "bigint") -> Column:
     """An amount as a whole number of units of 0.0001, for arithmetic that must not round."""
-    return (as_column(amount) * int(1 / UNIT)).cast("decimal(19,0)")
+    return (as_column(amount) * int(1 / UNIT)).cast(result_type)
 
 
 def from_units(units: ColumnOrName) -> Column:

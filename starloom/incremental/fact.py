@@ -10,7 +10,7 @@ from starloom.functions.money import AMOUNT
 from starloom.incremental.loads import BACKFILL_UNTIL, next_load
 from starloom.models.rates import daily_rates
 from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales, distinct_lines, in_pln, sales_fact
-from starloom.operators.merge import cached, within_range_of
+from starloom.operators.merge import within_range_of
 from starloom.operators.shape import conform, stack
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables, raw_tables
@@ -23,30 +23,31 @@ def merge_sales_fact(table: Table, raw: Tables, until: datetime | None = None) -
     """Merge the lines that are new or have a new header since the last run. Copies of a line count once.
 
     What was stored for a changed line or order is removed first, wherever it lies. An order that
-    was cancelled or moved to another month therefore leaves nothing behind.
+    was cancelled or moved to another month therefore leaves nothing behind. Only the months that
+    lose a row are rewritten; the others just gain a file.
     """
     table.create_if_missing({**FACT_SALES_COLUMNS, "loaded_in_run": "int"}, ORDER_MONTH)
     load = next_load(table, raw, until)
     if load is None:
         return
-    sales = stack(clean_sales(headers, distinct_lines(details)) for headers, details in load.changed_sales(raw))
-    changes = sales_fact(sales, daily_rates(raw["currency_rate_data"])).withColumn("loaded_in_run", F.lit(load.run))
+    changes = load.changes(raw)
+    sales = clean_sales(changes.headers, distinct_lines(changes.details))
+    rows = sales_fact(sales, daily_rates(raw["currency_rate_data"])).withColumn("loaded_in_run", F.lit(load.run))
     if load.since is None:
-        table.replace(changes, ORDER_MONTH, load.progress)
+        table.replace(rows, ORDER_MONTH, load.progress)
         return
 
     changed_keys = {
-        "sales_order_id": load.new(raw["sales_order_header"]).select("sales_order_id"),
-        "sales_fact_key": load.new(raw["sales_order_detail"]).selectExpr("sales_order_detail_id AS sales_fact_key"),
+        "sales_order_id": changes.order_ids,
+        "sales_fact_key": changes.details.selectExpr("sales_order_detail_id AS sales_fact_key"),
     }
     stored = table.read()
     outdated = (within_range_of(stored, keys, key).join(keys, key, "left_semi") for key, keys in changed_keys.items())
-    with cached(changes):
-        months = table.partitions_of(stack([changes, *outdated]))
-        kept = table.read(months)
-        for key, keys in changed_keys.items():
-            kept = kept.join(keys, key, "left_anti")
-        table.replace_partitions(kept.unionByName(changes), months, load.progress)
+    months = table.partitions_of(stack(outdated))
+    kept = table.read(months)
+    for key, keys in changed_keys.items():
+        kept = kept.join(keys, key, "left_anti")
+    table.replace_partitions(kept.unionByName(table.gathered(rows)), months, load.progress)
 
 
 def fact_sales_incremental_merge(

@@ -1,4 +1,8 @@
-"""Which orders and lines an incremental run has to load."""
+"""Which orders and lines an incremental run has to load.
+
+Rows are picked by `modified_date`, so none may turn up with a date that has already been loaded.
+Where the source commits out of order, pass an `until` that lies safely in the past.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
@@ -9,17 +13,34 @@ from pyspark.sql import functions as F
 from starloom.models.calendar import OPEN_YEAR_START
 from starloom.operators.merge import within_range_of
 from starloom.operators.shape import stack
+from starloom.scratch import materialize
 from starloom.sources.catalog import Tables
 from starloom.warehouse import Table
 
 # A new table gets the years closed by this moment in one run, and the open year in the next.
 BACKFILL_UNTIL = datetime.combine(OPEN_YEAR_START, time.min)
 
+_ORDER = "sales_order_id"
+
 
 def _modified_before(moment: datetime) -> Column:
     return F.col("modified_date") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+@dataclass(frozen=True)
+class Changes:
+    """The input of one run.
+
+    order_ids: the orders that have a new header, whatever its status.
+    headers: at least the headers of `details`.
+    details: the lines that are new or have a new header.
+    """
+
+    order_ids: DataFrame
+    headers: DataFrame
+    details: DataFrame
+
+
 @dataclass(frozen=True)
 class Load:
     """Run number `run` takes the rows modified from `since` up to, but not including, `until`."""
@@ -33,19 +54,21 @@ class Load:
         """What to store with the loaded rows, for the next run to resume from."""
         return {"run": self.run, "loaded_until": self.until.isoformat()}
 
-    def new(self, rows: DataFrame) -> DataFrame:
-        visible = rows.where(_modified_before(self.until))
-        return visible.where(~_modified_before(self.since)) if self.since else visible
+    def changes(self, raw: Tables) -> Changes:
+        """What this run has to load.
 
-    def changed_sales(self, raw: Tables) -> list[tuple[DataFrame, DataFrame]]:
-        """Pairs of headers and lines whose joins give each line that is new or has a new header, once."""
-        headers, details = raw["sales_order_header"], raw["sales_order_detail"]
-        new_headers, new_details = self.new(headers), self.new(details)
+        After the first run the changes are stored before they are joined. Spark then sees how few they
+        are, and can look them up in the large tables without shuffling those.
+        """
+        headers = raw["sales_order_header"].where(_modified_before(self.until))
+        details = raw["sales_order_detail"].where(_modified_before(self.until))
         if self.since is None:
-            return [(new_headers, new_details)]
-        their_headers = within_range_of(headers.where(_modified_before(self.until)), new_details, "sales_order_id")
-        their_details = within_range_of(details.where(_modified_before(self.since)), new_headers, "sales_order_id")
-        return [(their_headers, new_details), (new_headers, their_details)]
+            return Changes(headers.select(_ORDER), headers, details)
+        is_old = _modified_before(self.since)
+        order_ids = materialize(headers.where(~is_old).select(_ORDER))
+        their_old_lines = within_range_of(details.where(is_old), order_ids, _ORDER).join(order_ids, _ORDER, "left_semi")
+        lines = materialize(details.where(~is_old).unionByName(their_old_lines))
+        return Changes(order_ids, within_range_of(headers, lines, _ORDER), lines)
 
 
 def last_run(table: Table) -> int:

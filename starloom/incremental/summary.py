@@ -10,7 +10,6 @@ from starloom.functions.money import TOTAL
 from starloom.incremental.loads import BACKFILL_UNTIL, last_run, next_load
 from starloom.models.sales import line_measures, sales_lines
 from starloom.operators.merge import accumulate
-from starloom.operators.shape import stack
 from starloom.sources.catalog import Tables, raw_tables
 from starloom.warehouse import Table, Warehouse
 
@@ -18,6 +17,7 @@ MONTHLY_SALES_TABLE = "reports.monthly_product_sales"
 KEYS = {"product_id": "bigint", "month_start": "date"}
 MEASURES = {"line_count": "bigint", "units": "bigint", "revenue": TOTAL}
 RUNS = {"first_run": "int", "last_run": "int"}
+MONTH = "year(month_start) * 100 + month(month_start)"
 
 
 def _combined(rows: DataFrame) -> DataFrame:
@@ -30,9 +30,10 @@ def upsert_monthly_sales(table: Table, raw: Tables, until: datetime | None = Non
 
     Increments are only added, which suits a source where an order no longer changes once shipped.
     """
-    table.create_if_missing(KEYS | MEASURES | RUNS, "year(month_start) * 100 + month(month_start)")
+    table.create_if_missing(KEYS | MEASURES | RUNS, MONTH)
     if load := next_load(table, raw, until):
-        lines = stack(sales_lines(headers, details) for headers, details in load.changed_sales(raw))
+        changes = load.changes(raw)
+        lines = sales_lines(changes.headers, changes.details)
         increments = lines.withColumn("month_start", month_start("order_date")).groupBy(*KEYS).agg(*line_measures())
         accumulate(table, increments.withColumns(dict.fromkeys(RUNS, F.lit(load.run))), _combined, load.progress)
 

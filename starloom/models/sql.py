@@ -77,8 +77,7 @@ SELECT product_id, product_name, product_number, make_flag <> 0 AS make_flag,
        ifnull(round(weight * if(weight_code = 'LB', 0.453592, 1.0), 4), 0)::DECIMAL(10,4) AS weight_kg,
        if(weight_code IS NULL, 'N/A', 'KG') AS weight_unit,
        ifnull(MAP {{'R': 'Road', 'M': 'Mountain', 'T': 'Touring', 'S': 'Standard'}}[upper(trim(product_line, ' '))],
-           'N/A')
-           AS product_line,
+              'N/A') AS product_line,
        ifnull(MAP {{'L': 'Low', 'M': 'Medium', 'H': 'High'}}[upper(trim(class, ' '))], 'N/A') AS class,
        ifnull(MAP {{'W': 'Women', 'M': 'Men', 'U': 'Universal'}}[upper(trim(style, ' '))], 'N/A') AS style,
        ifnull(subcategory, 'N/A') AS subcategory_name, ifnull(category, 'N/A') AS category_name,
@@ -152,8 +151,8 @@ SELECT salesperson_id AS salesperson_key, salesperson_id, COLUMNS('^(full|first|
        ifnull(COLUMNS('^(territory_name|country_name|territory_group)$'), 'N/A'),
        round(sales_quota, 2)::DECIMAL(18,2) AS sales_quota, round(bonus, 2)::DECIMAL(10,2) AS bonus,
        commission_pct::DECIMAL(5,4) AS commission_pct, round(COLUMNS('^sales_(ytd|last_year)$'), 2)::DECIMAL(18,2)
-FROM ({STG_SALESPERSON}) LEFT JOIN (SELECT * EXCLUDE (sales_ytd,
-    sales_last_year) FROM ({STG_TERRITORY})) USING (territory_id)
+FROM ({STG_SALESPERSON})
+LEFT JOIN (SELECT * EXCLUDE (sales_ytd, sales_last_year) FROM ({STG_TERRITORY})) USING (territory_id)
 """
 
 DIM_TERRITORY = f"""

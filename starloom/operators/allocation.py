@@ -16,7 +16,7 @@ def allocate(
 
     Shares follow the weights, which are not negative; if all are 0, the rows share equally. A row
     gets the truncated share of all rows up to its `item`, less that of the rows before it. So no
-    share is off by a whole 0.0001, and nothing is left over.
+    share is off by a whole 0.0001, and nothing is left over. A group's weights may add up to 9e14.
 
     A group is spread over several tasks, unless the caller has made sure of `small_groups`.
     """
@@ -34,10 +34,14 @@ def allocate(
             **{amount: to_units(amount) for amount in amounts.values()},
         }
     )
+    shares = {
+        name: from_units(_share(amount, "(_before + _own)") - _share(amount, "_before"))
+        for name, amount in amounts.items()
+    }
+    return parts.withColumns(shares).select(*rows.columns, *shares).drop(*amounts.values())
 
-    def share(units: str) -> Column:
-        # `div` would do too, but takes several times as long on decimals.
-        return from_units(F.expr(f"bigint({units} * (_before + _own) / _total) - bigint({units} * _before / _total)"))
 
-    shares = {name: share(amount) for name, amount in amounts.items()}
-    return parts.withColumns(shares).select(*rows.columns, *shares).drop(*amounts.values())
+def _share(units: str, part: str) -> Column:
+    """units * part / _total, truncated. Decimals are slow, so they serve only where a long would overflow."""
+    fits = f"abs(double({units}) * {part}) < 9e18"
+    return F.expr(f"if({fits}, {units} * {part} div _total, cast({units} AS decimal(19,0)) * {part} div _total)")

@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged = passes.pop()
     while passes:
         later = merged.selectExpr("node AS target", "target AS final")
-        followed = passes.pop().join(later, "target", "left")
-        merged = materialize(followed.select("node", F.coalesce("final", "target").alias("target")))
+        merged = passes.pop().join(later, "target", "left").selectExpr("node", "coalesce(final, target) AS target")
+    merged = materialize(merged)
     components = merged.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return merged.join(materialize(components), "target").drop("target")
 

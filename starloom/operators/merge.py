@@ -15,7 +15,7 @@ from starloom.warehouse import Table
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. Their lineage stays, so a lost executor only costs time."""
     rows.persist()
     try:
@@ -24,7 +24,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
     taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
@@ -39,19 +39,18 @@ def within_range_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(lowest, highest))
 
 
-def insert_missing(table: Table, changes: DataFrame, key: str, progress: Mapping | None = None) -> None:
-    """Append the rows whose key, which is never null, is new. No stored file is rewritten."""
-    with cached(changes):
-        stored = within_range_of(table.read(table.partitions_of(changes)), changes, key)
-        table.append(without_keys(changes, stored, [key]), progress)
+def insert_missing(table: Table, rows: DataFrame, key: str, progress: Mapping | None = None) -> None:
+    """Append one row for each key that is new. The key is never null, and rows that share it are copies."""
+    stored = within_range_of(table.read(table.partitions_of(rows)), rows, key)
+    table.append(rows.dropDuplicates([key]).join(stored, key, "left_anti"), progress)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], progress: Mapping | None = None) -> None:
     """Insert new keys and replace the rows of known ones."""
-    with cached(changes):
+    with _cached(changes):
         partitions = table.partitions_of(changes)
-        kept = without_keys(table.read(partitions), changes, keys)
-        table.replace_partitions(kept.unionByName(changes), partitions, progress)
+        kept = _without_keys(table.read(partitions), changes, keys)
+        table.replace_partitions(table.gathered(kept.unionByName(changes)), partitions, progress)
 
 
 def accumulate(
@@ -63,7 +62,7 @@ def accumulate(
     one row per key. Applying the same increments twice would count them twice, so record in
     `progress` what has been applied.
     """
-    with cached(changes):
+    with _cached(changes):
         partitions = table.partitions_of(changes)
         stacked = table.read(partitions).unionByName(changes, allowMissingColumns=True)
-        table.replace_partitions(conform(combine(stacked), table.columns()), partitions, progress)
+        table.replace_partitions(table.gathered(conform(combine(stacked), table.columns())), partitions, progress)

@@ -76,8 +76,8 @@ def as_of_join(rows: DataFrame, day: ColumnOrName, daily: DataFrame, on: str) ->
     """Add to each row the values that a gap-free daily series had on the row's day.
 
     A day after the series' end takes its last values, and a day before its start takes nulls.
-    With one row per calendar day the series is small whatever the size of `rows`, so it is
-    broadcast and `rows` is not shuffled.
+    The series has one row per calendar day, which is 36,525 a century whatever the size of `rows`.
+    So it is broadcast, and `rows` is not shuffled.
     """
     day = as_column(day)
     last_day = daily.agg(F.max(on)).scalar()

@@ -30,7 +30,7 @@ def trimmed_values(
     A group with more than `values_per_row` different values stays spread out, at one job per pass.
     """
     counted = rows.groupBy(*by, F.col(value).alias("value")).count()
-    entry = F.struct("value", to_units("value").alias("units"), "count")
+    entry = F.struct("value", to_units("value", "decimal(19,0)").alias("units"), "count")
     entries = materialize(counted.select(*by, entry.alias("entry")))
     oversized = oversized_groups(entries, by, values_per_row)
     if oversized is None:

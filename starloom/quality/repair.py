@@ -22,35 +22,35 @@ class VerificationError(RuntimeError):
     """The written tables do not have the property that the job was to give them."""
 
 
-def with_reasons(fact: DataFrame, dim_product: DataFrame, dim_territory: DataFrame) -> DataFrame:
-    """Add `reasons`: the checks that a fact row fails, in alphabetical order. Empty if it fails none."""
-    repeated = materialize(fact.groupBy("sales_fact_key").count().where("count > 1").select("sales_fact_key"))
+def failing_keys(fact: DataFrame, dim_product: DataFrame, dim_territory: DataFrame) -> DataFrame:
+    """The fact keys that fail a check, with all their `reasons` in alphabetical order."""
     marked = fact
-    for keys, key in ((repeated, "sales_fact_key"), (dim_product, "product_key"), (dim_territory, "territory_key")):
-        marked = marked.join(keys.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
+    for dimension, key in ((dim_product, "product_key"), (dim_territory, "territory_key")):
+        marked = marked.join(dimension.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
     faults = {
-        "duplicate_key": F.isnotnull("_has_sales_fact_key"),
-        "missing_rate": F.isnull("usd_pln_rate"),
-        "missing_territory": F.isnull("territory_key"),
-        "unknown_product": F.isnull("_has_product_key"),
-        "unknown_territory": F.isnotnull("territory_key") & F.isnull("_has_territory_key"),
+        "duplicate_key": F.count("*") > 1,
+        "missing_rate": F.bool_or(F.isnull("usd_pln_rate")),
+        "missing_territory": F.bool_or(F.isnull("territory_key")),
+        "unknown_product": F.bool_or(F.isnull("has_product_key")),
+        "unknown_territory": F.bool_or(F.isnotnull("territory_key") & F.isnull("has_territory_key")),
     }
-    reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
-    return marked.select(*fact.columns, reasons.alias("reasons"))
+    keys = marked.groupBy("sales_fact_key").agg(*(applies.alias(fault) for fault, applies in faults.items()))
+    reasons = F.concat_ws(",", *(F.when(F.col(fault), fault) for fault in faults))
+    return keys.where(F.greatest(*faults)).select("sales_fact_key", reasons.alias("reasons"))
 
 
 def quarantine_fact(models: Tables, warehouse: Warehouse) -> DataFrame:
     """Split the fact into a table of passing rows and a quarantine, and return the quarantine."""
     fact = models["fact_sales"]
-    judged = with_reasons(fact, models["dim_product"], models["dim_territory"])
-    failing, passing = call_together(
+    keys = materialize(failing_keys(fact, models["dim_product"], models["dim_territory"]))
+    failing, passing, expected = call_together(
         warehouse.spark,
-        lambda: warehouse.replace(QUARANTINE_TABLE, judged.where("reasons != ''")),
-        lambda: warehouse.replace(PASSING_TABLE, judged.where("reasons = ''").drop("reasons")),
+        lambda: warehouse.replace(QUARANTINE_TABLE, fact.join(keys, "sales_fact_key")),
+        lambda: warehouse.replace(PASSING_TABLE, fact.join(keys, "sales_fact_key", "left_anti")),
+        fact.count,
     )
-    expected, *written = run_together(warehouse.spark, lambda rows: rows.count(), [fact, failing, passing])
-    if sum(written) != expected:
-        raise VerificationError(f"the fact has {expected} rows, but its two parts hold {sum(written)}")
+    if (written := stack([failing, passing]).count()) != expected:
+        raise VerificationError(f"the fact has {expected} rows, but its two parts hold {written}")
     return failing
 
 

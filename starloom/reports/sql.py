@@ -17,7 +17,8 @@ from starloom.models.sql import (
 )
 
 CATEGORY_SALES_LINES = f"""
-SELECT *, ifnull(category, 'N/A') AS category_name FROM ({SALES_LINES}) LEFT JOIN ({PRODUCT_HIERARCHY}) USING (product_id)
+SELECT *, ifnull(category, 'N/A') AS category_name
+FROM ({SALES_LINES}) LEFT JOIN ({PRODUCT_HIERARCHY}) USING (product_id)
 """
 
 REVENUE = "ifnull(sum(amount), 0)::DECIMAL(28,4) AS revenue"
@@ -39,7 +40,9 @@ WITH sale AS (
            ifnull(country_name, 'N/A') AS country_name, territory_id, sales_order_id, customer_id, amount,
            sum(amount) OVER (PARTITION BY year(order_day)) AS year_revenue
     FROM ({SALES_LINES}) LEFT JOIN ({STG_TERRITORY}) USING (territory_id))
-SELECT year, CASE grouping(country_name, territory_id) WHEN 0 THEN 'territory' WHEN 1 THEN 'country' ELSE 'group' END AS grain,
+SELECT year,
+       CASE grouping(country_name, territory_id) WHEN 0 THEN 'territory' WHEN 1 THEN 'country' ELSE 'group' END
+           AS grain,
        territory_group, country_name, territory_id, {ORDER_COUNT}, count(DISTINCT customer_id) AS customer_count,
        {REVENUE}, sum(amount) / nullif(max(year_revenue), 0) AS share_of_year
 FROM sale GROUP BY year, territory_group, ROLLUP (country_name, territory_id)
@@ -56,12 +59,15 @@ SALES_GROWTH_BY_CATEGORY = f"""
 WITH sale AS ({CATEGORY_SALES_LINES}),
 grid AS (
     SELECT category_name,
-           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM sale))::DATE AS month_start
+           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM sale))::DATE
+               AS month_start
     FROM (SELECT DISTINCT category_name FROM sale))
 SELECT *, lag(revenue) OVER series AS previous_month_revenue, lag(revenue, 12) OVER series AS previous_year_revenue,
-       if(previous_month_revenue > 0, (revenue - previous_month_revenue) / previous_month_revenue, NULL) AS month_growth,
+       if(previous_month_revenue > 0, (revenue - previous_month_revenue) / previous_month_revenue, NULL)
+           AS month_growth,
        if(previous_year_revenue > 0, (revenue - previous_year_revenue) / previous_year_revenue, NULL) AS year_growth
-FROM (SELECT category_name, month_start, {REVENUE} FROM grid LEFT JOIN sale USING (category_name, month_start) GROUP BY ALL)
+FROM (SELECT category_name, month_start, {REVENUE}
+      FROM grid LEFT JOIN sale USING (category_name, month_start) GROUP BY ALL)
 WINDOW series AS (PARTITION BY category_name ORDER BY month_start)
 """
 
@@ -182,7 +188,8 @@ WHERE status = 5 AND days IS NOT NULL GROUP BY 1, 2
 DAILY_ORDER_BACKLOG = """
 WITH span AS (SELECT min(order_date)::DATE AS first_day, max(order_date)::DATE AS last_day FROM sales_order_header),
 grid AS (
-    SELECT territory_id, unnest((SELECT generate_series(first_day, last_day, INTERVAL 1 DAY) FROM span))::DATE AS date_day
+    SELECT territory_id,
+           unnest((SELECT generate_series(first_day, last_day, INTERVAL 1 DAY) FROM span))::DATE AS date_day
     FROM (SELECT DISTINCT territory_id FROM sales_order_header)),
 open_days AS (
     SELECT territory_id, total_due,
@@ -205,7 +212,8 @@ WHERE regexp_full_match(productid, ' *[0-9]{{1,18}} *') AND length(review_date)
 PRODUCT_PRICE_AS_OF_MONTH_END = f"""
 WITH sale AS (
     FROM ({SALES_LINES})
-    QUALIFY row_number() OVER (PARTITION BY product_id, order_day ORDER BY order_date DESC, sales_order_detail_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY product_id, order_day
+                               ORDER BY order_date DESC, sales_order_detail_id DESC) = 1),
 grid AS (
     SELECT product_id,
            last_day(unnest(generate_series(min(month_start), (SELECT max(month_start) FROM sale), INTERVAL 1 MONTH)))
@@ -237,21 +245,24 @@ PRODUCT_ABC_CLASSES = f"""
 SELECT product_id, revenue, product_rank, so_far / everything AS cumulative_share,
        CASE WHEN so_far - revenue < 0.8 * everything THEN 'A' WHEN so_far - revenue < 0.95 * everything THEN 'B'
             ELSE 'C' END AS abc_class
-FROM (SELECT *, row_number() OVER best AS product_rank, sum(revenue) OVER best AS so_far, sum(revenue) OVER () AS everything
+FROM (SELECT *, row_number() OVER best AS product_rank, sum(revenue) OVER best AS so_far,
+             sum(revenue) OVER () AS everything
       FROM (SELECT product_id, {REVENUE} FROM ({SALES_LINES}) GROUP BY 1 HAVING revenue > 0)
       WINDOW best AS (ORDER BY revenue DESC, product_id))
 """
 
 SALES_BY_RATING_BAND = f"""
 SELECT ifnull(category, 'N/A') AS category_name, floor(avg_rating_product)::INT AS rating_band,
-       count(DISTINCT product_id) AS product_count, count(DISTINCT product_id) FILTER (amount IS NOT NULL) AS sold_products,
+       count(DISTINCT product_id) AS product_count,
+       count(DISTINCT product_id) FILTER (amount IS NOT NULL) AS sold_products,
        {UNITS}, {REVENUE}, revenue / product_count AS revenue_per_product
 FROM ({PRODUCT_HIERARCHY}) LEFT JOIN ({RATING_SUMMARY}) USING (product_id) LEFT JOIN ({SALES_LINES}) USING (product_id)
 GROUP BY 1, 2
 """
 
 DORMANT_ACTIVE_PRODUCTS = f"""
-SELECT product_id, name AS product_name, list_price, max(order_day) FILTER (order_day <= DATE '2014-07-01') AS last_sold_on,
+SELECT product_id, name AS product_name, list_price,
+       max(order_day) FILTER (order_day <= DATE '2014-07-01') AS last_sold_on,
        (DATE '2014-07-01' - last_sold_on)::INT AS idle_days
 FROM product LEFT JOIN ({SALES_LINES}) USING (product_id)
 WHERE coalesce(sell_end_date, discontinued_date) IS NULL AND list_price > 0

@@ -12,7 +12,6 @@ from starloom.models.sales import (
     REJECTED,
     SHIPPED,
     clean_sales,
-    distinct_lines,
     is_shipped,
     priced_lines,
     sales_fact,
@@ -49,7 +48,7 @@ def land_distinct_lines(lines: DataFrame, target: Table, every: str | None = Non
     target.create_if_missing(LINE_COLUMNS, id_ranges(key))
 
     def apply(batch: Batch) -> None:
-        insert_missing(target, distinct_lines(batch.rows), key, batch.progress)
+        insert_missing(target, batch.rows, key, batch.progress)
 
     return start_stream(lines, target, apply, every)
 

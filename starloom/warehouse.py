@@ -22,7 +22,8 @@ from starloom.scratch import new_location
 log = logging.getLogger(__name__)
 
 WAREHOUSE_SETTING = "spark.starloom.warehouse"
-_PARTITION = "part"
+_VERSIONS = "_versions"
+_PARTITION = "table_partition"
 _ONLY_PARTITION = "0"
 
 
@@ -49,10 +50,18 @@ def id_ranges(column: str, width: int = 1 << 26, partitions: int = 1024) -> str:
     return f"pmod({column} div {width}, {partitions})"
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:010d}.json"
+
+
 def _partition_key(expression: str) -> Column:
     return F.expr(f"coalesce(cast({expression} as bigint), 0)")
 
 
+def _by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
+    return rows.withColumn(_PARTITION, _partition_key(partition_by)).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 class Table:
     """One table. It may be partitioned by an integer SQL expression over its columns.
 
@@ -65,6 +74,7 @@ class Table:
         self.name = name
         self.location = location
         self._folder = Folder(spark, location)
+        self._last_seen: _Version | None = None
 
     def companion(self, purpose: str) -> "Table":
         """A table beside this one, for a job's own bookkeeping."""
@@ -76,10 +86,10 @@ class Table:
     def progress(self) -> dict:
         """What writers have recorded with the rows; empty for a new table."""
         version = self._latest()
-        return version.progress if version else {}
+        return dict(version.progress) if version else {}
 
     def columns(self) -> dict[str, str]:
-        return self._current().columns
+        return dict(self._current().columns)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows, relative to the table's location."""
@@ -102,7 +112,16 @@ class Table:
             return {_ONLY_PARTITION}
         return {str(key) for (key,) in rows.select(_partition_key(expression)).distinct().collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows before a write, so that not every task leaves a file in every partition.
+
+        A small partition becomes one file, and a large one is still spread over many tasks.
+        """
+        expression = self._current().partition_by
+        return _by_partition(rows, expression) if expression else rows.hint("rebalance")
+
     def create_if_missing(self, columns: Mapping[str, str], partition_by: str | None = None) -> None:
+        """Start the table without rows, unless it exists."""
         if not self.exists():
             self._publish(_Version(1, dict(columns), partition_by))
 
@@ -110,10 +129,12 @@ class Table:
         """Make `rows` the whole table. Earlier columns, partitioning and progress no longer apply."""
         earlier = self._latest()
         number = earlier.number + 1 if earlier else 1
-        folders = {partition: [folder] for partition, folder in self._write(rows, partition_by).items()}
+        written = self._write(_by_partition(rows, partition_by) if partition_by else rows, partition_by)
+        folders = {partition: [folder] for partition, folder in written.items()}
         self._publish(_Version(number, dict(rows.dtypes), partition_by, folders, dict(progress or {})))
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Add `rows`. No stored file is rewritten."""
         self.replace_partitions(rows, (), progress)
 
     def replace_partitions(
@@ -133,7 +154,7 @@ class Table:
         """Rewrite the partitions that appends have spread over several folders."""
         scattered = {key for key, folders in self._current().folders.items() if len(folders) > 1}
         if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
+            self.replace_partitions(self.gathered(self.read(scattered)), scattered)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, which no current row lies in."""
@@ -145,15 +166,17 @@ class Table:
         if partition_by is None:
             rows.write.parquet(f"{self.location}/{folder}")
             return {_ONLY_PARTITION: folder}
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        keyed = rows.select("*", _partition_key(partition_by).alias(_PARTITION)).hint("rebalance", _PARTITION)
+        keyed = rows.withColumn(_PARTITION, _partition_key(partition_by))
         keyed.write.partitionBy(_PARTITION).parquet(f"{self.location}/{folder}")
         written = self._folder.names(f"{folder}/{_PARTITION}=*")
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in written}
 
     def _latest(self) -> _Version | None:
-        name = self._folder.last_name("_versions/[0-9]*.json")
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else None
+        # A stream adds a version with every batch, so they are listed only if another job has added one.
+        if self._last_seen is None or self._folder.has(_version_file(self._last_seen.number + 1)):
+            name = self._folder.last_name(f"{_VERSIONS}/[0-9]*.json")
+            self._last_seen = _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{name}"))) if name else None
+        return self._last_seen
 
     def _current(self) -> _Version:
         version = self._latest()
@@ -162,7 +185,8 @@ class Table:
         return version
 
     def _publish(self, version: _Version) -> None:
-        self._folder.publish_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
         log.info("%s is now at version %d", self.name, version.number)
 
 

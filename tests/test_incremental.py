@@ -62,6 +62,17 @@ def test_changed_orders_replace_their_rows_and_other_months_are_not_rewritten(sp
     assert table.folders(["201301"]) == january
 
 
+def test_a_late_line_is_added_to_its_month_without_rewriting_it(spark, warehouse, tmp_path):
+    lines = [line(1, 1), line(2, 1, modified="2014-03-01")]
+    folder = write_tables(tmp_path, sales_order_header=[order(1, "2013-01-01")], sales_order_detail=lines)
+    table, raw = warehouse.table("main.fact"), raw_tables(spark, folder)
+    fact.merge_sales_fact(table, raw, datetime(2014, 1, 1))
+    (january,) = table.folders()
+    fact.merge_sales_fact(table, raw)
+    assert january in table.folders()
+    assert_rows(table.read().select("sales_fact_key", "loaded_in_run"), [(1, 1), (2, 2)])
+
+
 def test_many_small_loads_add_up_to_a_rebuild(spark, warehouse, awkward_dir):
     table, raw = warehouse.table("reports.monthly"), raw_tables(spark, awkward_dir)
     for until in (datetime(2000, 1, 1), datetime(2013, 1, 1), datetime(2013, 6, 1), datetime(2014, 1, 5), None):

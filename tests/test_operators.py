@@ -167,5 +167,6 @@ def test_trimming_matches_exact_arithmetic(spark, values_per_row):
             far = {value for value in values if (Fraction(value) - centre) ** 2 > limit}
             expected += [(name, value, number) for value in far]
             values = [value for value in values if value not in far]
-    rows = frame(spark, "name string, price decimal(19,4)", [(name, v) for name, values in groups.items() for v in values])
+    prices = [(name, value) for name, values in groups.items() for value in values]
+    rows = frame(spark, "name string, price decimal(19,4)", prices)
     assert_rows(trimmed_values(rows, ["name"], "price", values_per_row=values_per_row), expected)

@@ -49,6 +49,12 @@ def test_replacing_leaves_earlier_reads_intact(table):
     assert all(superseded in file for file in earlier.inputFiles())
 
 
+def test_a_table_sees_what_another_job_has_written_since(warehouse, table, rows):
+    for amount in (1, 2):
+        warehouse.replace(table.name, rows((1, amount)))
+    assert_rows(table.read(), [(1, 2)])
+
+
 def test_a_write_that_stops_changes_neither_rows_nor_progress(table):
     failing = table.read().withColumn("amount", F.when(F.col("id") == 11, F.raise_error("stop")).otherwise(F.col("id")))
     for write in (table.replace, table.append):
