@@ -9,7 +9,7 @@ from starloom.functions.dates import day_of_key
 from starloom.functions.money import AMOUNT
 from starloom.incremental.loads import BACKFILL_UNTIL, next_load
 from starloom.models.rates import daily_rates
-from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales, distinct_lines, in_pln, sales_fact
+from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales, in_pln, sales_fact
 from starloom.operators.merge import within_range_of
 from starloom.operators.shape import conform, stack
 from starloom.scratch import materialize
@@ -31,7 +31,7 @@ def merge_sales_fact(table: Table, raw: Tables, until: datetime | None = None) -
     if load is None:
         return
     changes = load.changes(raw)
-    sales = clean_sales(changes.headers, distinct_lines(changes.details))
+    sales = clean_sales(changes.headers, changes.details, keep_copies=False)
     rows = sales_fact(sales, daily_rates(raw["currency_rate_data"])).withColumn("loaded_in_run", F.lit(load.run))
     if load.since is None:
         table.replace(rows, ORDER_MONTH, load.progress)

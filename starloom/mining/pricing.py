@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero
-from starloom.models.sales import distinct_lines, sales_lines
+from starloom.models.sales import sales_lines
 from starloom.models.sales_data import SalesData
 from starloom.operators.trimming import trimmed_values
 from starloom.scratch import materialize
@@ -18,8 +18,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str, sigmas: int = 3) ->
     """Lines whose price is likely mistyped, judged against the other prices of its product and channel."""
     raw = raw_tables(spark, data_dir)
     group = ["product_id", "online_order_flag"]
-    details = distinct_lines(raw["sales_order_detail"].where(F.isnotnull("unit_price")))
-    sold = sales_lines(raw["sales_order_header"], details)
+    details = raw["sales_order_detail"].where(F.isnotnull("unit_price"))
+    sold = sales_lines(raw["sales_order_header"], details, keep_copies=False)
     lines = materialize(sold.select("sales_order_detail_id", *group, "unit_price"))
     outliers = trimmed_values(lines, group, "unit_price", sigmas)
     return lines.join(materialize(outliers), [*group, "unit_price"]).select(*lines.columns, "removed_in_round")
@@ -28,8 +28,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str, sigmas: int = 3) ->
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of quantity on discount per category and channel; null if discounts never vary."""
     sales = SalesData(spark, data_dir)
-    details = distinct_lines(sales.raw["sales_order_detail"].where(F.isnotnull("order_qty")))
-    lines = sales.with_category(sales_lines(sales.raw["sales_order_header"], details))
+    details = sales.raw["sales_order_detail"].where(F.isnotnull("order_qty"))
+    lines = sales.with_category(sales_lines(sales.raw["sales_order_header"], details, keep_copies=False))
     quantity, discount = F.col("order_qty"), or_zero("unit_price_discount").cast("double")
 
     def varies(value: Column) -> Column:

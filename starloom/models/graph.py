@@ -108,8 +108,8 @@ def stored_models(warehouse: Warehouse) -> Tables:
 
 
 def is_built(warehouse: Warehouse) -> bool:
-    """Whether a build has got as far as the fact, which comes last."""
-    return warehouse.table(f"{MAIN}.fact_sales").exists()
+    """Whether every model has been written."""
+    return all(warehouse.table(model.table).exists() for model in warehouse_models().values())
 
 
 def open_models(spark: SparkSession, data_dir: str, options: ModelOptions = AT_CLOSING) -> Tables:

@@ -8,6 +8,7 @@ from starloom.functions.money import AMOUNT, MONEY, RATE, TOTAL, UNKNOWN, apply_
 from starloom.models.rates import with_rate
 from starloom.models.salespeople import salesperson_key
 from starloom.operators.shape import conform
+from starloom.operators.skew import hot_keys, join_parents
 
 # Order statuses.
 IN_PROCESS, APPROVED, BACKORDERED, REJECTED, SHIPPED, CANCELLED = ORDER_STATUSES = (1, 2, 3, 4, 5, 6)
@@ -99,9 +100,10 @@ def distinct_lines(details: DataFrame) -> DataFrame:
     return details.dropDuplicates(["sales_order_detail_id"])
 
 
-def sales_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Priced lines with the columns of their shipped order."""
-    return priced_lines(details).join(shipped_orders(headers), "sales_order_id")
+def sales_lines(headers: DataFrame, details: DataFrame, keep_copies: bool = True) -> DataFrame:
+    """Priced lines with the columns of their shipped order. A quick job first looks for giant orders."""
+    lines = priced_lines(details if keep_copies else distinct_lines(details))
+    return join_parents(lines, shipped_orders(headers), "sales_order_id", hot_keys(details, "sales_order_id"))
 
 
 def line_measures() -> list[Column]:
@@ -137,9 +139,9 @@ def order_measures() -> list[Column]:
     ]
 
 
-def clean_sales(headers: DataFrame, details: DataFrame) -> DataFrame:
+def clean_sales(headers: DataFrame, details: DataFrame, keep_copies: bool = True) -> DataFrame:
     """One row per line of a shipped order, with 0 for missing figures. Header amounts repeat on each line."""
-    filled = sales_lines(headers, details).withColumns({name: or_zero(name) for name in LINE_FIGURES})
+    filled = sales_lines(headers, details, keep_copies).withColumns({name: or_zero(name) for name in LINE_FIGURES})
     return conform(filled, STG_SALES_ORDER_COLUMNS)
 
 

@@ -1,15 +1,43 @@
 """Finding the groups that are too large for one task, so that they can take a path of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.scratch import materialize
 
+# A key is hot if it holds this share of a table, so there are 100 at most, and this many rows.
+HOT_SHARE = 0.01
+HOT_ROWS = 100_000
+PROBED_SHARE = 0.001
+
 
 def oversized_groups(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and `group_size` of the groups with more than `limit` rows, or None if there are none."""
     sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
     oversized = materialize(sizes.where(F.col("group_size") > limit))
     return None if oversized.isEmpty() else oversized
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of a column, estimated from a sample. They decide how rows are routed, never a result."""
+    counts = rows.select(key).sample(PROBED_SHARE, seed=0).rollup(key).count()
+    largest = counts.orderBy(F.desc("count")).take(1 + round(1 / HOT_SHARE))
+    # The rollup's total, whose key is null, is the largest count of all.
+    probed = largest[0]["count"] if largest else 0
+    threshold = max(HOT_SHARE * probed, HOT_ROWS * PROBED_SHARE)
+    return [value for value, count in largest if value is not None and count >= threshold]
+
+
+def join_parents(rows: DataFrame, parents: DataFrame, key: str, hot: Collection) -> DataFrame:
+    """An inner join with a table that holds each key once. The rows of `hot` keys are not shuffled.
+
+    Their parents, one row per hot key, are broadcast to them instead. Adaptive execution splits hot
+    keys too, but it goes by compressed size, and so overlooks millions of similar rows.
+    """
+    if not hot:
+        return rows.join(parents, key)
+    is_hot = F.col(key).isin(*hot)
+    in_place = rows.where(is_hot).join(F.broadcast(parents.where(is_hot)), key)
+    return rows.where(~is_hot).join(parents, key).unionByName(in_place)

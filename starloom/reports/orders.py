@@ -14,7 +14,7 @@ from starloom.models.sales import (
     distinct_lines,
     is_shipped,
     order_measures,
-    sales_lines,
+    priced_lines,
     shipped_orders,
 )
 from starloom.models.sales_data import SalesData
@@ -64,8 +64,8 @@ def order_charge_allocation(spark: SparkSession, data_dir: str, lines_per_task:
 
 
 def _charged_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
-    amount = F.col("line_total").cast(AMOUNT)
-    return sales_lines(headers, details).select("sales_order_detail_id", "sales_order_id", amount, *CHARGES.values())
+    lines = priced_lines(details).join(shipped_orders(headers), "sales_order_id")
+    return lines.select("sales_order_detail_id", "sales_order_id", F.col("line_total").cast(AMOUNT), *CHARGES.values())
 
 
 def _allocate_charges(lines: DataFrame, small_groups: bool) -> DataFrame:

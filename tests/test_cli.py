@@ -8,7 +8,7 @@ import pytest
 import starloom
 from starloom import cli
 from starloom.jobs import REPORTS
-from tests.samples import CLEAN, arrow_table, write_sources
+from tests.samples import CLEAN, arrow_table, rates_body, write_sources
 from tests.support import assert_rows
 
 
@@ -45,12 +45,13 @@ def test_a_failed_job_is_logged_and_sets_the_exit_status(run, awkward_dir, caplo
     assert "10 failures in the rate feed" in caplog.text
 
 
-def test_rates_are_fetched_landed_and_loaded(run, warehouse, tmp_path):
+def test_rates_are_fetched_and_landed(run, warehouse, tmp_path):
     # A file stands in for the rate service; its rate is made up for the test.
-    (tmp_path / "USD-2013-01-01.json").write_text('{"rates": [{"effectiveDate": "2013-01-02", "mid": 3.5}]}')
+    body = rates_body(("2013-01-02", 3.5))
+    (tmp_path / "USD-2013-01-01.json").write_text(body)
     url = f"file://{tmp_path}/{{currency}}-{{start_date}}.json"
     assert run("fetch-rates", "--url", url, "--start", "2013-01-01", "--end", "2013-01-31") == 0
-    assert_rows(warehouse.read("extract.rate_response").selectExpr("currency", "day(end_date)"), [("USD", 31)])
+    assert_rows(warehouse.read("extract.rate_response").select("currency", "body"), [("USD", body)])
 
 
 def test_a_report_takes_its_parameters_as_options_and_can_be_stored(run, warehouse, clean_dir):

@@ -7,6 +7,8 @@ import pytest
 from starloom.mining import baskets
 from starloom.mining import sql as mining_sql
 from starloom.models.sales_data import SalesData
+from starloom.models.sql import FACT_SALES
+from starloom.operators import skew
 from starloom.plans.build import build_warehouse
 from starloom.reports import customers, orders, products, sales, sql
 from starloom.sources.catalog import RAW_COLUMNS, raw_tables
@@ -70,6 +72,24 @@ def split_join_keys(result) -> set[str]:
     return set(re.findall(r"Join\(skew=true\) \[(\w+)#", physical_plan(result)))
 
 
+def test_only_a_key_with_many_rows_and_a_large_share_is_hot(spark):
+    def hot(rows: int, key: str) -> list:
+        return skew.hot_keys(spark.range(rows).selectExpr(f"{key} AS key"), "key")
+
+    a_third_each = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END"
+    assert hot(900_000, a_third_each) == [-1]
+    assert hot(90_000, a_third_each) == hot(0, a_third_each) == hot(40_000_000, "id % 200") == []
+
+
+def test_lines_of_hot_orders_get_their_header_by_broadcast(cluster_like, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    fact = SalesData(cluster_like, awkward_dir).models["fact_sales"]
+    joins = re.findall(r"(\w+Join) \[sales_order_id", physical_plan(fact))
+    assert joins == ["SortMergeJoin", "BroadcastHashJoin"]
+    assert_matches_sql(fact, awkward_dir, FACT_SALES)
+
+
 def test_the_fact_spreads_a_hot_order_over_tasks(cluster_like, skewed_dir):
     assert split_join_keys(SalesData(cluster_like, skewed_dir).models["fact_sales"]) == {"sales_order_id"}
 
