@@ -55,12 +55,14 @@ def revenue_alerts(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
         recent, old = (history.rowsBetween(Window.unboundedPreceding, -1 - back) for back in (0, BASELINE_DAYS))
         return F.sum(value).over(recent) - or_zero(F.sum(value).over(old))
 
-    level, days = F.col("level"), baseline_sum(F.lit(1))
+    level, days_with_sales = F.col("level"), baseline_sum(F.expr("int(line_count > 0)"))
+    # A day with sales is held against other such days, or any sale in a mostly empty series would be a spike.
+    days = F.when(F.col("line_count") > 0, days_with_sales).otherwise(baseline_sum(F.lit(1)))
     learned = series.withColumns(
         {
-            "mean": baseline_sum(level) / days,
-            "mean_square": baseline_sum(level * level) / days,
-            "days_with_sales": baseline_sum(F.expr("int(line_count > 0)")),
+            "mean": F.try_divide(baseline_sum(level), days),
+            "mean_square": F.try_divide(baseline_sum(level * level), days),
+            "days_with_sales": days_with_sales,
         }
     ).where(F.col("days_with_sales") >= MIN_DAYS_WITH_SALES)
 
