@@ -146,10 +146,17 @@ def report(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def sql(warehouse: Warehouse, arguments: Arguments) -> None:
     """Query the warehouse's tables with Spark SQL."""
-    warehouse.register_views()
+    register(warehouse, arguments)
     _show(warehouse.spark.sql(arguments.statement), arguments)
 
 
+def register(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Point a view in Spark's catalog at the current version of each table, for tools that share its metastore."""
+    # Spark would search each path pattern for the log of a file stream, and warn at length that there is none.
+    warehouse.spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
+    warehouse.register_views()
+
+
 def tables(warehouse: Warehouse, arguments: Arguments) -> None:
     """List the warehouse's tables with their sizes."""
     if stored := [(table.name, table.read()) for table in warehouse.tables()]:
@@ -256,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_reports(commands)
     add(sql).add_argument("statement")
+    add(register)
     add(tables)
 
     command = add(diff)

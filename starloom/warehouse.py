@@ -105,8 +105,17 @@ class Table:
         paths = [f"{self.location}/{folder}" for folder in self.folders(partitions)]
         return self.spark.read.schema(ddl(self.columns())).parquet(*paths)
 
+    def as_sql(self) -> str:
+        """A Spark SQL query for the current rows."""
+        folders = self.folders()
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.columns().items())
+            return f"SELECT {', '.join(nulls)} WHERE FALSE"
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        return f"SELECT * FROM parquet.`{self.location}/{pattern}`"
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong in."""
+        """The partitions that `rows` belong in: as many as there are months or id ranges, at most."""
         expression = self._current().partition_by
         if expression is None:
             return {_ONLY_PARTITION}
@@ -158,8 +167,15 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, which no current row lies in."""
-        in_use = {folder.split("/")[0] for folder in self.folders()}
-        return [f"{self.location}/{name}" for name in self._folder.names("rows-*") if name not in in_use]
+        in_use = set(self.folders())
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        superseded = []
+        for write in self._folder.names("rows-*"):
+            if write in writes_in_use:
+                superseded += [folder for folder in self._partition_folders(write).values() if folder not in in_use]
+            else:
+                superseded.append(write)
+        return [f"{self.location}/{folder}" for folder in superseded]
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"rows-{uuid.uuid4().hex}"
@@ -168,8 +184,11 @@ class Table:
             return {_ONLY_PARTITION: folder}
         keyed = rows.withColumn(_PARTITION, _partition_key(partition_by))
         keyed.write.partitionBy(_PARTITION).parquet(f"{self.location}/{folder}")
-        written = self._folder.names(f"{folder}/{_PARTITION}=*")
-        return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in written}
+        return self._partition_folders(folder)
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        names = self._folder.names(f"{write}/{_PARTITION}=*")
+        return {name.removeprefix(f"{_PARTITION}="): f"{write}/{name}" for name in names}
 
     def _latest(self) -> _Version | None:
         # A stream adds a version with every batch, so they are listed only if another job has added one.
@@ -211,6 +230,7 @@ class Warehouse:
         return Table(self.spark, name, f"{self.root}/{namespace}/{table}")
 
     def tables(self) -> list[Table]:
+        """Every table that has been written, by name."""
         root = Folder(self.spark, self.root)
         candidates = [
             self.table(f"{namespace}.{name}")
@@ -232,10 +252,5 @@ class Warehouse:
         """Put the current version of every table into Spark's catalog, for SQL and reporting tools."""
         for table in self.tables():
             namespace, name = table.name.split(".")
-            if folders := table.folders():
-                query = f"SELECT * FROM parquet.`{table.location}/{{{','.join(folders)}}}`"
-            else:
-                nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.columns().items())
-                query = f"SELECT {', '.join(nulls)} WHERE FALSE"
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {table.as_sql()}")

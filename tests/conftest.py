@@ -17,8 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tables are tiny, so most of the time goes into compiling plans.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tables are tiny, so much of the time goes into compiling plans. These let tests share the results.
         "spark.sql.codegen.cache.maxEntries": "10000",
         "spark.sql.artifact.isolation.enabled": "false",
     }

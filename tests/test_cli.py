@@ -85,6 +85,12 @@ def test_the_merged_and_the_streamed_fact_agree(run, warehouse, clean_dir, tmp_p
     assert "|line_total_pln|3|0|0|0|" in printed
 
 
+def test_registered_views_are_visible_to_other_sessions(spark, run, warehouse):
+    warehouse.replace("reports.numbers", spark.range(2))
+    assert run("register") == 0
+    assert_rows(spark.table("reports.numbers"), [(0,), (1,)])
+
+
 def test_a_run_removes_its_own_intermediate_results_and_nothing_else(clean_dir, tmp_path):
     shared = tmp_path / "shared"
     shared.mkdir()

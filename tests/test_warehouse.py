@@ -78,10 +78,11 @@ def test_a_version_is_never_published_twice(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
-    untouched = table.folders(["1", "-1"])
+    untouched, (rewritten,) = table.folders(["1", "-1"]), table.folders(["0"])
     upsert(table, rows((2, 21), (None, 51), (25, 60)), ["id"], {"batch": 2})
     assert_rows(table.read(), [(1, 10), (2, 21), (11, 30), (-11, 40), (None, 51), (25, 60)])
     assert table.folders(["1", "-1"]) == untouched
+    assert table.superseded_folders() == [f"{table.location}/{rewritten}"]
     assert table.progress() == {"batch": 2}
 
 
