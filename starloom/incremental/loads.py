@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.models.calendar import OPEN_YEAR_START
 from starloom.operators.merge import within_range_of
 from starloom.operators.shape import stack
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables
 from starloom.warehouse import Table
@@ -66,8 +67,8 @@ class Load:
             return Changes(headers.select(_ORDER), headers, details)
         is_old = _modified_before(self.since)
         order_ids = materialize(headers.where(~is_old).select(_ORDER))
-        their_old_lines = within_range_of(details.where(is_old), order_ids, _ORDER).join(order_ids, _ORDER, "left_semi")
-        lines = materialize(details.where(~is_old).unionByName(their_old_lines))
+        old_lines = within_range_of(details.where(is_old), order_ids, _ORDER)
+        lines = materialize(details.where(~is_old).unionByName(lookup(old_lines, order_ids, _ORDER, "left_semi")))
         return Changes(order_ids, within_range_of(headers, lines, _ORDER), lines)
 
 

@@ -7,6 +7,7 @@ from starloom.functions.money import ratio
 from starloom.models.sales_data import SalesData
 from starloom.operators.components import connected_components
 from starloom.operators.itemsets import frequent_items, frequent_pairs, frequent_sets
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def _all_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     """The pairs that share at least `min_orders` baskets, with that number and each product's own."""
     products = materialize(frequent_items(members, min_orders))
-    found = frequent_pairs(members.join(products, "item", "left_semi"), min_orders).frequent
+    found = frequent_pairs(lookup(members, products, "item", "left_semi"), min_orders).frequent
     pairs = found.selectExpr("item_a AS product_a", "item_b AS product_b", "baskets AS pair_orders")
     for end in ("a", "b"):
         pairs = pairs.join(products.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}")

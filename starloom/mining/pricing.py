@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import or_zero
 from starloom.models.sales import sales_lines
 from starloom.models.sales_data import SalesData
+from starloom.operators.skew import lookup
 from starloom.operators.trimming import trimmed_values
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
@@ -21,8 +22,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str, sigmas: int = 3) ->
     details = raw["sales_order_detail"].where(F.isnotnull("unit_price"))
     sold = sales_lines(raw["sales_order_header"], details, keep_copies=False)
     lines = materialize(sold.select("sales_order_detail_id", *group, "unit_price"))
-    outliers = trimmed_values(lines, group, "unit_price", sigmas)
-    return lines.join(materialize(outliers), [*group, "unit_price"]).select(*lines.columns, "removed_in_round")
+    outliers = materialize(trimmed_values(lines, group, "unit_price", sigmas))
+    return lookup(lines, outliers, [*group, "unit_price"], "inner").select(*lines.columns, "removed_in_round")
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:

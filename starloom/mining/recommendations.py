@@ -11,6 +11,7 @@ from starloom.models.calendar import OPEN_YEAR_START
 from starloom.models.sales_data import SalesData
 from starloom.operators.ranking import dense_index, first_rows
 from starloom.operators.shape import stack
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 
 # Added to a product's baskets when judging its partners, so that a rare product's count for less.
@@ -45,7 +46,9 @@ def popular_candidates(owned: DataFrame, n: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), "last_place", F.lit(PLACES_PER_ROW)))
     stretch = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, "last_place"))
     places = needs.withColumn("start", starts).hint("rebalance").withColumn("place", F.explode(stretch))
-    return places.join(bestsellers, "place").selectExpr(*CUSTOMER_AND_PRODUCT, "1 / (place + 2) - 1 AS score")
+    # Everyone needs the first places, so each of them is a hot key.
+    candidates = lookup(places, materialize(bestsellers), "place", "inner")
+    return candidates.selectExpr(*CUSTOMER_AND_PRODUCT, "1 / (place + 2) - 1 AS score")
 
 
 def recommend(purchases: DataFrame, n: int = 10, min_orders: int = 3, min_confidence: float = 0.05) -> DataFrame:
@@ -65,7 +68,7 @@ def recommend(purchases: DataFrame, n: int = 10, min_orders: int = 3, min_confid
         owned_and_popular,
         lambda: materialize(association_rules(purchases, min_orders, min_confidence)),
     )
-    votes = owned.join(rules, "product_id").selectExpr(
+    votes = lookup(owned, rules, "product_id", "inner").selectExpr(
         "customer_id", "partner AS product_id", "orders * confidence AS vote"
     )
     scored = (

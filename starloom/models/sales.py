@@ -8,7 +8,7 @@ from starloom.functions.money import AMOUNT, MONEY, RATE, TOTAL, UNKNOWN, apply_
 from starloom.models.rates import with_rate
 from starloom.models.salespeople import salesperson_key
 from starloom.operators.shape import conform
-from starloom.operators.skew import hot_keys, join_parents
+from starloom.operators.skew import lookup
 
 # Order statuses.
 IN_PROCESS, APPROVED, BACKORDERED, REJECTED, SHIPPED, CANCELLED = ORDER_STATUSES = (1, 2, 3, 4, 5, 6)
@@ -101,9 +101,9 @@ def distinct_lines(details: DataFrame) -> DataFrame:
 
 
 def sales_lines(headers: DataFrame, details: DataFrame, keep_copies: bool = True) -> DataFrame:
-    """Priced lines with the columns of their shipped order. A quick job first looks for giant orders."""
+    """Priced lines with the columns of their shipped order."""
     lines = priced_lines(details if keep_copies else distinct_lines(details))
-    return join_parents(lines, shipped_orders(headers), "sales_order_id", hot_keys(details, "sales_order_id"))
+    return lookup(lines, shipped_orders(headers), "sales_order_id", "inner", like=details)
 
 
 def line_measures() -> list[Column]:

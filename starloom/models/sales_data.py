@@ -2,13 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.models.graph import is_built, open_models
 from starloom.models.products import with_hierarchy
 from starloom.models.rates import daily_rates
 from starloom.models.sales import ORDER_COLUMNS, line_measures, sales_orders
+from starloom.operators.skew import lookup
 from starloom.sources.catalog import raw_tables
 from starloom.warehouse import Warehouse
 
@@ -45,10 +46,14 @@ class SalesData:
         """The rate of the sales currency in PLN, and its direction, on each day."""
         return daily_rates(self.raw["currency_rate_data"])
 
+    def with_product(self, rows: DataFrame, *columns: Column) -> DataFrame:
+        """Add `columns` of the raw product that each row's `product_id` names; nulls if it is unknown."""
+        stored_lines = self.lines if self._is_built else self.raw["sales_order_detail"]
+        return lookup(rows, self.raw["product"].select("product_id", *columns), "product_id", like=stored_lines)
+
     def with_category(self, rows: DataFrame) -> DataFrame:
         """Add the `product_name` and hierarchy of each row's `product_id`. An unknown product is in 'N/A'."""
-        products = self.raw["product"].selectExpr("product_id", "name AS product_name", "product_subcategory_id")
-        listed = rows.join(products, "product_id", "left")
+        listed = self.with_product(rows, F.col("name").alias("product_name"), F.col("product_subcategory_id"))
         return with_hierarchy(listed, self.raw["product_subcategory"], self.raw["product_category"])
 
     def _totals(self, *by: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = passes.pop().join(later, "target", "left").selectExpr("node", "coalesce(final, target) AS target")
     merged = materialize(merged)
     components = merged.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return merged.join(materialize(components), "target").drop("target")
+    return lookup(merged, materialize(components), "target").drop("target")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -33,7 +34,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    moved = edges
     for end in ("a", "b"):
-        edges = edges.join(targets.toDF(end, f"target_{end}"), end)
-    between = edges.where("target_a != target_b")
+        moved = lookup(moved, targets.toDF(end, f"target_{end}"), end, like=edges)
+    between = moved.where("target_a != target_b")
     return between.selectExpr("least(target_a, target_b) AS a", "greatest(target_a, target_b) AS b").distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ranking import first_rows
 from starloom.operators.shape import stack
-from starloom.operators.skew import oversized_groups
+from starloom.operators.skew import lookup, oversized_groups
 from starloom.scratch import materialize
 
 BLOCK_SIZE = 128
@@ -54,10 +54,10 @@ def frequent_pairs(
         occurrences = _pairs_in_tiles(_one_tile(members).withColumn("slack", F.lit(0)), basket).drop("slack")
         return Pairs(_counted(occurrences, pair, min_baskets), occurrences)
 
-    in_large = materialize(members.join(large, basket))
+    in_large = materialize(lookup(members, large, basket, "inner"))
     largest = first_rows(in_large, item, [F.desc("group_size"), "basket"], min_baskets - 1, "rank")
     withheld = materialize(largest.groupBy(*item).agg(F.collect_list("basket").alias("withheld_from")))
-    small_tiles = _one_tile(_without_withheld(members.join(large, basket, "left_anti"), withheld, item))
+    small_tiles = _one_tile(_without_withheld(lookup(members, large, basket, "left_anti"), withheld, item))
     large_tiles = _many_tiles(_without_withheld(in_large, withheld, item), basket, block_size)
     seen = _pairs_in_tiles(stack([small_tiles, large_tiles]), basket)
 
@@ -70,7 +70,7 @@ def frequent_pairs(
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The sets of 2 to `max_size` items, as ascending `items`, that at least `min_baskets` `baskets` hold."""
-    members = members.join(materialize(frequent_items(members, min_baskets)), "item", "left_semi")
+    members = lookup(members, materialize(frequent_items(members, min_baskets)), "item", "left_semi")
     stem, found = [], []
     for size in range(2, max_size + 1):
         pairs = frequent_pairs(members, min_baskets, stem, block_size)
@@ -90,7 +90,7 @@ def _counted(rows: DataFrame, keys: Sequence[str], min_baskets: int) -> DataFram
 
 def _without_withheld(members: DataFrame, withheld: DataFrame, item: Sequence[str]) -> DataFrame:
     """Drop the withheld rows. An item's `slack` is how many of its baskets go uncounted for that."""
-    marked = members.join(withheld, item, "left").withColumn("withheld_from", F.coalesce("withheld_from", F.array()))
+    marked = lookup(members, withheld, item).withColumn("withheld_from", F.coalesce("withheld_from", F.array()))
     return marked.where("NOT array_contains(withheld_from, basket)").withColumn("slack", F.size("withheld_from"))
 
 

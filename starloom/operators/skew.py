@@ -1,6 +1,6 @@
-"""Finding the groups that are too large for one task, so that they can take a path of their own."""
+"""Keys and groups that are too large for one task: finding them, and spreading them out in joins."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,31 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value, count in largest if value is not None and count >= threshold]
 
 
-def join_parents(rows: DataFrame, parents: DataFrame, key: str, hot: Collection) -> DataFrame:
-    """An inner join with a table that holds each key once. The rows of `hot` keys are not shuffled.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows lies within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
-    Their parents, one row per hot key, are broadcast to them instead. Adaptive execution splits hot
-    keys too, but it goes by compressed size, and so overlooks millions of similar rows.
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join in which a key may hold any share of `rows`, but few rows of `table`.
+
+    A table that is small enough is broadcast. Beyond that, a quick job looks for hot keys and they are
+    salted: each task sends its rows of such a key to a place of its own, where a copy of their match
+    awaits them. If `rows` is costly to compute, `like` names stored rows with much the same keys to look in.
     """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = hot_keys((rows if like is None else like).select(fingerprint.alias("key")), "key")
     if not hot:
-        return rows.join(parents, key)
-    is_hot = F.col(key).isin(*hot)
-    in_place = rows.where(is_hot).join(F.broadcast(parents.where(is_hot)), key)
-    return rows.where(~is_hot).join(parents, key).unionByName(in_place)
+        return rows.join(table, keys, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = F.when(fingerprint.isin(hot), salts).otherwise(1)
+    # A task's number parts even identical rows, and unlike a random one it is the same when the task is rerun.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % places)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), places - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

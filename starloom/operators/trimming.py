@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import to_units
 from starloom.operators.shape import stack
-from starloom.operators.skew import oversized_groups
+from starloom.operators.skew import lookup, oversized_groups
 from starloom.scratch import materialize
 
 _MOMENT_TYPES = {"n": "bigint", "total": "decimal(38,0)", "squares": "decimal(38,0)", "rough_squares": "double"}
@@ -29,6 +29,8 @@ def trimmed_values(
     Equal values are counted first, which leaves most groups small enough to finish within one row.
     A group with more than `values_per_row` different values stays spread out, at one job per pass.
     """
+    if sigmas < 1:
+        raise ValueError("sigmas must be at least 1, or a pass could remove a whole group")
     counted = rows.groupBy(*by, F.col(value).alias("value")).count()
     entry = F.struct("value", to_units("value", "decimal(19,0)").alias("units"), "count")
     entries = materialize(counted.select(*by, entry.alias("entry")))
@@ -36,8 +38,8 @@ def trimmed_values(
     if oversized is None:
         removed = _trim_within_rows(entries, by, sigmas)
     else:
-        ordinary = _trim_within_rows(entries.join(oversized, by, "left_anti"), by, sigmas)
-        removed = stack([ordinary, *_trim_across_tasks(entries.join(oversized, by, "left_semi"), by, sigmas)])
+        ordinary = _trim_within_rows(lookup(entries, oversized, by, "left_anti"), by, sigmas)
+        removed = stack([ordinary, *_trim_across_tasks(lookup(entries, oversized, by, "left_semi"), by, sigmas)])
     return removed.select(*by, F.col("entry.value").alias(value), "removed_in_round")
 
 
@@ -79,18 +81,38 @@ def _survivors(entries: Column, sigmas: int) -> Column:
     return F.aggregate(entries, zero, add, keep)
 
 
-def _trim_within_rows(entries: DataFrame, by: Sequence[str], sigmas: int) -> DataFrame:
-    def add_pass(history: Column, _: Column) -> Column:
-        """`history` lists what was left after each pass, latest first, and stops growing once two agree."""
-        settled = (F.size(history) > 1) & (F.size(history[0]) == F.size(F.get(history, 1)))
-        return F.when(settled, history).otherwise(F.concat(F.array(_survivors(history[0], sigmas)), history))
+def _history(entries: Column, sigmas: int) -> Column:
+    """An array of entries, followed by what each pass leaves of it until two passes agree."""
+
+    def unless_settled(history: Column, longer: Column) -> Column:
+        return F.when(F.array_size(history[0]) == F.array_size(F.get(history, 1)), history).otherwise(longer)
+
+    def one_pass(history: Column, _: Column) -> Column:
+        return unless_settled(history, F.concat(F.array(_survivors(history[0], sigmas)), history))
+
+    def passes(history: Column, power: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
+        return unless_settled(history, F.aggregate(steps, history, one_pass))
+
+    # There may be as many passes as entries. A fold cannot stop early and copies its state at every
+    # step, so the passes come in runs of 1, 2, 4 and so on, which leaves few idle steps.
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(entries))))
+    return F.reverse(F.aggregate(powers, F.array(entries), passes))
 
-    groups = entries.groupBy(*by).agg(F.collect_list("entry").alias("entries"), F.sum("entry.count").alias("n"))
+
+def _lost(before: Column, after: Column) -> Column:
+    """What a pass took from a sorted array. Outliers lie at its ends, so the survivors form one range."""
+    lowest, highest = (F.try_element_at(after, F.lit(end))["units"] for end in (1, -1))
+    return F.filter(before, lambda entry: ~entry["units"].between(lowest, highest))
+
+
+def _trim_within_rows(entries: DataFrame, by: Sequence[str], sigmas: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
+    groups = entries.groupBy(*by).agg(in_order, F.sum("entry.count").alias("n"))
     # In a group of n values, none can lie more than sqrt(n - 1) deviations from the mean.
     groups = groups.where((F.col("n") > sigmas**2 + 1) & (F.size("entries") > 1))
-    # Every pass but the last removes an entry, so there are at most as many passes as entries.
-    trimmed = groups.select(*by, F.reverse(F.aggregate("entries", F.array("entries"), add_pass)).alias("history"))
-    losses = F.zip_with("history", F.slice("history", 2, F.size("history")), F.array_except)
+    trimmed = groups.select(*by, _history(F.col("entries"), sigmas).alias("history"))
+    losses = F.zip_with("history", F.slice("history", 2, F.size("history")), _lost)
     per_pass = trimmed.select(*by, F.posexplode(losses).alias("earlier_passes", "lost"))
     return per_pass.selectExpr(*by, "explode(lost) AS entry", "earlier_passes + 1 AS removed_in_round")
 
@@ -100,7 +122,7 @@ def _trim_across_tasks(entries: DataFrame, by: Sequence[str], sigmas: int) -> It
     is_outlier = _is_outlier(F.col("entry"), F.col("moments"), sigmas).alias("is_outlier")
     for number in count(1):
         groups = materialize(entries.groupBy(*by).agg(sums.alias("moments")))
-        judged = materialize(entries.join(groups, by).select(*by, "entry", is_outlier))
+        judged = materialize(lookup(entries, groups, by).select(*by, "entry", is_outlier))
         removed = judged.where("is_outlier")
         if removed.isEmpty():
             return

@@ -11,6 +11,7 @@ from starloom.models.rates import daily_rates, published_rates, rates_of, with_r
 from starloom.models.sales import is_shipped, priced_lines, shipped_orders, totals_per_order
 from starloom.models.sales_data import SalesData
 from starloom.operators.series import as_of_fill, as_of_join, date_spine
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
@@ -36,7 +37,7 @@ def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     # Folding copies before the join counts different lines without a distinct aggregate.
     lines = priced_lines(raw["sales_order_detail"].groupBy(raw["sales_order_detail"].columns).count())
     headers = raw["sales_order_header"].select("sales_order_id", "status", F.to_date("order_date").alias("order_day"))
-    matched = lines.join(headers, "sales_order_id", "left")
+    matched = lookup(lines, headers, "sales_order_id", like=raw["sales_order_detail"])
     rated = with_rate(matched, "order_day", daily_rates(raw["currency_rate_data"]))
     outcome = (
         F.when(F.isnull("status"), "no_header")
@@ -81,14 +82,13 @@ def sales_outside_sell_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold before they went on offer, after their offer ended or after they were discontinued."""
     sales = SalesData(spark, data_dir)
     dates = (F.to_date(name).alias(name) for name in ("sell_start_date", "sell_end_date", "discontinued_date"))
-    offers = sales.raw["product"].select("product_id", *dates)
     day = F.col("order_date")
     reason = (
         F.when(day < F.col("sell_start_date"), "before_start")
         .when(day > F.col("sell_end_date"), "after_end")
         .when(day > F.col("discontinued_date"), "after_discontinued")
     )
-    judged = sales.lines.join(offers, "product_id").withColumn("reason", reason)
+    judged = sales.with_product(sales.lines, *dates).withColumn("reason", reason)
     return (
         judged.where(F.isnotnull("reason"))
         .groupBy("product_id", "reason")

@@ -10,6 +10,7 @@ from starloom.functions.text import NOT_AVAILABLE
 from starloom.models.graph import open_models
 from starloom.models.sales import with_dimension_keys
 from starloom.operators.shape import conform, stack
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables
 from starloom.warehouse import Table, Warehouse
@@ -24,9 +25,10 @@ class VerificationError(RuntimeError):
 
 def failing_keys(fact: DataFrame, dim_product: DataFrame, dim_territory: DataFrame) -> DataFrame:
     """The fact keys that fail a check, with all their `reasons` in alphabetical order."""
-    marked = fact
-    for dimension, key in ((dim_product, "product_key"), (dim_territory, "territory_key")):
-        marked = marked.join(dimension.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
+    marked, members = fact, [dim_product.select("product_key"), dim_territory.select("territory_key")]
+    for known in run_together(fact.sparkSession, materialize, members):
+        (key,) = known.columns
+        marked = lookup(marked, known.withColumn(f"has_{key}", F.lit(True)), key, like=fact)
     faults = {
         "duplicate_key": F.count("*") > 1,
         "missing_rate": F.bool_or(F.isnull("usd_pln_rate")),
@@ -43,10 +45,11 @@ def quarantine_fact(models: Tables, warehouse: Warehouse) -> DataFrame:
     """Split the fact into a table of passing rows and a quarantine, and return the quarantine."""
     fact = models["fact_sales"]
     keys = materialize(failing_keys(fact, models["dim_product"], models["dim_territory"]))
+    judged = lookup(fact, keys, "sales_fact_key")
     failing, passing, expected = call_together(
         warehouse.spark,
-        lambda: warehouse.replace(QUARANTINE_TABLE, fact.join(keys, "sales_fact_key")),
-        lambda: warehouse.replace(PASSING_TABLE, fact.join(keys, "sales_fact_key", "left_anti")),
+        lambda: warehouse.replace(QUARANTINE_TABLE, judged.where(F.isnotnull("reasons"))),
+        lambda: warehouse.replace(PASSING_TABLE, judged.where(F.isnull("reasons")).drop("reasons")),
         fact.count,
     )
     if (written := stack([failing, passing]).count()) != expected:

@@ -11,10 +11,10 @@ from starloom.models.sales import (
     IN_PROCESS,
     ORDER_AMOUNTS,
     clean_orders,
-    distinct_lines,
     is_shipped,
     order_measures,
     priced_lines,
+    sales_lines,
     shipped_orders,
 )
 from starloom.models.sales_data import SalesData
@@ -22,7 +22,7 @@ from starloom.models.salespeople import salesperson_key
 from starloom.operators.allocation import allocate
 from starloom.operators.ranking import dense_index, rank_descending, window_totals
 from starloom.operators.series import fill_gaps, span_of
-from starloom.operators.skew import oversized_groups
+from starloom.operators.skew import lookup, oversized_groups
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
@@ -57,14 +57,13 @@ def order_charge_allocation(spark: SparkSession, data_dir: str, lines_per_task:
     oversized = oversized_groups(details, ["sales_order_id"], lines_per_task)
     if oversized is None:
         return _charges_of_small_orders(headers, details)
-    ordinary = _charges_of_small_orders(headers, details.join(oversized, "sales_order_id", "left_anti"))
+    ordinary = _charges_of_small_orders(headers, lookup(details, oversized, "sales_order_id", "left_anti"))
     large_headers = materialize(headers.join(oversized, "sales_order_id", "left_semi"))
-    large_details = distinct_lines(details.join(oversized, "sales_order_id", "left_semi"))
-    return ordinary.unionByName(_allocate_charges(_charged_lines(large_headers, large_details), small_groups=False))
+    large = sales_lines(large_headers, lookup(details, oversized, "sales_order_id", "left_semi"), keep_copies=False)
+    return ordinary.unionByName(_allocate_charges(_with_charges(large), small_groups=False))
 
 
-def _charged_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
-    lines = priced_lines(details).join(shipped_orders(headers), "sales_order_id")
+def _with_charges(lines: DataFrame) -> DataFrame:
     return lines.select("sales_order_detail_id", "sales_order_id", F.col("line_total").cast(AMOUNT), *CHARGES.values())
 
 
@@ -75,8 +74,8 @@ def _allocate_charges(lines: DataFrame, small_groups: bool) -> DataFrame:
 
 def _charges_of_small_orders(headers: DataFrame, details: DataFrame) -> DataFrame:
     # One shuffle by order serves the join, the removal of copies and the running totals.
-    lines = _charged_lines(headers, details.repartition("sales_order_id")).distinct()
-    return _allocate_charges(lines, small_groups=True)
+    lines = priced_lines(details.repartition("sales_order_id")).join(shipped_orders(headers), "sales_order_id")
+    return _allocate_charges(_with_charges(lines).distinct(), small_groups=True)
 
 
 def salesperson_performance(spark: SparkSession, data_dir: str) -> DataFrame:

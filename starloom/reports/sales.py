@@ -14,6 +14,7 @@ from starloom.models.sales_data import SalesData
 from starloom.models.territories import with_territory
 from starloom.operators.series import fill_gaps, span_of
 from starloom.operators.shape import stack
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.warehouse import Warehouse
 
@@ -145,9 +146,9 @@ def daily_sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_by_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per ISO week, in one column for each price tier of the products sold."""
     sales = SalesData(spark, data_dir)
-    tiers = sales.raw["product"].select("product_id", price_tier("list_price").alias("tier"))
+    lines = sales.with_product(sales.lines, price_tier("list_price").alias("tier"))
     suffixes = {tier: tier.lower().replace(" ", "_") for tier in PRICE_TIERS} | {NOT_AVAILABLE: "na"}
-    weeks = sales.lines.join(tiers, "product_id", "left").groupBy(F.trunc("order_date", "week").alias("week_start"))
+    weeks = lines.groupBy(F.trunc("order_date", "week").alias("week_start"))
     return weeks.agg(
         iso_year("week_start").alias("iso_year"),
         F.weekofyear("week_start").alias("iso_week"),
@@ -167,8 +168,8 @@ def sales_wide_export(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         models["dim_salesperson"].select("salesperson_key", "full_name"),
         models["dim_territory"].select("territory_key", "territory_name", "country_name"),
     ]
-    wide = models["fact_sales"]
+    wide = fact = models["fact_sales"]
     # Most lines share the salesperson key of web orders, so the joins must be able to split a hot key.
     for dimension in run_together(spark, materialize, dimensions):
-        wide = wide.join(dimension, dimension.columns[0], "left")
+        wide = lookup(wide, dimension, dimension.columns[0], like=fact)
     return (warehouse or Warehouse.of_session(spark)).replace(WIDE_EXPORT_TABLE, wide.select(*WIDE_EXPORT_COLUMNS))

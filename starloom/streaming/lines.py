@@ -18,6 +18,7 @@ from starloom.models.sales import (
 )
 from starloom.operators.merge import insert_missing, within_range_of
 from starloom.operators.shape import conform, stack
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import RAW_COLUMNS
 from starloom.streaming.runtime import Batch, start_stream
@@ -93,11 +94,12 @@ def match_lines_with_orders(
         ranges = closed.partitions_of(batch.rows)
         orders = within_range_of(closed.read(ranges), batch.rows, "sales_order_id")
         pending = waiting.read(ranges).unionByName(batch.rows.where(~is_header).select(*LINE_COLUMNS))
+        paired = lookup(pending, orders, "sales_order_id")
         if batch.is_new_to(target):
-            matched = priced_lines(pending).join(orders.where(is_shipped()), "sales_order_id")
+            matched = priced_lines(paired.where(is_shipped()))
             complete = matched.withColumn("complete_at", F.greatest("modified_date", "closed_at"))
             target.append(conform(complete, MATCHED_LINE_COLUMNS), batch.progress)
         # Written last: until then, a batch that is delivered again finds the same lines waiting.
-        waiting.replace_partitions(pending.join(orders, "sales_order_id", "left_anti"), ranges, batch.progress)
+        waiting.replace_partitions(paired.where(F.isnull("status")).select(*LINE_COLUMNS), ranges, batch.progress)
 
     return start_stream(arrivals, waiting, apply, every)

@@ -10,6 +10,7 @@ from starloom.models.rates import rate_changes
 from starloom.models.sales import shipped_orders
 from starloom.operators.merge import accumulate, upsert, within_range_of
 from starloom.operators.shape import stack
+from starloom.operators.skew import lookup
 from starloom.streaming.runtime import Batch, start_stream
 from starloom.warehouse import Table, id_ranges
 
@@ -106,7 +107,7 @@ def monitor_line_quality(
 
     def apply(batch: Batch) -> None:
         orders = within_range_of(known_orders, batch.rows, "sales_order_id")
-        checked = batch.rows.join(orders, "sales_order_id", "left").join(known_products, "product_id", "left")
+        checked = lookup(lookup(batch.rows, orders, "sales_order_id"), known_products, "product_id", like=batch.rows)
         days = checked.groupBy(F.to_date("modified_date").alias("modified_day"))
         found = (F.count_if(applies).alias(fault) for fault, applies in faults.items())
         accumulate(target, days.agg(F.count("*").alias("line_count"), *found), combined, batch.progress)

@@ -157,6 +157,7 @@ def test_trimming_matches_exact_arithmetic(spark, values_per_row):
         "down to one value": [1] * 200 + [10, 1_000, 100_000],
         "beyond 38 digits": [huge] * 20 + [-huge],
         "single": [3],
+        "both ends, over many passes": [0] * 40 + [(-4) ** power for power in range(1, 20)],
         "long tail": [Decimal(int(noise.paretovariate(1.5) * 10_000)) / 10_000 for _ in range(120)],
     }
     expected = []

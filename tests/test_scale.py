@@ -6,15 +6,18 @@ import pytest
 
 from starloom.mining import baskets
 from starloom.mining import sql as mining_sql
+from starloom.models import publish
 from starloom.models.sales_data import SalesData
 from starloom.models.sql import FACT_SALES
 from starloom.operators import skew
 from starloom.plans.build import build_warehouse
+from starloom.quality import reconciliation, repair
+from starloom.quality import sql as quality_sql
 from starloom.reports import customers, orders, products, sales, sql
 from starloom.sources.catalog import RAW_COLUMNS, raw_tables
 from starloom.warehouse import Warehouse
 from tests.samples import CLEAN, write_tables
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 LINES = 30_000
 NO_BROADCASTS_AND_TINY_TASKS = {
@@ -81,13 +84,54 @@ def test_only_a_key_with_many_rows_and_a_large_share_is_hot(spark):
     assert hot(90_000, a_third_each) == hot(0, a_third_each) == hot(40_000_000, "id % 200") == []
 
 
-def test_lines_of_hot_orders_get_their_header_by_broadcast(cluster_like, awkward_dir, monkeypatch):
+@pytest.fixture
+def repeats_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "HOT_ROWS", 3)
-    fact = SalesData(cluster_like, awkward_dir).models["fact_sales"]
-    joins = re.findall(r"(\w+Join) \[sales_order_id", physical_plan(fact))
-    assert joins == ["SortMergeJoin", "BroadcastHashJoin"]
-    assert_matches_sql(fact, awkward_dir, FACT_SALES)
+    monkeypatch.setattr(skew, "HOT_ROWS", 2)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(cluster_like, repeats_are_hot, how):
+    a_third_each = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = cluster_like.range(600, numPartitions=6).selectExpr(a_third_each, "id % 2 = 0 AS flag", "id % 5 AS value")
+    # The table has a narrower key type, repeated keys, a null key and no match for one of the hot keys.
+    table = cluster_like.range(100).selectExpr("nullif(int(id div 2), 0) AS key", "true AS flag", "id AS label")
+    salted = skew.lookup(rows, table, ["key", "flag"], how)
+    assert "_salt" in physical_plan(salted)
+    assert_rows(salted, rows.join(table, ["key", "flag"], how).collect())
+
+
+def test_a_lookup_broadcasts_only_up_to_the_threshold(spark, cluster_like):
+    def plan(session, table_rows: int) -> str:
+        return physical_plan(skew.lookup(session.range(100), session.range(table_rows), "id"))
+
+    assert "BroadcastHashJoin" in plan(spark, 1_000)
+    assert "Broadcast" not in plan(spark, 10**18) + plan(cluster_like, 1_000)
+
+
+def test_copies_of_one_row_are_spread_without_adaptive_execution(cluster_like):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = cluster_like.range(900_000, numPartitions=32).selectExpr("if(id % 3 = 0, 1, id) AS id")
+    joined = skew.lookup(rows, cluster_like.range(900_000), "id", "inner")
+    sizes = [size for _, size in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 900_000
+    assert max(sizes) < 900_000 / 7
+
+
+WITH_HOT_KEYS = {
+    publish.fact_sales: FACT_SALES,
+    sales.sales_cube: sql.SALES_CUBE,
+    sales.sales_wide_export: sql.SALES_WIDE_EXPORT,
+    reconciliation.source_to_fact_reconciliation: quality_sql.SOURCE_TO_FACT_RECONCILIATION,
+    repair.fact_sales_quarantine: quality_sql.QUARANTINED_KEYS,
+}
+
+
+@pytest.mark.parametrize("job", WITH_HOT_KEYS, ids=lambda job: job.__name__)
+def test_salting_changes_no_result(cluster_like, awkward_dir, repeats_are_hot, job):
+    assert "_salt" in physical_plan(SalesData(cluster_like, awkward_dir).lines)
+    assert_matches_sql(job(cluster_like, awkward_dir), awkward_dir, WITH_HOT_KEYS[job])
 
 
 def test_the_fact_spreads_a_hot_order_over_tasks(cluster_like, skewed_dir):
