@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.concurrency import DEFAULT_THREADS
 from starloom.incremental.fact import INCREMENTAL_FACT_TABLE, merge_sales_fact, restate_rates
 from starloom.incremental.rates import rate_history_upsert
-from starloom.incremental.summary import MONTHLY_SALES_TABLE, upsert_monthly_sales
+from starloom.incremental.snapshots import TRACKED_COLUMNS, snapshot_dimension
+from starloom.incremental.summary import MONTHLY_SALES_TABLE, recount_monthly_sales, upsert_monthly_sales
 from starloom.jobs import REPORTS, STREAMS
-from starloom.models.graph import ModelOptions, warehouse_models
+from starloom.models.graph import ModelOptions, stored_models, warehouse_models
 from starloom.models.rates import SALES_CURRENCY
 from starloom.operators.diff import compare_tables
 from starloom.operators.profile import table_sizes
@@ -118,7 +119,10 @@ def merge(warehouse: Warehouse, arguments: Arguments) -> None:
     if arguments.target == "fact":
         merge_sales_fact(warehouse.table(INCREMENTAL_FACT_TABLE), raw, arguments.until)
     elif arguments.target == "monthly-sales":
-        upsert_monthly_sales(warehouse.table(MONTHLY_SALES_TABLE), raw, arguments.until)
+        summary = warehouse.table(MONTHLY_SALES_TABLE)
+        upsert_monthly_sales(summary, raw, arguments.until)
+        if arguments.recount_from:
+            recount_monthly_sales(summary, raw, arguments.recount_from)
     else:
         _show(rate_history_upsert(warehouse.spark, arguments.raw, warehouse).groupBy("merge_action").count(), arguments)
 
@@ -129,6 +133,13 @@ def restate(warehouse: Warehouse, arguments: Arguments) -> None:
     _show(restate_rates(warehouse.table(arguments.table), rates), arguments)
 
 
+def snapshot(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Record what has changed in the built dimensions in their histories, in the namespace `history`."""
+    models, day = stored_models(warehouse), arguments.as_of or date.today()
+    histories = [(name, snapshot_dimension(warehouse, name, models[name], day)) for name in arguments.select]
+    _show(table_sizes(histories, ["dimension"]), arguments)
+
+
 def stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Keep a table in the namespace `live` current from the files that arrive in <inbox>/<raw table>."""
     spark, job, inbox = warehouse.spark, STREAMS[arguments.table], arguments.inbox
@@ -253,8 +264,13 @@ def _parser() -> argparse.ArgumentParser:
     command = add(merge)
     command.add_argument("target", choices=["fact", "monthly-sales", "rates"])
     command.add_argument("--until", type=datetime.fromisoformat, help="load only sales modified before this moment")
+    command.add_argument("--recount-from", type=date.fromisoformat, help="total monthly-sales anew from this month")
     add(restate).add_argument("--table", default=INCREMENTAL_FACT_TABLE)
 
+    command, dimensions = add(snapshot), list(TRACKED_COLUMNS)
+    command.add_argument("--select", nargs="+", choices=dimensions, default=dimensions, metavar="DIMENSION")
+    command.add_argument("--as-of", type=date.fromisoformat, help="when the changes take effect; today by default")
+
     command = add(stream)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--inbox", required=True)

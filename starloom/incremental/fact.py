@@ -12,6 +12,7 @@ from starloom.models.rates import daily_rates
 from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales, in_pln, sales_fact
 from starloom.operators.merge import within_range_of
 from starloom.operators.shape import conform, stack
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables, raw_tables
 from starloom.warehouse import Table, Warehouse
@@ -37,16 +38,14 @@ def merge_sales_fact(table: Table, raw: Tables, until: datetime | None = None) -
         table.replace(rows, ORDER_MONTH, load.progress)
         return
 
-    changed_keys = {
-        "sales_order_id": changes.order_ids,
-        "sales_fact_key": changes.details.selectExpr("sales_order_detail_id AS sales_fact_key"),
-    }
+    line_ids = materialize(changes.details.selectExpr("sales_order_detail_id AS sales_fact_key").distinct())
+    changed = {"sales_order_id": changes.order_ids, "sales_fact_key": line_ids}
     stored = table.read()
-    outdated = (within_range_of(stored, keys, key).join(keys, key, "left_semi") for key, keys in changed_keys.items())
+    outdated = (lookup(within_range_of(stored, keys, key), keys, key, "left_semi") for key, keys in changed.items())
     months = table.partitions_of(stack(outdated))
-    kept = table.read(months)
-    for key, keys in changed_keys.items():
-        kept = kept.join(keys, key, "left_anti")
+    kept = rewritten = table.read(months)
+    for key, keys in changed.items():
+        kept = lookup(kept, keys, key, "left_anti", like=rewritten)
     table.replace_partitions(kept.unionByName(table.gathered(rows)), months, load.progress)
 
 

@@ -76,6 +76,12 @@ def last_run(table: Table) -> int:
     return table.progress().get("run", 0)
 
 
+def loaded_until(table: Table) -> datetime | None:
+    """The moment before which all changes are in `table`; None if it has not been loaded."""
+    moment = table.progress().get("loaded_until")
+    return datetime.fromisoformat(moment) if moment else None
+
+
 def next_load(table: Table, raw: Tables, until: datetime | None = None) -> Load | None:
     """The load that takes `table` up to `until`, by default past the latest change. None if it is there."""
     if until is None:
@@ -84,6 +90,5 @@ def next_load(table: Table, raw: Tables, until: datetime | None = None) -> Load
         if latest is None:
             return None
         until = latest + timedelta(microseconds=1)
-    loaded_until = table.progress().get("loaded_until")
-    since = datetime.fromisoformat(loaded_until) if loaded_until else None
+    since = loaded_until(table)
     return Load(last_run(table) + 1, since, until) if since is None or since < until else None

@@ -1,13 +1,13 @@
 """A product-by-month sales summary that each load adds its increments to."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.functions.money import TOTAL
-from starloom.incremental.loads import BACKFILL_UNTIL, last_run, next_load
+from starloom.incremental.loads import BACKFILL_UNTIL, Load, last_run, loaded_until, next_load
 from starloom.models.sales import line_measures, sales_lines
 from starloom.operators.merge import accumulate
 from starloom.sources.catalog import Tables, raw_tables
@@ -25,17 +25,31 @@ def _combined(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES), *runs)
 
 
+def _increments(load: Load, raw: Tables) -> DataFrame:
+    changes = load.changes(raw)
+    lines = sales_lines(changes.headers, changes.details).withColumn("month_start", month_start("order_date"))
+    return lines.groupBy(*KEYS).agg(*line_measures()).withColumns(dict.fromkeys(RUNS, F.lit(load.run)))
+
+
 def upsert_monthly_sales(table: Table, raw: Tables, until: datetime | None = None) -> None:
     """Add the lines that are new or have a new header since the last run, in however old a month.
 
-    Increments are only added, which suits a source where an order no longer changes once shipped.
+    Increments are only added. If orders can change after shipping, follow with `recount_monthly_sales`.
     """
     table.create_if_missing(KEYS | MEASURES | RUNS, MONTH)
     if load := next_load(table, raw, until):
-        changes = load.changes(raw)
-        lines = sales_lines(changes.headers, changes.details)
-        increments = lines.withColumn("month_start", month_start("order_date")).groupBy(*KEYS).agg(*line_measures())
-        accumulate(table, increments.withColumns(dict.fromkeys(RUNS, F.lit(load.run))), _combined, load.progress)
+        accumulate(table, _increments(load, raw), _combined, load.progress)
+
+
+def recount_monthly_sales(table: Table, raw: Tables, since: date) -> None:
+    """Total the month of `since` and all later ones anew, from the rows that have been loaded so far.
+
+    That corrects them for shipped orders that were edited, re-dated or cancelled. Earlier months stay as they are.
+    """
+    if until := loaded_until(table):
+        is_recounted = F.col("month_start") >= since.replace(day=1)
+        totals = _increments(Load(last_run(table), None, until), raw).where(is_recounted)
+        table.replace_partitions(table.gathered(totals), table.partitions_of(table.read().where(is_recounted)))
 
 
 def monthly_product_sales_upsert(

@@ -19,6 +19,7 @@ REPORTS = {
         sales.sales_territory_rollup,
         sales.sales_cube,
         sales.sales_growth_by_category,
+        sales.revenue_bridge_by_category,
         sales.daily_sales_running_totals,
         sales.weekly_sales_by_price_tier,
         sales.sales_wide_export,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.dates import half_year, iso_year, month_start
-from starloom.functions.money import TOTAL, ratio, ratio_to_positive, total
+from starloom.functions.money import TOTAL, from_units, or_zero, ratio, ratio_to_positive, to_units, total
 from starloom.functions.product import PRICE_TIERS, price_tier
 from starloom.functions.text import NOT_AVAILABLE, or_not_available
 from starloom.models.graph import open_models
@@ -129,6 +129,36 @@ def sales_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_bridge_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a category's revenue in a quarter differs from that of a year earlier: range, volume or price.
+
+    A product with units sold in only one of the two quarters is new or lost. For the others, the change
+    in units at the earlier mean price is the volume effect, and the rest is the price effect. The four
+    effects add up to the difference exactly. Only quarters that both lie in the sales range are compared.
+    """
+    sales = SalesData(spark, data_dir)
+    keys = ["product_id", "quarter_start"]
+    lines = sales.lines.withColumn("quarter_start", F.trunc("order_date", "quarter"))
+    sold = materialize(lines.groupBy(*keys).agg(*line_measures()).drop("line_count"))
+    year_later = sold.withColumn("quarter_start", F.add_months("quarter_start", 12))
+    span = span_of(sold, "quarter_start")
+    paired = sold.join(year_later.toDF(*keys, "earlier_units", "earlier_revenue"), keys, "full").fillna(0)
+    compared = paired.where(F.col("quarter_start").between(F.add_months(span["first"], 12), span["last"]))
+
+    sells, sold_before, change = F.col("units") > 0, F.col("earlier_units") > 0, F.expr("revenue - earlier_revenue")
+    extra = to_units("earlier_revenue", "decimal(28,0)") * F.expr("units - earlier_units")
+    volume = F.when(sells & sold_before, from_units(F.call_function("div", extra, F.col("earlier_units"))))
+    categories = sales.with_category(compared).groupBy("category_name", "quarter_start")
+    return categories.agg(
+        total("earlier_revenue").alias("previous_year_revenue"),
+        total(F.when(sells & ~sold_before, change)).alias("new_products"),
+        total(F.when(~sells & sold_before, change)).alias("lost_products"),
+        total(volume).alias("volume_effect"),
+        total(F.when(sells == sold_before, change - or_zero(volume))).alias("price_effect"),
+        total("revenue").alias("revenue"),
+    )
+
+
 def daily_sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per territory, with 7-day, 28-day and year-to-date totals."""
     days = SalesData(spark, data_dir).orders.groupBy("territory_id", F.col("order_date").alias("date_day"))

@@ -22,9 +22,10 @@ from starloom.scratch import new_location
 log = logging.getLogger(__name__)
 
 WAREHOUSE_SETTING = "spark.starloom.warehouse"
+# Holds the rows whose partition expression is null, and all rows of a table that has none.
+DEFAULT_PARTITION = "0"
 _VERSIONS = "_versions"
 _PARTITION = "table_partition"
-_ONLY_PARTITION = "0"
 
 
 class MissingTableError(LookupError):
@@ -55,7 +56,7 @@ def _version_file(number: int) -> str:
 
 
 def _partition_key(expression: str) -> Column:
-    return F.expr(f"coalesce(cast({expression} as bigint), 0)")
+    return F.expr(f"coalesce(cast({expression} as bigint), {DEFAULT_PARTITION})")
 
 
 def _by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -118,7 +119,7 @@ class Table:
         """The partitions that `rows` belong in: as many as there are months or id ranges, at most."""
         expression = self._current().partition_by
         if expression is None:
-            return {_ONLY_PARTITION}
+            return {DEFAULT_PARTITION}
         return {str(key) for (key,) in rows.select(_partition_key(expression)).distinct().collect()}
 
     def gathered(self, rows: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ class Table:
         folder = f"rows-{uuid.uuid4().hex}"
         if partition_by is None:
             rows.write.parquet(f"{self.location}/{folder}")
-            return {_ONLY_PARTITION: folder}
+            return {DEFAULT_PARTITION: folder}
         keyed = rows.withColumn(_PARTITION, _partition_key(partition_by))
         keyed.write.partitionBy(_PARTITION).parquet(f"{self.location}/{folder}")
         return self._partition_folders(folder)

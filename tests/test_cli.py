@@ -8,7 +8,7 @@ import pytest
 import starloom
 from starloom import cli
 from starloom.jobs import REPORTS
-from tests.samples import CLEAN, arrow_table, rates_body, write_sources
+from tests.samples import CLEAN, arrow_table, product, rates_body, write_sources, write_tables
 from tests.support import assert_rows
 
 
@@ -45,6 +45,16 @@ def test_a_failed_job_is_logged_and_sets_the_exit_status(run, awkward_dir, caplo
     assert "10 failures in the rate feed" in caplog.text
 
 
+def test_a_snapshot_keeps_the_price_that_the_next_build_replaces(run, warehouse, tmp_path):
+    for day, price in (("2013-01-01", 50), ("2013-02-01", 150)):
+        raw = write_tables(tmp_path / day, **CLEAN | {"product": [product(1, list_price=price)]})
+        assert run("build", "--raw", raw) == 0
+        assert run("snapshot", "--as-of", day) == 0
+    tiers = warehouse.read("history.dim_product").selectExpr("discrete_price", "string(valid_until)")
+    assert_rows(tiers, [("LOW", "2013-01-31"), ("MEDIUM", None)])
+    assert warehouse.read("history.dim_salesperson").count() == warehouse.read("history.dim_territory").count() == 1
+
+
 def test_rates_are_fetched_and_landed(run, warehouse, tmp_path):
     # A file stands in for the rate service; its rate is made up for the test.
     body = rates_body(("2013-01-02", 3.5))

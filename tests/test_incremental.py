@@ -1,12 +1,12 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from starloom.incremental import fact, rates, sql, summary
+from starloom.incremental import fact, rates, snapshots, sql, summary
 from starloom.models.sql import FACT_SALES
 from starloom.sources.catalog import raw_tables
 from starloom.warehouse import Table
-from tests.samples import line, order, write_tables
+from tests.samples import frame, line, order, write_tables
 from tests.support import assert_matches_sql, assert_rows
 
 STATEMENTS = {
@@ -81,6 +81,57 @@ def test_many_small_loads_add_up_to_a_rebuild(spark, warehouse, awkward_dir):
     assert_matches_sql(table.read().drop(*summary.RUNS), awkward_dir, rebuilt)
 
 
+def test_recounting_corrects_the_summary_for_orders_that_changed_after_shipping(spark, warehouse, tmp_path):
+    table, later = warehouse.table("reports.monthly"), {"modified_date": "2013-09-01"}
+    orders = [order(n, f"2013-0{n}-15") for n in (1, 2, 3, 4)]
+    lines = [line(n, n) for n in (1, 2, 3, 4, 4)]
+
+    def source(name: str):
+        return raw_tables(spark, write_tables(tmp_path / name, sales_order_header=orders, sales_order_detail=lines))
+
+    def lines_per_month():
+        return table.read().selectExpr("month(month_start)", "line_count")
+
+    summary.upsert_monthly_sales(table, source("before"))
+    january = table.folders(["201301"])
+    orders[1:] = [order(2, "2013-02-15", status=6, **later), order(3, "2013-05-20", **later), orders[3] | later]
+    lines.append(line(5, 3, modified="2013-11-01"))
+    raw = source("after")
+    summary.upsert_monthly_sales(table, raw, datetime(2013, 10, 1))
+    summary.recount_monthly_sales(table, raw, date(2013, 2, 20))
+    assert_rows(lines_per_month(), [(1, 1), (4, 2), (5, 1)])
+    assert table.folders(["201301"]) == january
+
+    summary.upsert_monthly_sales(table, raw)
+    assert_rows(lines_per_month(), [(1, 1), (4, 2), (5, 2)])
+
+
+def test_snapshots_keep_a_version_per_change_and_leave_ended_ones_alone(spark, warehouse):
+    history = warehouse.table("history.prices")
+
+    def take(day: int, *rows: tuple) -> None:
+        snapshots.take_snapshot(history, frame(spark, "id bigint, price int", rows), "id", date(2013, 1, day))
+
+    take(1, (1, 10), (2, None), (3, 30), (4, None))
+    take(5, (1, 11), (2, None), (4, 40))
+    (ended,) = history.folders(["2013"])
+    take(5, (1, 11), (2, None), (4, 40))
+    take(2, (1, 99))
+    take(9, (1, 10), (2, None), (3, 30), (4, 40))
+    versions = {
+        1: [(10, 1, 4), (11, 5, 8), (10, 9, None)],
+        2: [(None, 1, None)],
+        3: [(30, 1, 4), (30, 9, None)],
+        4: [(None, 1, 4), (40, 5, None)],
+    }
+    stored = history.read().selectExpr("id", "price", "day(valid_from)", "day(valid_until)")
+    assert_rows(stored, [(key, *version) for key, own in versions.items() for version in own])
+    assert ended in history.folders()
+
+    take(12)
+    assert history.read().where("valid_until IS NULL").isEmpty()
+
+
 def test_restating_gives_the_fact_that_the_full_feed_would_have(spark, warehouse, awkward_dir):
     table, raw = warehouse.table("main.fact"), raw_tables(spark, awkward_dir)
     feed = raw["currency_rate_data"]

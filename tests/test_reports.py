@@ -14,6 +14,7 @@ STATEMENTS = {
     sales.sales_territory_rollup: sql.SALES_TERRITORY_ROLLUP,
     sales.sales_cube: sql.SALES_CUBE,
     sales.sales_growth_by_category: sql.SALES_GROWTH_BY_CATEGORY,
+    sales.revenue_bridge_by_category: sql.REVENUE_BRIDGE_BY_CATEGORY,
     sales.daily_sales_running_totals: sql.DAILY_SALES_RUNNING_TOTALS,
     sales.weekly_sales_by_price_tier: sql.WEEKLY_SALES_BY_PRICE_TIER,
     sales.sales_wide_export: sql.SALES_WIDE_EXPORT,
@@ -60,6 +61,15 @@ def test_a_stored_report_replaces_the_earlier_one(spark, warehouse, awkward_dir,
     assert_matches_sql(warehouse.read(table), clean_dir, STATEMENTS[report])
 
 
+def test_the_bridge_tells_range_volume_and_price_apart(spark, tmp_path):
+    earlier = [line(1, 1, quantity=2, price=10), line(2, 1, product_id=2, price=7)]
+    later = [line(3, 2, quantity=5, price=12), line(4, 2, product_id=3, price=4)]
+    placed = [order(1, "2012-03-31"), order(2, "2013-01-01")]
+    folder = write_tables(tmp_path, sales_order_header=placed, sales_order_detail=earlier + later)
+    bridge = sales.revenue_bridge_by_category(spark, folder).drop("category_name", "quarter_start")
+    assert_rows(bridge, [(27, 4, -7, 30, 10, 64)])
+
+
 def test_charges_are_split_in_proportion_and_add_up(spark, data_dir):
     shares = by_key(orders.order_charge_allocation(spark, data_dir), "sales_order_detail_id")
     columns = "sales_order_id, ifnull(tax_amt, 0), ifnull(freight, 0), sales_order_detail_id, amount"
