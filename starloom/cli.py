@@ -56,10 +56,10 @@ def _options(arguments: Arguments) -> ModelOptions:
 def _sources(spark: SparkSession, arguments: Arguments) -> Sources:
     if arguments.jdbc_url:
         login = {option: os.environ[name] for option, name in LOGIN_VARIABLES.items() if name in os.environ}
-        database = JdbcDatabase(arguments.jdbc_url, login)
+        database = JdbcDatabase(arguments.jdbc_url, login, arguments.connections)
     else:
         database = ParquetExport(arguments.export)
-    reviews = ReviewFiles(arguments.reviews, arguments.review_pattern)
+    reviews = ReviewFiles(arguments.reviews, arguments.review_pattern, arguments.multiline, arguments.reviews_by_header)
     return Sources(database, reviews, raw_tables(spark, arguments.raw)["rate_response"])
 
 
@@ -199,8 +199,13 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     database = command.add_mutually_exclusive_group(required=True)
     database.add_argument("--jdbc-url", help=f"the database; log in with {' and '.join(LOGIN_VARIABLES.values())}")
     database.add_argument("--export", help="a Parquet export of the database, as <schema>/<table>")
+    command.add_argument("--connections", type=int, default=JdbcDatabase.connections, help="per large database table")
     command.add_argument("--reviews", required=True, help="the folder of the review files")
     command.add_argument("--review-pattern", default="*.csv")
+    command.add_argument("--reviews-by-header", action="store_true", help="let the files' header name the columns")
+    command.add_argument(
+        "--one-line-reviews", dest="multiline", action="store_false", help="no review spans lines, so split large files"
+    )
 
 
 def _strict_option(command: argparse.ArgumentParser) -> None:
@@ -302,7 +307,7 @@ def run(spark: SparkSession, arguments: Arguments) -> int:
     spark.conf.set(WAREHOUSE_SETTING, arguments.warehouse)
     try:
         return arguments.run(Warehouse(spark, arguments.warehouse), arguments) or 0
-    except (BuildError, CatalogError, MissingTableError, RateFeedError) as error:
+    except (BuildError, CatalogError, FileNotFoundError, MissingTableError, RateFeedError) as error:
         log.error("%s", error)
         return 1
 

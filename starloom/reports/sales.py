@@ -59,6 +59,7 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     start = month_start("order_date").alias("start")
     converted = in_pln(sales.lines, "order_date", sales.daily_rates)
     amounts = converted.groupBy(start).agg(*line_measures(), total("line_total_pln").alias("revenue_pln"))
+    # Counted apart: grouping the joined lines by order would keep Spark from splitting a large order in the join.
     orders = sales.orders.groupBy(start).agg(F.count("*").alias("order_count"))
 
     periods = {"year": F.year, "half_year": half_year, "quarter": F.quarter, "month": F.month}

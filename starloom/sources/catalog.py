@@ -13,6 +13,7 @@ from starloom.warehouse import MissingTableError, Warehouse, ddl
 Tables = Mapping[str, DataFrame]
 
 EXTRACT = "extract"
+FRACTION = "decimal(10,4)"
 
 RAW_COLUMNS = {
     "product": {
@@ -43,7 +44,7 @@ RAW_COLUMNS = {
         "territory_id": "bigint",
         "sales_quota": MONEY,
         "bonus": MONEY,
-        "commission_pct": "decimal(10,4)",
+        "commission_pct": FRACTION,
         "sales_ytd": MONEY,
         "sales_last_year": MONEY,
     },
@@ -88,7 +89,7 @@ RAW_COLUMNS = {
         "product_id": "bigint",
         "order_qty": "int",
         "unit_price": MONEY,
-        "unit_price_discount": "decimal(10,4)",
+        "unit_price_discount": FRACTION,
         "modified_date": "timestamp_ntz",
     },
     "product_rating": {
@@ -137,6 +138,9 @@ class LazyTables(dict):
 
 
 def _fits(found: str, declared: str) -> bool:
+    if (found, declared) == (MONEY, FRACTION):
+        # Databases often keep a fraction in their money type. A value that is too large fails the job that reads it.
+        return True
     if found.startswith("decimal") and declared.startswith("decimal"):
         digits, scale, declared_digits, declared_scale = map(int, re.findall(r"\d+", found + declared))
         return scale <= declared_scale and digits - scale <= declared_digits - declared_scale

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starloom.plans import extract, sql
 from starloom.sources import rate_requests
@@ -132,6 +133,34 @@ def test_a_wrong_header_or_no_file_leaves_the_rating_table_alone(spark, warehous
     assert_rows(warehouse.read("extract.product_rating"), loaded)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_a_header_may_name_the_review_columns(spark, warehouse, tmp_path, multiline, encoding):
+    # The review is made up for the test.
+    (tmp_path / "a.csv").write_text('ratingOverall,"Shop, No.",PRODUCTID,ratingProduct\r\n4.5,x,07,\r\n', encoding)
+    loaded = extract.load_reviews(warehouse, ReviewFiles(str(tmp_path / "a.csv"), multiline=multiline, by_header=True))
+    assert_rows(loaded.select("shop_no"), [("x",)])
+    assert_rows(raw_tables(spark, warehouse.root)["product_rating"], [("07", None, "4.5", None, None)])
+
+
+def test_a_header_without_a_score_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("productid,ratingProduct\n1,2\n")
+    with pytest.raises(CatalogError, match="rating_overall is missing"):
+        ReviewFiles(str(tmp_path), by_header=True).read(spark)
+
+
+def test_a_discount_may_come_in_the_money_type(spark, warehouse, clean_dir):
+    def read_back(discount: str):
+        as_money = F.lit(discount).cast("decimal(19,4)")
+        lines = raw_tables(spark, clean_dir)["sales_order_detail"].withColumn("unit_price_discount", as_money)
+        warehouse.replace("extract.sales_order_detail", lines)
+        return raw_tables(spark, warehouse.root)["sales_order_detail"].first().unit_price_discount
+
+    assert read_back("0.25") == 0.25
+    with pytest.raises(PySparkException, match="unit_price_discount does not fit"):
+        read_back("1000000")
+
+
 def test_a_strict_rate_load_reports_failures_and_stops_before_writing(spark, warehouse, clean_dir, awkward_dir):
     loaded = extract.load_exchange_rates(spark, clean_dir, warehouse, strict=True).collect()
     with pytest.raises(RateFeedError, match="10 failures"):
