@@ -1,5 +1,7 @@
 import logging
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +25,14 @@ def test_the_build_writes_every_model_as_its_sql_states(spark, data_dir, warehou
         assert_matches_sql(stored[name], data_dir, getattr(model_sql, name.upper()))
 
 
+def test_every_column_of_the_star_schema_is_documented(spark, clean_dir):
+    guide = (Path(__file__).parents[1] / "docs" / "star-schema.md").read_text()
+    sections = dict(section.split("\n", 1) for section in guide.split("\n## "))
+    models = open_models(spark, clean_dir)
+    for name in (model.name for model in warehouse_models().values() if model.namespace == MAIN):
+        assert sorted(re.findall(r"`(\w+)`", sections[name])) == sorted(models[name].columns)
+
+
 def test_raw_tables_are_checked_before_anything_is_written(spark, warehouse, tmp_path):
     with pytest.raises(MissingTableError):
         build_warehouse(spark, str(tmp_path / "absent"), warehouse)

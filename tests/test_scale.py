@@ -150,6 +150,14 @@ def test_reports_spread_hot_keys_over_tasks(cluster_like, skewed_dir, report, ho
     assert split_join_keys(report(cluster_like, skewed_dir)) == hot_keys
 
 
+def test_a_hot_month_is_written_by_several_tasks(cluster_like, tmp_path):
+    rows = cluster_like.range(LINES, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id % 200) AS month")
+    table = Warehouse(cluster_like, str(tmp_path)).table("main.months")
+    table.replace(rows, partition_by="month")
+    assert len(table.read(["0"]).inputFiles()) == 6
+    assert table.read().count() == LINES
+
+
 def test_order_totals_are_taken_before_the_shuffle(cluster_like, skewed_dir):
     totals = SalesData(cluster_like, skewed_dir).orders
     assert re.search(r"Exchange hashpartitioning\(sales_order_id.*\n.*partial_sum", physical_plan(totals))
