@@ -42,13 +42,13 @@ class Folder:
         """Have the folder removed when the Spark application ends. Only for one that it has created."""
         self._fs.deleteOnExit(self._path(""))
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
         target = self._path(name)
         draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, target):

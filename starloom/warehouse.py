@@ -205,7 +205,7 @@ class Table:
         return version
 
     def _publish(self, version: _Version) -> None:
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
         self._last_seen = version
         log.info("%s is now at version %d", self.name, version.number)
 

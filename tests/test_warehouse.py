@@ -71,9 +71,9 @@ def test_rows_of_another_shape_cannot_be_appended(table):
 
 def test_a_version_is_never_published_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish_text("1.json", "first")
+    folder.publish("1.json", b"first")
     with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
+        folder.publish("1.json", b"second")
     assert folder.read_text("1.json") == "first"
 
 
