@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged = passes.pop()
     while passes:
         later = merged.selectExpr("node AS target", "target AS final")
-        merged = passes.pop().join(later, "target", "left").selectExpr("node", "coalesce(final, target) AS target")
-    merged = materialize(merged)
+        followed = lookup(passes.pop(), later, "target")
+        merged = materialize(followed.selectExpr("node", "coalesce(final, target) AS target"))
     components = merged.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(merged, materialize(components), "target").drop("target")
 
