@@ -29,6 +29,7 @@ PAIR_TABLE_SIZE = 1 << 17
 # Vocabulary files spell a printable byte as itself, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE)), 0x100))
+_SPACE_STAND_IN = chr(0x100 + ord(" "))
 
 
 def encode(text: ColumnOrName, tokenizer_path: str) -> Column:
@@ -84,6 +85,8 @@ class BacktrackingEncoder:
         self._splitter = ByteLevel(add_prefix_space=False)
 
     def encode(self, text: str) -> list[int]:
+        if tokens.PLAIN_WORD.fullmatch(text):
+            return self._encode_word(text.replace(" ", _SPACE_STAND_IN))
         ids = []
         for part in self._special_pattern.split(text):
             if part in self._special:

@@ -6,9 +6,13 @@ Spark can measure, cut, join and hash it without unpacking it.
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +28,27 @@ from starloom.llm.workers import map_texts
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 _ENTRY_OVERHEAD_BYTES = 120
+_LONGEST_CACHED_WORD = 64
 
-_ASCII_SPACES = list(b" \t\n\v\f\r")
+_SPACES = b" \t\n\v\f\r"
+_PUNCTUATION = ".,;:!?"
 # In UTF-8, every white space beyond ASCII begins with one of these bytes.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_IS_SPACE = np.isin(np.arange(256), _ASCII_SPACES)
-_BEGINS_WORD = ~np.isin(np.arange(256), _ASCII_SPACES + _WIDE_SPACE_LEADS)
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Where a text is cut at a pair of neighbouring bytes, by the second byte and then the first.
+_BEFORE_PAIR, _WITHIN_PAIR = 1, 2
+_CUTS = np.zeros((256, 256), np.uint8)
+_CUTS[np.ix_(np.setdiff1d(np.arange(256), list(_SPACES + _WIDE_SPACE_LEADS)), list(_SPACES))] = _BEFORE_PAIR
+_CUTS[np.ix_(list(_PUNCTUATION.encode()), list(ascii_letters.encode()))] = _WITHIN_PAIR
+
+# Most words are like this, and no tokenizer that works word by word splits them further before merging.
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_BRACKETED = re.compile(rf"[<\[][^\s{_PUNCTUATION}]*[>\]]")
 
 # Steps of a tokenizer file that are known to treat each word, with the space before it, by itself.
 BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _WORD_SPLITS = [
     BYTE_LEVEL_SPLIT,
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -76,8 +88,9 @@ def tokenize(text: ColumnOrName, tokenizer_path: str) -> Column:
 class WordCache:
     """Encodes batches of texts, calling `encode` once per different word and not once per occurrence.
 
-    Texts are cut before the last white space in front of each word, so `encode` must put a token
-    boundary there. The cache is emptied whenever it outgrows `CACHE_BYTES`.
+    Texts are cut before the last white space in front of a word and before punctuation that follows a
+    letter, so `encode` must put token boundaries there. When the cache outgrows `CACHE_BYTES` it keeps
+    its older half, since frequent words turn up first.
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]]):
@@ -88,7 +101,9 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE.take(data[:-1]) & _BEGINS_WORD.take(data[1:])
+        at_pairs = _CUTS.take(data[1:].astype(np.uint16) << 8 | data[:-1])
+        is_cut[:-2] = at_pairs == _BEFORE_PAIR
+        is_cut[1:-1] |= at_pairs == _WITHIN_PAIR
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
@@ -99,9 +114,11 @@ class WordCache:
 
     def _learn(self, word: bytes) -> bytes:
         if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        ids = self._known[word] = _packed(self._encode(word.decode()))
-        self._size += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
+            self._known, self._size = dict(islice(self._known.items(), len(self._known) // 2)), self._size // 2
+        ids = _packed(self._encode(word.decode()))
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self._known[word] = ids
+            self._size += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
         return ids
 
 
@@ -111,7 +128,7 @@ def is_one_of(step: dict | None, kinds: Sequence[dict]) -> bool:
 
 
 def _packed(ids: Sequence[int]) -> bytes:
-    return np.array(ids, TOKEN_ID).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _works_word_by_word(settings: dict) -> bool:
@@ -129,9 +146,9 @@ def _works_word_by_word(settings: dict) -> bool:
 
 
 def is_plain_literal(added_token: dict) -> bool:
-    """Whether an added token is found by its text alone, and neither holds nor swallows white space."""
+    """Whether an added token is like `<mask>`: never cut or part of a plain word, and found by its text alone."""
     in_context = any(added_token[option] for option in ("single_word", "lstrip", "rstrip"))
-    return not in_context and added_token["content"].split() == [added_token["content"]]
+    return not in_context and bool(_BRACKETED.fullmatch(added_token["content"]))
 
 
 @lru_cache(maxsize=1)
@@ -143,6 +160,18 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     def encode(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if _works_word_by_word(json.loads(definition)):
-        return WordCache(encode)
-    return lambda texts: pa.array([_packed(encode(text)) for text in texts.to_pylist()], pa.binary())
+    if not _works_word_by_word(json.loads(definition)):
+        return lambda texts: pa.array([_packed(encode(text)) for text in texts.to_pylist()], pa.binary())
+
+    def prepared(word: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+
+    # Preparing a word takes the library most of its time, and a plain word can be prepared letter by letter.
+    spelling = str.maketrans({letter: prepared(letter) for letter in ascii_letters} | {" ": prepared(" a")[:-1]})
+    merge = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> list[int]:
+        return [token.id for token in merge(word.translate(spelling))] if PLAIN_WORD.fullmatch(word) else encode(word)
+
+    return WordCache(encode_word)
