@@ -41,3 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(location, mode="errorifexists")
     Folder(rows.sparkSession, location).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def materialize_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but in buckets, so that joining or grouping on `key` later does not shuffle these rows."""
+    spark, name = rows.sparkSession, f"starloom_scratch_{uuid.uuid4().hex}"
+    location, buckets = new_location(spark, "scratch"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Only the catalog can tell Spark about buckets. The plan keeps that knowledge, so the entry goes at once.
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=location)
+    Folder(spark, location).remove_at_exit()
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
