@@ -24,8 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.executors import ship_library
 from starloom.llm.arrays import offsets_of, scramble, split_words
-from starloom.llm.workers import ship_library, slices, whole_text
+from starloom.llm.workers import slices, whole_text
 from starloom.scratch import materialize
 
 ORDER = 3

@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.executors import ship_library
 from starloom.functions import ColumnOrName
 from starloom.llm.arrays import offsets_of, owners, places, split_words
-from starloom.llm.workers import map_texts, ship_library
+from starloom.llm.workers import map_texts
 from starloom.operators.components import connected_components
 from starloom.operators.ranking import first_rows
 from starloom.operators.skew import lookup, oversized_groups

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.executors import ship_library
 from starloom.llm.vector_routing import Router, nearest
-from starloom.llm.workers import ship_library
 from starloom.operators.ranking import first_rows
 from starloom.scratch import materialize
 

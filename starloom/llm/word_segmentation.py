@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.executors import ship_library
 from starloom.functions import ColumnOrName
-from starloom.llm.workers import ship_library
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 

@@ -1,11 +1,7 @@
 """Running numpy code on executors, a bounded amount of text at a time."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,36 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import starloom
-from starloom.files import Folder
+from starloom.executors import ship_library
 from starloom.functions import ColumnOrName
 from starloom.llm.arrays import offsets_of
-from starloom.scratch import new_location
 
 # Working arrays take some tens of bytes per byte of text, so a task looks at this much text at once.
 SLICE_BYTES = 2 << 20
 
-_served_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _served_applications:
-        return
-    package = Path(starloom.__file__).parent
-    # A package that is no folder came in an archive given to spark-submit, which the executors have too.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder, name = Folder(spark, new_location(spark, "library")), f"starloom-{uuid.uuid4().hex}.zip"
-        folder.publish(name, content.getvalue())
-        folder.remove_at_exit()
-        context.addPyFile(f"{folder.location}/{name}")
-    _served_applications.add(context.applicationId)
-
 
 def whole_text(text: ColumnOrName) -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
