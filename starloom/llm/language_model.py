@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from starloom.executors import ship_library
 from starloom.llm.arrays import offsets_of, scramble, split_words
 from starloom.llm.workers import slices, whole_text
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_by_key
 
 ORDER = 3
 BACKOFF = 0.4
 # These two bound the memory of a task: the words in a block of documents, and the corpus words per shard.
-BLOCK_WORDS = 1 << 22
+BLOCK_WORDS = 1 << 21
 SHARD_WORDS = 1 << 20
 
 _BLOCKS = "doc_ids array<long>, sizes binary, vocabulary binary, words binary, n_words long"
@@ -108,7 +108,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return materialize(texts.mapInArrow(gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    numbered = texts.mapInArrow(gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    return materialize_by_key(numbered, "block")
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,13 +121,15 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _block(doc_ids: Sequence[pa.Array], sizes: Sequence[np.ndarray], hashes: Sequence[np.ndarray]) -> pa.RecordBatch:
     coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+    # Frequent words get the small numbers, which compress best.
+    by_frequency = np.argsort(-np.bincount(coded.indices.to_numpy()))
     ids = pa.concat_arrays(doc_ids)
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
             "sizes": [_pack(np.concatenate(sizes))],
-            "vocabulary": [_pack(coded.dictionary.to_numpy())],
-            "words": [_pack(coded.indices.to_numpy())],
+            "vocabulary": [_pack(coded.dictionary.to_numpy()[by_frequency])],
+            "words": [_pack(np.argsort(by_frequency)[coded.indices.to_numpy()])],
             "n_words": [len(coded)],
         }
     )
