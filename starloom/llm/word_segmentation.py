@@ -18,8 +18,8 @@ from starloom.scratch import materialize
 
 # A word that is listed counts as this share of the corpus, beside its own occurrences.
 LISTED_WORD_SHARE = 1e-4
-# An unknown word is as likely as a word seen once, divided by this for each of its letters.
-UNKNOWN_LETTER_ODDS = 10
+# An unknown word is as likely as a word seen once, times the chance of drawing its letters from the alphabet.
+ALPHABET_SIZE = 26
 
 
 def count_words(rows: DataFrame, text: ColumnOrName) -> DataFrame:
@@ -60,7 +60,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame, listed_words: Collec
 
 def viterbi(name: str, costs: dict[tuple[int, int], float], unknown_cost: float) -> list[str]:
     """The cheapest split, given the costs of the known words by start and end. A tie takes the longer last word."""
-    letter_cost = math.log(UNKNOWN_LETTER_ODDS)
+    letter_cost = math.log(ALPHABET_SIZE)
 
     def cost(start: int, end: int) -> float:
         return costs.get((start, end), unknown_cost + (end - start) * letter_cost)
