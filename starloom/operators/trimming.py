@@ -1,21 +1,29 @@
 """Removing outliers again and again, so that a gross one cannot hide a smaller one.
 
-The equal values of a group form one `entry`, with the `value`, the same in whole `units` of 0.0001,
-and its `count`. A group's `moments` are sums over its entries, and decide which of them are outliers.
+The equal values of a group form one entry: the value in whole `units` of 0.0001, and its `count`.
+Whether a value is an outlier can depend on 80 digits, so that is decided with Python's unbounded
+integers, by one rule for groups of every size.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import count
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import to_units
+from starloom.executors import ship_library
+from starloom.functions.money import from_units, to_units
 from starloom.operators.shape import stack
 from starloom.operators.skew import lookup, oversized_groups
 from starloom.scratch import materialize
 
-_MOMENT_TYPES = {"n": "bigint", "total": "decimal(38,0)", "squares": "decimal(38,0)", "rough_squares": "double"}
+_UNITS = "decimal(20,0)"
+_ARROW_UNITS = pa.decimal128(20)
+# Sums of squares are taken over the two halves of each number's digits, which keeps them within a decimal.
+_HALF = 10**10
 
 
 def trimmed_values(
@@ -31,100 +39,70 @@ def trimmed_values(
     """
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove a whole group")
-    counted = rows.groupBy(*by, F.col(value).alias("value")).count()
-    entry = F.struct("value", to_units("value", "decimal(19,0)").alias("units"), "count")
-    entries = materialize(counted.select(*by, entry.alias("entry")))
+    ship_library(rows.sparkSession)
+    counted = rows.groupBy(*by, value).count()
+    entries = materialize(counted.select(*by, to_units(value, _UNITS).alias("units"), "count"))
     oversized = oversized_groups(entries, by, values_per_row)
     if oversized is None:
         removed = _trim_within_rows(entries, by, sigmas)
     else:
         ordinary = _trim_within_rows(lookup(entries, oversized, by, "left_anti"), by, sigmas)
         removed = stack([ordinary, *_trim_across_tasks(lookup(entries, oversized, by, "left_semi"), by, sigmas)])
-    return removed.select(*by, F.col("entry.value").alias(value), "removed_in_round")
+    return removed.select(*by, from_units("units").alias(value), "removed_in_round")
 
 
-def _moment_terms(entry: Column) -> dict[str, Column]:
-    """What an entry adds to each moment."""
-    units, repeats = entry["units"], entry["count"]
-    return {
-        "n": repeats,
-        "total": units * repeats,
-        "squares": F.try_multiply(units * units, repeats),
-        "rough_squares": F.pow(units, 2) * repeats,
-    }
+def _kept_range(n: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
+    """The lowest and highest whole number within `sigmas` sample deviations of the mean of `n` numbers."""
+    reach = isqrt(sigmas**2 * n * (n * squares - total**2) // max(n - 1, 1))
+    return -((reach - total) // n), (total + reach) // n
 
 
-def _is_outlier(entry: Column, moments: Column, sigmas: int) -> Column:
-    """|value - mean| > sigmas * sample deviation, squared and multiplied out so that nothing is divided.
-
-    The comparison is exact as far as 38 digits reach, and in floating point beyond.
-    """
-    n, total = moments["n"], moments["total"]
-    gap = n * entry["units"] - total
-    spread = F.try_multiply(n, moments["squares"]) - F.try_multiply(total, total)
-    exact = F.try_multiply(F.try_multiply(gap, gap), n - 1) > F.try_multiply(spread, sigmas**2 * n)
-    rough_spread = n * moments["rough_squares"] - F.pow(total, 2)
-    rough = (gap != 0) & (F.pow(gap, 2) * (n - 1) > rough_spread * sigmas**2 * n)
-    return F.coalesce(exact, rough)
-
-
-def _survivors(entries: Column, sigmas: int) -> Column:
-    """What one pass leaves of an array of entries."""
-
-    def add(moments: Column, entry: Column) -> Column:
-        return F.struct(*(F.try_add(moments[name], term).alias(name) for name, term in _moment_terms(entry).items()))
-
-    def keep(moments: Column) -> Column:
-        return F.filter(entries, lambda entry: ~_is_outlier(entry, moments, sigmas))
-
-    zero = F.struct(*(F.lit(0).cast(kind).alias(name) for name, kind in _MOMENT_TYPES.items()))
-    return F.aggregate(entries, zero, add, keep)
-
-
-def _history(entries: Column, sigmas: int) -> Column:
-    """An array of entries, followed by what each pass leaves of it until two passes agree."""
-
-    def unless_settled(history: Column, longer: Column) -> Column:
-        return F.when(F.array_size(history[0]) == F.array_size(F.get(history, 1)), history).otherwise(longer)
-
-    def one_pass(history: Column, _: Column) -> Column:
-        return unless_settled(history, F.concat(F.array(_survivors(history[0], sigmas)), history))
-
-    def passes(history: Column, power: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
-        return unless_settled(history, F.aggregate(steps, history, one_pass))
-
-    # There may be as many passes as entries. A fold cannot stop early and copies its state at every
-    # step, so the passes come in runs of 1, 2, 4 and so on, which leaves few idle steps.
-    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(entries))))
-    return F.reverse(F.aggregate(powers, F.array(entries), passes))
-
-
-def _lost(before: Column, after: Column) -> Column:
-    """What a pass took from a sorted array. Outliers lie at its ends, so the survivors form one range."""
-    lowest, highest = (F.try_element_at(after, F.lit(end))["units"] for end in (1, -1))
-    return F.filter(before, lambda entry: ~entry["units"].between(lowest, highest))
+def _trim(ascending: list[dict], sigmas: int) -> list[tuple[int, int]]:
+    """The removed units of one group with their pass. Outliers lie at the ends, so each entry is seen once."""
+    left = deque((int(entry["units"]), entry["count"]) for entry in ascending)
+    n, total, squares = (sum(units**power * repeats for units, repeats in left) for power in range(3))
+    removed = []
+    for number in count(1):
+        lowest, highest = _kept_range(n, total, squares, sigmas)
+        if lowest <= left[0][0] and left[-1][0] <= highest:
+            return removed
+        while left[0][0] < lowest or left[-1][0] > highest:
+            units, repeats = left.popleft() if left[0][0] < lowest else left.pop()
+            n, total, squares = n - repeats, total - units * repeats, squares - units**2 * repeats
+            removed.append((units, number))
 
 
 def _trim_within_rows(entries: DataFrame, by: Sequence[str], sigmas: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
-    groups = entries.groupBy(*by).agg(in_order, F.sum("entry.count").alias("n"))
+    @F.arrow_udf(f"array<struct<units: {_UNITS}, removed_in_round: int>>")
+    def removed_entries(groups: pa.Array) -> pa.Array:
+        removal = pa.struct({"units": _ARROW_UNITS, "removed_in_round": pa.int32()})
+        return pa.array([_trim(group.as_py(), sigmas) for group in groups], pa.list_(removal))
+
+    in_order = F.sort_array(F.collect_list(F.struct("units", "count"))).alias("entries")
+    groups = entries.groupBy(*by).agg(in_order, F.sum("count").alias("n"))
     # In a group of n values, none can lie more than sqrt(n - 1) deviations from the mean.
     groups = groups.where((F.col("n") > sigmas**2 + 1) & (F.size("entries") > 1))
-    trimmed = groups.select(*by, _history(F.col("entries"), sigmas).alias("history"))
-    losses = F.zip_with("history", F.slice("history", 2, F.size("history")), _lost)
-    per_pass = trimmed.select(*by, F.posexplode(losses).alias("earlier_passes", "lost"))
-    return per_pass.selectExpr(*by, "explode(lost) AS entry", "earlier_passes + 1 AS removed_in_round")
+    return groups.select(*by, F.inline(removed_entries("entries")))
 
 
 def _trim_across_tasks(entries: DataFrame, by: Sequence[str], sigmas: int) -> Iterator[DataFrame]:
-    sums = F.struct(*(F.try_sum(term).alias(name) for name, term in _moment_terms(F.col("entry")).items()))
-    is_outlier = _is_outlier(F.col("entry"), F.col("moments"), sigmas).alias("is_outlier")
+    @F.arrow_udf("array<decimal(38,0)>")
+    def kept_range(groups: pa.Array) -> pa.Array:
+        ranges = [
+            _kept_range(n, total, (uppers * _HALF + 2 * mixed) * _HALF + lowers, sigmas)
+            for n, total, uppers, mixed, lowers in (map(int, sums) for sums in groups.to_pylist())
+        ]
+        return pa.array(ranges, pa.list_(pa.decimal128(38)))
+
+    upper, lower = (F.expr(f"cast(units {operator} {_HALF} AS decimal(10,0))") for operator in ("div", "%"))
+    terms = F.lit(1), F.col("units"), upper * upper, upper * lower, lower * lower
+    sums = F.array(*(F.sum(term * F.col("count")) for term in terms))
     for number in count(1):
-        groups = materialize(entries.groupBy(*by).agg(sums.alias("moments")))
-        judged = materialize(lookup(entries, groups, by).select(*by, "entry", is_outlier))
-        removed = judged.where("is_outlier")
+        groups = entries.groupBy(*by).agg(sums.alias("sums")).select(*by, kept_range("sums").alias("kept"))
+        bounded = lookup(entries, materialize(groups), by)
+        judged = materialize(bounded.withColumn("kept", F.expr("units BETWEEN kept[0] AND kept[1]")))
+        removed = judged.where("NOT kept")
         if removed.isEmpty():
             return
-        yield removed.select(*by, "entry", F.lit(number).alias("removed_in_round"))
-        entries = judged.where("NOT is_outlier").select(*by, "entry")
+        yield removed.select(*by, "units", F.lit(number).alias("removed_in_round"))
+        entries = judged.where("kept").drop("kept")
