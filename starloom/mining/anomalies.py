@@ -1,82 +1,135 @@
 """Days whose revenue points to a broken load or an unusual event.
 
-Each series is held against its own previous 13 weeks. Revenue is first freed of the weekday rhythm
-and put on a cube-root scale, where its long right tail is close to normal and one large order does
-not distort the baseline for weeks. Small series are empty on many days, so a gap says little about
-them; the subtotals per territory, per category and overall are watched as well, and show it.
+Revenue is freed of the weekday rhythm and put on a cube-root scale, where its long right tail is
+closer to normal. A series is then held against the median of its own last 91 days with sales.
+Empty days never enter that baseline and a few odd ones do not move it, so an outage is flagged for
+as long as it lasts and hides nothing after it. A series with too few days of its own shares a
+baseline with the other such series of its category. Subtotals are watched as well, because they
+show a gap sooner than small series can.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero, total
+from starloom.models.calendar import CLOSING_DAY
 from starloom.models.sales_data import SalesData
-from starloom.operators.series import fill_gaps, span_of
+from starloom.operators.series import span_of
 from starloom.scratch import materialize
 
 SERIES = ["grain", "territory_id", "category_name"]
 GRAINS = ["territory_category", "territory", "category", "total"]
+NOT_JUDGED = "not_judged"
 BASELINE_DAYS = 91
-MIN_DAYS_WITH_SALES = 28
+MIN_BASELINE_DAYS = 28
 # A perfectly steady series still gets this much leeway, as a share of its level.
 MIN_RELATIVE_DEVIATION = 0.02
 
+# In a normal distribution, the median distance from the middle and that of the ninth decile, in deviations.
+_MEDIAN_DISTANCE, _NINTH_DECILE = 0.6745, 1.2816
+
 
-def _daily_series(lines: DataFrame) -> DataFrame:
-    """Gap-free daily `revenue` and `line_count` at each of the four grains."""
+def _days_with_sales(lines: DataFrame) -> DataFrame:
+    """Daily `revenue` and `line_count` at each of the four grains."""
     keys = ["date_day", "territory_id", "category_name"]
     days = lines.withColumnRenamed("order_date", "date_day").groupBy(*keys)
     finest = days.agg(F.count("*").alias("line_count"), total("line_total").alias("revenue"))
     levels = finest.groupingSets([keys, keys[:2], keys[::2], keys[:1]], *keys)
     grain = F.lit(GRAINS)[F.grouping_id().cast("int")].alias("grain")
-    sold = materialize(levels.agg(grain, F.sum("line_count").alias("line_count"), total("revenue").alias("revenue")))
-    return fill_gaps(sold, SERIES, "date_day", span_of(sold, "date_day"))
+    return materialize(levels.agg(grain, F.sum("line_count").alias("line_count"), total("revenue").alias("revenue")))
 
 
-def _with_weekday_factor(series: DataFrame) -> DataFrame:
-    """Add how busy each row's weekday is across the company, where 1 is an ordinary day."""
-    lines = F.col("line_count") + 1
-    factors = (F.avg(F.when(F.weekday("date_day") == weekday, lines)) / F.avg(lines) for weekday in range(7))
-    week = series.where("grain = 'total'").agg(F.array(*factors)).scalar()
-    return series.withColumn("weekday_factor", F.get(week, F.weekday("date_day")))
+def _weekday_factor(sold: DataFrame) -> Column:
+    """How busy a row's weekday is across the company, where 1 is an ordinary day."""
+    weekdays = (F.when(F.weekday("date_day") == weekday, F.col("line_count")) for weekday in range(7))
+    factors = (7 * (or_zero(F.sum(lines)) + 1) / (F.sum("line_count") + 7) for lines in weekdays)
+    return F.get(sold.where("grain = 'total'").agg(F.array(*factors)).scalar(), F.weekday("date_day"))
 
 
-def revenue_alerts(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """The days on which a series lies over `threshold` deviations from its baseline.
+def _quantile(values: Column, share: float) -> Column:
+    return F.get(F.sort_array(values), (F.size(values) * share).cast("int"))
 
-    `lines` holds `order_date`, `territory_id`, `category_name` and `line_total`. The `alert` is
-    'no_sales', 'drop' or 'spike'. Columns that a row's `grain` totals over are null.
-    """
-    series = _with_weekday_factor(_daily_series(lines)).withColumn("level", F.cbrt(F.expr("revenue / weekday_factor")))
-    history = Window.partitionBy(*SERIES).orderBy("date_day")
 
-    def baseline_sum(value: Column) -> Column:
-        # Two running sums cost one addition per row; a sliding frame would add up all its rows anew.
-        recent, old = (history.rowsBetween(Window.unboundedPreceding, -1 - back) for back in (0, BASELINE_DAYS))
-        return F.sum(value).over(recent) - or_zero(F.sum(value).over(old))
+def _baseline(rows: DataFrame, name: str) -> DataFrame:
+    """Replace an array of `days` by a struct of what is usual on them, which is null if they are too few."""
+    levels, middle = F.col("days.level"), F.col("middle")
+    below = _quantile(F.transform(levels, lambda level: F.abs(level - middle)), 0.5) / _MEDIAN_DISTANCE
+    usual = F.struct(
+        middle.alias("level"),
+        F.greatest(below, F.abs(middle) * MIN_RELATIVE_DEVIATION).alias("deviation"),
+        ((_quantile(levels, 0.9) - middle) / _NINTH_DECILE).alias("upward_deviation"),
+        _quantile(F.col("days.lines"), 0.5).alias("lines"),
+    )
+    with_middle = rows.withColumn("middle", _quantile(levels, 0.5))
+    return with_middle.withColumn(name, F.when(F.size("days") >= MIN_BASELINE_DAYS, usual)).drop("days", "middle")
+
 
-    level, days_with_sales = F.col("level"), baseline_sum(F.expr("int(line_count > 0)"))
-    # A day with sales is held against other such days, or any sale in a mostly empty series would be a spike.
-    days = F.when(F.col("line_count") > 0, days_with_sales).otherwise(baseline_sum(F.lit(1)))
-    learned = series.withColumns(
+def _with_baselines(sold: DataFrame) -> DataFrame:
+    """Add what is `usual` for each day with sales, the share of days `selling` lately, and the `next_sale`."""
+    factor = _weekday_factor(sold)
+    days = sold.withColumns({"level": F.cbrt(F.col("revenue") / factor), "lines": F.col("line_count") / factor})
+    history = Window.partitionBy(*SERIES).orderBy("date_day")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lately = history.rowsBetween(-BASELINE_DAYS, 0)
+    figures = F.collect_list(F.struct("level", "lines"))
+    days = days.withColumns(
         {
-            "mean": F.try_divide(baseline_sum(level), days),
-            "mean_square": F.try_divide(baseline_sum(level * level), days),
-            "days_with_sales": days_with_sales,
+            "number": F.row_number().over(history),
+            "is_sparse": F.count("*").over(whole) < MIN_BASELINE_DAYS,
+            "next_sale": F.lead("date_day").over(history),
+            "selling": (F.count("*").over(lately) - 1) / (F.datediff("date_day", F.min("date_day").over(lately)) + 2),
         }
-    ).where(F.col("days_with_sales") >= MIN_DAYS_WITH_SALES)
-
-    mean = F.col("mean")
-    variance = F.greatest(F.col("mean_square") - mean * mean, F.pow(mean * MIN_RELATIVE_DEVIATION, 2))
-    score = F.try_divide(level - mean, F.sqrt(variance))
-    alert = F.when(F.col("line_count") == 0, "no_sales").when(score < 0, "drop").otherwise("spike")
-    expected = (F.pow(mean, 3) * F.col("weekday_factor")).alias("typical_revenue")
-    return learned.where(F.abs(score) > threshold).select(
-        "date_day", *SERIES, "line_count", "revenue", expected, score.alias("score"), alert.alias("alert")
+    )
+    # The days that have too little behind them are held against the series' first days as a whole.
+    first_days = F.collect_list(F.when(F.col("number") <= BASELINE_DAYS, F.struct("level", "lines"))).over(whole)
+    earlier_days = figures.over(history.rowsBetween(-BASELINE_DAYS, -1))
+    own_days = F.when(F.col("number") > MIN_BASELINE_DAYS, earlier_days).otherwise(first_days)
+    own = _baseline(days.where("NOT is_sparse").withColumn("days", own_days), "usual")
+
+    pool = Window.partitionBy("grain", "category_name").orderBy("date_day", "territory_id")
+    pooled_days = figures.over(pool.rowsBetween(-BASELINE_DAYS, BASELINE_DAYS))
+    return own.unionByName(_baseline(days.where("is_sparse").withColumn("days", pooled_days), "usual"))
+
+
+def revenue_alerts(lines: DataFrame, threshold: float = 4.0, as_of: date | None = None) -> DataFrame:
+    """The days on which a series lies over `threshold` deviations from its baseline.
+
+    `lines` holds `order_date`, `territory_id`, `category_name` and `line_total`. A series is watched from
+    its first sale to the day before `as_of`, or to the last sale of all if that is later. The `alert` is
+    'no_sales', 'drop' or 'spike'; a day with sales for which no baseline exists is listed as 'not_judged'.
+    Columns that a row's `grain` totals over are null.
+    """
+    sold = _days_with_sales(lines)
+    last_day = F.greatest(span_of(sold, "date_day")["last"], F.lit(as_of and as_of - timedelta(days=1)))
+    # Each day with sales hands its baseline on to the empty days that follow it.
+    stretches = _with_baselines(sold).withColumn("end", F.coalesce(F.date_sub("next_sale", 1), last_day))
+    days = stretches.select("*", F.explode(F.sequence(F.lit(0), F.datediff("end", "date_day"))).alias("idle_days"))
+    is_empty = F.col("idle_days") > 0
+    emptied = {name: F.when(is_empty, 0).otherwise(F.col(name)) for name in ("line_count", "revenue", "level")}
+    days = days.withColumns({"date_day": F.date_add("date_day", "idle_days"), **emptied})
+    days = days.withColumn("weekday_factor", _weekday_factor(sold))
+
+    gap = F.col("level") - F.col("usual.level")
+    distance = F.try_divide(gap, F.greatest("usual.deviation", F.when(gap > 0, F.col("usual.upward_deviation"))))
+    # One empty day only counts where many lines were due. In a thin series, it takes a long silence.
+    missed_lines = F.least(-distance, F.sqrt(F.expr("usual.lines * weekday_factor")))
+    silence = F.when(F.col("number") >= MIN_BASELINE_DAYS, F.sqrt(F.expr("-2 * idle_days * log1p(-selling)")))
+    scored = days.withColumn("score", F.when(is_empty, -F.greatest(missed_lines, silence)).otherwise(distance))
+
+    score = F.col("score")
+    kind = F.when(is_empty, "no_sales").when(score < 0, "drop").otherwise("spike")
+    alert = F.when(F.abs(score) > threshold, kind).when(score.isNull() & ~is_empty, NOT_JUDGED)
+    typical = (F.pow("usual.level", 3) * F.col("weekday_factor")).alias("typical_revenue")
+    return scored.select("date_day", *SERIES, "line_count", "revenue", typical, "score", alert.alias("alert")).where(
+        F.isnotnull("alert")
     )
 
 
-def sales_anomaly_alerts(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Alerts on the daily revenue of each territory and category, and of their subtotals."""
+def sales_anomaly_alerts(
+    spark: SparkSession, data_dir: str, threshold: float = 4.0, as_of: date = CLOSING_DAY
+) -> DataFrame:
+    """Alerts on the daily revenue of each territory and category, and of their subtotals, up to `as_of`."""
     sales = SalesData(spark, data_dir)
-    return revenue_alerts(sales.with_category(sales.lines), threshold)
+    return revenue_alerts(sales.with_category(sales.lines), threshold, as_of)

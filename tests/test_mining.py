@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from starloom.mining import anomalies, baskets, forecast, pricing, recommendations, segments, shipping_risk, sql
+from starloom.models.sales_data import SalesData
 from starloom.models.sql import SALES_LINES
 from tests.samples import frame, line, order, write_tables
 from tests.support import assert_matches_sql, assert_rows, run_sql
@@ -19,6 +20,7 @@ STATEMENTS = {
     pricing.discount_response: sql.DISCOUNT_RESPONSE,
 }
 FEATURES = ["recency_z", "frequency_z", "spend_z"]
+ALERT_INPUT = "order_date date, territory_id bigint, category_name string, line_total decimal(28,4)"
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
@@ -156,8 +158,7 @@ def test_planted_anomalies_are_flagged_and_quiet_weekends_are_not(spark):
             usual = 8 if day.weekday() >= 5 else 30
             count = 0 if day == outage else {(thin_day, 1): 3, (rush, None): 40}.get((day, territory), usual)
             lines += [(day, territory, "Camping", noise.randint(80, 120)) for _ in range(count)]
-    schema = "order_date date, territory_id bigint, category_name string, line_total decimal(28,4)"
-    alerts = anomalies.revenue_alerts(frame(spark, schema, lines)).collect()
+    alerts = anomalies.revenue_alerts(frame(spark, ALERT_INPUT, lines)).collect()
     assert {row.date_day for row in alerts} == {outage, thin_day, rush}
     assert {row.grain for row in alerts if row.alert == "no_sales"} == set(anomalies.GRAINS)
     finest = {(row.date_day, row.territory_id, row.alert) for row in alerts if row.grain == "territory_category"}
@@ -166,4 +167,30 @@ def test_planted_anomalies_are_flagged_and_quiet_weekends_are_not(spark):
 
 def test_alerts_are_rare(spark, data_dir):
     territory_days = len(run_sql(data_dir, f"SELECT DISTINCT order_day, territory_id FROM ({SALES_LINES})").fetchall())
-    assert anomalies.sales_anomaly_alerts(spark, data_dir).where("grain = 'territory'").count() <= 0.03 * territory_days
+    alerts = anomalies.sales_anomaly_alerts(spark, data_dir).where("grain = 'territory' AND alert != 'not_judged'")
+    assert alerts.count() <= 0.03 * territory_days
+
+
+def test_every_day_of_a_long_a_second_and_a_trailing_outage_is_flagged(spark, generated):
+    outages = [("2013-03-04", "2013-03-24"), ("2013-04-23", "2013-04-23"), ("2014-06-24", "2014-06-30")]
+    lost_days = {day.date() for outage in outages for day in pd.date_range(*outage)}
+    sales = SalesData(spark, str(generated / "sf0.1"))
+    lines = sales.with_category(sales.lines.where(~sales.lines.order_date.isin(lost_days)))
+    alerts = anomalies.revenue_alerts(lines, as_of=date(2014, 7, 1)).where("grain = 'total' AND alert = 'no_sales'")
+    assert_rows(alerts.select("date_day"), zip(lost_days))
+
+
+def test_the_alerts_of_a_shop_whose_load_has_stopped(spark, tmp_path):
+    orders = [order(n, day) for n, day in enumerate(pd.date_range("2014-05-01", "2014-06-28"))]
+    lines = [line(n, n // 30) for n in range(30 * len(orders))]
+    folder = write_tables(tmp_path, sales_order_header=orders, sales_order_detail=lines)
+    expected = [(date(2014, 6, day), grain, "no_sales") for day in (29, 30) for grain in anomalies.GRAINS]
+    assert_rows(anomalies.sales_anomaly_alerts(spark, folder).select("date_day", "grain", "alert"), expected)
+
+
+def test_sparse_series_share_a_baseline_or_are_listed_as_not_judged(spark):
+    days = [day.date() for day in pd.date_range("2013-01-01", periods=70)]
+    lines = [(day, n % 35, "Camping", 90_000 if n == 40 else 90 + n % 20) for n, day in enumerate(days)]
+    alerts = anomalies.revenue_alerts(frame(spark, ALERT_INPUT, [*lines, (days[9], 1, "Rare", 5)]))
+    finest = alerts.where("grain = 'territory_category'").select("date_day", "territory_id", "category_name", "alert")
+    assert_rows(finest, [(days[40], 5, "Camping", "spike"), (days[9], 1, "Rare", "not_judged")])
