@@ -79,7 +79,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block_siz
         if size == max_size or frequent.isEmpty():
             break
         stem = [*stem, f"stem_{size - 1}"]
-        grown = pairs.occurrences.join(frequent, whole_set, "left_semi")
+        grown = lookup(pairs.occurrences, frequent, whole_set, "left_semi")
         members = materialize(grown.withColumnsRenamed({"item_a": stem[-1], "item_b": "item"}))
     return stack(found)
 
@@ -103,8 +103,9 @@ def _many_tiles(members: DataFrame, basket: Sequence[str], block_size: int) -> D
 
     Two different blocks take the `side`s 1 and -1 of their tile; a block that meets itself has side 0.
     """
-    needed = members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = members.join(needed, basket).hint("rebalance").withColumn("own", F.pmod(F.xxhash64("item"), "blocks"))
+    needed = materialize(members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    sized = lookup(members, needed, basket, "inner").hint("rebalance")
+    placed = sized.withColumn("own", F.pmod(F.xxhash64("item"), "blocks"))
     copies = placed.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
     return copies.withColumns(
         {"tile": F.expr("least(own, other) * blocks + greatest(own, other)"), "side": F.expr("int(sign(own - other))")}
