@@ -8,9 +8,12 @@ key is just evidence of another kind, so that no join is needed either.
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ PASS, ERROR = "PASS", "ERROR"
 
 # A value is held as a `number` if its check is on integers, which is much faster, and else as `text`.
 _EVIDENCE = "check_id int, number bigint, text string, is_parent boolean"
+_LABELS = "model string, column_name string, check_name string"
 
 
 @dataclass(frozen=True)
@@ -75,84 +79,127 @@ def relationships(model: str, column: str, parent_model: str, parent_column: str
 
 def _is_runnable(tables: Tables, check: Check) -> bool:
     try:
-        return all(column in tables[model].columns for model, column in check.inputs)
+        if all(column in tables[model].columns for model, column in check.inputs):
+            return True
     except LookupError:
-        return False
+        pass
+    log.error("cannot run %s: a table or column is missing", check)
+    return False
 
 
-def _may_fail(check: Check) -> Column:
-    """Whether a row has to give evidence."""
-    if check.kind == ACCEPTED_VALUES:
-        return F.isnotnull(check.column) & ~F.col(check.column).isin(*check.accepted)
-    return F.isnull(check.column) if check.kind == NOT_NULL else F.isnotnull(check.column)
+def _is_accepted(table: DataFrame, check: Check) -> Column:
+    """Where only one of the column and the listed values is text, that is read as the other's type."""
+    value, listed = F.col(check.column), [F.lit(accepted) for accepted in check.accepted]
+    kind, all_text = dict(table.dtypes)[check.column], all(isinstance(accepted, str) for accepted in check.accepted)
+    if all_text and kind != "string":
+        listed = [accepted.try_cast(kind) for accepted in listed]
+    elif kind == "string" and not all_text:
+        kinds = [listed_kind for _, listed_kind in table.select(*listed).dtypes]
+        return F.array_contains(F.array(*(value.try_cast(to).eqNullSafe(one) for one, to in zip(listed, kinds))), True)
+    return F.coalesce(value.isin(*listed), F.lit(False))
 
 
-def _evidence(check_id: int, column: str, is_integer: bool, is_parent: bool = False) -> Column:
-    number, text = (f"`{column}`", "NULL") if is_integer else ("NULL", f"`{column}`")
-    value = f"bigint({number}) AS number, string({text}) AS text"
-    return F.expr(f"struct({check_id} AS check_id, {value}, {is_parent} AS is_parent)")
+def _evidence(check_id: int, value: Column, kind: str, is_parent: bool = False) -> Column:
+    number, text = (value, F.lit(None)) if kind in INTEGER_TYPES else (F.lit(None), value)
+    return F.struct(F.lit(check_id), number, text, F.lit(is_parent)).cast(f"struct<{_EVIDENCE}>")
 
 
-def _one_row_each(table: DataFrame, pieces: Sequence[Column]) -> DataFrame:
-    return table.select(F.explode(F.array(*pieces)).alias("piece")).where(F.isnotnull("piece")).select("piece.*")
+def _key_evidence(tables: Tables, check_id: int, check: Check) -> tuple[Column, Column]:
+    """The child's and the parent's key in one type: the child's, unless that is text.
 
-
-def _gather_evidence(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    pieces = defaultdict(list)
-    for check_id, check in enumerate(checks):
-        if not _is_runnable(tables, check):
-            log.error("cannot run %s: a table or column is missing", check)
-            continue
-        is_integer = all(dict(tables[model].dtypes)[column] in INTEGER_TYPES for model, column in check.inputs)
-        pieces[check.model].append(F.when(_may_fail(check), _evidence(check_id, check.column, is_integer)))
-        if check.kind == RELATIONSHIPS:
-            parent_key = _evidence(check_id, check.parent_column, is_integer, is_parent=True)
-            pieces[check.parent_model].append(F.when(F.isnotnull(check.parent_column), parent_key))
-    scans = [_one_row_each(tables[model], own) for model, own in pieces.items()]
+    A text that cannot be read so stays as it is, and a parent key that would have to be rounded is no one's parent.
+    """
+    child, parent = F.col(check.column), F.col(check.parent_column)
+    kind, parent_kind = (dict(tables[model].dtypes)[column] for model, column in check.inputs)
+    if kind == "string":
+        child = F.coalesce(child.try_cast(parent_kind).cast("string"), child)
+    elif parent_kind == "string":
+        parent = parent.try_cast(kind)
+    elif parent_kind != kind:
+        parent = F.when(parent.try_cast(kind).try_cast(parent_kind) == parent, parent.try_cast(kind))
+    return (
+        F.when(child.isNotNull(), _evidence(check_id, child, kind)),
+        F.when(parent.isNotNull(), _evidence(check_id, parent, kind, is_parent=True)),
+    )
+
+
+def _one_row_each(table: DataFrame, keys: Sequence[Column], faults: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Nearly every row gives its `keys`. The many rare `faults` are only listed for a row that has one."""
+    pieces = F.array(*keys)
+    if faults:
+        has_fault = F.greatest(F.lit(False), *(applies for applies, _ in faults))
+        pieces = F.when(has_fault, F.array(*keys, *(F.when(*fault) for fault in faults))).otherwise(pieces)
+    return table.select(F.explode(pieces).alias("piece")).where(F.isnotnull("piece")).select("piece.*")
+
+
+def _gather_evidence(spark: SparkSession, tables: Tables, checks: Mapping[int, Check]) -> DataFrame:
+    keys, faults = defaultdict(list), defaultdict(list)
+    for check_id, check in checks.items():
+        table, value = tables[check.model], F.col(check.column)
+        evidence = _evidence(check_id, value, dict(table.dtypes)[check.column])
+        if check.kind == NOT_NULL:
+            faults[check.model].append((value.isNull(), evidence))
+        elif check.kind == ACCEPTED_VALUES:
+            faults[check.model].append((value.isNotNull() & ~_is_accepted(table, check), evidence))
+        elif check.kind == UNIQUE:
+            keys[check.model].append(F.when(value.isNotNull(), evidence))
+        else:
+            for (model, _), piece in zip(check.inputs, _key_evidence(tables, check_id, check)):
+                keys[model].append(piece)
+    scans = [_one_row_each(tables[model], keys[model], faults[model]) for model in keys | faults]
     return stack(scans) if scans else declared_rows(spark, [], _EVIDENCE)
 
 
-def _of_kind(checks: Sequence[Check], *kinds: str) -> Column:
-    return F.col("check_id").isin([check_id for check_id, check in enumerate(checks) if check.kind in kinds])
+def _of_kind(checks: Mapping[int, Check], *kinds: str) -> Column:
+    return F.col("check_id").isin([check_id for check_id, check in checks.items() if check.kind in kinds])
 
 
-def _failing_values(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def _failing_values(spark: SparkSession, tables: Tables, checks: Mapping[int, Check]) -> DataFrame:
     values = _gather_evidence(spark, tables, checks).groupBy("check_id", "number", "text")
     counted = values.agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
     passes = F.col("has_parent") | (_of_kind(checks, UNIQUE) & (F.col("row_count") == 1))
     return counted.where(~passes).withColumn("value", F.coalesce("text", F.col("number").cast("string")))
 
 
-def _listed(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    records = [
-        {
-            "check_id": check_id,
-            "model": check.model,
-            "column_name": check.column,
-            "check_name": check.kind,
-            "parent_model": check.parent_model,
-            "ran": _is_runnable(tables, check),
-        }
-        for check_id, check in enumerate(checks)
-    ]
-    schema = "check_id int, model string, column_name string, check_name string, parent_model string, ran boolean"
-    return declared_rows(spark, records, schema)
+def _count_failures(spark: SparkSession, tables: Tables, checks: Mapping[int, Check]) -> dict[int, int]:
+    """Run the checks together. If that raises an error, run each half by itself until its cause is singled out."""
+    weight = F.when(_of_kind(checks, UNIQUE, ACCEPTED_VALUES), 1).otherwise(F.col("row_count"))
+    try:
+        found = _failing_values(spark, tables, checks).groupBy("check_id").agg(F.sum(weight)).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        if len(checks) <= 1:
+            log.error("cannot run %s: %s", list(checks.values()), error)
+            return {}
+        first, second = (dict(half) for half in batched(checks.items(), (len(checks) + 1) // 2))
+        return _count_failures(spark, tables, first) | _count_failures(spark, tables, second)
+    return dict.fromkeys(checks, 0) | dict(found)
+
+
+def _runnable(tables: Tables, checks: Sequence[Check]) -> dict[int, Check]:
+    return {check_id: check for check_id, check in enumerate(checks) if _is_runnable(tables, check)}
+
+
+def _labels(check: Check) -> dict:
+    return {"model": check.model, "column_name": check.column, "check_name": check.kind}
 
 
 def failing_values(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check and value that fails it, as text, with the number of rows that hold the value."""
-    named = _failing_values(spark, tables, checks).join(_listed(spark, tables, checks), "check_id")
+    records = [{**_labels(check), "parent_model": check.parent_model, "check_id": at} for at, check in enumerate(checks)]
+    listed = declared_rows(spark, records, f"{_LABELS}, parent_model string, check_id int")
+    named = _failing_values(spark, tables, _runnable(tables, checks)).join(listed, "check_id")
     return named.select("model", "column_name", "check_name", "parent_model", "value", "row_count")
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its `failures` and `status`.
+    """Run the checks now, and give one row for each with its `failures` and `status`.
 
-    A check whose table or column does not exist is an error with null failures; the others still run.
+    A check that cannot run, because it raises an error or its table or column does not exist, is an
+    error with null failures. The others still run.
     """
-    weight = F.when(_of_kind(checks, UNIQUE, ACCEPTED_VALUES), 1).otherwise(F.col("row_count"))
-    found = _failing_values(spark, tables, checks).groupBy("check_id").agg(F.sum(weight).alias("found"))
-    failures = F.when(F.col("ran"), F.coalesce("found", F.lit(0)))
-    outcome = _listed(spark, tables, checks).join(found, "check_id", "left")
-    status = F.when(failures == 0, PASS).otherwise(ERROR)
-    return outcome.select("model", "column_name", "check_name", failures.alias("failures"), status.alias("status"))
+    failures = _count_failures(spark, tables, _runnable(tables, checks))
+    records = [
+        {**_labels(check), "failures": failures.get(at), "status": PASS if failures.get(at) == 0 else ERROR}
+        for at, check in enumerate(checks)
+    ]
+    return declared_rows(spark, records, f"{_LABELS}, failures bigint, status string")

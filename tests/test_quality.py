@@ -1,5 +1,4 @@
 import logging
-from collections import Counter
 
 import pytest
 
@@ -62,15 +61,96 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark, tables):
     assert suites.status_totals(checks.run_checks(spark, tables, broken)) == {"PASS": 0, "ERROR": 2}
 
 
+def test_a_check_that_raises_is_one_error_beside_all_other_results(spark, tables):
+    tables["child"] = tables["child"].repartition(1).selectExpr("id", "if(id = 2, raise_error('stop'), id) AS broken")
+    declared = [*checks.key("child", "id"), *checks.unique("child", "broken"), *checks.unique("parent", "key")]
+    results = checks.run_checks(spark, tables, declared).select("column_name", "failures")
+    assert_rows(results, [("id", 2), ("id", 2), ("broken", None), ("key", 1)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "values", "parent_kind", "parents", "orphans"),
+    [
+        ("decimal(5,2)", ["1", "1.5", "3"], "bigint", [1, 2, 10**15], ["1.50", "3.00"]),
+        ("bigint", [1, 2, 3], "decimal(5,2)", ["1", "2.4"], ["2", "3"]),
+        ("double", [1, 2.5], "int", [1, 2], ["2.5"]),
+        ("int", [7, 8], "string", ["07", "x"], ["8"]),
+        ("date", ["2013-01-01", "2013-01-02"], "timestamp_ntz", ["2013-01-01", "2013-01-02 09:00"], ["2013-01-02"]),
+    ],
+)
+def test_keys_of_different_types_are_compared_by_value(spark, kind, values, parent_kind, parents, orphans):
+    tables = {"child": frame(spark, f"id {kind}", zip(values)), "parent": frame(spark, f"id {parent_kind}", zip(parents))}
+    failing = checks.failing_values(spark, tables, checks.relationships("child", "id", "parent"))
+    assert_rows(failing.select("value"), zip(orphans))
+
+
+def test_accepted_values_may_have_another_type_than_their_column(spark):
+    tables = {"codes": frame(spark, "text string, number int", [("1", 1), ("x", 2), ("3", 3), (None, None)])}
+    declared = checks.accepted_values("codes", "text", [1, 2]) + checks.accepted_values("codes", "number", ["1", "2", "x"])
+    failing = checks.failing_values(spark, tables, declared).select("column_name", "value")
+    assert_rows(failing, [("text", "x"), ("text", "3"), ("number", "3")])
+
+
 def test_an_unknown_kind_of_check_is_refused():
     with pytest.raises(ValueError, match="unknown check"):
         checks.Check("child", "id", "positive")
 
 
+KEYS = {
+    "stg_product": "product_id",
+    "stg_salesperson": "salesperson_id",
+    "stg_territory": "territory_id",
+    "stg_sales_order": "sales_order_detail_id",
+    "stg_date": "date_day",
+    "stg_exchange_rate": "date_day",
+    "dim_product": "product_key product_id",
+    "dim_salesperson": "salesperson_key salesperson_id",
+    "dim_territory": "territory_key territory_id",
+    "dim_date": "date_key full_date",
+    "fact_sales": "sales_fact_key",
+}
+ALSO_NEVER_NULL = {
+    "stg_product": """product_name list_price standard_cost profit margin active sold_for discrete_price color
+                      weight_unit size_unit""",
+    "stg_salesperson": "full_name commission_pct",
+    "stg_territory": "territory_name country_name territory_group",
+    "stg_sales_order": "sales_order_id order_date product_id order_qty line_total",
+    "stg_exchange_rate": "usd_pln_rate rate_change_direction",
+    "dim_product": "product_name list_price profit margin_pct active discrete_price sold_for_months",
+    "dim_salesperson": "full_name territory_name country_name territory_group commission_pct",
+    "dim_territory": "territory_name country_name territory_group",
+    "dim_date": "year half_year quarter month month_name day_of_month is_weekend",
+    "fact_sales": """order_date_key product_key territory_key order_qty unit_price line_total line_total_pln
+                     usd_pln_rate rate_change_direction""",
+}
+ACCEPTED = {
+    ("stg_product", "active"): {"ACTIVE", "INACTIVE"},
+    ("stg_product", "discrete_price"): {"LOW", "MEDIUM", "HIGH", "VERY HIGH", "N/A"},
+    ("stg_exchange_rate", "rate_change_direction"): {"INCREASE", "DECREASE", "STABLE", "UNKNOWN"},
+    ("dim_product", "active"): {"ACTIVE", "INACTIVE"},
+    ("dim_product", "discrete_price"): {"LOW", "MEDIUM", "HIGH", "VERY HIGH", "N/A"},
+    ("dim_date", "half_year"): {1, 2},
+    ("fact_sales", "rate_change_direction"): {"INCREASE", "DECREASE", "STABLE", "UNKNOWN"},
+}
+PARENTS = {
+    ("fact_sales", "order_date_key"): ("dim_date", "date_key"),
+    ("fact_sales", "product_key"): ("dim_product", "product_key"),
+    ("fact_sales", "territory_key"): ("dim_territory", "territory_key"),
+}
+
+
 def test_the_declared_checks():
+    def declared(kind: str) -> dict:
+        return {(check.model, check.column): check for check in suites.ALL_CHECKS if check.kind == kind}
+
+    def listed(columns: dict) -> set:
+        return {(model, column) for model, names in columns.items() for column in names.split()}
+
     assert (len(suites.STAGING_CHECKS), len(suites.MART_CHECKS), len(set(suites.ALL_CHECKS))) == (38, 56, 94)
-    kinds = Counter(check.kind for check in suites.ALL_CHECKS)
-    assert kinds == {"not_null": 69, "unique": 15, "accepted_values": 7, "relationships": 3}
+    assert declared("unique").keys() == listed(KEYS)
+    assert declared("not_null").keys() == listed(KEYS) | listed(ALSO_NEVER_NULL)
+    assert {column: set(check.accepted) for column, check in declared("accepted_values").items()} == ACCEPTED
+    assert dict(check.inputs for check in declared("relationships").values()) == PARENTS
 
 
 def test_a_suite_can_be_extended_and_logs_its_totals(spark, clean_dir, warehouse, caplog):
@@ -82,7 +162,7 @@ def test_a_suite_can_be_extended_and_logs_its_totals(spark, clean_dir, warehouse
 
 
 def test_checks_scan_each_table_once(spark, awkward_dir):
-    plan = physical_plan(checks.run_checks(spark, raw_tables(spark, awkward_dir), raw.RAW_LINKS))
+    plan = physical_plan(checks.failing_values(spark, raw_tables(spark, awkward_dir), raw.RAW_LINKS))
     tables = {check.model for check in raw.RAW_LINKS} | {check.parent_model for check in raw.RAW_LINKS}
     assert plan.count("FileScan") == len(tables)
 
