@@ -163,8 +163,8 @@ WITH delivery (table_name, currency, day) AS (
     UNION ALL SELECT 'product_rating', NULL, try_cast(review_date AS DATE) AS day FROM product_rating
               WHERE day::VARCHAR = review_date
     UNION ALL SELECT 'currency_rate_data', currency, if(rate IS NULL, NULL, rate_date) FROM currency_rate_data)
-SELECT table_name, currency, max(day) FILTER (day <= DATE '2014-07-01') AS latest_day,
-       (DATE '2014-07-01' - latest_day)::INT AS age_days, if(age_days <= 7, 'PASS', 'ERROR') AS status
+SELECT table_name, currency, max(day) AS latest_day,
+       (current_date - latest_day)::INT AS age_days, if(age_days <= 7, 'PASS', 'ERROR') AS status
 FROM delivery GROUP BY 1, 2
 """
 

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.money import total
 from starloom.functions.text import parse_iso_date
-from starloom.models.calendar import CLOSING_DAY
 from starloom.models.sales import sales_lines
 from starloom.operators.shape import stack
 from starloom.quality.checks import ERROR, PASS
 from starloom.sources.catalog import raw_tables
 
 
-def source_freshness(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, max_age_days: int = 7) -> DataFrame:
-    """The latest day, up to `as_of`, on which each dated source delivered, and whether that is recent enough.
+def source_freshness(spark: SparkSession, data_dir: str, as_of: date | None = None, max_age_days: int = 7) -> DataFrame:
+    """The latest day on which each dated source delivered, and whether that is recent enough today or on `as_of`.
 
     The data checks pass on a feed that has stopped, since its old rows are as valid as ever. Rates
     are judged per currency, by their usable figures.
@@ -24,8 +23,7 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: date = CLOSING_D
     raw = raw_tables(spark, data_dir)
 
     def latest(table: str, day: Column, *by: str) -> DataFrame:
-        latest_day = F.max(F.when(day <= as_of, day)).alias("latest_day")
-        return raw[table].groupBy(*by).agg(F.lit(table).alias("table_name"), latest_day)
+        return raw[table].groupBy(*by).agg(F.lit(table).alias("table_name"), F.max(day).alias("latest_day"))
 
     sources = stack(
         [
@@ -35,7 +33,7 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: date = CLOSING_D
             latest("currency_rate_data", F.when(F.isnotnull("rate"), F.col("rate_date")), "currency"),
         ]
     )
-    age = F.datediff(F.lit(as_of), "latest_day")
+    age = F.datediff(F.lit(as_of or date.today()), "latest_day")
     status = F.when(age <= max_age_days, PASS).otherwise(ERROR)
     return sources.select("table_name", "currency", "latest_day", age.alias("age_days"), status.alias("status"))
 

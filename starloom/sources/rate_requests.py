@@ -26,9 +26,11 @@ def windows_to_fetch(wanted: DataFrame, responses: DataFrame, window_days: int =
     """The requests that would complete the `wanted` periods, given the responses so far.
 
     Both the periods and the requests are rows of `currency`, `start_date` and `end_date`. Each run
-    of uncovered days is cut into windows of at most `window_days`, both ends included.
+    of uncovered days is cut into windows of at most `window_days`, both ends included. An answer
+    covers only the days before it was fetched, since later rates may not have been published yet.
     """
-    answered = parse_responses(responses).where(F.isnull("failure")).select("currency", "start_date", "end_date")
+    covered_until = F.least("end_date", F.date_sub(F.to_date("fetched_at"), 1)).alias("end_date")
+    answered = parse_responses(responses).where(F.isnull("failure")).select("currency", "start_date", covered_until)
     missing = _days(wanted).subtract(_days(answered.distinct()))
     calendar = Window.partitionBy("currency").orderBy("day")
     runs = missing.withColumn("run", F.date_sub("day", F.row_number().over(calendar)))
