@@ -16,7 +16,8 @@ DISTINCT_SALES_LINES = f"SELECT DISTINCT * FROM ({SALES_LINES})"
 
 RATE_CHANGES = """
 SELECT currency, rate_date, rate, lag(rate_date) OVER series AS previous_date, lag(rate) OVER series AS previous_rate,
-       coalesce(['DECREASE', 'STABLE', 'INCREASE'][sign(rate - previous_rate) + 2], 'UNKNOWN') AS rate_change_direction,
+       CASE WHEN rate > previous_rate THEN 'INCREASE' WHEN rate < previous_rate THEN 'DECREASE'
+            WHEN rate = previous_rate THEN 'STABLE' ELSE 'UNKNOWN' END AS rate_change_direction,
        lead(rate_date) OVER series - 1 AS valid_until
 FROM (SELECT currency, rate_date, max(rate) AS rate FROM currency_rate_data GROUP BY ALL)
 WINDOW series AS (PARTITION BY currency ORDER BY rate_date)
@@ -89,8 +90,8 @@ SELECT product_id, product_name, product_number, make_flag <> 0 AS make_flag,
        if(coalesce(sell_end_date, discontinued_date) IS NULL, 'ACTIVE', 'INACTIVE') AS active,
        if(list_price = 0, 0, date_diff('month', sell_start_date, ifnull(sell_end_date, DATE '2014-07-01')))::INT
            AS sold_for,
-       if(list_price = 0, 'N/A', ['LOW', 'MEDIUM', 'HIGH', 'VERY HIGH'][
-           1 + (list_price >= 100)::INT + (list_price >= 300)::INT + (list_price >= 500)::INT]) AS discrete_price,
+       CASE WHEN list_price = 0 THEN 'N/A' WHEN list_price < 100 THEN 'LOW' WHEN list_price < 300 THEN 'MEDIUM'
+            WHEN list_price < 500 THEN 'HIGH' ELSE 'VERY HIGH' END AS discrete_price,
        ifnull(avg_rating_product, 0)::DECIMAL(5,2) AS avg_rating_product,
        ifnull(avg_rating_overall, 0)::DECIMAL(5,2) AS avg_rating_overall, ifnull(review_count, 0) AS review_count
 FROM tidy JOIN ({PRODUCT_HIERARCHY}) USING (product_id) LEFT JOIN ({RATING_SUMMARY}) USING (product_id)
@@ -98,14 +99,17 @@ FROM tidy JOIN ({PRODUCT_HIERARCHY}) USING (product_id) LEFT JOIN ({RATING_SUMMA
 
 STG_SALESPERSON = """
 WITH named AS (
-    SELECT business_entity_id, trim(COLUMNS('title|_name|suffix'), ' ') FROM person WHERE person_type = 'SP')
+    SELECT business_entity_id, trim(title, ' ') AS title, trim(first_name, ' ') AS first_name,
+           trim(middle_name, ' ') AS middle_name, trim(last_name, ' ') AS last_name, trim(suffix, ' ') AS suffix
+    FROM person WHERE person_type = 'SP')
 SELECT sales_person.business_entity_id AS salesperson_id, territory_id,
        trim(concat(title, ' ') || first_name || concat(' ', nullif(middle_name, '') || ' ') || last_name
             || concat(' ', suffix), ' ') AS full_name,
        first_name, if(named.business_entity_id IS NULL, NULL, ifnull(middle_name, '')) AS middle_name, last_name,
-       ifnull(COLUMNS('^(sales_quota|bonus)$'), 0)::DECIMAL(19,4),
+       ifnull(sales_quota, 0)::DECIMAL(19,4) AS sales_quota, ifnull(bonus, 0)::DECIMAL(19,4) AS bonus,
        ifnull(commission_pct, 0)::DECIMAL(10,4) AS commission_pct,
-       ifnull(COLUMNS('^sales_(ytd|last_year)$'), 0)::DECIMAL(19,4)
+       ifnull(sales_ytd, 0)::DECIMAL(19,4) AS sales_ytd,
+       ifnull(sales_last_year, 0)::DECIMAL(19,4) AS sales_last_year
 FROM sales_person LEFT JOIN named ON named.business_entity_id = sales_person.business_entity_id
 """
 
@@ -113,16 +117,19 @@ STG_TERRITORY = """
 SELECT territory_id, trim(name, ' ') AS territory_name, country_region_code,
        ifnull((SELECT trim(name, ' ') FROM country_region WHERE country_region_code = area.country_region_code),
               country_region_code) AS country_name,
-       group_name AS territory_group, ifnull(COLUMNS('^sales_'), 0)::DECIMAL(19,4)
+       group_name AS territory_group, ifnull(sales_ytd, 0)::DECIMAL(19,4) AS sales_ytd,
+       ifnull(sales_last_year, 0)::DECIMAL(19,4) AS sales_last_year
 FROM sales_territory area
 """
 
 STG_SALES_ORDER = f"""
-SELECT sales_order_detail_id, sales_order_id, sales_order_number, COLUMNS('^(order|due|ship)_date$')::DATE,
+SELECT sales_order_detail_id, sales_order_id, sales_order_number, order_day AS order_date,
+       due_date::DATE AS due_date, ship_date::DATE AS ship_date,
        online AS online_order_flag, customer_id, sales_person_id, territory_id, product_id,
        ifnull(order_qty, 0) AS order_qty, ifnull(unit_price, 0)::DECIMAL(19,4) AS unit_price,
        ifnull(unit_price_discount, 0)::DECIMAL(10,4) AS unit_price_discount, amount AS line_total,
-       ifnull(COLUMNS('^(sub_total|tax_amt|freight|total_due)$'), 0)::DECIMAL(19,4)
+       ifnull(sub_total, 0)::DECIMAL(19,4) AS sub_total, ifnull(tax_amt, 0)::DECIMAL(19,4) AS tax_amt,
+       ifnull(freight, 0)::DECIMAL(19,4) AS freight, ifnull(total_due, 0)::DECIMAL(19,4) AS total_due
 FROM ({SALES_LINES})
 """
 
@@ -147,17 +154,20 @@ FROM ({STG_PRODUCT})
 """
 
 DIM_SALESPERSON = f"""
-SELECT salesperson_id AS salesperson_key, salesperson_id, COLUMNS('^(full|first|middle|last)_name$'), territory_id,
-       ifnull(COLUMNS('^(territory_name|country_name|territory_group)$'), 'N/A'),
+SELECT salesperson_id AS salesperson_key, salesperson_id, full_name, first_name, middle_name, last_name, territory_id,
+       ifnull(territory_name, 'N/A') AS territory_name, ifnull(country_name, 'N/A') AS country_name,
+       ifnull(territory_group, 'N/A') AS territory_group,
        round(sales_quota, 2)::DECIMAL(18,2) AS sales_quota, round(bonus, 2)::DECIMAL(10,2) AS bonus,
-       commission_pct::DECIMAL(5,4) AS commission_pct, round(COLUMNS('^sales_(ytd|last_year)$'), 2)::DECIMAL(18,2)
+       commission_pct::DECIMAL(5,4) AS commission_pct, round(sales_ytd, 2)::DECIMAL(18,2) AS sales_ytd,
+       round(sales_last_year, 2)::DECIMAL(18,2) AS sales_last_year
 FROM ({STG_SALESPERSON})
 LEFT JOIN (SELECT * EXCLUDE (sales_ytd, sales_last_year) FROM ({STG_TERRITORY})) USING (territory_id)
 """
 
 DIM_TERRITORY = f"""
 SELECT territory_id AS territory_key, * EXCLUDE (sales_ytd, sales_last_year),
-       round(COLUMNS('^sales_'), 2)::DECIMAL(18,2)
+       round(sales_ytd, 2)::DECIMAL(18,2) AS sales_ytd,
+       round(sales_last_year, 2)::DECIMAL(18,2) AS sales_last_year
 FROM ({STG_TERRITORY})
 """
 
@@ -178,6 +188,7 @@ SELECT sales_order_detail_id AS sales_fact_key, strftime(order_day, '%Y%m%d')::I
        round(ifnull(unit_price, 0), 2)::DECIMAL(10,2) AS unit_price,
        ifnull(unit_price_discount, 0)::DECIMAL(5,4) AS unit_price_discount, amount::DECIMAL(18,4) AS line_total,
        amount_pln::DECIMAL(18,4) AS line_total_pln, usd_pln_rate, rate_change_direction,
-       ifnull(COLUMNS('^(sub_total|tax_amt|freight|total_due)$'), 0)::DECIMAL(18,4) AS "order_\\1"
+       ifnull(sub_total, 0)::DECIMAL(18,4) AS order_sub_total, ifnull(tax_amt, 0)::DECIMAL(18,4) AS order_tax_amt,
+       ifnull(freight, 0)::DECIMAL(18,4) AS order_freight, ifnull(total_due, 0)::DECIMAL(18,4) AS order_total_due
 FROM ({CONVERTED_SALES_LINES})
 """
