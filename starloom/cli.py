@@ -6,19 +6,21 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import DEFAULT_THREADS
+from starloom.incremental.corrections import correct_orders
 from starloom.incremental.fact import INCREMENTAL_FACT_TABLE, merge_sales_fact, restate_rates
+from starloom.incremental.loads import OVERLAP
 from starloom.incremental.rates import rate_history_upsert
 from starloom.incremental.snapshots import TRACKED_COLUMNS, snapshot_dimension
-from starloom.incremental.summary import MONTHLY_SALES_TABLE, recount_monthly_sales, upsert_monthly_sales
+from starloom.incremental.summary import MONTHLY_SALES_TABLE, upsert_monthly_sales
 from starloom.jobs import REPORTS, STREAMS
-from starloom.models.graph import ModelOptions, stored_models, warehouse_models
-from starloom.models.rates import SALES_CURRENCY
+from starloom.models.graph import FACT_TABLE, ModelOptions, built_pricing, stored_models, warehouse_models
+from starloom.models.rates import SALES_CURRENCY, Pricing
 from starloom.operators.diff import compare_tables
 from starloom.operators.profile import table_sizes
 from starloom.plans.build import BuildError, build_models
@@ -32,7 +34,7 @@ from starloom.sources.database import JdbcDatabase, ParquetExport
 from starloom.sources.rate_feed import RateFeedError
 from starloom.sources.reviews import ReviewFiles
 from starloom.streaming.runtime import read_stream
-from starloom.warehouse import WAREHOUSE_SETTING, MissingTableError, Warehouse
+from starloom.warehouse import WAREHOUSE_SETTING, MissingTableError, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ Arguments = argparse.Namespace
 LOGIN_VARIABLES = {"user": "STARLOOM_JDBC_USER", "password": "STARLOOM_JDBC_PASSWORD"}
 
 # A report's parameters of these types become its options.
-OPTION_TYPES = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat}
+OPTION_TYPES = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
 def _show(result: DataFrame, arguments: Arguments) -> None:
@@ -53,6 +55,13 @@ def _options(arguments: Arguments) -> ModelOptions:
     return ModelOptions(**{option.name: getattr(arguments, option.name) for option in fields(ModelOptions)})
 
 
+def _pricing(warehouse: Warehouse, fact: Table, arguments: Arguments) -> Pricing | None:
+    """What was asked for. Otherwise a stored fact keeps its own pricing, and a new one takes that of the build."""
+    if arguments.currency:
+        return Pricing(arguments.currency, arguments.ignore_case)
+    return None if fact.progress() else built_pricing(warehouse)
+
+
 def _sources(spark: SparkSession, arguments: Arguments) -> Sources:
     if arguments.jdbc_url:
         login = {option: os.environ[name] for option, name in LOGIN_VARIABLES.items() if name in os.environ}
@@ -115,18 +124,22 @@ def refresh(warehouse: Warehouse, arguments: Arguments) -> int:
 
 def merge(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge what has changed since the last run into an incremental table."""
-    raw = raw_tables(warehouse.spark, arguments.raw)
+    raw, overlap = raw_tables(warehouse.spark, arguments.raw), timedelta(days=arguments.overlap_days)
     if arguments.target == "fact":
-        merge_sales_fact(warehouse.table(INCREMENTAL_FACT_TABLE), raw, arguments.until)
+        fact = warehouse.table(INCREMENTAL_FACT_TABLE)
+        merge_sales_fact(fact, raw, arguments.until, overlap, _pricing(warehouse, fact, arguments))
     elif arguments.target == "monthly-sales":
-        summary = warehouse.table(MONTHLY_SALES_TABLE)
-        upsert_monthly_sales(summary, raw, arguments.until)
-        if arguments.recount_from:
-            recount_monthly_sales(summary, raw, arguments.recount_from)
+        upsert_monthly_sales(warehouse.table(MONTHLY_SALES_TABLE), raw, arguments.until, overlap)
     else:
         _show(rate_history_upsert(warehouse.spark, arguments.raw, warehouse).groupBy("merge_action").count(), arguments)
 
 
+def correct(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Carry cancelled, deleted, re-dated and newly shipped orders of the current extract into a stored fact."""
+    changes = correct_orders(warehouse.table(arguments.table), raw_tables(warehouse.spark, arguments.raw))
+    _show(changes.groupBy("change_type").count(), arguments)
+
+
 def restate(warehouse: Warehouse, arguments: Arguments) -> None:
     """Correct the PLN amounts of a stored fact after the rates have changed."""
     rates = raw_tables(warehouse.spark, arguments.raw)["currency_rate_data"]
@@ -145,7 +158,9 @@ def stream(warehouse: Warehouse, arguments: Arguments) -> None:
     spark, job, inbox = warehouse.spark, STREAMS[arguments.table], arguments.inbox
     streams = [read_stream(spark, f"{inbox}/{name}", name, arguments.files_per_batch) for name in job.streamed]
     static = [raw_tables(spark, arguments.raw)[name] for name in job.static]
-    job.start(*streams, *static, warehouse.table(f"live.{arguments.table}"), arguments.every).awaitTermination()
+    target = warehouse.table(f"live.{arguments.table}")
+    settings = {"pricing": _pricing(warehouse, target, arguments)} if job.converts_currency else {}
+    job.start(*streams, *static, target, arguments.every, **settings).awaitTermination()
 
 
 def report(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -162,9 +177,7 @@ def sql(warehouse: Warehouse, arguments: Arguments) -> None:
 
 
 def register(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Point a view in Spark's catalog at the current version of each table, for tools that share its metastore."""
-    # Spark would search each path pattern for the log of a file stream, and warn at length that there is none.
-    warehouse.spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
+    """Name every table in Spark's catalog, as a build does for the star schema. The names then stay current."""
     warehouse.register_views()
 
 
@@ -220,6 +233,11 @@ def _model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--partition-fact", action="store_true", help="store the fact by order month")
 
 
+def _pricing_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--currency", help="the currency of the sales in a new fact; by default that of the build")
+    command.add_argument("--ignore-case", action="store_true", help="match that currency in any case")
+
+
 def _select_option(command: argparse.ArgumentParser) -> None:
     models = list(warehouse_models())
     command.add_argument("--select", nargs="+", choices=models, default=models, metavar="MODEL")
@@ -240,7 +258,8 @@ def _add_reports(commands) -> None:
         command.add_argument("--save-as", metavar="TABLE", help="store the result, for example as reports.growth")
         for parameter in _parameters(job):
             flag, kind = f"--{parameter.name.replace('_', '-')}", OPTION_TYPES[parameter.annotation]
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            default = date.today() if kind == date.fromisoformat else parameter.default
+            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -266,17 +285,18 @@ def _parser() -> argparse.ArgumentParser:
     add(check, _select_option)
     add(refresh, _source_options, _model_options)
 
-    command = add(merge)
+    command = add(merge, _pricing_options)
     command.add_argument("target", choices=["fact", "monthly-sales", "rates"])
     command.add_argument("--until", type=datetime.fromisoformat, help="load only sales modified before this moment")
-    command.add_argument("--recount-from", type=date.fromisoformat, help="total monthly-sales anew from this month")
+    command.add_argument("--overlap-days", type=float, default=OVERLAP.days, help="how far to look behind the last run")
+    add(correct).add_argument("--table", default=FACT_TABLE)
     add(restate).add_argument("--table", default=INCREMENTAL_FACT_TABLE)
 
     command, dimensions = add(snapshot), list(TRACKED_COLUMNS)
     command.add_argument("--select", nargs="+", choices=dimensions, default=dimensions, metavar="DIMENSION")
     command.add_argument("--as-of", type=date.fromisoformat, help="when the changes take effect; today by default")
 
-    command = add(stream)
+    command = add(stream, _pricing_options)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--inbox", required=True)
     command.add_argument("--files-per-batch", type=int)

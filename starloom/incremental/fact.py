@@ -1,18 +1,19 @@
 """A sales fact that is merged into and corrected, one order month at a time."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of_key
 from starloom.functions.money import AMOUNT
-from starloom.incremental.loads import BACKFILL_UNTIL, next_load
-from starloom.models.rates import daily_rates
+from starloom.incremental.loads import BACKFILL_UNTIL, OVERLAP, next_load
+from starloom.models.graph import built_pricing
+from starloom.models.rates import Pricing, daily_rates
 from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales, in_pln, sales_fact
-from starloom.operators.merge import within_range_of
-from starloom.operators.shape import conform, stack
-from starloom.operators.skew import lookup
+from starloom.operators.diff import row_changes
+from starloom.operators.merge import swap_rows
+from starloom.operators.shape import conform
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables, raw_tables
 from starloom.warehouse import Table, Warehouse
@@ -20,42 +21,44 @@ from starloom.warehouse import Table, Warehouse
 INCREMENTAL_FACT_TABLE = "main.fact_sales_incremental"
 
 
-def merge_sales_fact(table: Table, raw: Tables, until: datetime | None = None) -> None:
+def merge_sales_fact(
+    table: Table,
+    raw: Tables,
+    until: datetime | None = None,
+    overlap: timedelta = OVERLAP,
+    pricing: Pricing | None = None,
+) -> None:
     """Merge the lines that are new or have a new header since the last run. Copies of a line count once.
 
-    What was stored for a changed line or order is removed first, wherever it lies. An order that
-    was cancelled or moved to another month therefore leaves nothing behind. Only the months that
-    lose a row are rewritten; the others just gain a file.
+    What is stored for those lines and orders is compared with what it should be, wherever it lies. An
+    order that was cancelled or moved to another month therefore leaves nothing behind, and a row that
+    comes out the same keeps its `loaded_in_run`.
     """
-    table.create_if_missing({**FACT_SALES_COLUMNS, "loaded_in_run": "int"}, ORDER_MONTH)
-    load = next_load(table, raw, until)
+    key, pricing = "sales_fact_key", Pricing.of(table, pricing)
+    load = next_load(table, raw, until, overlap)
     if load is None:
         return
-    changes = load.changes(raw)
+    changes, progress, run = load.changes(raw), load.progress | pricing.progress, F.lit(load.run)
     sales = clean_sales(changes.headers, changes.details, keep_copies=False)
-    rows = sales_fact(sales, daily_rates(raw["currency_rate_data"])).withColumn("loaded_in_run", F.lit(load.run))
-    if load.since is None:
-        table.replace(rows, ORDER_MONTH, load.progress)
+    rows = sales_fact(sales, daily_rates(raw["currency_rate_data"], pricing))
+    if load.is_first:
+        table.replace(rows.withColumn("loaded_in_run", run), ORDER_MONTH, progress)
         return
 
-    line_ids = materialize(changes.details.selectExpr("sales_order_detail_id AS sales_fact_key").distinct())
-    changed = {"sales_order_id": changes.order_ids, "sales_fact_key": line_ids}
-    stored = table.read()
-    outdated = (lookup(within_range_of(stored, keys, key), keys, key, "left_semi") for key, keys in changed.items())
-    months = table.partitions_of(stack(outdated))
-    kept = rewritten = table.read(months)
-    for key, keys in changed.items():
-        kept = lookup(kept, keys, key, "left_anti", like=rewritten)
-    table.replace_partitions(kept.unionByName(table.gathered(rows)), months, load.progress)
+    differences = materialize(row_changes(changes.affected(table.read(), key).select(*FACT_SALES_COLUMNS), rows, key))
+    if load.advances or not differences.isEmpty():
+        removed, added = (differences.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old_row", "new_row"))
+        swap_rows(table, removed, added.withColumn("loaded_in_run", run), key, progress)
 
 
 def fact_sales_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, backfill_until: datetime = BACKFILL_UNTIL
 ) -> DataFrame:
     """Bring the incremental fact up to date, and list its amounts with the run that loaded each line."""
-    table = (warehouse or Warehouse.of_session(spark)).table(INCREMENTAL_FACT_TABLE)
-    raw = raw_tables(spark, data_dir)
-    merge_sales_fact(table, raw, backfill_until)
+    warehouse = warehouse or Warehouse.of_session(spark)
+    table, raw = warehouse.table(INCREMENTAL_FACT_TABLE), raw_tables(spark, data_dir)
+    if not table.exists():
+        merge_sales_fact(table, raw, backfill_until, pricing=built_pricing(warehouse))
     merge_sales_fact(table, raw)
     return table.read().select("sales_fact_key", "order_date_key", "line_total", "line_total_pln", "loaded_in_run")
 
@@ -76,9 +79,10 @@ def _differs(old: str, new: str) -> Column:
 def restate_rates(table: Table, rates: DataFrame) -> DataFrame:
     """Correct rate, direction and PLN amount in a stored fact, and return the lines whose rate changed.
 
-    Only the months in which a stored day disagrees with `rates` are rewritten.
+    The rates are those of the currency that the fact was written with. Only the months in which a
+    stored day disagrees with them are rewritten.
     """
-    daily = materialize(daily_rates(rates))
+    daily = materialize(daily_rates(rates, Pricing.of(table)))
     days = table.read().select("order_date_key", "usd_pln_rate", "rate_change_direction").distinct()
     compared = _at_current_rates(days.withColumn("line_total", F.lit(0)), daily)
     rate_changed = _differs("old_rate", "usd_pln_rate")

@@ -1,9 +1,12 @@
-"""Which orders and lines an incremental run has to load.
+"""Which orders and lines an incremental run has to look at.
 
-Rows are picked by `modified_date`, so none may turn up with a date that has already been loaded.
-Where the source commits out of order, pass an `until` that lies safely in the past.
+Rows are picked by `modified_date`. Headers and lines are copied at different moments, so each table
+has its own mark of how far it has been loaded. A run also goes back an `overlap` behind the marks,
+for rows that the source committed out of order. Looking at a row twice does no harm, because a run
+only applies what differs from the stored state.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.calendar import OPEN_YEAR_START
-from starloom.operators.merge import within_range_of
+from starloom.operators.merge import near_keys_of
 from starloom.operators.shape import stack
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
@@ -20,12 +23,14 @@ from starloom.warehouse import Table
 
 # A new table gets the years closed by this moment in one run, and the open year in the next.
 BACKFILL_UNTIL = datetime.combine(OPEN_YEAR_START, time.min)
+OVERLAP = timedelta(days=1)
 
+_HEADERS, _LINES = _SOURCES = ("sales_order_header", "sales_order_detail")
 _ORDER = "sales_order_id"
 
 
-def _modified_before(moment: datetime) -> Column:
-    return F.col("modified_date") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _modified_before(moment: datetime | None) -> Column:
+    return F.col("modified_date") < F.lit(moment.isoformat()).cast("timestamp_ntz") if moment else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -41,54 +46,73 @@ class Changes:
     headers: DataFrame
     details: DataFrame
 
+    def affected(self, stored: DataFrame, line_key: str) -> DataFrame:
+        """The stored rows that belong to these orders or lines, given the name of their line id."""
+        line_ids = materialize(self.details.select(F.col("sales_order_detail_id").alias(line_key)).distinct())
+        of_orders = lookup(near_keys_of(stored, self.order_ids, _ORDER), self.order_ids, _ORDER, "left_semi")
+        near_lines = near_keys_of(stored, line_ids, line_key)
+        of_lines = lookup(near_lines, line_ids, line_key, "left_semi")
+        return stack([of_orders, lookup(of_lines, self.order_ids, _ORDER, "left_anti", like=near_lines)])
+
 
 @dataclass(frozen=True)
 class Load:
-    """Run number `run` takes the rows modified from `since` up to, but not including, `until`."""
+    """Run number `run` takes each source from its mark in `since` up to, but not including, that in `until`.
+
+    A source that has had no row so far has no mark.
+    """
 
     run: int
-    since: datetime | None
-    until: datetime
+    since: Mapping[str, datetime]
+    until: Mapping[str, datetime]
+    overlap: timedelta
 
     @property
     def progress(self) -> dict:
         """What to store with the loaded rows, for the next run to resume from."""
-        return {"run": self.run, "loaded_until": self.until.isoformat()}
+        return {"run": self.run, "loaded_until": {name: mark.isoformat() for name, mark in self.until.items()}}
+
+    @property
+    def is_first(self) -> bool:
+        return self.run == 1
+
+    @property
+    def advances(self) -> bool:
+        """Whether the run must be recorded even if it changes no row."""
+        return self.is_first or self.until != self.since
 
     def changes(self, raw: Tables) -> Changes:
-        """What this run has to load.
+        """What this run has to look at.
 
         After the first run the changes are stored before they are joined. Spark then sees how few they
         are, and can look them up in the large tables without shuffling those.
         """
-        headers = raw["sales_order_header"].where(_modified_before(self.until))
-        details = raw["sales_order_detail"].where(_modified_before(self.until))
-        if self.since is None:
+        headers, details = (raw[name].where(_modified_before(self.until.get(name))) for name in _SOURCES)
+        if self.is_first:
             return Changes(headers.select(_ORDER), headers, details)
-        is_old = _modified_before(self.since)
-        order_ids = materialize(headers.where(~is_old).select(_ORDER))
-        old_lines = within_range_of(details.where(is_old), order_ids, _ORDER)
+        settled = {name: mark - self.overlap for name, mark in self.since.items()}
+        order_ids = materialize(headers.where(~_modified_before(settled.get(_HEADERS))).select(_ORDER))
+        is_old = _modified_before(settled.get(_LINES))
+        old_lines = near_keys_of(details.where(is_old), order_ids, _ORDER)
         lines = materialize(details.where(~is_old).unionByName(lookup(old_lines, order_ids, _ORDER, "left_semi")))
-        return Changes(order_ids, within_range_of(headers, lines, _ORDER), lines)
+        return Changes(order_ids, near_keys_of(headers, lines, _ORDER), lines)
 
 
 def last_run(table: Table) -> int:
     return table.progress().get("run", 0)
 
 
-def loaded_until(table: Table) -> datetime | None:
-    """The moment before which all changes are in `table`; None if it has not been loaded."""
-    moment = table.progress().get("loaded_until")
-    return datetime.fromisoformat(moment) if moment else None
+def next_load(table: Table, raw: Tables, until: datetime | None = None, overlap: timedelta = OVERLAP) -> Load | None:
+    """The load that takes `table` up to `until`, by default past the latest change. None if it is beyond that."""
+    since = {name: datetime.fromisoformat(mark) for name, mark in table.progress().get("loaded_until", {}).items()}
+    if until and any(mark > until for mark in since.values()):
+        return None
 
+    def latest_new_row(name: str) -> DataFrame:
+        new = raw[name].where(~_modified_before(since.get(name)))
+        in_time = new.where(_modified_before(until)) if until else new
+        return in_time.agg(F.lit(name).alias("source"), F.max("modified_date").alias("latest"))
 
-def next_load(table: Table, raw: Tables, until: datetime | None = None) -> Load | None:
-    """The load that takes `table` up to `until`, by default past the latest change. None if it is there."""
-    if until is None:
-        changes = stack(raw[name].select("modified_date") for name in ("sales_order_header", "sales_order_detail"))
-        latest = changes.agg(F.max("modified_date")).first()[0]
-        if latest is None:
-            return None
-        until = latest + timedelta(microseconds=1)
-    since = loaded_until(table)
-    return Load(last_run(table) + 1, since, until) if since is None or since < until else None
+    found = stack(map(latest_new_row, _SOURCES)).collect()
+    marks = {name: latest + timedelta(microseconds=1) for name, latest in found if latest}
+    return Load(last_run(table) + 1, since, since | marks, overlap)

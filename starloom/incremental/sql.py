@@ -1,7 +1,8 @@
 """What the merged tables must end up holding, stated in DuckDB SQL as a rebuild. The tests compare both."""
 
-from starloom.models.sql import CONVERTED_SALES_LINES, RATE_CHANGES, SALES_LINES
-from starloom.plans.sql import RATE_ELEMENTS
+from starloom.models.sql import CONVERTED_SALES_LINES, FACT_SALES, RATE_CHANGES, SALES_LINES
+from starloom.plans.sql import LATER_STATE, RATE_ELEMENTS
+from starloom.sources.catalog import RAW_COLUMNS
 
 IN_BACKFILL = "greatest(modified_date, order_modified_date) < TIMESTAMP '2014-01-01'"
 
@@ -30,3 +31,54 @@ SELECT currency, rate_date, ifnull(fetched.rate, history.rate) AS rate, history.
             WHEN fetched.rate IS NULL OR fetched.rate = history.rate THEN 'kept' ELSE 'updated' END AS merge_action
 FROM ({RATE_CHANGES}) history FULL JOIN fetched USING (currency, rate_date)
 """
+
+CORRECTED_LINES = f"""
+WITH earlier AS (SELECT *, count(*) AS row_count FROM ({FACT_SALES}) GROUP BY ALL),
+later AS ({LATER_STATE} SELECT *, count(*) AS row_count FROM ({FACT_SALES}) GROUP BY ALL),
+judged AS (
+    SELECT later.*, CASE WHEN earlier.sales_fact_key IS NULL THEN 'inserted'
+                         WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'kept' END AS merge_action
+    FROM later LEFT JOIN earlier ON earlier.sales_fact_key = later.sales_fact_key
+    UNION ALL
+    SELECT * REPLACE (0 AS row_count), 'deleted' FROM earlier ANTI JOIN later USING (sales_fact_key))
+SELECT sales_fact_key, merge_action, row_count, sales_order_id, order_date_key, salesperson_key, territory_key,
+       line_total, line_total_pln, usd_pln_rate, rate_change_direction, order_total_due
+FROM judged
+"""
+
+REVENUE_REVISIONS = f"""
+WITH earlier AS (SELECT sales_order_detail_id, month_start, sum(amount_pln) AS pln
+                 FROM ({CONVERTED_SALES_LINES}) GROUP BY ALL),
+later AS ({LATER_STATE} SELECT sales_order_detail_id, month_start, sum(amount_pln) AS pln
+          FROM ({CONVERTED_SALES_LINES}) GROUP BY ALL),
+entry AS (
+    SELECT earlier.month_start, earlier.pln AS reported, if(later.pln IS NULL, earlier.pln, 0) AS removed,
+           if(later.month_start <> earlier.month_start, earlier.pln, 0) AS moved_out
+    FROM earlier LEFT JOIN later USING (sales_order_detail_id)
+    UNION ALL BY NAME
+    SELECT later.month_start, later.pln AS revised, if(earlier.pln IS NULL, later.pln, 0) AS added,
+           if(later.month_start <> earlier.month_start, earlier.pln, 0) AS moved_in,
+           later.pln - earlier.pln AS rate_effect
+    FROM later LEFT JOIN earlier USING (sales_order_detail_id))
+SELECT month_start, ifnull(sum(reported), 0)::DECIMAL(28,4) AS reported_pln,
+       ifnull(sum(added), 0)::DECIMAL(28,4) AS added_pln, ifnull(sum(removed), 0)::DECIMAL(28,4) AS removed_pln,
+       ifnull(sum(moved_in), 0)::DECIMAL(28,4) AS moved_in_pln,
+       ifnull(sum(moved_out), 0)::DECIMAL(28,4) AS moved_out_pln,
+       ifnull(sum(rate_effect), 0)::DECIMAL(28,4) AS rate_effect_pln,
+       ifnull(sum(revised), 0)::DECIMAL(28,4) AS revised_pln
+FROM entry GROUP BY month_start
+"""
+
+
+def _changes_of(table: str, key: str) -> str:
+    names = ", ".join(f"""if(a."{name}" IS DISTINCT FROM b."{name}", '{name}', NULL)""" for name in RAW_COLUMNS[table])
+    return f"""
+    SELECT '{table}' AS table_name, ifnull(a.{key}, b.{key}) AS row_id,
+           CASE WHEN a.{key} IS NULL THEN 'inserted' WHEN b.{key} IS NULL THEN 'deleted' ELSE 'updated' END
+               AS change_type,
+           if(change_type = 'updated', concat_ws(',', {names}), NULL) AS changed_columns
+    FROM {table} a FULL JOIN {table}_later b ON a.{key} = b.{key} WHERE changed_columns IS DISTINCT FROM ''
+    """
+
+
+EXTRACT_CHANGES = f"{_changes_of('product', 'product_id')} UNION ALL {_changes_of('sales_order_header', 'sales_order_id')}"

@@ -1,17 +1,25 @@
-"""A product-by-month sales summary that each load adds its increments to."""
+"""A product-by-month sales summary that each load adds its increments to.
 
-from datetime import date, datetime
+A journal beside the summary tells what each line has contributed so far. When a line or its order
+changes, the difference is entered there and then added to the summary. So an order that is touched,
+cancelled or moved to another month is never counted twice, and no month has to be counted anew.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
-from starloom.functions.money import TOTAL
-from starloom.incremental.loads import BACKFILL_UNTIL, Load, last_run, loaded_until, next_load
-from starloom.models.sales import line_measures, sales_lines
+from starloom.functions.money import TOTAL, or_zero
+from starloom.incremental.loads import BACKFILL_UNTIL, OVERLAP, Load, last_run, next_load
+from starloom.models.sales import sales_lines
+from starloom.operators.diff import INSERTED, KEPT, UPDATED
 from starloom.operators.merge import accumulate
+from starloom.operators.shape import conform, stack
+from starloom.scratch import materialize
 from starloom.sources.catalog import Tables, raw_tables
-from starloom.warehouse import Table, Warehouse
+from starloom.warehouse import Table, Warehouse, id_ranges
 
 MONTHLY_SALES_TABLE = "reports.monthly_product_sales"
 KEYS = {"product_id": "bigint", "month_start": "date"}
@@ -19,47 +27,55 @@ MEASURES = {"line_count": "bigint", "units": "bigint", "revenue": TOTAL}
 RUNS = {"first_run": "int", "last_run": "int"}
 MONTH = "year(month_start) * 100 + month(month_start)"
 
+_ENTRY_KEYS = {"sales_order_id": "bigint", "sales_order_detail_id": "bigint", **KEYS}
 
-def _combined(rows: DataFrame) -> DataFrame:
-    runs = F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
-    return rows.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES), *runs)
-
-
-def _increments(load: Load, raw: Tables) -> DataFrame:
-    changes = load.changes(raw)
-    lines = sales_lines(changes.headers, changes.details).withColumn("month_start", month_start("order_date"))
-    return lines.groupBy(*KEYS).agg(*line_measures()).withColumns(dict.fromkeys(RUNS, F.lit(load.run)))
-
-
-def upsert_monthly_sales(table: Table, raw: Tables, until: datetime | None = None) -> None:
-    """Add the lines that are new or have a new header since the last run, in however old a month.
 
-    Increments are only added. If orders can change after shipping, follow with `recount_monthly_sales`.
-    """
+def upsert_monthly_sales(table: Table, raw: Tables, until: datetime | None = None, overlap: timedelta = OVERLAP) -> None:
+    """Account for the lines that are new or have a new header since the last run, in however old a month."""
+    journal = table.companion("journal")
+    journal.create_if_missing(_ENTRY_KEYS | MEASURES | {"run": "int"}, id_ranges("sales_order_id"))
     table.create_if_missing(KEYS | MEASURES | RUNS, MONTH)
-    if load := next_load(table, raw, until):
-        accumulate(table, _increments(load, raw), _combined, load.progress)
-
-
-def recount_monthly_sales(table: Table, raw: Tables, since: date) -> None:
-    """Total the month of `since` and all later ones anew, from the rows that have been loaded so far.
-
-    That corrects them for shipped orders that were edited, re-dated or cancelled. Earlier months stay as they are.
-    """
-    if until := loaded_until(table):
-        is_recounted = F.col("month_start") >= since.replace(day=1)
-        totals = _increments(Load(last_run(table), None, until), raw).where(is_recounted)
-        table.replace_partitions(table.gathered(totals), table.partitions_of(table.read().where(is_recounted)))
+    if load := next_load(journal, raw, until, overlap):
+        entries = _entries(journal, load, raw)
+        if load.advances or not entries.isEmpty():
+            journal.append(conform(entries.withColumn("run", F.lit(load.run)), journal.columns()), load.progress)
+    # This also catches up on a run that was stopped after it had written the journal.
+    if last_run(table) < last_run(journal):
+        pending = journal.read().where(F.col("run") > last_run(table)).withColumns(dict.fromkeys(RUNS, F.col("run")))
+        accumulate(table, _totals(pending), lambda rows: _totals(rows).where("line_count > 0"), journal.progress())
 
 
 def monthly_product_sales_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, backfill_until: datetime = BACKFILL_UNTIL
 ) -> DataFrame:
-    """Bring the summary up to date, and tell for each row whether the latest load inserted, updated or kept it."""
+    """Bring the summary up to date, and tell what the latest load after the backfill did to each row.
+
+    A call that finds nothing new is no load, so it gives the same result again.
+    """
     table = (warehouse or Warehouse.of_session(spark)).table(MONTHLY_SALES_TABLE)
     raw = raw_tables(spark, data_dir)
-    upsert_monthly_sales(table, raw, backfill_until)
-    earlier = last_run(table)
+    if not last_run(table):
+        upsert_monthly_sales(table, raw, backfill_until)
     upsert_monthly_sales(table, raw)
-    action = F.when(F.col("first_run") > earlier, "inserted").when(F.col("last_run") > earlier, "updated")
-    return table.read().select(*KEYS, *MEASURES, action.otherwise("kept").alias("merge_action"))
+    latest = max(last_run(table), 2)
+    action = F.when(F.col("first_run") == latest, INSERTED).when(F.col("last_run") == latest, UPDATED).otherwise(KEPT)
+    return table.read().select(*KEYS, *MEASURES, action.alias("merge_action"))
+
+
+def _entries(journal: Table, load: Load, raw: Tables) -> DataFrame:
+    """What the lines of a load contribute now, less what the journal holds for them."""
+    changes = load.changes(raw)
+    figures = {"line_count": F.lit(1), "units": or_zero("order_qty"), "revenue": F.col("line_total")}
+    lines = sales_lines(changes.headers, changes.details)
+    due = lines.withColumns({"month_start": month_start("order_date"), **figures}).select(*_ENTRY_KEYS, *MEASURES)
+    if load.is_first:
+        return due
+    entered = changes.affected(journal.read(), "sales_order_detail_id")
+    both = stack([due, entered.withColumns({name: -F.col(name) for name in MEASURES})])
+    balances = both.groupBy(*_ENTRY_KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    return materialize(balances.where(" OR ".join(f"{name} != 0" for name in MEASURES)))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    runs = F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
+    return rows.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES), *runs)

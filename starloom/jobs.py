@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.incremental import corrections
 from starloom.mining import anomalies, baskets, forecast, pricing, recommendations, segments, shipping_risk
 from starloom.plans import extract, refresh
 from starloom.quality import raw, reconciliation, repair, suites, timeliness
@@ -75,6 +76,8 @@ REPORTS = {
         extract.rate_feed_failures,
         extract.rate_windows_to_fetch,
         refresh.fact_sales_refresh_preview,
+        corrections.extract_change_log,
+        corrections.revenue_revisions_by_month,
     )
 }
 
@@ -86,6 +89,7 @@ class Stream:
     start: Callable[..., StreamingQuery]
     streamed: tuple[str, ...]
     static: tuple[str, ...] = ()
+    converts_currency: bool = False
 
 
 _LINES, _ORDERS, _RATES = "sales_order_detail", "sales_order_header", "currency_rate_data"
@@ -94,7 +98,7 @@ _LINES, _ORDERS, _RATES = "sales_order_detail", "sales_order_header", "currency_
 STREAMS = {
     "order_lines": Stream(lines.land_distinct_lines, (_LINES,)),
     "matched_lines": Stream(lines.match_lines_with_orders, (_LINES, _ORDERS)),
-    "fact_sales": Stream(lines.append_sales_fact, (_LINES,), (_ORDERS, _RATES)),
+    "fact_sales": Stream(lines.append_sales_fact, (_LINES,), (_ORDERS, _RATES), converts_currency=True),
     "daily_territory_sales": Stream(summaries.track_daily_territory_sales, (_ORDERS,)),
     "rating_summary": Stream(summaries.track_ratings, ("product_rating",)),
     "current_rates": Stream(summaries.track_current_rates, (_RATES,)),

@@ -10,6 +10,8 @@ from starloom.operators.series import date_spine
 
 # The day on which the books close. Jobs that take an `as_of` default to it, so reruns agree.
 CLOSING_DAY = date(2014, 7, 1)
+# The day on which the later extracts were taken.
+LATER_EXTRACT_DAY = date(2014, 11, 1)
 # The years before this day are closed. Predictions learn from them and are tested on the rest.
 OPEN_YEAR_START = date(CLOSING_DAY.year, 1, 1)
 

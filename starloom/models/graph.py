@@ -1,6 +1,6 @@
 """Which model is made from which tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.models.calendar import CLOSING_DAY, date_dimension, sales_days
 from starloom.models.products import clean_products, product_dimension
-from starloom.models.rates import SALES_CURRENCY, daily_rates, rates_on_sales_days
+from starloom.models.rates import SALES_CURRENCY, Pricing, daily_rates, rates_on_sales_days
 from starloom.models.sales import ORDER_MONTH, clean_sales, sales_fact, sales_orders
 from starloom.models.salespeople import clean_salespeople, salesperson_dimension
 from starloom.models.territories import clean_territories, territory_dimension
+from starloom.scratch import materialize
 from starloom.sources.catalog import LazyTables, Tables, raw_tables
 from starloom.warehouse import Warehouse
 
 STAGING = "staging"
 MAIN = "main"
+FACT_TABLE = f"{MAIN}.fact_sales"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class ModelOptions:
     currency: the currency that sales are priced in.
     strict: fail on a product size that cannot be converted.
     ignore_case: match the currency and the person type whatever their case and trailing spaces.
-    partition_fact: store the fact by order month. That costs one more shuffle, and in return queries
-        and rate restatements can skip the months that do not concern them.
+    partition_fact: store the fact by order month. That costs one more shuffle. In return, restatements and
+        queries that filter on `table_partition`, the month as YYYYMM, skip the other months.
     """
 
     as_of: date | None = None
@@ -38,6 +40,10 @@ class ModelOptions:
     ignore_case: bool = False
     partition_fact: bool = False
 
+    @property
+    def pricing(self) -> Pricing:
+        return Pricing(self.currency, self.ignore_case)
+
 
 AT_CLOSING = ModelOptions(as_of=CLOSING_DAY)
 
@@ -51,6 +57,7 @@ class Model:
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     partition_by: str | None = None
+    stored_with: Mapping | None = None
 
     @property
     def table(self) -> str:
@@ -59,12 +66,17 @@ class Model:
     def derive(self, tables: Tables) -> DataFrame:
         return self.transform(*(tables[name] for name in self.inputs))
 
+    def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Replace the model's table and return it as written."""
+        return warehouse.replace(self.table, rows, self.partition_by, self.stored_with)
+
 
 def warehouse_models(options: ModelOptions = ModelOptions()) -> dict[str, Model]:
     """The eleven models by name, each listed after the models that it reads."""
     products = partial(clean_products, as_of=options.as_of, strict=options.strict)
     salespeople = partial(clean_salespeople, ignore_case=options.ignore_case)
-    rates = partial(rates_on_sales_days, currency=options.currency, ignore_case=options.ignore_case)
+    rates = partial(rates_on_sales_days, pricing=options.pricing)
+    fact_inputs = ("stg_sales_order", "stg_exchange_rate")
     fact_partitions = ORDER_MONTH if options.partition_fact else None
     catalogue = ("product", "product_subcategory", "product_category", "product_rating")
     models = (
@@ -78,23 +90,27 @@ def warehouse_models(options: ModelOptions = ModelOptions()) -> dict[str, Model]
         Model(MAIN, "dim_salesperson", salesperson_dimension, ("stg_salesperson", "stg_territory")),
         Model(MAIN, "dim_territory", territory_dimension, ("stg_territory",)),
         Model(MAIN, "dim_date", date_dimension, ("stg_date",)),
-        Model(MAIN, "fact_sales", sales_fact, ("stg_sales_order", "stg_exchange_rate"), fact_partitions),
+        Model(MAIN, "fact_sales", sales_fact, fact_inputs, fact_partitions, options.pricing.progress),
     )
     return {model.name: model for model in models}
 
 
-def derived_models(raw: Tables, options: ModelOptions = ModelOptions()) -> Tables:
-    """The raw tables and every model as a plan over them. Nothing is written."""
+def derived_models(raw: Tables, options: ModelOptions = ModelOptions(), keep_sales: bool = False) -> Tables:
+    """The raw tables and every model as a plan over them.
+
+    With `keep_sales`, lines and headers are joined once and the result is kept, for a job that reads it often.
+    """
     models = warehouse_models(options)
 
     def derive(name: str) -> DataFrame:
-        if name == "stg_date":
+        if name == "stg_sales_order" and keep_sales:
+            return materialize(models[name].derive(tables))
+        if name == "stg_date" and not keep_sales:
             # Orders span the same days as their lines, and are fewer to join.
             return sales_days(sales_orders(raw["sales_order_header"], raw["sales_order_detail"]))
         if name == "fact_sales":
             # The staged rates are cut to the sales range, which would take a second pass over the sales.
-            rates = daily_rates(raw["currency_rate_data"], options.currency, options.ignore_case)
-            return sales_fact(tables["stg_sales_order"], rates)
+            return sales_fact(tables["stg_sales_order"], daily_rates(raw["currency_rate_data"], options.pricing))
         return models[name].derive(tables) if name in models else raw[name]
 
     tables = LazyTables(derive)
@@ -112,7 +128,16 @@ def is_built(warehouse: Warehouse) -> bool:
     return all(warehouse.table(model.table).exists() for model in warehouse_models().values())
 
 
-def open_models(spark: SparkSession, data_dir: str, options: ModelOptions = AT_CLOSING) -> Tables:
-    """The stored models if `data_dir` is a built warehouse; otherwise plans over its raw tables."""
+def built_pricing(warehouse: Warehouse) -> Pricing:
+    """The pricing of the last build, or the default before the first."""
+    return Pricing.of(warehouse.table(FACT_TABLE))
+
+
+def open_models(
+    spark: SparkSession, data_dir: str, options: ModelOptions = AT_CLOSING, keep_sales: bool = False
+) -> Tables:
+    """The stored models if `data_dir` is a built warehouse; otherwise the `derived_models` of its raw tables."""
     warehouse = Warehouse(spark, data_dir)
-    return stored_models(warehouse) if is_built(warehouse) else derived_models(raw_tables(spark, data_dir), options)
+    if is_built(warehouse):
+        return stored_models(warehouse)
+    return derived_models(raw_tables(spark, data_dir), options, keep_sales)

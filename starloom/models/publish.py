@@ -19,7 +19,7 @@ def publish_model(
 ) -> DataFrame:
     """Derive the named model from the raw tables in `data_dir` and replace its table."""
     model, rows = warehouse_models(options)[name], derived_models(raw_tables(spark, data_dir), options)[name]
-    return (warehouse or Warehouse.of_session(spark)).replace(model.table, rows, model.partition_by)
+    return model.store(warehouse or Warehouse.of_session(spark), rows)
 
 
 def stg_product(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exchange rates in PLN: as published, and as in force on each day."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,36 @@ from starloom.functions import ColumnOrName
 from starloom.functions.money import RATE, rate_direction
 from starloom.functions.text import equals_code
 from starloom.operators.series import as_of_fill, as_of_join
+from starloom.warehouse import Table
 
 SALES_CURRENCY = "USD"
 
 
+@dataclass(frozen=True)
+class Pricing:
+    """The currency that sales are priced in, and whether its code is matched in any case.
+
+    It is stored with every sales fact, so that whatever adds to or corrects one takes the same rates.
+    """
+
+    currency: str = SALES_CURRENCY
+    ignore_case: bool = False
+
+    @classmethod
+    def of(cls, fact: Table, wanted: "Pricing | None" = None) -> "Pricing":
+        """What `fact` was written with, or for a new one what is `wanted`. To want another is an error."""
+        if "pricing" not in (progress := fact.progress()):
+            return wanted or cls()
+        stored = cls(**progress["pricing"])
+        if wanted not in (None, stored):
+            raise ValueError(f"{fact.name} was written with {stored}, so it cannot take rows with {wanted}")
+        return stored
+
+    @property
+    def progress(self) -> dict:
+        return {"pricing": asdict(self)}
+
+
 def published_rates(rates: DataFrame) -> DataFrame:
     """One rate per currency and date: the largest, where a date was published more than once."""
     return rates.groupBy("currency", "rate_date").agg(F.max("rate").alias("rate"))
@@ -28,18 +56,18 @@ def rate_changes(rates: DataFrame) -> DataFrame:
     return compared.withColumn("rate_change_direction", rate_direction("rate", "previous_rate"))
 
 
-def rates_of(rates: DataFrame, currency: str = SALES_CURRENCY, ignore_case: bool = False) -> DataFrame:
-    """The rates of one currency, as a single series."""
-    chosen = rates.where(equals_code("currency", currency, ignore_case))
-    return chosen.withColumn("currency", F.upper(F.rtrim("currency"))) if ignore_case else chosen
+def rates_of(rates: DataFrame, pricing: Pricing) -> DataFrame:
+    """The rates of the sales currency, as a single series."""
+    chosen = rates.where(equals_code("currency", pricing.currency, pricing.ignore_case))
+    return chosen.withColumn("currency", F.upper(F.rtrim("currency"))) if pricing.ignore_case else chosen
 
 
-def daily_rates(rates: DataFrame, currency: str = SALES_CURRENCY, ignore_case: bool = False) -> DataFrame:
+def daily_rates(rates: DataFrame, pricing: Pricing) -> DataFrame:
     """A currency's rate and direction on every day from its first to its last publication.
 
     The direction is taken before rounding, so a move beyond the fourth place still shows.
     """
-    published = rate_changes(rates_of(rates, currency, ignore_case)).select(
+    published = rate_changes(rates_of(rates, pricing)).select(
         "currency",
         F.col("rate_date").alias("date_day"),
         F.col("rate").cast(RATE).alias("usd_pln_rate"),
@@ -53,8 +81,6 @@ def with_rate(rows: DataFrame, day: ColumnOrName, daily: DataFrame) -> DataFrame
     return as_of_join(rows, day, daily, "date_day")
 
 
-def rates_on_sales_days(
-    stg_date: DataFrame, rates: DataFrame, currency: str = SALES_CURRENCY, ignore_case: bool = False
-) -> DataFrame:
+def rates_on_sales_days(stg_date: DataFrame, rates: DataFrame, pricing: Pricing) -> DataFrame:
     """A rate and direction for every day of the sales range, weekends and holidays included."""
-    return with_rate(stg_date, "date_day", daily_rates(rates, currency, ignore_case))
+    return with_rate(stg_date, "date_day", daily_rates(rates, pricing))

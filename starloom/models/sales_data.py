@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.models.graph import is_built, open_models
+from starloom.models.graph import built_pricing, is_built, open_models
 from starloom.models.products import with_hierarchy
 from starloom.models.rates import daily_rates
 from starloom.models.sales import ORDER_COLUMNS, line_measures, sales_orders
@@ -24,6 +24,7 @@ class SalesData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.raw = raw_tables(spark, data_dir)
         self.models = open_models(spark, data_dir)
+        self.pricing = built_pricing(Warehouse(spark, data_dir))
         self._is_built = is_built(Warehouse(spark, data_dir))
 
     @property
@@ -44,7 +45,7 @@ class SalesData:
     @cached_property
     def daily_rates(self) -> DataFrame:
         """The rate of the sales currency in PLN, and its direction, on each day."""
-        return daily_rates(self.raw["currency_rate_data"])
+        return daily_rates(self.raw["currency_rate_data"], self.pricing)
 
     def with_product(self, rows: DataFrame, *columns: Column) -> DataFrame:
         """Add `columns` of the raw product that each row's `product_id` names; nulls if it is unknown."""

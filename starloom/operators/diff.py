@@ -3,25 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
+
+
+def pair_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Each `key` with its `old_row` and `new_row`, in the columns that both tables have. A missing row is null.
+
+    Each table holds a key once, and no null key.
+    """
+    row = F.struct(*(f"`{name}`" for name in old.columns if name in new.columns))
+    return old.select(key, row.alias("old_row")).join(new.select(key, row.alias("new_row")), key, "full")
+
 
 def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row per column that both tables have, with what became of its values.
+    """The `column_changes` between two tables. Rows that share a key must be copies, and count once."""
+    old, new = (rows.where(F.isnotnull(key)).dropDuplicates([key]) for rows in (old, new))
+    return column_changes(pair_rows(old, new, key), key)
+
+
+def column_changes(paired: DataFrame, key: str) -> DataFrame:
+    """One row per column of `old_row` and `new_row`, with what became of its values.
 
     Of the keys on both sides, `filled` counts those whose null got a value, `emptied` those whose
     value became null, and `changed` those with another value. For the key itself, `filled` and
-    `emptied` count the rows that came and went. Rows that share a key must be copies, and count once.
+    `emptied` count the rows that came and went.
     """
-    columns = [name for name in old.columns if name in new.columns]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.isnotnull(key)).dropDuplicates([key]).alias(name)
-
-    old_key, new_key = F.col(f"old.`{key}`"), F.col(f"new.`{key}`")
-    paired = side(old, "old").join(side(new, "new"), old_key == new_key, "full")
 
     def counts(name: str) -> Column:
-        before, after = F.col(f"old.`{name}`"), F.col(f"new.`{name}`")
-        compared = F.lit(True) if name == key else old_key == new_key
+        before, after = F.col("old_row")[name], F.col("new_row")[name]
+        compared = F.lit(True) if name == key else _on_both_sides()
         outcomes = {
             "unchanged": before.eqNullSafe(after),
             "changed": before != after,
@@ -31,4 +41,30 @@ def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         counted = (F.count_if(compared & applies).alias(outcome) for outcome, applies in outcomes.items())
         return F.struct(F.lit(name).alias("column_name"), *counted)
 
-    return paired.agg(F.array(*map(counts, columns)).alias("columns")).select(F.inline("columns"))
+    return paired.agg(F.array(*map(counts, _row_columns(paired))).alias("columns")).select(F.inline("columns"))
+
+
+def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The `pair_rows` that differ, with their `change_type` and, if updated, the `changed_columns` joined by commas.
+
+    Values are compared exactly, and null equals only null.
+    """
+    paired = pair_rows(old, new, key).where(~F.equal_null("old_row", "new_row"))
+    names = (F.when(~F.col("old_row")[name].eqNullSafe(F.col("new_row")[name]), name) for name in _row_columns(paired))
+    change_type = F.when(_on_both_sides(), UPDATED).when(F.isnull("old_row"), INSERTED).otherwise(DELETED)
+    changed_columns = F.when(_on_both_sides(), F.concat_ws(",", *names))
+    return paired.withColumns({"change_type": change_type, "changed_columns": changed_columns})
+
+
+def apply_changes(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The new state of a table, from its old one and the `row_changes` between them."""
+    untouched = old.join(changes, key, "left_anti").select(old.columns)
+    return untouched.unionByName(changes.where(F.isnotnull("new_row")).select("new_row.*"))
+
+
+def _on_both_sides() -> Column:
+    return F.isnotnull("old_row") & F.isnotnull("new_row")
+
+
+def _row_columns(paired: DataFrame) -> list[str]:
+    return paired.schema["old_row"].dataType.names

@@ -6,13 +6,19 @@ The table's partition must follow from the key, so that a key never moves betwee
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.shape import conform
+from starloom.operators.skew import fits_broadcast, lookup
 from starloom.warehouse import Table
 
+MAX_KEY_RANGES = 64
+_MAX_BUCKETS = 8192
+
 
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -30,18 +36,32 @@ def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
 
 
-def within_range_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table to the key range of a batch that is about to be joined with it.
+def key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Up to `MAX_KEY_RANGES` ranges that hold every value of an integer column, and leave out its widest gaps."""
+    for shift in range(4, 64, 8):
+        buckets = batch.where(F.isnotnull(key)).groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
+        spans = sorted((lowest, highest) for _, lowest, highest in buckets.take(_MAX_BUCKETS + 1))
+        if len(spans) <= _MAX_BUCKETS:
+            break
+    cuts = nlargest(MAX_KEY_RANGES - 1, range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1])
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(sorted({0, *cuts, len(spans)}))]
+
 
-    Ids rise with time and so does their place in storage, so the scan can skip most of its files.
+def near_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table, before it is joined with a batch, to rows whose key the batch may have.
+
+    Ids rise with time and so does their place in storage. The scan therefore skips the files outside
+    the batch's ranges of keys, and a stray old key costs one more range. Where the keys are few enough
+    to broadcast, only the rows that have one of them go on to the join.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    near = rows.where(" OR ".join(f"`{key}` BETWEEN {a} AND {b}" for a, b in key_ranges(batch, key)) or "false")
+    keys = batch.select(key)
+    return near.join(F.broadcast(keys), key, "left_semi").select(rows.columns) if fits_broadcast(keys) else near
 
 
 def insert_missing(table: Table, rows: DataFrame, key: str, progress: Mapping | None = None) -> None:
     """Append one row for each key that is new. The key is never null, and rows that share it are copies."""
-    stored = within_range_of(table.read(table.partitions_of(rows)), rows, key)
+    stored = near_keys_of(table.read(table.partitions_of(rows)), rows, key)
     table.append(rows.dropDuplicates([key]).join(stored, key, "left_anti"), progress)
 
 
@@ -53,6 +73,16 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], progress: Mapp
         table.replace_partitions(table.gathered(kept.unionByName(changes)), partitions, progress)
 
 
+def swap_rows(table: Table, removed: DataFrame, added: DataFrame, key: str, progress: Mapping | None = None) -> None:
+    """Delete the stored rows `removed`, found by their key, and insert `added`. Here a key may change its partition.
+
+    Only the partitions that lose a row are rewritten; the others just gain a file.
+    """
+    partitions = table.partitions_of(removed)
+    kept = lookup(table.read(partitions), removed.select(key).distinct(), key, "left_anti")
+    table.replace_partitions(kept.unionByName(table.gathered(added)), partitions, progress)
+
+
 def accumulate(
     table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Mapping | None = None
 ) -> None:

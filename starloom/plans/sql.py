@@ -43,7 +43,7 @@ missing AS (
     SELECT *, day - (row_number() OVER (PARTITION BY currency ORDER BY day))::INT AS run FROM wanted
     WHERE NOT EXISTS (FROM ({PARSED_RESPONSES}) answer
                       WHERE failure IS NULL AND answer.currency = wanted.currency
-                          AND day BETWEEN start_date AND end_date))
+                          AND day BETWEEN start_date AND end_date AND day < fetched_at::DATE))
 SELECT currency, start_date, least(start_date + 364, last_day) AS end_date
 FROM (SELECT currency, max(day) AS last_day,
              unnest(generate_series(min(day), max(day), INTERVAL 365 DAY))::DATE AS start_date
@@ -72,3 +72,25 @@ refreshed AS (WITH currency_rate_data AS ({FETCHED_RATES}) SELECT DISTINCT * FRO
         FROM (SELECT stored.{column} AS a, refreshed.{column} AS b FROM stored JOIN refreshed USING (sales_fact_key))"""
     for column in FACT_SALES_COLUMNS
 )
+
+# Put before a statement, this makes it read the later extracts.
+LATER_STATE = "WITH product AS (FROM product_later), sales_order_header AS (FROM sales_order_header_later)"
+
+STAR_SCHEMA_TOTALS = f"WITH {MODEL_TABLES} " + union_all(
+    f"""SELECT 'main.{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count, count(*) AS fact_rows,
+               ifnull(sum(line_total), 0)::DECIMAL(28,4) AS revenue,
+               ifnull(sum(line_total_pln), 0)::DECIMAL(28,4) AS revenue_pln
+        FROM fact_sales WHERE {reached}"""
+    for table, reached in {
+        "fact_sales": "true",
+        "dim_product": "product_key IN (SELECT product_key FROM dim_product)",
+        "dim_salesperson": "salesperson_key IN (SELECT salesperson_key FROM dim_salesperson)",
+        "dim_territory": "territory_key IN (SELECT territory_key FROM dim_territory)",
+        "dim_date": "order_date_key IN (SELECT date_key FROM dim_date)",
+    }.items()
+)
+
+TOTALS_AFTER_EACH_BUILD = f"""
+SELECT 1 AS build_number, * FROM ({STAR_SCHEMA_TOTALS})
+UNION ALL ({LATER_STATE} SELECT 2, * FROM ({STAR_SCHEMA_TOTALS}))
+"""

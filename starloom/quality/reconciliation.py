@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.functions.money import TOTAL, or_zero, total
-from starloom.models.rates import daily_rates, published_rates, rates_of, with_rate
+from starloom.models.rates import published_rates, rates_of, with_rate
 from starloom.models.sales import is_shipped, priced_lines, shipped_orders, totals_per_order
 from starloom.models.sales_data import SalesData
 from starloom.operators.series import as_of_fill, as_of_join, date_spine
@@ -33,12 +33,13 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str, tolerance: De
 
 def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line by month and outcome: loaded, loaded without a rate, or dropped and why."""
-    raw = raw_tables(spark, data_dir)
+    sales = SalesData(spark, data_dir)
+    raw = sales.raw
     # Folding copies before the join counts different lines without a distinct aggregate.
     lines = priced_lines(raw["sales_order_detail"].groupBy(raw["sales_order_detail"].columns).count())
     headers = raw["sales_order_header"].select("sales_order_id", "status", F.to_date("order_date").alias("order_day"))
     matched = lookup(lines, headers, "sales_order_id", like=raw["sales_order_detail"])
-    rated = with_rate(matched, "order_day", daily_rates(raw["currency_rate_data"]))
+    rated = with_rate(matched, "order_day", sales.daily_rates)
     outcome = (
         F.when(F.isnull("status"), "no_header")
         .when(~is_shipped(), "not_shipped")
@@ -65,8 +66,8 @@ def stale_rate_periods(spark: SparkSession, data_dir: str, max_age_days: int = 4
 
     history = Window.partitionBy("currency").orderBy("rate_date")
     last_usable = F.max(F.when(F.isnotnull("rate"), F.col("rate_date"))).over(history)
-    published = published_rates(rates_of(sales.raw["currency_rate_data"])).withColumn("last_usable", last_usable)
-    in_force = as_of_fill(published, ["currency"], "rate_date")
+    published = published_rates(rates_of(sales.raw["currency_rate_data"], sales.pricing))
+    in_force = as_of_fill(published.withColumn("last_usable", last_usable), ["currency"], "rate_date")
     days = as_of_join(date_spine(sold, "date_day"), "date_day", in_force, "rate_date")
     bad_days = days.where(F.isnull("rate") | (F.datediff("date_day", "last_usable") > max_age_days))
     runs = bad_days.join(sold, "date_day", "left").groupBy("last_usable")

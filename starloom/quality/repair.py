@@ -59,7 +59,7 @@ def quarantine_fact(models: Tables, warehouse: Warehouse) -> DataFrame:
 
 def fact_sales_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set aside the fact rows that fail a check, and list their keys with the reasons."""
-    failing = quarantine_fact(open_models(spark, data_dir), warehouse or Warehouse.of_session(spark))
+    failing = quarantine_fact(open_models(spark, data_dir, keep_sales=True), warehouse or Warehouse.of_session(spark))
     return failing.groupBy("sales_fact_key", "sales_order_id", "reasons").agg(F.count("*").alias("row_count"))
 
 

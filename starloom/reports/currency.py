@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import is_weekend, month_start
 from starloom.functions.money import RATE, TOTAL, apply_rate, or_zero, ratio, total
-from starloom.models.rates import SALES_CURRENCY, published_rates, rate_changes, with_rate
+from starloom.models.rates import published_rates, rate_changes, rates_of, with_rate
 from starloom.models.sales import in_pln, line_measures, order_measures
 from starloom.models.sales_data import SalesData
 from starloom.operators.series import as_of_fill, span_of
@@ -42,7 +42,8 @@ def revenue_in_reporting_currencies(spark: SparkSession, data_dir: str) -> DataF
     sales = SalesData(spark, data_dir)
     days = materialize(sales.orders.groupBy("order_date").agg(*order_measures()))
     rates = _rates_in_force(sales.raw["currency_rate_data"], days).withColumnRenamed("date_day", "order_date")
-    base = rates.where(F.col("currency") == SALES_CURRENCY).select("order_date", F.col("rate").alias("base_rate"))
+    own_rates = _rates_in_force(rates_of(sales.raw["currency_rate_data"], sales.pricing), days)
+    base = own_rates.selectExpr("date_day AS order_date", "rate AS base_rate")
     paired = days.join(base, "order_date", "left").join(rates, "order_date")
     converts = (or_zero("base_rate") > 0) & (or_zero("rate") > 0)
     return paired.groupBy(month_start("order_date").alias("month_start"), "currency").agg(

@@ -135,16 +135,20 @@ def revenue_bridge_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A product with units sold in only one of the two quarters is new or lost. For the others, the change
     in units at the earlier mean price is the volume effect, and the rest is the price effect. The four
-    effects add up to the difference exactly. Only quarters that both lie in the sales range are compared.
+    effects add up to the difference exactly. Only quarters that both lie in the sales range are compared,
+    up to the day `compared_until`: an unfinished last quarter is held against the same days a year earlier.
     """
     sales = SalesData(spark, data_dir)
-    keys = ["product_id", "quarter_start"]
-    lines = sales.lines.withColumn("quarter_start", F.trunc("order_date", "quarter"))
-    sold = materialize(lines.groupBy(*keys).agg(*line_measures()).drop("line_count"))
-    year_later = sold.withColumn("quarter_start", F.add_months("quarter_start", 12))
-    span = span_of(sold, "quarter_start")
-    paired = sold.join(year_later.toDF(*keys, "earlier_units", "earlier_revenue"), keys, "full").fillna(0)
-    compared = paired.where(F.col("quarter_start").between(F.add_months(span["first"], 12), span["last"]))
+    sold = materialize(sales.lines.groupBy("product_id", "order_date").agg(*line_measures()).drop("line_count"))
+    year_later = sold.selectExpr(
+        "product_id", "add_months(order_date, 12) AS order_date", "units AS earlier_units", "revenue AS earlier_revenue"
+    )
+    span = span_of(sold, "order_date")
+    is_compared = F.col("order_date").between(F.add_months(F.trunc(span["first"], "quarter"), 12), span["last"])
+    figures = (or_zero(F.sum(name)).alias(name) for name in ("units", "earlier_units"))
+    amounts = (total(name).alias(name) for name in ("revenue", "earlier_revenue"))
+    quarter = F.trunc("order_date", "quarter").alias("quarter_start")
+    compared = stack([sold, year_later]).where(is_compared).groupBy("product_id", quarter).agg(*figures, *amounts)
 
     sells, sold_before, change = F.col("units") > 0, F.col("earlier_units") > 0, F.expr("revenue - earlier_revenue")
     extra = to_units("earlier_revenue", "decimal(28,0)") * F.expr("units - earlier_units")
@@ -157,7 +161,7 @@ def revenue_bridge_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         total(volume).alias("volume_effect"),
         total(F.when(sells == sold_before, change - or_zero(volume))).alias("price_effect"),
         total("revenue").alias("revenue"),
-    )
+    ).withColumn("compared_until", F.least(F.last_day(F.add_months("quarter_start", 2)), span["last"]))
 
 
 def daily_sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +196,7 @@ def weekly_sales_by_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the fact with its four dimensions as one flat table. A key without a dimension row gives nulls."""
-    models = open_models(spark, data_dir)
+    models = open_models(spark, data_dir, keep_sales=True)
     dimensions = [
         models["dim_date"].select(F.col("date_key").alias("order_date_key"), "full_date", "quarter_label"),
         models["dim_product"].select("product_key", "product_name", "category_name", "discrete_price"),

@@ -77,14 +77,16 @@ compared AS (
     SELECT product_id, (started + to_years(years))::DATE AS quarter_start,
            sum((1 - years) * ifnull(order_qty, 0)) AS units, sum(years * ifnull(order_qty, 0)) AS old_units,
            sum(if(years = 0, amount, 0)) AS earned, sum(if(years = 1, amount, 0)) AS old_earned
-    FROM sold, (VALUES (0), (1)) shifts(years) GROUP BY 1, 2)
+    FROM sold, (VALUES (0), (1)) shifts(years)
+    WHERE order_day + to_years(years) <= (SELECT max(order_day) FROM sold) GROUP BY 1, 2)
 SELECT ifnull(category, 'N/A') AS category_name, quarter_start, sum(old_earned)::DECIMAL(28,4) AS previous_year_revenue,
        sum(if(units > 0 AND old_units <= 0, earned - old_earned, 0))::DECIMAL(28,4) AS new_products,
        sum(if(units <= 0 AND old_units > 0, earned - old_earned, 0))::DECIMAL(28,4) AS lost_products,
        (sum(if(least(units, old_units) > 0, (old_earned * 10000)::HUGEINT * (units - old_units) // old_units, 0))
            ::DECIMAL(28,0) * 0.0001)::DECIMAL(28,4) AS volume_effect,
        (sum(earned - old_earned) - new_products - lost_products - volume_effect)::DECIMAL(28,4) AS price_effect,
-       sum(earned)::DECIMAL(28,4) AS revenue
+       sum(earned)::DECIMAL(28,4) AS revenue,
+       least((quarter_start + INTERVAL 3 MONTH)::DATE - 1, (SELECT max(order_day) FROM sold)) AS compared_until
 FROM compared LEFT JOIN ({PRODUCT_HIERARCHY}) USING (product_id)
 WHERE quarter_start BETWEEN (SELECT min(started) + INTERVAL 1 YEAR FROM sold) AND (SELECT max(started) FROM sold)
 GROUP BY 1, 2

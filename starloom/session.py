@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark would search each path pattern of a view for the log of a file stream, and warn that there is none.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     "spark.ui.enabled": "false",
 }
 

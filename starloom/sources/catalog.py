@@ -111,6 +111,10 @@ RAW_COLUMNS = {
     },
 }
 
+# Two tables may also exist as a later full extract, with the same columns.
+LATER_EXTRACTS = {"product": "product_later", "sales_order_header": "sales_order_header_later"}
+RAW_COLUMNS |= {later: RAW_COLUMNS[name] for name, later in LATER_EXTRACTS.items()}
+
 # Reserved words that a source may use as column names, and the declared columns they stand for.
 RESERVED_NAMES = {"group": "group_name", "date": "rate_date"}
 
@@ -181,6 +185,11 @@ def raw_tables(spark: SparkSession, data_dir: str, verify_files: bool = False) -
     return LazyTables(open_table)
 
 
+def later_state(raw: Tables) -> Tables:
+    """The raw tables, with the later extract in the place of each table that has one."""
+    return LazyTables(lambda name: raw[LATER_EXTRACTS.get(name, name)])
+
+
 def _as_declared(name: str, rows: DataFrame) -> DataFrame:
     verify_columns(name, rows)
     return conform(rows.withColumnsRenamed(RESERVED_NAMES), RAW_COLUMNS[name])

@@ -1,5 +1,5 @@
 """Keeping tables current from streams of raw rows.
 
 No job uses a watermark, because no row may be dropped for being late. Whatever would then grow
-with the data is looked up in stored, partitioned tables instead of being held in the state store.
+with the orders is looked up in stored, partitioned tables instead of being held in the state store.
 """

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.money import AMOUNT
-from starloom.models.rates import daily_rates
+from starloom.models.rates import Pricing, daily_rates
 from starloom.models.sales import (
     CANCELLED,
     FACT_SALES_COLUMNS,
+    ORDER_MONTH,
     REJECTED,
     SHIPPED,
     clean_sales,
@@ -16,12 +17,12 @@ from starloom.models.sales import (
     priced_lines,
     sales_fact,
 )
-from starloom.operators.merge import insert_missing, within_range_of
+from starloom.operators.merge import insert_missing, near_keys_of
 from starloom.operators.shape import conform, stack
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import RAW_COLUMNS
-from starloom.streaming.runtime import Batch, start_stream
+from starloom.streaming.runtime import Batch, compact_if_due, start_stream
 from starloom.warehouse import Table, id_ranges
 
 LINE_COLUMNS = RAW_COLUMNS["sales_order_detail"]
@@ -55,15 +56,21 @@ def land_distinct_lines(lines: DataFrame, target: Table, every: str | None = Non
 
 
 def append_sales_fact(
-    lines: DataFrame, headers: DataFrame, rates: DataFrame, target: Table, every: str | None = None
+    lines: DataFrame,
+    headers: DataFrame,
+    rates: DataFrame,
+    target: Table,
+    every: str | None = None,
+    pricing: Pricing | None = None,
 ) -> StreamingQuery:
     """Append arriving lines to a sales fact. Headers and rates are static; a line takes its order day's rate."""
-    target.create_if_missing(FACT_SALES_COLUMNS)
-    daily = materialize(daily_rates(rates))
+    target.create_if_missing(FACT_SALES_COLUMNS, ORDER_MONTH)
+    pricing = Pricing.of(target, pricing)
+    daily = materialize(daily_rates(rates, pricing))
 
     def apply(batch: Batch) -> None:
-        sales = clean_sales(within_range_of(headers, batch.rows, "sales_order_id"), batch.rows)
-        target.append(sales_fact(sales, daily), batch.progress)
+        sales = clean_sales(near_keys_of(headers, batch.rows, "sales_order_id"), batch.rows)
+        target.append(target.gathered(sales_fact(sales, daily)), batch.progress | pricing.progress)
 
     return start_stream(lines, target, apply, every)
 
@@ -75,31 +82,41 @@ def match_lines_with_orders(
 
     A stream-stream join without a time limit would keep every line in its state for good. Here two
     tables beside the target hold the orders that are closed and the lines that still wait for
-    theirs. A line stops waiting when its order is shipped, rejected or cancelled, which happens once.
+    theirs. An order closes when it is first shipped, rejected or cancelled. A batch only appends to
+    them: a line that has stopped waiting can never match again, and goes at the next compaction.
     """
+    order = "sales_order_id"
     closed, waiting = target.companion("closed_orders"), target.companion("waiting_lines")
-    closed.create_if_missing(CLOSED_ORDER_COLUMNS, id_ranges("sales_order_id"))
-    waiting.create_if_missing(LINE_COLUMNS, id_ranges("sales_order_id"))
-    target.create_if_missing(MATCHED_LINE_COLUMNS)
+    closed.create_if_missing(CLOSED_ORDER_COLUMNS | {"closed_in_batch": "bigint"}, id_ranges(order))
+    waiting.create_if_missing(LINE_COLUMNS, id_ranges(order))
+    target.create_if_missing(MATCHED_LINE_COLUMNS, "year(order_day) * 100 + month(order_day)")
 
     closing = headers.where(F.col("status").isin(SHIPPED, REJECTED, CANCELLED))
     closing = closing.withColumnsRenamed({"order_date": "order_day", "modified_date": "closed_at"})
     arrivals = stack([lines, conform(closing, CLOSED_ORDER_COLUMNS)])
 
+    def near(table: Table, rows: DataFrame) -> DataFrame:
+        return near_keys_of(table.read(table.partitions_of(rows)), rows, order)
+
+    def still_waiting(stored: DataFrame) -> DataFrame:
+        return lookup(stored, near(closed, stored), order, "left_anti")
+
     def apply(batch: Batch) -> None:
-        is_header = F.isnotnull("status")
+        new_lines = batch.rows.where(F.isnull("status")).select(*LINE_COLUMNS)
+        new_headers = batch.rows.where(F.isnotnull("status")).select(*CLOSED_ORDER_COLUMNS)
         if batch.is_new_to(closed):
-            closed.append(batch.rows.where(is_header).select(*CLOSED_ORDER_COLUMNS), batch.progress)
-        # A match needs a line or a header of this batch, so other ranges of orders are left alone.
-        ranges = closed.partitions_of(batch.rows)
-        orders = within_range_of(closed.read(ranges), batch.rows, "sales_order_id")
-        pending = waiting.read(ranges).unionByName(batch.rows.where(~is_header).select(*LINE_COLUMNS))
-        paired = lookup(pending, orders, "sales_order_id")
+            numbered = new_headers.withColumn("closed_in_batch", F.lit(batch.number).cast("bigint"))
+            insert_missing(closed, numbered, order, batch.progress)
+            compact_if_due(closed)
+        orders = near(closed, batch.rows)
         if batch.is_new_to(target):
-            matched = priced_lines(paired.where(is_shipped()))
-            complete = matched.withColumn("complete_at", F.greatest("modified_date", "closed_at"))
-            target.append(conform(complete, MATCHED_LINE_COLUMNS), batch.progress)
-        # Written last: until then, a batch that is delivered again finds the same lines waiting.
-        waiting.replace_partitions(paired.where(F.isnull("status")).select(*LINE_COLUMNS), ranges, batch.progress)
-
-    return start_stream(arrivals, waiting, apply, every)
+            just_closed = orders.where(F.col("closed_in_batch") == batch.number)
+            released = lookup(near(waiting, new_headers), just_closed, order, "inner")
+            matched = stack([lookup(new_lines, orders, order, "inner"), released]).where(is_shipped())
+            complete = priced_lines(matched).withColumn("complete_at", F.greatest("modified_date", "closed_at"))
+            target.append(target.gathered(conform(complete, MATCHED_LINE_COLUMNS)), batch.progress)
+            compact_if_due(target)
+        # Written last, because it is the table that tells whether the batch has been applied.
+        waiting.append(lookup(new_lines, orders, order, "left_anti"), batch.progress)
+
+    return start_stream(arrivals, waiting, apply, every, fold=still_waiting)

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.sources.catalog import RAW_COLUMNS
 from starloom.warehouse import Table, ddl
 
+# A partition is rewritten as one folder once appends have left it with more than this.
+MAX_FOLDERS = 32
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -33,12 +36,17 @@ class Batch:
         return table.progress().get("batch", -1) < self.number
 
 
+def compact_if_due(table: Table, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    table.compact(MAX_FOLDERS, fold)
+
+
 def start_stream(
     stream: DataFrame,
     target: Table,
     apply: Callable[[Batch], None],
     every: str | None = None,
     state_partitions: int | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call `apply` for each batch that `target` has not taken yet.
 
@@ -46,11 +54,13 @@ def start_stream(
     tells whether it had been applied. The checkpoint lies in the table's folder, since neither is
     of use without the other. The stream ends when it has caught up, unless `every` gives an
     interval such as '1 minute'. `state_partitions` sizes the state of an aggregating stream.
+    Partitions of `target` that outgrow `MAX_FOLDERS` are compacted, through `fold` if it is given.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
         if (batch := Batch(rows, number)).is_new_to(target):
             apply(batch)
+            compact_if_due(target, fold)
         else:
             # A stream's state only advances if the batch is computed.
             rows.write.format("noop").mode("overwrite").save()

@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.money import PUBLISHED_RATE, total
-from starloom.models.products import RATING_SUMMARY_COLUMNS, SCORES, rating_means, rating_totals
+from starloom.models.products import RATING_SUMMARY_COLUMNS, summarize_ratings
 from starloom.models.rates import rate_changes
 from starloom.models.sales import shipped_orders
-from starloom.operators.merge import accumulate, upsert, within_range_of
+from starloom.operators.merge import accumulate, near_keys_of, upsert
+from starloom.operators.ranking import latest_per_key
 from starloom.operators.shape import stack
 from starloom.operators.skew import lookup
 from starloom.streaming.runtime import Batch, start_stream
 from starloom.warehouse import Table, id_ranges
 
-RATING_TOTALS = {
-    "review_count": "bigint",
-    **{f"{score}_sum": "decimal(28,6)" for score in SCORES},
-    **{f"{score}_count": "bigint" for score in SCORES},
-}
 CURRENT_RATE_COLUMNS = {
     "currency": "string",
     "rate_date": "date",
@@ -60,17 +56,23 @@ def track_daily_territory_sales(
 
 
 def track_ratings(reviews: DataFrame, target: Table, every: str | None = None) -> StreamingQuery:
-    """Keep each product's mean scores and review count. The table also holds the exact sums behind the means."""
-    target.create_if_missing(RATING_SUMMARY_COLUMNS | RATING_TOTALS, id_ranges("product_id", width=1 << 20))
+    """Keep each product's mean scores and review count. Read the table through `current_ratings`.
 
-    def combined(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in RATING_TOTALS.items())
-        return rating_means(rows.groupBy("product_id").agg(*sums))
+    The exact sums behind the means are one row per product in Spark's state store. Reviews reach all
+    over the catalogue, so a batch appends the new version of each product that it changed and rewrites
+    no other. Outdated versions go at the next compaction.
+    """
+    target.create_if_missing(RATING_SUMMARY_COLUMNS, id_ranges("product_id", width=1 << 20))
 
     def apply(batch: Batch) -> None:
-        accumulate(target, rating_totals(batch.rows), combined, batch.progress)
+        target.append(target.gathered(batch.rows), batch.progress)
+
+    return start_stream(summarize_ratings(reviews), target, apply, every, fold=current_ratings)
+
 
-    return start_stream(reviews, target, apply, every)
+def current_ratings(versions: DataFrame) -> DataFrame:
+    """The latest version of each product in a table of `track_ratings`, which is the one with the most reviews."""
+    return latest_per_key(versions, ["product_id"], ["review_count"])
 
 
 def track_current_rates(rates: DataFrame, target: Table, every: str | None = None) -> StreamingQuery:
@@ -106,7 +108,7 @@ def monitor_line_quality(
         return rows.groupBy("modified_day").agg(*(F.sum(name).alias(name) for name in counts))
 
     def apply(batch: Batch) -> None:
-        orders = within_range_of(known_orders, batch.rows, "sales_order_id")
+        orders = near_keys_of(known_orders, batch.rows, "sales_order_id")
         checked = lookup(lookup(batch.rows, orders, "sales_order_id"), known_products, "product_id", like=batch.rows)
         days = checked.groupBy(F.to_date("modified_date").alias("modified_day"))
         found = (F.count_if(applies).alias(fault) for fault, applies in faults.items())

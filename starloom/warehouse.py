@@ -10,7 +10,7 @@ one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 WAREHOUSE_SETTING = "spark.starloom.warehouse"
 # Holds the rows whose partition expression is null, and all rows of a table that has none.
 DEFAULT_PARTITION = "0"
+PARTITION_COLUMN = "table_partition"
 _VERSIONS = "_versions"
-_PARTITION = "table_partition"
 
 
 class MissingTableError(LookupError):
@@ -60,7 +60,8 @@ def _partition_key(expression: str) -> Column:
 
 
 def _by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
-    return rows.withColumn(_PARTITION, _partition_key(partition_by)).hint("rebalance", _PARTITION).drop(_PARTITION)
+    keyed = rows.withColumn(PARTITION_COLUMN, _partition_key(partition_by))
+    return keyed.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
 
 class Table:
@@ -101,25 +102,35 @@ class Table:
             for folder in folders
         ]
 
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but a partitioned table also has the column `table_partition`, by which Spark prunes."""
+        paths = [f"{self.location}/{folder}" for folder in self.folders(partitions)]
+        columns = self.columns() | ({PARTITION_COLUMN: "bigint"} if self._current().partition_by else {})
+        return self.spark.read.schema(ddl(columns)).options(**self._read_options()).parquet(*paths)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not change the result."""
-        paths = [f"{self.location}/{folder}" for folder in self.folders(partitions)]
-        return self.spark.read.schema(ddl(self.columns())).parquet(*paths)
+        return self.scan(partitions).drop(PARTITION_COLUMN)
 
-    def as_sql(self) -> str:
-        """A Spark SQL query for the current rows."""
+    def register(self) -> None:
+        """Give `scan` the table's name in Spark's catalog. Every later write moves that view on in one step."""
         folders = self.folders()
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.columns().items())
-            return f"SELECT {', '.join(nulls)} WHERE FALSE"
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        return f"SELECT * FROM parquet.`{self.location}/{pattern}`"
+        if folders:
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            options = ", ".join(f"{name!r} = {value!r}" for name, value in self._read_options().items())
+            query = f"SELECT * FROM parquet.`{self.location}/{pattern}` WITH ({options})"
+        else:
+            nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.scan().dtypes)
+            query = f"SELECT {', '.join(nulls)} WHERE FALSE"
+        namespace, name = self.name.split(".")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` COMMENT {self.location!r} AS {query}")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in: as many as there are months or id ranges, at most."""
         expression = self._current().partition_by
         if expression is None:
-            return {DEFAULT_PARTITION}
+            return set() if rows.isEmpty() else {DEFAULT_PARTITION}
         return {str(key) for (key,) in rows.select(_partition_key(expression)).distinct().collect()}
 
     def gathered(self, rows: DataFrame) -> DataFrame:
@@ -160,11 +171,12 @@ class Table:
         progress = {**earlier.progress, **(progress or {})}
         self._publish(_Version(earlier.number + 1, earlier.columns, earlier.partition_by, folders, progress))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        scattered = {key for key, folders in self._current().folders.items() if len(folders) > 1}
+    def compact(self, allowed_folders: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the partitions that appends have spread over more folders. `fold` may drop rows that are obsolete."""
+        scattered = {key for key, folders in self._current().folders.items() if len(folders) > allowed_folders}
         if scattered:
-            self.replace_partitions(self.gathered(self.read(scattered)), scattered)
+            rows = self.read(scattered)
+            self.replace_partitions(self.gathered(fold(rows) if fold else rows), scattered)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, which no current row lies in."""
@@ -178,18 +190,26 @@ class Table:
                 superseded.append(write)
         return [f"{self.location}/{folder}" for folder in superseded]
 
+    def _read_options(self) -> dict[str, str]:
+        # Partitions lie below the folders of different writes, which Spark would take for different tables.
+        return {"basePath": self.location, "ignoreInvalidPartitionPaths": "true"}
+
+    def _is_registered(self) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(self.name) and catalog.getTable(self.name).description == self.location
+
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"rows-{uuid.uuid4().hex}"
         if partition_by is None:
             rows.write.parquet(f"{self.location}/{folder}")
             return {DEFAULT_PARTITION: folder}
-        keyed = rows.withColumn(_PARTITION, _partition_key(partition_by))
-        keyed.write.partitionBy(_PARTITION).parquet(f"{self.location}/{folder}")
+        keyed = rows.withColumn(PARTITION_COLUMN, _partition_key(partition_by))
+        keyed.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.location}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, write: str) -> dict[str, str]:
-        names = self._folder.names(f"{write}/{_PARTITION}=*")
-        return {name.removeprefix(f"{_PARTITION}="): f"{write}/{name}" for name in names}
+        names = self._folder.names(f"{write}/{PARTITION_COLUMN}=*")
+        return {name.removeprefix(f"{PARTITION_COLUMN}="): f"{write}/{name}" for name in names}
 
     def _latest(self) -> _Version | None:
         # A stream adds a version with every batch, so they are listed only if another job has added one.
@@ -207,6 +227,8 @@ class Table:
     def _publish(self, version: _Version) -> None:
         self._folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
         self._last_seen = version
+        if self._is_registered():
+            self.register()
         log.info("%s is now at version %d", self.name, version.number)
 
 
@@ -243,15 +265,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, progress: Mapping | None = None
+    ) -> DataFrame:
         """Replace a table and return it as written."""
         table = self.table(name)
-        table.replace(rows, partition_by)
+        table.replace(rows, partition_by, progress)
         return table.read()
 
     def register_views(self) -> None:
-        """Put the current version of every table into Spark's catalog, for SQL and reporting tools."""
+        """Put every table into Spark's catalog, for SQL and reporting tools."""
         for table in self.tables():
-            namespace, name = table.name.split(".")
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {table.as_sql()}")
+            table.register()

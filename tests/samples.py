@@ -259,3 +259,19 @@ AWKWARD = {
         response(12, rates_body(("2013-03-07", 1.5)), http_status=500),
     ],
 }
+
+_LATER_ORDERS = {
+    1: {"order_date": "2013-03-01"},
+    2: {"tax_amt": None, "sales_person_id": None},
+    3: {"online_order_flag": 1, "tax_amt": 0, "customer_id": 9},
+    4: {"status": 6},
+    6: {"order_date": "2014-01-05"},
+    7: {"sales_order_number": "so-7"},
+    9: {"territory_id": None},
+    10: {"status": 5},
+}
+AWKWARD["sales_order_header_later"] = [
+    *(row | _LATER_ORDERS.get(row["sales_order_id"], {}) for row in AWKWARD["sales_order_header"][:-1]),
+    order(404, "2014-10-01"),
+]
+AWKWARD["product_later"] = [product(1, name="Padded", color=""), *AWKWARD["product"][2:], product(404)]

@@ -14,7 +14,7 @@ from starloom.plans.refresh import fact_sales_refresh_preview, full_refresh
 from starloom.sources.catalog import CatalogError, raw_tables
 from starloom.warehouse import MissingTableError
 from tests.samples import CLEAN, write_sources, write_tables
-from tests.support import assert_matches_sql, assert_rows, by_key
+from tests.support import assert_matches_sql, assert_rows, by_key, physical_plan
 
 
 def test_the_build_writes_every_model_as_its_sql_states(spark, data_dir, warehouse):
@@ -54,8 +54,9 @@ def test_a_failed_model_skips_its_dependants_and_a_rerun_completes_the_build(spa
     unbuilt = {name: status for name, status in failure.value.statuses.items() if status != "PASS"}
     assert unbuilt == {"stg_date": "ERROR", "stg_exchange_rate": "SKIP", "dim_date": "SKIP", "fact_sales": "SKIP"}
     assert_matches_sql(warehouse.read("staging.stg_date"), clean_dir, model_sql.STG_DATE)
-    assert_matches_sql(warehouse.read("main.fact_sales"), clean_dir, model_sql.FACT_SALES)
-    assert_matches_sql(warehouse.read("main.dim_product"), awkward_dir, model_sql.DIM_PRODUCT)
+    for read in (warehouse.read, spark.table):
+        assert_matches_sql(read("main.fact_sales"), clean_dir, model_sql.FACT_SALES)
+        assert_matches_sql(read("main.dim_product"), awkward_dir, model_sql.DIM_PRODUCT)
 
     build_models(warehouse, raw_tables(spark, awkward_dir), {name: models[name] for name in unbuilt})
     assert_matches_sql(warehouse.read("main.fact_sales"), awkward_dir, model_sql.FACT_SALES)
@@ -68,6 +69,16 @@ def test_the_fact_can_be_stored_by_month(spark, warehouse, awkward_dir):
     assert_rows(fact.read(["201401"]).select("order_date_key"), [(20140104,), (20140105,)])
 
 
+def test_spark_prunes_the_months_of_a_named_fact_that_several_writes_made(spark, warehouse, awkward_dir):
+    build_warehouse(spark, awkward_dir, warehouse, replace(AT_CLOSING, partition_fact=True))
+    fact = warehouse.table("main.fact_sales")
+    fact.append(fact.read(["201401"]))
+    for rows in (fact.scan(), spark.table("main.fact_sales")):
+        january = rows.where("table_partition = 201401").select("order_date_key")
+        assert re.search(r"PartitionFilters: \[.*table_partition#\w+ = 201401", physical_plan(january))
+        assert_rows(january, [(20140104,), (20140105,)] * 2)
+
+
 def test_the_preview_counts_what_a_refresh_would_change(spark, data_dir):
     assert_matches_sql(fact_sales_refresh_preview(spark, data_dir), data_dir, sql.FACT_SALES_REFRESH_CHANGES)
 
@@ -88,3 +99,5 @@ def test_a_full_refresh_of_clean_sources_passes_every_check(spark, warehouse, tm
     assert summary["fact_sales"] == ("fact_sales", 3, 15, 0, 0, 40, 30 * 2 + 10 * 5)
     assert summary["dim_date"] == ("dim_date", 4, 12, 0, 0, None, None)
     assert_rows(full_refresh(warehouse, sources, AT_CLOSING), summary.values())
+    warehouse.replace("extract.rate_response", sources.rate_responses)
+    assert fact_sales_refresh_preview(spark, warehouse.root).where("unchanged != 3").isEmpty()

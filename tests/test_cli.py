@@ -8,7 +8,9 @@ import pytest
 import starloom
 from starloom import cli
 from starloom.jobs import REPORTS
-from tests.samples import CLEAN, arrow_table, product, rates_body, write_sources, write_tables
+from starloom.sources.catalog import raw_tables
+from starloom.warehouse import Warehouse
+from tests.samples import CLEAN, arrow_table, order, product, rate, rates_body, raw_frame, write_sources, write_tables
 from tests.support import assert_rows
 
 
@@ -99,6 +101,32 @@ def test_registered_views_are_visible_to_other_sessions(spark, run, warehouse):
     warehouse.replace("reports.numbers", spark.range(2))
     assert run("register") == 0
     assert_rows(spark.table("reports.numbers"), [(0,), (1,)])
+    warehouse.replace("reports.numbers", spark.range(1))
+    Warehouse(spark, f"{warehouse.root}-other").replace("reports.numbers", spark.range(5))
+    assert_rows(spark.table("reports.numbers"), [(0,)])
+
+
+def test_the_currency_of_the_build_holds_for_every_later_job(spark, run, warehouse, tmp_path):
+    tables = CLEAN | {"currency_rate_data": [rate("2013-01-01", 3), rate("2013-01-01", 5, "gbp")]}
+    raw = raw_tables(spark, write_tables(tmp_path / "raw", **tables))
+    for name in tables:
+        warehouse.replace(f"extract.{name}", raw[name])
+    raw["sales_order_detail"].write.parquet(str(tmp_path / "inbox" / "sales_order_detail"))
+    assert run("build", "--currency", "GBP", "--ignore-case") == 0
+    built = warehouse.table("main.fact_sales").folders()
+    assert run("restate", "--table", "main.fact_sales") == 0
+    assert warehouse.table("main.fact_sales").folders() == built
+
+    moved = [order(1, "2013-05-01"), order(2, "2013-03-04")]
+    warehouse.replace("extract.sales_order_header", raw_frame(spark, "sales_order_header", moved))
+    assert run("correct") == run("merge", "fact") == run("stream", "fact_sales", "--inbox", tmp_path / "inbox") == 0
+    for name in ("main.fact_sales", "main.fact_sales_incremental", "live.fact_sales"):
+        stored = warehouse.read(name).select("order_date_key", "line_total_pln")
+        assert_rows(stored, [(20130501, 50), (20130501, 100), (20130304, 50)])
+    assert run("report", "sales_calendar_rollup", "--save-as", "reports.rollup") == 0
+    assert_rows(warehouse.read("reports.rollup").where("grain = 'total'").select("revenue_pln"), [(200,)])
+    with pytest.raises(ValueError, match="was written with"):
+        run("merge", "fact", "--currency", "USD")
 
 
 def test_a_run_removes_its_own_intermediate_results_and_nothing_else(clean_dir, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import extract, sql
 from starloom.sources import rate_requests
-from starloom.sources.catalog import RAW_COLUMNS, CatalogError, raw_tables
+from starloom.sources.catalog import LATER_EXTRACTS, RAW_COLUMNS, CatalogError, raw_tables
 from starloom.sources.database import (
     OPERATIONAL_TABLES,
     JdbcDatabase,
@@ -173,7 +173,7 @@ def test_a_strict_rate_load_reports_failures_and_stops_before_writing(spark, war
 def test_a_full_extraction_lands_eleven_tables(spark, warehouse, tmp_path):
     report = extract.extract_sources(warehouse, write_sources(spark, tmp_path, CLEAN))
     kinds = {"product_rating": "csv", "currency_rate_data": "rates"}
-    landed = RAW_COLUMNS.keys() - {"rate_response"}
+    landed = RAW_COLUMNS.keys() - {"rate_response", *LATER_EXTRACTS.values()}
     assert_rows(report, [(t, kinds.get(t, "database"), len(RAW_COLUMNS[t]), len(CLEAN[t])) for t in landed])
 
 
@@ -195,6 +195,12 @@ def test_windows_cover_a_period_to_its_last_day(spark):
     assert_rows(windows, expected)
 
 
+def test_an_answer_does_not_cover_the_days_from_its_fetch_on(spark):
+    wanted = frame(spark, PERIODS, [("USD", "2013-01-01", "2013-12-31")])
+    early = raw_frame(spark, "rate_response", [response(1, '{"rates": []}', fetched_at="2013-01-03 08:00")])
+    assert_rows(rate_requests.windows_to_fetch(wanted, early), [("USD", date(2013, 1, 3), date(2013, 12, 31))])
+
+
 def test_only_failed_windows_are_fetched_again(spark, warehouse):
     def service(failing_year: str):
         """A made-up rate service that publishes one rate on the first day of each window."""

@@ -14,7 +14,11 @@ STATEMENTS = {
     summary.monthly_product_sales_upsert: sql.MONTHLY_PRODUCT_SALES,
     rates.rate_history_upsert: sql.MERGED_RATE_HISTORY,
 }
-SALES_JOBS = [fact.fact_sales_incremental_merge, summary.monthly_product_sales_upsert]
+WRITERS = {
+    fact.INCREMENTAL_FACT_TABLE: fact.fact_sales_incremental_merge,
+    summary.MONTHLY_SALES_TABLE: summary.monthly_product_sales_upsert,
+    f"{summary.MONTHLY_SALES_TABLE}_journal": summary.monthly_product_sales_upsert,
+}
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
@@ -22,24 +26,25 @@ def test_merged_table_matches_a_rebuild(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
 
-@pytest.mark.parametrize("job", SALES_JOBS, ids=lambda job: job.__name__)
-def test_a_stopped_run_resumes_and_a_repeated_run_changes_nothing(spark, warehouse, awkward_dir, monkeypatch, job):
-    publish = Table._publish
+@pytest.mark.parametrize("stopped_table", WRITERS)
+def test_a_stopped_run_resumes_and_a_repeat_changes_nothing(spark, warehouse, awkward_dir, monkeypatch, stopped_table):
+    publish, job = Table._publish, WRITERS[stopped_table]
 
     def stop_in_second_run(table, version):
-        if version.progress.get("run") == 2:
+        if version.progress.get("run") == 2 and table.name == stopped_table:
             raise InterruptedError
         publish(table, version)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_publish", stop_in_second_run)
         job(spark, awkward_dir, warehouse)
-    (table,) = warehouse.tables()
-    assert table.progress() == {"run": 1, "loaded_until": "2014-01-01T00:00:00"}
+    table = warehouse.tables()[0]
+    marks = {"sales_order_header": "2013-12-30T23:59:00.000001", "sales_order_detail": "2013-05-05T12:00:00.000001"}
+    assert (table.progress()["run"], table.progress()["loaded_until"]) == (1, marks)
 
     assert_matches_sql(job(spark, awkward_dir, warehouse), awkward_dir, STATEMENTS[job])
     folders = table.folders()
-    job(spark, awkward_dir, warehouse)
+    assert_matches_sql(job(spark, awkward_dir, warehouse), awkward_dir, STATEMENTS[job])
     assert table.folders() == folders
 
 
@@ -81,29 +86,35 @@ def test_many_small_loads_add_up_to_a_rebuild(spark, warehouse, awkward_dir):
     assert_matches_sql(table.read().drop(*summary.RUNS), awkward_dir, rebuilt)
 
 
-def test_recounting_corrects_the_summary_for_orders_that_changed_after_shipping(spark, warehouse, tmp_path):
-    table, later = warehouse.table("reports.monthly"), {"modified_date": "2013-09-01"}
-    orders = [order(n, f"2013-0{n}-15") for n in (1, 2, 3, 4)]
-    lines = [line(n, n) for n in (1, 2, 3, 4, 4)]
-
-    def source(name: str):
-        return raw_tables(spark, write_tables(tmp_path / name, sales_order_header=orders, sales_order_detail=lines))
-
-    def lines_per_month():
-        return table.read().selectExpr("month(month_start)", "line_count")
+def test_orders_that_change_after_shipping_are_never_counted_twice(spark, warehouse, tmp_path):
+    later = {"modified_date": "2014-09-01"}
+    orders = [order(n, f"2013-0{n}-15") for n in (1, 2, 3, 4, 6)]
+    lines = [line(n, n) for n in (1, 2, 3, 4, 4, 6)]
 
-    summary.upsert_monthly_sales(table, source("before"))
-    january = table.folders(["201301"])
-    orders[1:] = [order(2, "2013-02-15", status=6, **later), order(3, "2013-05-20", **later), orders[3] | later]
-    lines.append(line(5, 3, modified="2013-11-01"))
-    raw = source("after")
-    summary.upsert_monthly_sales(table, raw, datetime(2013, 10, 1))
-    summary.recount_monthly_sales(table, raw, date(2013, 2, 20))
-    assert_rows(lines_per_month(), [(1, 1), (4, 2), (5, 1)])
-    assert table.folders(["201301"]) == january
-
-    summary.upsert_monthly_sales(table, raw)
-    assert_rows(lines_per_month(), [(1, 1), (4, 2), (5, 2)])
+    def upsert(name: str):
+        folder = write_tables(tmp_path / name, sales_order_header=orders, sales_order_detail=lines)
+        merged = summary.monthly_product_sales_upsert(spark, folder, warehouse)
+        return merged.selectExpr("month(month_start)", "line_count", "revenue", "merge_action")
+
+    assert_rows(upsert("before").select("merge_action"), [("kept",)] * 5)
+    table = warehouse.table(summary.MONTHLY_SALES_TABLE)
+    unchanged = table.folders(["201301", "201304"])
+    orders[1:4] = [order(2, "2013-02-15", status=6, **later), order(3, "2013-05-20", **later), orders[3] | later]
+    lines[-1] = line(6, 6, quantity=3, modified="2014-09-01")
+    assert_rows(upsert("after"), [(1, 1, 10, "kept"), (4, 2, 20, "kept"), (5, 1, 10, "inserted"), (6, 1, 30, "updated")])
+    assert table.folders(["201301", "201304"]) == unchanged
+
+
+def test_lines_that_land_behind_the_newest_header_or_line_are_loaded(spark, warehouse, tmp_path):
+    merged, monthly = warehouse.table("main.fact"), warehouse.table("reports.monthly")
+    lines = [line(1, 1, modified="2013-01-01"), line(2, 1, modified="2013-02-01 12:00"), line(3, 1, modified="2013-02-01")]
+    for count in (1, 2, 3):
+        tables = {"sales_order_header": [order(1, "2013-03-01")], "sales_order_detail": lines[:count]}
+        raw = raw_tables(spark, write_tables(tmp_path / str(count), **tables))
+        fact.merge_sales_fact(merged, raw)
+        summary.upsert_monthly_sales(monthly, raw)
+    assert_rows(merged.read().select("sales_fact_key", "loaded_in_run"), [(1, 1), (2, 2), (3, 3)])
+    assert_rows(monthly.read().select("line_count", "revenue"), [(3, 30)])
 
 
 def test_snapshots_keep_a_version_per_change_and_leave_ended_ones_alone(spark, warehouse):

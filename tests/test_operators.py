@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, day_of_key
 from starloom.functions.money import apply_rate, line_amount
-from starloom.operators import ranking, series
+from starloom.operators import merge, ranking, series
 from starloom.operators.components import connected_components
 from starloom.operators.diff import compare_tables
 from starloom.operators.itemsets import frequent_pairs, frequent_sets
@@ -171,3 +171,19 @@ def test_trimming_matches_exact_arithmetic(spark, values_per_row):
     prices = [(name, value) for name, values in groups.items() for value in values]
     rows = frame(spark, "name string, price decimal(19,4)", prices)
     assert_rows(trimmed_values(rows, ["name"], "price", values_per_row=values_per_row), expected)
+
+
+@pytest.mark.parametrize("values_per_row", [1, 1_000])
+def test_shifting_all_prices_leaves_the_outliers_the_same(spark, values_per_row):
+    shifts = [100, 10**12, 10**14, -(10**14)]
+    prices = [(shift, shift + (number == 20)) for shift in shifts for number in range(21)]
+    trimmed = trimmed_values(frame(spark, "shift bigint, price decimal(19,4)", prices), ["shift"], "price", 3, values_per_row)
+    assert_rows(trimmed, [(shift, shift + 1, 1) for shift in shifts])
+
+
+def test_key_ranges_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_KEY_RANGES", 3)
+    strays = frame(spark, "id bigint", [(-(2**63),), (5,), (90,), (None,)])
+    expected = [(-(2**63), -(2**63)), (5, 90), (10**9, 10**9 + 999_900)]
+    assert merge.key_ranges(spark.range(10**9, 10**9 + 10**6, 100).union(strays), "id") == expected
+    assert merge.key_ranges(strays.where("id IS NULL"), "id") == []

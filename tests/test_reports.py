@@ -1,5 +1,6 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 from fractions import Fraction
 
 import pytest
@@ -64,10 +65,18 @@ def test_a_stored_report_replaces_the_earlier_one(spark, warehouse, awkward_dir,
 def test_the_bridge_tells_range_volume_and_price_apart(spark, tmp_path):
     earlier = [line(1, 1, quantity=2, price=10), line(2, 1, product_id=2, price=7)]
     later = [line(3, 2, quantity=5, price=12), line(4, 2, product_id=3, price=4)]
-    placed = [order(1, "2012-03-31"), order(2, "2013-01-01")]
+    placed = [order(1, "2012-03-31"), order(2, "2013-03-31")]
     folder = write_tables(tmp_path, sales_order_header=placed, sales_order_detail=earlier + later)
     bridge = sales.revenue_bridge_by_category(spark, folder).drop("category_name", "quarter_start")
-    assert_rows(bridge, [(27, 4, -7, 30, 10, 64)])
+    assert_rows(bridge, [(27, 4, -7, 30, 10, 64, date(2013, 3, 31))])
+
+
+def test_the_bridge_holds_an_unfinished_quarter_against_the_same_days(spark, tmp_path):
+    placed = [order(1, "2012-01-20"), order(2, "2012-01-21"), order(3, "2013-01-20")]
+    lines = [line(1, 1), line(2, 2, product_id=2, price=500), line(3, 3, price=11)]
+    folder = write_tables(tmp_path, sales_order_header=placed, sales_order_detail=lines)
+    bridge = sales.revenue_bridge_by_category(spark, folder).drop("category_name", "quarter_start")
+    assert_rows(bridge, [(10, 0, 0, 0, 1, 11, date(2013, 1, 20))])
 
 
 def test_charges_are_split_in_proportion_and_add_up(spark, data_dir):

@@ -3,18 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.mining import baskets
 from starloom.mining import sql as mining_sql
 from starloom.models import publish
 from starloom.models.sales_data import SalesData
 from starloom.models.sql import FACT_SALES
-from starloom.operators import skew
+from starloom.operators import components, itemsets, skew
+from starloom.operators.merge import near_keys_of
 from starloom.plans.build import build_warehouse
-from starloom.quality import reconciliation, repair
+from starloom.plans.refresh import fact_sales_refresh_preview
+from starloom.quality import reconciliation, repair, suites
 from starloom.quality import sql as quality_sql
 from starloom.reports import customers, orders, products, sales, sql
-from starloom.sources.catalog import RAW_COLUMNS, raw_tables
+from starloom.scratch import materialize
+from starloom.sources.catalog import RAW_COLUMNS, LazyTables, raw_tables
 from starloom.warehouse import Warehouse
 from tests.samples import CLEAN, write_tables
 from tests.support import assert_matches_sql, assert_rows, physical_plan
@@ -119,6 +123,77 @@ def test_copies_of_one_row_are_spread_without_adaptive_execution(cluster_like):
     assert max(sizes) < 900_000 / 7
 
 
+@pytest.fixture
+def largest_tasks(cluster_like, repeats_are_hot, monkeypatch):
+    """For each intermediate result, made without adaptive execution: its rows, and those of its largest task."""
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster_like.conf.set("spark.sql.files.minPartitionNum", "8")
+    sizes = []
+
+    def measured(rows):
+        stored = materialize(rows)
+        per_task = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+        sizes.append((sum(per_task), max(per_task, default=0)))
+        return stored
+
+    for module in (components, itemsets):
+        monkeypatch.setattr(module, "materialize", measured)
+    return sizes
+
+
+def test_a_pair_that_is_in_every_basket_is_spread_over_tasks(cluster_like, largest_tasks):
+    members = cluster_like.range(6_000, numPartitions=8).selectExpr("id div 2 AS basket", "id % 2 AS item")
+    assert_rows(itemsets.frequent_sets(members, 5, 3), [([0, 1], 3_000)])
+    assert max(largest / rows for rows, largest in largest_tasks if rows >= 3_000) < 0.6
+
+
+def test_a_star_shaped_component_is_spread_over_tasks(cluster_like, largest_tasks):
+    nodes = cluster_like.range(3_000, numPartitions=8)
+    # All leaves merge into this hub at once, and the separate chain makes sure that a second pass follows.
+    hub = nodes.agg(F.min_by("id", F.xxhash64(F.lit(0), "id"))).first()[0]
+    chain = cluster_like.range(-20, -1).selectExpr("id AS a", "id + 1 AS b")
+    found = components.connected_components(nodes.selectExpr("id AS a", f"bigint({hub}) AS b").union(chain))
+    assert_rows(found.groupBy("component", "size").count(), [(0, 3_000, 3_000), (-20, 20, 20)])
+    assert max(largest / rows for rows, largest in largest_tasks if rows >= 3_000) < 0.6
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        repair.fact_sales_quarantine,
+        sales.sales_wide_export,
+        suites.quality_suite_staging,
+        suites.quality_suite_marts,
+        suites.quality_failing_values,
+        fact_sales_refresh_preview,
+    ],
+)
+def test_the_lines_are_scanned_only_to_find_hot_orders_and_to_join(cluster_like, clean_dir, monkeypatch, job):
+    rows_read, open_table = cluster_like.sparkContext.accumulator(0), LazyTables.__missing__
+    details = raw_tables(cluster_like, clean_dir)["sales_order_detail"]
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def with_counted_lines(tables, name):
+        return details.mapInArrow(counting, details.schema) if name == "sales_order_detail" else open_table(tables, name)
+
+    monkeypatch.setattr(LazyTables, "__missing__", with_counted_lines)
+    job(cluster_like, clean_dir).collect()
+    assert 1 <= rows_read.value / len(CLEAN["sales_order_detail"]) <= 2
+
+
+def test_one_very_old_key_does_not_make_a_batch_read_the_history(cluster_like):
+    history = materialize(cluster_like.range(1_000_000, numPartitions=10))
+    batch = cluster_like.range(999_900, 1_000_000).union(cluster_like.range(7, 8))
+    narrowed = near_keys_of(history, batch, "id")
+    assert_rows(narrowed, batch.collect())
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200_000
+
+
 WITH_HOT_KEYS = {
     publish.fact_sales: FACT_SALES,
     sales.sales_cube: sql.SALES_CUBE,

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from starloom.models.graph import derived_models
 from starloom.models.products import summarize_ratings
-from starloom.models.rates import rate_changes
+from starloom.models.rates import Pricing, rate_changes
 from starloom.models.sales import sales_lines, shipped_orders
 from starloom.sources.catalog import raw_tables
-from starloom.streaming import lines, summaries
+from starloom.streaming import lines, runtime, summaries
 from starloom.streaming.runtime import read_stream
 from starloom.warehouse import Table
 from tests.samples import AWKWARD, arrow_table, line, order
@@ -51,6 +51,7 @@ class Case:
     streamed: list[str]
     static: list[str]
     expected: Callable
+    current: Callable = lambda rows: rows
 
 
 CASES = [
@@ -58,7 +59,13 @@ CASES = [
     Case(lines.append_sales_fact, [DETAIL], [HEADER, RATES], lambda raw: derived_models(raw)["fact_sales"]),
     Case(lines.match_lines_with_orders, [DETAIL, HEADER], [], matched_lines),
     Case(summaries.track_daily_territory_sales, [HEADER], [], daily_sales),
-    Case(summaries.track_ratings, ["product_rating"], [], lambda raw: summarize_ratings(raw["product_rating"])),
+    Case(
+        summaries.track_ratings,
+        ["product_rating"],
+        [],
+        lambda raw: summarize_ratings(raw["product_rating"]),
+        summaries.current_ratings,
+    ),
     Case(
         summaries.track_current_rates,
         [RATES],
@@ -118,8 +125,8 @@ def test_a_stream_resumes_without_losing_or_doubling(
     drain(case)
 
     expected = case.expected(raw_tables(spark, awkward_dir))
-    assert_rows(target.read().select(expected.columns), expected.collect())
-    assert target.progress() == {"batch": 2}
+    assert_rows(case.current(target.read()).select(expected.columns), expected.collect())
+    assert target.progress() in ({"batch": 2}, {"batch": 2} | Pricing().progress)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -131,16 +138,41 @@ def test_a_stream_without_rows_leaves_an_empty_table(tmp_path, target, drain, ca
     assert target.read().isEmpty()
 
 
-def test_a_line_waits_only_until_its_order_is_closed(tmp_path, target, drain):
+def test_a_line_waits_only_until_its_order_is_closed(tmp_path, target, drain, monkeypatch):
     matching = Case(lines.match_lines_with_orders, [DETAIL, HEADER], [], matched_lines)
     deliver(tmp_path, DETAIL, [line(n, n) for n in (1, 2, 3)])
     deliver(tmp_path, HEADER, [order(1, "2013-01-01", status=1)])
     drain(matching)
     assert target.read().isEmpty()
+    waiting = target.companion("waiting_lines")
+    first_written = waiting.folders()
     deliver(tmp_path, HEADER, [order(1, "2013-01-01", modified_date="2020-01-01"), order(2, "2013-01-01", status=6)])
     drain(matching)
     assert_rows(target.read().selectExpr("sales_order_detail_id", "year(complete_at)"), [(1, 2020)])
-    assert_rows(target.companion("waiting_lines").read().select("sales_order_detail_id"), [(3,)])
+    assert waiting.folders() == first_written
+
+    monkeypatch.setattr(runtime, "MAX_FOLDERS", 1)
+    deliver(tmp_path, HEADER, [order(1, "2013-01-01", modified_date="2021-01-01")])
+    deliver(tmp_path, DETAIL, [line(4, 4)])
+    drain(matching)
+    assert target.read().count() == 1
+    assert_rows(waiting.read().select("sales_order_detail_id"), [(3,), (4,)])
+
+
+def test_a_batch_of_reviews_writes_only_its_products_and_folders_stay_few(tmp_path, target, drain, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_FOLDERS", 3)
+    rating = Case(summaries.track_ratings, ["product_rating"], [], summarize_ratings)
+    deliver(tmp_path, "product_rating", [{"productid": product_id} for product_id in (1, 2, 3, 1 << 20)])
+    deliver(tmp_path, "product_rating", [{"productid": 1}])
+    drain(rating)
+    far_range = target.folders(["1"])
+    assert target.read().count() == 5 and target.superseded_folders() == []
+    for _ in range(6):
+        deliver(tmp_path, "product_rating", [{"productid": 1}])
+    drain(rating)
+    assert len(target.folders(["0"])) <= 3 and target.read().count() <= 6 and target.folders(["1"]) == far_range
+    counts = summaries.current_ratings(target.read()).select("product_id", "review_count")
+    assert_rows(counts, [(1, 8), (2, 1), (3, 1), (1 << 20, 1)])
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, target):

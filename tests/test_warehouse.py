@@ -105,7 +105,8 @@ def test_tables_can_be_queried_with_sql(spark, warehouse, table, rows):
     warehouse.replace("extract.plain", rows((1, 2)))
     warehouse.table("staging.nothing").create_if_missing({"group": "string"})
     warehouse.register_views()
-    assert_rows(spark.sql("SELECT * FROM main.amounts"), STORED)
+    partitions = [0, 0, 1, -1, 0]
+    assert_rows(spark.sql("SELECT * FROM main.amounts"), [(*row, part) for row, part in zip(STORED, partitions)])
     assert_rows(spark.sql("SELECT * FROM extract.plain"), [(1, 2)])
     assert_rows(spark.sql("SELECT `group` FROM staging.nothing"), [])
 
