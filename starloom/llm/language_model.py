@@ -6,7 +6,9 @@ logarithms of the scores are summed per document. Nothing is pruned, broadcast o
 
 A shuffled row per occurrence would be many times the size of the text. So documents go in blocks,
 and a row holds all the different n-grams that one block has in one shard, as compressed columns.
-That also spreads frequent n-grams: however often one occurs, it leaves each block once.
+That also spreads frequent n-grams: however often one occurs, it leaves each block once. Where
+the shards are so many that such a row would be nearly empty, blocks are cut into wider ranges first,
+and relays merge the same range of many blocks and cut it into shards.
 
 Words are parted by ASCII white space, with A to Z in lower case.
 """
@@ -34,9 +36,12 @@ BACKOFF = 0.4
 # These two bound the memory of a task: the words in a block of documents, and the corpus words per shard.
 BLOCK_WORDS = 1 << 21
 SHARD_WORDS = 1 << 20
+# A shard is named by the leading bits of its hashes. With more bits than this, n-grams go through relays.
+DIRECT_BITS = 13
 
 _BLOCKS = "doc_ids array<long>, sizes binary, vocabulary binary, words binary, n_words long"
 _NGRAMS = "n int, shard int, block long, ngrams binary, counts binary"
+_JOINED = "block long, n int, shard int, counts binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, log10_score double"
 
 
@@ -46,24 +51,27 @@ class NgramModel:
 
     counts: DataFrame
     order: int
-    shards: int
+    shard_bits: int
     n_words: int
 
 
-def train_model(corpus: DataFrame, order: int = ORDER, shards: int | None = None) -> NgramModel:
-    """Count and store every n-gram of up to `order` words in the whole `text` of every row.
+@dataclass(frozen=True)
+class _Exploded:
+    """The n-grams of `blocks` by shard. If they went through relays, `relayed` has the rows that those were given."""
 
-    `shards` follows the size of the corpus. To score a much larger one, give its words over `SHARD_WORDS`.
-    """
-    model = _partial_counts(_blocks(corpus), order, shards)
+    blocks: DataFrame
+    own_model: NgramModel
+    relayed: DataFrame | None
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        ngrams, counts = _count_table(rows)
-        packed = {"ngrams": [_pack(np.diff(ngrams, prepend=np.uint64(0)))], "counts": [_pack(counts)]}
-        return pa.table({"n": rows["n"][:1], "shard": rows["shard"][:1], **packed})
 
-    tables = model.counts.groupBy("n", "shard").applyInArrow(add_up, "n int, shard int, ngrams binary, counts binary")
-    return replace(model, counts=materialize(tables))
+def train_model(corpus: DataFrame, order: int = ORDER, shard_bits: int | None = None) -> NgramModel:
+    """Count and store every n-gram of up to `order` words in the whole `text` of every row.
+
+    There are 2 ** `shard_bits` shards, by default one per `SHARD_WORDS` words. Ask for more if the model
+    is to score a much larger corpus than it has counted.
+    """
+    model = _explode(corpus, order, shard_bits).own_model
+    return replace(model, counts=materialize(_add_up(model.counts.withColumn("relay", F.lit(0)), model.shard_bits)))
 
 
 def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataFrame:
@@ -75,8 +83,7 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF
     null perplexity. Every row gets a result, also if it is repeated or its id is null; further columns
     are ignored.
     """
-    blocks = _blocks(docs)
-    return _score(blocks, _exploded(blocks, model.order, model.shards), model, backoff, leave_out=False)
+    return _score(_explode(docs, model.order, model.shard_bits), model, backoff, leave_out=False)
 
 
 def score_against_rest(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
@@ -84,10 +91,9 @@ def score_against_rest(docs: DataFrame, order: int = ORDER, backoff: float = BAC
 
     With its own n-grams in the model, even random words would score well.
     """
-    blocks = _blocks(docs)
-    model = _partial_counts(blocks, order)
+    exploded = _explode(docs, order)
     # Both sides of the join are the same rows, so Spark shuffles them once.
-    return _score(blocks, model.counts, model, backoff, leave_out=True)
+    return _score(exploded, exploded.own_model, backoff, leave_out=True)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -135,35 +141,50 @@ def _block(doc_ids: Sequence[pa.Array], sizes: Sequence[np.ndarray], hashes: Seq
     )
 
 
-def _partial_counts(blocks: DataFrame, order: int, shards: int | None = None) -> NgramModel:
+def _explode(docs: DataFrame, order: int, shard_bits: int | None = None) -> _Exploded:
+    blocks = _blocks(docs)
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = shards or max(math.ceil(n_words / SHARD_WORDS), 4 * tasks)
-    return NgramModel(_exploded(blocks, order, shards), order, shards, n_words)
-
-
-def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Each block's different n-grams and their counts, by shard. A shard is a range of hashes."""
+    shard_bits = shard_bits or max(n_words // SHARD_WORDS, 2 * tasks).bit_length()
+    first_bits = shard_bits if shard_bits <= DIRECT_BITS else shard_bits // 2
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
             for n, _, hashes in _ngrams(block, order):
-                ngrams, counts = np.unique(hashes, return_counts=True)
-                bounds = pairwise([*np.searchsorted(ngrams, shard_starts).tolist(), len(ngrams)])
-                parts = {shard: slice(first, end) for shard, (first, end) in enumerate(bounds) if first < end}
-                gaps = (np.diff(ngrams[part], prepend=np.uint64(0)) for part in parts.values())
-                yield pa.record_batch(
-                    {
-                        "n": np.full(len(parts), n, np.int32),
-                        "shard": np.array(list(parts), np.int32),
-                        "block": np.full(len(parts), block["block"]),
-                        "ngrams": pa.array(map(_pack, gaps), pa.binary()),
-                        "counts": pa.array((_pack(counts[part]) for part in parts.values()), pa.binary()),
-                    }
-                )
-
-    return blocks.drop("doc_ids").mapInArrow(explode, _NGRAMS)
+                yield _by_shard(n, block["block"], *np.unique(hashes, return_counts=True), first_bits)
+
+    ngrams, relayed = blocks.drop("doc_ids").mapInArrow(explode, _NGRAMS), None
+    if first_bits < shard_bits:
+        relays = 1 + (n_words // SHARD_WORDS >> first_bits)
+        relayed = ngrams.withColumn("relay", F.pmod(F.xxhash64("block"), relays))
+        ngrams = _add_up(relayed, shard_bits)
+    return _Exploded(blocks, NgramModel(ngrams, order, shard_bits, n_words), relayed)
+
+
+def _by_shard(n: int, block: int, ngrams: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.RecordBatch:
+    """One row for each shard that some of the ascending `ngrams` lie in."""
+    shard_of = (ngrams >> 64 - shard_bits).astype(np.int32)
+    firsts = np.flatnonzero(np.diff(shard_of, prepend=-1))
+    parts = [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(ngrams)])]
+    gaps = (np.diff(ngrams[part], prepend=np.uint64(0)) for part in parts)
+    return pa.record_batch(
+        {
+            "n": np.full(len(parts), n, np.int32),
+            "shard": shard_of[firsts],
+            "block": np.full(len(parts), block),
+            "ngrams": pa.array(map(_pack, gaps), pa.binary()),
+            "counts": pa.array((_pack(counts[part]) for part in parts), pa.binary()),
+        }
+    )
+
+
+def _add_up(ngrams: DataFrame, shard_bits: int) -> DataFrame:
+    """Merge the blocks of each `relay` into one, which takes its number, and cut that into shards."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return pa.table(_by_shard(rows["n"][0].as_py(), rows["relay"][0].as_py(), *_count_table(rows), shard_bits))
+
+    return ngrams.groupBy("n", "shard", "relay").applyInArrow(merge, _NGRAMS)
 
 
 def _ngrams(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -180,11 +201,15 @@ def _ngrams(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarr
         yield n, ends_one, hashes[ends_one]
 
 
-def _score(blocks: DataFrame, ngrams: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
+def _score(exploded: _Exploded, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
+    blocks, ngrams = exploded.blocks, exploded.own_model.counts
     # Naming the columns anew lets Spark tell the two sides apart when they are the same rows.
     tables = model.counts.toDF(*model.counts.columns)
-    by_shard = ngrams.groupBy("n", "shard").cogroup(tables.groupBy("n", "shard"))
-    joined = by_shard.applyInArrow(_join_counts, "block long, n int, shard int, counts binary")
+    joined = ngrams.groupBy("n", "shard").cogroup(tables.groupBy("n", "shard")).applyInArrow(_join_counts, _JOINED)
+    if exploded.relayed is not None:
+        wider = F.shiftright("shard", model.shard_bits - model.shard_bits // 2).alias("range")
+        answers = joined.select("*", wider).groupBy("n", "range", "block")
+        joined = exploded.relayed.groupBy("n", "shard", "relay").cogroup(answers).applyInArrow(_pass_back, _JOINED)
     order, n_words = model.order, model.n_words
 
     def sum_per_document(block: pa.Table, counts: pa.Table) -> pa.Table:
@@ -197,14 +222,27 @@ def _score(blocks: DataFrame, ngrams: DataFrame, model: NgramModel, backoff: flo
 def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """One shard's n-grams in ascending order, with their total counts."""
     ngrams = np.concatenate([_unpack_ngrams(packed) for packed in rows["ngrams"].to_pylist()])
-    counts = np.concatenate([_unpack(packed) for packed in rows["counts"].to_pylist()])
     different, numbers = np.unique(ngrams, return_inverse=True)
-    return different, np.bincount(numbers, counts).astype(np.int64)
+    return different, np.bincount(numbers, _all_counts(rows)).astype(np.int64)
+
+
+def _all_counts(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, rows["counts"].to_pylist())])
 
 
 def _join_counts(asked: pa.Table, table: pa.Table) -> pa.Table:
-    """For each block that has n-grams in a shard, their counts in the same order; 0 where the table has none."""
     known, counts = _count_table(table) if len(table) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
+    return _look_up(asked, known, counts)
+
+
+def _pass_back(asked: pa.Table, joined: pa.Table) -> pa.Table:
+    """Hand the counts that a relay's n-grams were joined with to the blocks that it had merged."""
+    merged, _ = _count_table(asked)
+    return _look_up(asked, merged, _all_counts(joined.sort_by("shard")))
+
+
+def _look_up(asked: pa.Table, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """For each row of n-grams, their counts in the same order; 0 for those that are not `known`."""
 
     def counts_of(packed: pa.Scalar) -> bytes:
         ngrams = _unpack_ngrams(packed.as_py())
@@ -222,9 +260,8 @@ def _block_scores(block: dict, joined: pa.Table, order: int, n_words: int, backo
     frequencies, backoffs = 1 / contexts, np.zeros(len(doc_of), np.int8)
     for n, ends_one, hashes in _ngrams(block, order):
         numbers = _ranks(hashes)
-        shards = joined.filter(pc.field("n") == n)["counts"].to_pylist()
         counts = np.zeros(len(doc_of), np.int64)
-        counts[ends_one] = np.concatenate([counts[:0], *map(_unpack, shards)])[numbers]
+        counts[ends_one] = _all_counts(joined.filter(pc.equal(joined["n"], n)))[numbers]
         if leave_out:
             own = _ranks(doc_of[ends_one].astype(np.int64) << 32 | numbers)
             counts[ends_one] -= np.bincount(own)[own]

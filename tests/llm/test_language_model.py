@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from starloom.llm import language_model, queries
-from starloom.llm.language_model import score_against_rest, score_documents, train_model
+from starloom.llm.language_model import DIRECT_BITS, score_against_rest, score_documents, train_model
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_column, words_of
 from tests.support import assert_rows, physical_plan
 
@@ -45,15 +45,15 @@ def test_a_score_worked_out_by_hand(spark):
     assert_rows(scored, [(0, 5, 5, math.log10(score), score ** (-1 / 5))])
 
 
-@pytest.mark.parametrize(("order", "shards", "corpus_size"), [(1, 1, 9), (2, 7, 9), (5, 300, 9), (3, None, 0)])
-def test_a_stored_model_scores_other_documents(spark, order, shards, corpus_size):
+@pytest.mark.parametrize(("order", "bits", "corpus_size"), [(1, 1, 9), (5, 3, 9), (2, DIRECT_BITS + 2, 9), (3, None, 0)])
+def test_a_stored_model_scores_other_documents(spark, order, bits, corpus_size):
     corpus, texts = list(map(prose, range(corpus_size))), [*ODD_TEXTS, *map(prose, range(7, 12))]
     counts = count_ngrams(corpus, order)
-    scored = score_documents(documents(spark, texts), train_model(documents(spark, corpus), order, shards))
+    scored = score_documents(documents(spark, texts), train_model(documents(spark, corpus), order, bits))
     assert_rows(scored, [(n, *score_word_by_word(text, counts, order, Counter())) for n, text in enumerate(texts)])
 
 
-def test_small_blocks_change_no_score(spark, monkeypatch):
+def test_small_blocks_and_relays_change_no_score(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     docs = documents(session, [*ODD_TEXTS, *map(prose, range(12))])
@@ -61,6 +61,10 @@ def test_small_blocks_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_WORDS", 1)
     assert language_model._blocks(docs).count() >= len(expected) // 2
     assert_rows(score_against_rest(docs), expected)
+    monkeypatch.setattr(language_model, "SHARD_WORDS", 100)
+    monkeypatch.setattr(language_model, "DIRECT_BITS", 2)
+    assert language_model._explode(docs, 3).relayed.select("relay").distinct().count() > 2
+    assert_rows(score_against_rest(docs), expected)
 
 
 def test_the_ngrams_are_shuffled_once_and_the_words_not_at_all(spark):
