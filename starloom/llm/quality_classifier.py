@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from starloom.functions import ColumnOrName
 from starloom.llm.arrays import binaries, offsets_of, owners, places
 from starloom.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks
+from starloom.llm.sampling import hashed_sample
 from starloom.llm.workers import map_texts
+from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 
 KEEP_FROM = 0.5
@@ -35,13 +37,18 @@ def train_classifier(
     """
     lowest, highest = F.min("label").alias("label"), F.max("label").alias("highest")
     agreed = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(lowest, highest).where("label = highest")
-    usable = materialize(agreed.select("doc_id", "label").join(docs.select("doc_id").distinct(), "doc_id"))
+    labelled = lookup(docs.select("doc_id"), materialize(agreed.select("doc_id", "label")), "doc_id", "inner")
+    usable = materialize(labelled.distinct())
     totals = dict(usable.groupBy("label").count().collect())
 
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
     if len(totals) == 2:
-        network.fit(_examples(docs, usable, examples_per_label, chunks_per_example), steps, random)
+        negative, positive = (
+            hashed_sample(usable.where(F.col("label") == label), "doc_id", examples_per_label, totals[label])
+            for label in (0, 1)
+        )
+        network.fit(_examples(docs, negative.union(positive), chunks_per_example), steps, random)
     network.weights["output_bias"] += math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
     return network
 
@@ -57,12 +64,8 @@ def classify_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_label: int, chunks_each: int) -> list[list[np.ndarray]]:
-    negative, positive = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        for label in (0, 1)
-    )
-    chosen = docs.select("doc_id", "text").join(F.broadcast(negative.union(positive)), "doc_id")
+def _examples(docs: DataFrame, sample: DataFrame, chunks_each: int) -> list[list[np.ndarray]]:
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     chunks = map_texts("text", lambda texts: _spread_chunks(texts, chunks_each), "binary")
     cut = chosen.select("doc_id", "label", chunks.alias("chunks"))
     by_label = [[], []]

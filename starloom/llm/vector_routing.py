@@ -1,16 +1,18 @@
 """Learned partitions of a vector space (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The neighbour graph of a sample is cut into parts of nearly equal size with few edges between
-them. A small network then learns the parts, which extends them to every vector.
+them. A small network then learns the parts, which extends them to every vector. For many
+partitions, each part is cut again in the same way.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 
 from starloom.llm.adam import Weights, minimise, random_layer
-from starloom.llm.arrays import places
+from starloom.llm.arrays import offsets_of, places
 
 GRAPH_DEGREE = 10
 # No part of the graph is more than this many times the mean size.
@@ -82,28 +84,29 @@ def balanced_partition(points: np.ndarray, graph: np.ndarray, parts: int, random
 
 
 @dataclass(frozen=True)
-class Router:
-    """A network with one hidden layer that tells how likely each partition holds a vector's neighbours."""
+class PartClassifier:
+    """A network with one hidden layer that tells how likely each part holds a vector's neighbours."""
 
     centre: np.ndarray
     spread: float
     weights: Weights
 
     @classmethod
-    def fit(cls, sample: np.ndarray, partitions: int, seed: int = 0) -> "Router":
+    def fit(cls, sample: np.ndarray, parts: int, seed: int = 0) -> "PartClassifier":
         """Partition the sample's graph. Each point is then taught the mix of parts among itself and its neighbours."""
-        random = np.random.default_rng(seed)
+        random, sample = np.random.default_rng(seed), np.unique(sample, axis=0)
+        parts = min(parts, len(sample))
         centre = np.median(sample, axis=0)
         spread = float(np.median(np.sqrt(np.square(sample - centre).mean(axis=1)))) or 1.0
         weights = {
             "hidden": random_layer(random, sample.shape[1], HIDDEN_UNITS),
             "hidden_bias": np.zeros(HIDDEN_UNITS, np.float32),
-            "output": np.zeros((HIDDEN_UNITS, partitions), np.float32),
-            "output_bias": np.zeros(partitions, np.float32),
+            "output": np.zeros((HIDDEN_UNITS, parts), np.float32),
+            "output_bias": np.zeros(parts, np.float32),
         }
         router = cls(centre, spread, weights)
         inputs, graph = router._standardised(sample), neighbour_graph(sample)
-        part_of = balanced_partition(inputs, graph, partitions, random)
+        part_of = balanced_partition(inputs, graph, parts, random)
         nearby_parts = np.column_stack([part_of, part_of[graph]])
 
         def of_random_batch() -> Weights:
@@ -114,26 +117,24 @@ class Router:
         return router
 
     @property
-    def partitions(self) -> int:
+    def parts(self) -> int:
         return len(self.weights["output_bias"])
 
-    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """Each vector's `probes` most probable partitions, best first."""
-        _, logits = self._forward(self._standardised(vectors))
-        ranked = logits.argmax(axis=1, keepdims=True) if probes == 1 else np.argsort(-logits, axis=1, kind="stable")
-        return ranked[:, :probes].astype(np.int32)
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        return self._forward(self._standardised(vectors))[1]
 
     def _standardised(self, vectors: np.ndarray) -> np.ndarray:
         return np.clip((vectors - self.centre) / self.spread, -100, 100).astype(np.float32)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(inputs @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
-        return hidden, hidden @ self.weights["output"] + self.weights["output_bias"]
+        logits = hidden @ self.weights["output"] + self.weights["output_bias"]
+        logits -= logits.max(axis=1, keepdims=True)
+        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
     def _gradients(self, inputs: np.ndarray, nearby_parts: np.ndarray) -> Weights:
-        hidden, logits = self._forward(inputs)
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors = odds / odds.sum(axis=1, keepdims=True)
+        hidden, log_probabilities = self._forward(inputs)
+        errors = np.exp(log_probabilities)
         np.subtract.at(errors, (np.arange(len(inputs))[:, None], nearby_parts), 1 / nearby_parts.shape[1])
         at_output = errors / len(inputs)
         at_hidden = at_output @ self.weights["output"].T * (hidden > 0)
@@ -145,6 +146,40 @@ class Router:
         }
 
 
+@dataclass(frozen=True)
+class Router:
+    """Routes vectors to partitions: the parts of `top`, or where one has a `finer` classifier, the parts of that."""
+
+    top: PartClassifier
+    finer: Mapping[int, PartClassifier] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> int:
+        return int(self._first_partitions()[-1])
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition to store each vector in: the most probable part on each level."""
+        parts = self.top.log_probabilities(vectors).argmax(axis=1)
+        homes = self._first_partitions()[parts]
+        for part, classifier in self.finer.items():
+            homes[parts == part] += classifier.log_probabilities(vectors[parts == part]).argmax(axis=1)
+        return homes.astype(np.int32)
+
+    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
+        """`probes` partitions for each vector: its home, where its copies are, and then the most probable others."""
+        firsts, routes = self._first_partitions(), []
+        for block in (vectors[rows] for rows in _in_blocks(len(vectors), firsts[-1])):
+            chances = np.repeat(self.top.log_probabilities(block), np.diff(firsts), axis=1)
+            for part, classifier in self.finer.items():
+                chances[:, firsts[part] : firsts[part + 1]] += classifier.log_probabilities(block)
+            chances[np.arange(len(block)), self.home(block)] = np.inf
+            routes.append(np.argsort(-chances, axis=1, kind="stable")[:, :probes].astype(np.int32))
+        return np.concatenate(routes)
+
+    def _first_partitions(self) -> np.ndarray:
+        return offsets_of([self.finer[part].parts if part in self.finer else 1 for part in range(self.top.parts)])
+
+
 def _in_blocks(count: int, cells_each: int) -> list[np.ndarray]:
     size = max(_CELLS_AT_ONCE // cells_each, 1)
     return np.split(np.arange(count), range(size, count, size))

@@ -6,17 +6,19 @@ the data, so the index measures that against brute force on vectors that the rou
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.executors import ship_library
-from starloom.llm.vector_routing import Router, nearest
+from starloom.llm.sampling import hashed_sample
+from starloom.llm.vector_routing import PartClassifier, Router, nearest
 from starloom.operators.ranking import first_rows
 from starloom.scratch import materialize
 
@@ -24,8 +26,10 @@ NEIGHBOURS = 10
 TARGET_RECALL = 0.97
 # A task compares about this many queries with this many vectors at most, however large a partition is.
 TILE_ROWS = 8192
+# The most parts of one classifier. Two levels of them make a router of about 40 MB for 64 dimensions.
+MAX_PARTS = 256
 
-_SAMPLED_PER_PARTITION = 128
+_SMALLEST_SPLIT_PARTITION = 128
 _FOUND = "query_id long, vec_id long, score double, partition int"
 
 
@@ -52,8 +56,9 @@ def build_index(
     """Index the `embedding` of every row under its `vec_id`; further columns are ignored.
 
     At most `sample_size` rows are collected, chosen by a hash of their id. A fifth of them, up to
-    `held_out`, measure the recall of `k` neighbours against all rows, and the router is fitted on the
-    others. `partitions` defaults to one per 128 of those, so a larger sample gives a finer index.
+    `held_out`, measure the recall of `k` neighbours against all rows, and a classifier is fitted on the
+    others. `partitions` defaults to a quarter of the square root of the number of rows. Beyond `MAX_PARTS`,
+    executors fit a second classifier for each part, on a sample of the same size.
 
     A row takes no part if its id is null, or if its vector is null, zero, has a null or non-finite
     component or is not of the most common length. Repeated rows count once. The table may be empty.
@@ -61,14 +66,20 @@ def build_index(
     ship_library(vectors.sparkSession)
     usable = _usable(vectors)
     common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
+    size, n_rows = common or (1, 1)
     usable = usable.where(F.size("embedding") == size)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
-    trials = min(held_out, len(sample) // 5)
-    training = np.unique(_matrix(sample["embedding"][trials:]), axis=0) if common else np.ones((1, size))
-    router = Router.fit(training, min(partitions or math.ceil(len(training) / _SAMPLED_PER_PARTITION), len(training)))
-    rows = materialize(usable.distinct().withColumn("partition", _routes(router, 1)[0]))
-    return VectorIndex(rows, router, _recall_by_probes(rows, router, sample[:trials], k))
+    sample = hashed_sample(usable, "vec_id", sample_size, n_rows).toArrow()
+    trials = sample.take(np.arange(min(held_out, len(sample) // 5)))
+    training = _matrix(sample["embedding"][len(trials) :]) if common else np.ones((1, size))
+
+    wanted = min(partitions or math.ceil(math.sqrt(n_rows) / 4), MAX_PARTS**2)
+    parts = wanted if wanted <= MAX_PARTS else math.ceil(math.sqrt(wanted))
+    router = Router(PartClassifier.fit(training, parts))
+    if parts < wanted:
+        unseen = usable.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
+        router = Router(router.top, _finer_classifiers(unseen, router, parts, sample_size))
+    rows = materialize(usable.distinct().withColumn("partition", _home(router)))
+    return VectorIndex(rows, router, _recall_by_probes(rows, router, trials, k))
 
 
 def search(
@@ -83,7 +94,7 @@ def search(
     router = index.router
     sizes = _partition_sizes(index.rows, router)
     enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
-    asked = _usable(queries).where(F.size("embedding") == len(router.centre)).distinct()
+    asked = _usable(queries).where(F.size("embedding") == len(router.top.centre)).distinct()
     routed = materialize(asked.withColumn("partition", _routes(router, max(probes or index.probes_for(), enough))))
     visits = routed.withColumn("partition", F.explode("partition"))
 
@@ -114,10 +125,35 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _finer_classifiers(vectors: DataFrame, router: Router, parts: int, sample_size: int) -> dict[int, PartClassifier]:
+    placed = vectors.withColumn("partition", _home(router))
+    sizes = F.lit(np.maximum(_partition_sizes(placed, router), 1))[F.col("partition")]
+    samples = placed.where(F.pmod(F.xxhash64("vec_id"), sizes) < sample_size).distinct()
+
+    def fit(sample: pa.Table) -> pa.Table:
+        classifier = PartClassifier.fit(_matrix(sample.sort_by("vec_id")["embedding"][:sample_size]), parts)
+        return pa.table({"partition": sample["partition"][:1], "classifier": [pickle.dumps(classifier)]})
+
+    fitted = samples.groupBy("partition").applyInArrow(fit, "partition int, classifier binary")
+    return {partition: pickle.loads(classifier) for partition, classifier in fitted.collect()}
+
+
+def _home(router: Router) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(router)
+
+    @F.arrow_udf("int")
+    def home_partition(vectors: pa.Array) -> pa.Array:
+        return pa.array(shared.value.home(_matrix(vectors)))
+
+    return home_partition("embedding")
+
+
 def _routes(router: Router, probes: int) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(router)
+
     @F.arrow_udf("array<int>")
     def likeliest_partitions(vectors: pa.Array) -> pa.Array:
-        routes = router.route(_matrix(vectors), probes)
+        routes = shared.value.route(_matrix(vectors), probes)
         return pa.ListArray.from_arrays(np.arange(len(routes) + 1, dtype=np.int32) * routes.shape[1], routes.ravel())
 
     return likeliest_partitions("embedding")
@@ -130,8 +166,8 @@ def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:
 
 def _blocks(sizes: np.ndarray, tile_rows: int) -> Column:
     """The number of blocks of a row's partition. One that is far above the usual size is split even if it is small."""
-    limit = min(tile_rows, max(2 * sizes.mean(), _SAMPLED_PER_PARTITION))
-    return F.lit([max(math.ceil(size / limit), 1) for size in sizes])[F.col("partition")]
+    limit = min(tile_rows, max(2 * sizes.mean(), _SMALLEST_SPLIT_PARTITION))
+    return F.lit(np.ceil(sizes / limit).clip(min=1).astype(np.int32))[F.col("partition")]
 
 
 def _tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
@@ -157,7 +193,6 @@ def _recall_by_probes(rows: DataFrame, router: Router, trials: pa.Table, k: int)
     """Without any trial, nothing is known about a search that leaves out a partition."""
     if not len(trials):
         return np.append(np.zeros(router.partitions - 1), 1.0)
-    trials = trials.take(np.arange(len(trials)))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

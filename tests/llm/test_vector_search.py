@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm import queries, vector_routing
+from starloom.llm import queries, vector_routing, vector_search
 from starloom.llm.vector_search import build_index, measure_recall, search
 from tests.llm.samples import stored_column
 from tests.support import assert_rows
@@ -41,10 +41,12 @@ def test_nine_in_ten_true_neighbours_are_found_with_exact_distances(spark, gener
     assert len({row[0:3:2] for row in found} & {row[0:3:2] for row in true}) >= 0.9 * len(true)
 
 
-def test_clustered_vectors_need_few_of_the_partitions(spark):
+@pytest.mark.parametrize(("max_parts", "finer_classifiers"), [(256, 0), (5, 5)])
+def test_clustered_vectors_need_few_of_the_partitions(spark, monkeypatch, max_parts, finer_classifiers):
+    monkeypatch.setattr(vector_search, "MAX_PARTS", max_parts)
     vectors = vectors_frame(spark, clustered(6_000))
     index, asked = build_index(vectors, sample_size=3_000), vectors.where("vec_id % 20 = 0")
-    assert index.rows.count() == 6_000
+    assert (index.rows.count(), len(index.router.finer)) == (6_000, finer_classifiers)
     assert index.probes_for() <= index.router.partitions / 4
     assert measure_recall(index, asked, search(index, asked)) >= 0.9
 
