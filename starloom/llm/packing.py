@@ -47,19 +47,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     grain = -(-capacity // PLANNED_LENGTHS)
     steps = F.least(F.ceil(F.col("length") / grain), F.lit(capacity // grain))
-    checked = F.when(F.col("length").between(1, capacity), steps).otherwise(F.raise_error(f"length not in 1..{capacity}"))
+    refusal = F.raise_error(f"length not in 1..{capacity}")
     keyed = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("row"), checked.alias("steps"), "doc_id", "piece", F.monotonically_increasing_id().alias("tie")
+        F.struct("*").alias("row"),
+        F.when(F.col("length").between(1, capacity), steps).otherwise(refusal).alias("steps"),
+        F.monotonically_increasing_id().alias("key"),
     )
     stored = materialize(keyed)
 
     histogram = np.zeros(capacity // grain + 1, np.int64)
     for length, count in stored.groupBy("steps").count().collect():
         histogram[length] = count
-    numbered = dense_index(stored, ["steps", "doc_id", "piece", "tie"], "number")
-    placed = numbered.select("row", "number", _sequence_of("number", plan_sequences(histogram)).alias("sequence_id"))
-    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
-    return placed.select("row.*", "sequence_id", (filled - F.col("row.length")).alias("offset"))
+    # Places are worked out without the other columns, which may hold the tokens and so are shuffled only once.
+    slim = stored.select("key", "steps", "row.doc_id", "row.piece", "row.length")
+    numbered = dense_index(slim, ["steps", "doc_id", "piece", "key"], "number")
+    assigned = numbered.withColumn("sequence_id", _sequence_of("number", plan_sequences(histogram)))
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
+    places = assigned.select("key", "sequence_id", (filled - F.col("length")).alias("offset"))
+    return stored.join(places, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

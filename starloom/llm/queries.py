@@ -45,10 +45,10 @@ def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
     return train_classifier(read_table(spark, data_dir, "documents"), labels)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in sequences of 2,048 tokens, with a checksum of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces of at most 2,048 tokens, each with a checksum of its ids."""
     pieces = packing.cut_pieces(docs, tokens.tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences: one row per piece."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Pack all documents into training sequences: where each piece lies."""
+    return packing.pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("token_ids"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,11 @@ def test_a_stage_returns_odd_rows_and_further_columns_as_they_were(spark, empty_
     assert set(rows) <= set(docs.collect()) and {99, None} <= {row.doc_id for row in rows}
 
 
-@pytest.mark.parametrize(
-    "operator", [judge_quality, find_pii, score_against_rest, near_duplicate_groups, queries.packing_layout]
-)
+def pack(docs):
+    return corpus_pipeline.pack_sequences(docs.sparkSession, docs, "")
+
+
+@pytest.mark.parametrize("operator", [judge_quality, find_pii, score_against_rest, near_duplicate_groups, pack])
 def test_an_operator_answers_every_row_and_ignores_further_columns(spark, operator):
     docs = documents(spark, ["a b c", "a b c", "a b d", None], [1, 1, None, 2])
     plain = operator(docs)
