@@ -8,10 +8,11 @@ other columns than the text pass through, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.packing import pack_pieces
 from starloom.llm.pii import masked_text
 from starloom.llm.quality_classifier import KEEP_FROM, quality_score
 from starloom.llm.quality_rules import quality_report
-from starloom.llm.queries import packing_layout, quality_network, read_table
+from starloom.llm.queries import checksummed_pieces, quality_network, read_table
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.scratch import materialize
 
@@ -41,8 +42,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences, one result per piece. A null or empty text is only its end token."""
-    return packing_layout(docs)
+    """One row per piece, with its place in a sequence and its `token_ids`, as `assemble_sequences` takes them.
+
+    A null or empty text is only its end token, and repeated rows are each packed.
+    """
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
