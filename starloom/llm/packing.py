@@ -71,7 +71,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return (packed.groupBy("sequence_id").agg(pieces.alias("pieces"))).select(
+    sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    return sequences.select(
         "sequence_id",
         joined.alias("token_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
@@ -81,8 +82,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _sequence_of(number: str, plan: Mapping[Pattern, int]) -> Column:
     """Each slot of a pattern takes a run of consecutive pieces, one for each of the pattern's sequences."""
-    first_sequences = offsets_of(list(plan.values()))
-    slots = sorted((length, first, plan[pattern]) for pattern, first in zip(plan, first_sequences) for length in pattern)
+    numbered = zip(plan.items(), offsets_of(list(plan.values())))
+    slots = sorted((length, first, repeats) for (pattern, repeats), first in numbered for length in pattern)
     _, firsts, sizes = np.array(slots, np.int64).reshape(-1, 3).T
     run_starts = offsets_of(sizes)[:-1]
     shifts = firsts - run_starts

@@ -45,8 +45,8 @@ def segment_names(names: DataFrame, word_counts: DataFrame, listed_words: Collec
     starts = different.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("name") - 1)))
     spans = starts.withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.length("name"))))
     substrings = spans.withColumn("word", F.substring("name", F.col("start") + 1, F.col("end") - F.col("start")))
-    found = lookup(substrings, costs, "word", "inner").groupBy("name")
-    lattices = different.join(found.agg(F.collect_list(F.struct("start", "end", "cost")).alias("known")), "name", "left")
+    known = F.collect_list(F.struct("start", "end", "cost")).alias("known")
+    lattices = different.join(lookup(substrings, costs, "word", "inner").groupBy("name").agg(known), "name", "left")
 
     @F.arrow_udf("array<string>")
     def likeliest_words(batch: pa.Array, known: pa.Array) -> pa.Array:

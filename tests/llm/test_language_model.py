@@ -34,7 +34,7 @@ def score_word_by_word(text, counts: Counter, order: int, left_out: Counter) ->
 def test_each_document_is_scored_by_the_counts_of_all_others(spark, corpus_dir):
     texts = stored_column(corpus_dir, "documents", "text")
     counts = count_ngrams(texts.values(), 3)
-    expected = [(doc_id, *score_word_by_word(text, counts, 3, count_ngrams([text], 3))) for doc_id, text in texts.items()]
+    expected = [(key, *score_word_by_word(text, counts, 3, count_ngrams([text], 3))) for key, text in texts.items()]
     assert_rows(queries.lm_scoring(spark, corpus_dir), expected)
 
 
@@ -45,7 +45,9 @@ def test_a_score_worked_out_by_hand(spark):
     assert_rows(scored, [(0, 5, 5, math.log10(score), score ** (-1 / 5))])
 
 
-@pytest.mark.parametrize(("order", "bits", "corpus_size"), [(1, 1, 9), (5, 3, 9), (2, DIRECT_BITS + 2, 9), (3, None, 0)])
+@pytest.mark.parametrize(
+    ("order", "bits", "corpus_size"), [(1, 1, 9), (5, 3, 9), (2, DIRECT_BITS + 2, 9), (3, None, 0)]
+)
 def test_a_stored_model_scores_other_documents(spark, order, bits, corpus_size):
     corpus, texts = list(map(prose, range(corpus_size))), [*ODD_TEXTS, *map(prose, range(7, 12))]
     counts = count_ngrams(corpus, order)

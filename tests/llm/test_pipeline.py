@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm import queries
+from starloom.llm.__main__ import main
 from starloom.llm.language_model import score_against_rest
 from starloom.llm.pii import find_pii
 from starloom.llm.quality_rules import judge_quality
@@ -21,7 +22,8 @@ def with_clashing_columns(docs):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, generated_dir):
-    texts, quality = stored_column(generated_dir, "documents", "text"), stored_column(generated_dir, "labels", "quality")
+    texts = stored_column(generated_dir, "documents", "text")
+    quality = stored_column(generated_dir, "labels", "quality")
     first, second, third = (prose(seed, 300) for seed in range(3))
     shouting = next(text for doc_id, text in texts.items() if quality.get(doc_id) == 0 and text.count("!!") > 50)
     unrepeated_junk = prose(9, 300).upper().replace(" ", "!! ")
@@ -38,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, generated_dir):
 
 
 def test_the_whole_run_keeps_clean_documents_and_no_junk_or_copies(spark, generated_dir):
-    texts, quality = stored_column(generated_dir, "documents", "text"), stored_column(generated_dir, "labels", "quality")
+    texts = stored_column(generated_dir, "documents", "text")
+    quality = stored_column(generated_dir, "labels", "quality")
     packed = by_key(corpus_pipeline.run(spark, generated_dir), "doc_id")
     assert not any(quality.get(doc_id) == 0 for doc_id in packed)
     kept = {texts[doc_id] for doc_id in packed}
@@ -73,3 +76,8 @@ def test_an_operator_answers_every_row_and_ignores_further_columns(spark, operat
     plain = operator(docs)
     assert_rows(plain.select("doc_id"), [(1,), (1,), (None,), (2,)])
     assert_rows(operator(with_clashing_columns(docs)), plain.collect())
+
+
+def test_a_job_can_be_run_from_the_command_line(spark, odd_corpus_dir, tmp_path):
+    main(["quality_rules", odd_corpus_dir, str(tmp_path / "result")])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), queries.quality_rules(spark, odd_corpus_dir).collect())

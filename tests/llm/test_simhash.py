@@ -35,7 +35,8 @@ def groups_of(nodes, links) -> dict[int, set[int]]:
 
 
 def test_fingerprints_and_groups_match_brute_force(spark, corpus_dir):
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in stored_column(corpus_dir, "documents", "text").items()}
+    texts = stored_column(corpus_dir, "documents", "text")
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     group_of = groups_of(prints.values(), close_pairs(list(prints.values()), 2))
     expected = [
         (doc_id, f"{own:016x}", min(other for other in prints if prints[other] in group_of[own]))

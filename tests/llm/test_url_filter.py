@@ -81,7 +81,8 @@ def test_viterbi_finds_the_cheapest_of_all_splits(seed):
 
 
 def test_naive_bayes_odds_worked_out_by_hand(spark):
-    examples = frame(spark, "row int, label boolean, text string", [(1, True, "a a b"), (2, False, "b"), (3, False, "c")])
+    rows = [(1, True, "a a b"), (2, False, "b"), (3, False, "c")]
+    examples = frame(spark, "row int, label boolean, text string", rows)
     found = naive_bayes_log_odds(examples.selectExpr("row", "label", "split(text, ' ') AS tokens"))
     prior, a, b, c = 2 / 3, (3 / 6) / (1 / 5), (2 / 6) / (2 / 5), (1 / 6) / (2 / 5)
     assert_rows(found, [(1, math.log(prior * a * a * b)), (2, math.log(prior * b)), (3, math.log(prior * c))])

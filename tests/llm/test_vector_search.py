@@ -12,13 +12,14 @@ from tests.support import assert_rows
 
 def vectors_frame(spark, vectors, ids=None):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(vectors), pa.list_(pa.float32()))}))
+    embeddings = pa.array(list(vectors), pa.list_(pa.float32()))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": embeddings}))
 
 
 def brute_force(vectors: dict, query_ids, k: int = 10) -> list[tuple]:
     rows = []
     for query in query_ids:
-        others = sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)
+        others = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)
         rows += [(query, rank, other, distance) for rank, (distance, other) in enumerate(others[:k], 1)]
     return rows
 
