@@ -5,16 +5,19 @@ All but the last return the columns that they were given, whatever further ones
 other columns than the text pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.packing import pack_pieces
+from starloom.llm.packing import assemble_sequences, pack_pieces
 from starloom.llm.pii import masked_text
 from starloom.llm.quality_classifier import KEEP_FROM, quality_score
 from starloom.llm.quality_rules import quality_report
 from starloom.llm.queries import checksummed_pieces, quality_network, read_table
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.scratch import materialize
+from starloom.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet, for one row per training sequence")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
