@@ -126,12 +126,13 @@ def revenue_revisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lookup(priced_lines(sales.raw["sales_order_detail"]), orders, _ORDER, "inner")
     amounts = (total(apply_rate("line_total", f"{state}_rate")).alias(state) for state in ("old", "new"))
     moves = lines.groupBy("old_month", "new_month").agg(*amounts)
-    months = F.explode(F.array_distinct(F.array_compact(F.array("old_month", "new_month"))))
+    either_month = F.explode(F.array_distinct(F.array_compact(F.array("old_month", "new_month"))))
+    months = moves.withColumn("month_start", either_month).groupBy("month_start")
 
     def part(name: str, amount: str, condition: str) -> Column:
         return total(F.when(F.expr(condition), F.expr(amount))).alias(f"{name}_pln")
 
-    return (moves.withColumn("month_start", months).groupBy("month_start")).agg(
+    return months.agg(
         part("reported", "old", "month_start = old_month"),
         part("added", "new", "old_month IS NULL"),
         part("removed", "old", "new_month IS NULL"),

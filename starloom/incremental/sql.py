@@ -1,7 +1,7 @@
 """What the merged tables must end up holding, stated in DuckDB SQL as a rebuild. The tests compare both."""
 
 from starloom.models.sql import CONVERTED_SALES_LINES, FACT_SALES, RATE_CHANGES, SALES_LINES
-from starloom.plans.sql import LATER_STATE, RATE_ELEMENTS
+from starloom.plans.sql import LATER_STATE, RATE_ELEMENTS, union_all
 from starloom.sources.catalog import RAW_COLUMNS
 
 IN_BACKFILL = "greatest(modified_date, order_modified_date) < TIMESTAMP '2014-01-01'"
@@ -81,4 +81,4 @@ def _changes_of(table: str, key: str) -> str:
     """
 
 
-EXTRACT_CHANGES = f"{_changes_of('product', 'product_id')} UNION ALL {_changes_of('sales_order_header', 'sales_order_id')}"
+EXTRACT_CHANGES = union_all([_changes_of("product", "product_id"), _changes_of("sales_order_header", "sales_order_id")])

@@ -30,7 +30,9 @@ MONTH = "year(month_start) * 100 + month(month_start)"
 _ENTRY_KEYS = {"sales_order_id": "bigint", "sales_order_detail_id": "bigint", **KEYS}
 
 
-def upsert_monthly_sales(table: Table, raw: Tables, until: datetime | None = None, overlap: timedelta = OVERLAP) -> None:
+def upsert_monthly_sales(
+    table: Table, raw: Tables, until: datetime | None = None, overlap: timedelta = OVERLAP
+) -> None:
     """Account for the lines that are new or have a new header since the last run, in however old a month."""
     journal = table.companion("journal")
     journal.create_if_missing(_ENTRY_KEYS | MEASURES | {"run": "int"}, id_ranges("sales_order_id"))

@@ -24,9 +24,9 @@ def product_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     """The pairs that share at least `min_orders` baskets, with that number and each product's own."""
     products = materialize(frequent_items(members, min_orders))
     found = frequent_pairs(lookup(members, products, "item", "left_semi"), min_orders).frequent
-    pairs = found.selectExpr("item_a AS product_a", "item_b AS product_b", "baskets AS pair_orders")
+    pairs = stored = materialize(found.toDF("product_a", "product_b", "pair_orders"))
     for end in ("a", "b"):
-        pairs = pairs.join(products.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}")
+        pairs = lookup(pairs, products.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}", "inner", like=stored)
     return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
 
 

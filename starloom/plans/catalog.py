@@ -37,11 +37,11 @@ def published_totals(spark: SparkSession) -> DataFrame:
             total("line_total_pln").alias("revenue_pln"),
         )
 
-    dimensions = (
-        summary(name, fact.groupBy(F.col(reference).alias(key)).agg(*measures).join(spark.table(name), key, "left_semi"))
-        for name, (key, reference) in DIMENSION_KEYS.items()
-    )
-    return stack([summary(FACT_TABLE, fact.agg(*measures)), *dimensions])
+    summaries = [summary(FACT_TABLE, fact.agg(*measures))]
+    for name, (key, reference) in DIMENSION_KEYS.items():
+        per_key = fact.groupBy(F.col(reference).alias(key)).agg(*measures)
+        summaries.append(summary(name, per_key.join(spark.table(name), key, "left_semi")))
+    return stack(summaries)
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

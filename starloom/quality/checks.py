@@ -185,7 +185,7 @@ def _labels(check: Check) -> dict:
 
 def failing_values(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check and value that fails it, as text, with the number of rows that hold the value."""
-    records = [{**_labels(check), "parent_model": check.parent_model, "check_id": at} for at, check in enumerate(checks)]
+    records = [dict(_labels(check), parent_model=check.parent_model, check_id=at) for at, check in enumerate(checks)]
     listed = declared_rows(spark, records, f"{_LABELS}, parent_model string, check_id int")
     named = _failing_values(spark, tables, _runnable(tables, checks)).join(listed, "check_id")
     return named.select("model", "column_name", "check_name", "parent_model", "value", "row_count")

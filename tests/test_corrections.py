@@ -64,7 +64,7 @@ def test_the_log_leads_from_one_extract_to_the_other_and_a_rerun_adds_nothing(sp
 
 
 @pytest.mark.parametrize("stopped_table", ["fact_sales_corrected", "fact_sales_corrected_last_correction"])
-def test_corrections_equal_a_rebuild_after_a_stop_and_a_repeat(spark, warehouse, changed_dir, monkeypatch, stopped_table):
+def test_stopped_and_repeated_corrections_equal_a_rebuild(spark, warehouse, changed_dir, monkeypatch, stopped_table):
     publish, fact = Table._publish, warehouse.table(corrections.CORRECTED_FACT_TABLE)
 
     def stop_in_correction(table, version):
@@ -77,7 +77,8 @@ def test_corrections_equal_a_rebuild_after_a_stop_and_a_repeat(spark, warehouse,
         corrections.fact_sales_order_corrections(spark, changed_dir, warehouse)
     january = fact.folders(["201301"])
 
-    expected = [(1, "kept", 1, 2), (2, "updated", 2, 6), (3, "deleted", 0, 6), (4, "deleted", 0, 8), (5, "inserted", 1, 10)]
+    expected = [(1, "kept", 1, 2), (2, "updated", 2, 6), (5, "inserted", 1, 10)]
+    expected += [(3, "deleted", 0, 6), (4, "deleted", 0, 8)]
     for _ in range(2):
         lines = corrections.fact_sales_order_corrections(spark, changed_dir, warehouse)
         assert_rows(lines.select("sales_fact_key", "merge_action", "row_count", "line_total_pln"), expected)

@@ -101,13 +101,14 @@ def test_orders_that_change_after_shipping_are_never_counted_twice(spark, wareho
     unchanged = table.folders(["201301", "201304"])
     orders[1:4] = [order(2, "2013-02-15", status=6, **later), order(3, "2013-05-20", **later), orders[3] | later]
     lines[-1] = line(6, 6, quantity=3, modified="2014-09-01")
-    assert_rows(upsert("after"), [(1, 1, 10, "kept"), (4, 2, 20, "kept"), (5, 1, 10, "inserted"), (6, 1, 30, "updated")])
+    expected = [(1, 1, 10, "kept"), (4, 2, 20, "kept"), (5, 1, 10, "inserted"), (6, 1, 30, "updated")]
+    assert_rows(upsert("after"), expected)
     assert table.folders(["201301", "201304"]) == unchanged
 
 
 def test_lines_that_land_behind_the_newest_header_or_line_are_loaded(spark, warehouse, tmp_path):
     merged, monthly = warehouse.table("main.fact"), warehouse.table("reports.monthly")
-    lines = [line(1, 1, modified="2013-01-01"), line(2, 1, modified="2013-02-01 12:00"), line(3, 1, modified="2013-02-01")]
+    lines = [line(1, 1), line(2, 1, modified="2013-02-01 12:00"), line(3, 1, modified="2013-02-01")]
     for count in (1, 2, 3):
         tables = {"sales_order_header": [order(1, "2013-03-01")], "sales_order_detail": lines[:count]}
         raw = raw_tables(spark, write_tables(tmp_path / str(count), **tables))

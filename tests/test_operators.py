@@ -177,7 +177,8 @@ def test_trimming_matches_exact_arithmetic(spark, values_per_row):
 def test_shifting_all_prices_leaves_the_outliers_the_same(spark, values_per_row):
     shifts = [100, 10**12, 10**14, -(10**14)]
     prices = [(shift, shift + (number == 20)) for shift in shifts for number in range(21)]
-    trimmed = trimmed_values(frame(spark, "shift bigint, price decimal(19,4)", prices), ["shift"], "price", 3, values_per_row)
+    rows = frame(spark, "shift bigint, price decimal(19,4)", prices)
+    trimmed = trimmed_values(rows, ["shift"], "price", values_per_row=values_per_row)
     assert_rows(trimmed, [(shift, shift + 1, 1) for shift in shifts])
 
 

@@ -79,14 +79,16 @@ def test_a_check_that_raises_is_one_error_beside_all_other_results(spark, tables
     ],
 )
 def test_keys_of_different_types_are_compared_by_value(spark, kind, values, parent_kind, parents, orphans):
-    tables = {"child": frame(spark, f"id {kind}", zip(values)), "parent": frame(spark, f"id {parent_kind}", zip(parents))}
+    child, parent = frame(spark, f"id {kind}", zip(values)), frame(spark, f"id {parent_kind}", zip(parents))
+    tables = {"child": child, "parent": parent}
     failing = checks.failing_values(spark, tables, checks.relationships("child", "id", "parent"))
     assert_rows(failing.select("value"), zip(orphans))
 
 
 def test_accepted_values_may_have_another_type_than_their_column(spark):
     tables = {"codes": frame(spark, "text string, number int", [("1", 1), ("x", 2), ("3", 3), (None, None)])}
-    declared = checks.accepted_values("codes", "text", [1, 2]) + checks.accepted_values("codes", "number", ["1", "2", "x"])
+    declared = checks.accepted_values("codes", "text", [1, 2])
+    declared += checks.accepted_values("codes", "number", ["1", "2", "x"])
     failing = checks.failing_values(spark, tables, declared).select("column_name", "value")
     assert_rows(failing, [("text", "x"), ("text", "3"), ("number", "3")])
 

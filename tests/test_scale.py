@@ -178,7 +178,8 @@ def test_the_lines_are_scanned_only_to_find_hot_orders_and_to_join(cluster_like,
             yield batch
 
     def with_counted_lines(tables, name):
-        return details.mapInArrow(counting, details.schema) if name == "sales_order_detail" else open_table(tables, name)
+        counted = details.mapInArrow(counting, details.schema)
+        return counted if name == "sales_order_detail" else open_table(tables, name)
 
     monkeypatch.setattr(LazyTables, "__missing__", with_counted_lines)
     job(cluster_like, clean_dir).collect()

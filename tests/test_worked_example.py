@@ -117,7 +117,10 @@ EXPECTED = {
     currency.constant_currency_revenue: [(JAN, 2, 2, 1140, 760, 380), (FEB, 3, 3, 300, 240, 60)],
     orders.order_sequence_numbers: [(1, 0), (2, 1), (3, 2), (4, 3)],
     orders.order_totals_by_channel: [(JAN, False, 1, 2, 380, 25, 0, 405, 405.0), (FEB, True, 2, 3, 60, 0, 0, 70, 35.0)],
-    orders.salesperson_performance: [(2013, 7, 1, 1, 380, 0.38, Decimal("7.6"), 1), (2013, -1, None, 2, 120, None, 0, None)],
+    orders.salesperson_performance: [
+        (2013, 7, 1, 1, 380, 0.38, Decimal("7.6"), 1),
+        (2013, -1, None, 2, 120, None, 0, None),
+    ],
     orders.shipping_lead_times: [(1, JAN, 1, 1, 2.0, 2, 2, 2), (2, FEB, 1, 0, 0.0, 0, 0, 0)],
     orders.daily_order_backlog: [
         (1, THU, 1, 405),
