@@ -14,6 +14,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -39,8 +40,7 @@ def encode(text: ColumnOrName, tokenizer_path: str) -> Column:
     gives without adding tokens. A special token that is spelled out in a text gets its own id. A
     null or empty text has no ids; a text or word may be of any length.
     """
-    definition = tokens.shared_definition(tokenizer_path)
-    _require_byte_level(json.loads(definition.value), tokenizer_path)
+    definition = _byte_level_definition(tokenizer_path)
     return map_texts(text, lambda texts: _encoder(definition.value)(texts), "binary")
 
 
@@ -49,11 +49,24 @@ def decode(token_ids: ColumnOrName, tokenizer_path: str) -> Column:
 
     Null gives the empty text. Unknown ids are left out, and bytes that are not UTF-8 become U+FFFD.
     """
-    definition = tokens.shared_definition(tokenizer_path)
-    _require_byte_level(json.loads(definition.value), tokenizer_path)
+    definition = _byte_level_definition(tokenizer_path)
     return map_values(F.coalesce(token_ids, F.lit(b"")), lambda ids: _decoder(definition.value)(ids), "string")
 
 
+def round_trip(text: ColumnOrName, tokenizer_path: str) -> Column:
+    """A struct of the `token_ids` that `encode` gives and of what `decode` makes of them, as `decoded`.
+
+    This takes one Python worker per task, where one call after the other takes two.
+    """
+    definition = _byte_level_definition(tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition.value)(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(definition.value)(ids)], ["token_ids", "decoded"])
+
+    return map_texts(text, there_and_back, "token_ids binary, decoded string")
+
+
 class BacktrackingEncoder:
     """Encodes with the vocabulary and merges in the `settings` of a tokenizer file."""
 
@@ -156,7 +169,9 @@ def _longest_prefix(spelling: str, vocabulary: dict[str, int]) -> int | None:
     return None
 
 
-def _require_byte_level(settings: dict, path: str) -> None:
+def _byte_level_definition(path: str) -> Broadcast:
+    definition = tokens.shared_definition(path)
+    settings = json.loads(definition.value)
     model = settings["model"]
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if not (
@@ -168,6 +183,7 @@ def _require_byte_level(settings: dict, path: str) -> None:
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE; starloom.llm.tokens.tokenize takes any tokenizer")
+    return definition
 
 
 @lru_cache(maxsize=1)

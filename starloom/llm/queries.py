@@ -53,13 +53,12 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    path = tokens.tokenizer_file(BYTE_TOKENIZER)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", path).alias("token_ids"))
-    return encoded.select(
+    trip = bpe.round_trip("text", tokens.tokenizer_file(BYTE_TOKENIZER))
+    return read_table(spark, data_dir, "documents").select(
         "doc_id",
-        tokens.token_count("token_ids").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", path), 256).alias("decoded_sha256"),
+        tokens.token_count(trip["token_ids"]).alias("n_tokens"),
+        F.sha2(trip["token_ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 
