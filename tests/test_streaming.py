@@ -159,6 +159,28 @@ def test_a_line_waits_only_until_its_order_is_closed(tmp_path, target, drain, mo
     assert_rows(waiting.read().select("sales_order_detail_id"), [(3,), (4,)])
 
 
+@pytest.mark.parametrize("case", [CASES[0], CASES[2]], ids=lambda case: case.start.__name__)
+def test_a_batch_with_one_very_old_row_leaves_the_ranges_between_alone(tmp_path, warehouse, target, drain, case):
+    ids = [number << 26 for number in range(1, 9)]
+    deliver(tmp_path, HEADER, [order(order_id, "2013-01-01") for order_id in ids])
+    deliver(tmp_path, DETAIL, [line(line_id, line_id) for start in ids for line_id in (start, start + 1)])
+    drain(case)
+    before = {table.name: table.folders() for table in warehouse.tables()}
+    # The files of the ranges between are spoiled on purpose, so that reading one would fail the batch.
+    between = [f"{table.location}/{folder}" for table in warehouse.tables() for folder in table.folders(set("234567"))]
+    contents = {file: file.read_bytes() for folder in between for file in Path(folder).glob("*.parquet")}
+    assert len(contents) >= 6
+    for file in contents:
+        file.write_bytes(b"spoiled")
+
+    deliver(tmp_path, DETAIL, [line(ids[0] + 2, ids[0]), line(ids[-1] + 2, ids[-1])])
+    drain(case)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert all(set(before[table.name]) <= set(table.folders()) for table in warehouse.tables())
+    assert target.read().where("sales_order_detail_id % 4 = 2").count() == 2
+
+
 def test_a_batch_of_reviews_writes_only_its_products_and_folders_stay_few(tmp_path, target, drain, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_FOLDERS", 3)
     rating = Case(summaries.track_ratings, ["product_rating"], [], summarize_ratings)
