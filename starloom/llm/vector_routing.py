@@ -24,7 +24,7 @@ _SEEDING_PASSES = 8
 _REFINING_PASSES = 12
 _TRAINING_STEPS = 600
 _BATCH_SIZE = 256
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.003
 
 
 def nearest(

@@ -57,7 +57,7 @@ def build_index(
 
     At most `sample_size` rows are collected, chosen by a hash of their id. A fifth of them, up to
     `held_out`, measure the recall of `k` neighbours against all rows, and a classifier is fitted on the
-    others. `partitions` defaults to a quarter of the square root of the number of rows. Beyond `MAX_PARTS`,
+    others. `partitions` defaults to the square root of the number of rows. Beyond `MAX_PARTS`,
     executors fit a second classifier for each part, on a sample of the same size.
 
     A row takes no part if its id is null, or if its vector is null, zero, has a null or non-finite
@@ -72,7 +72,7 @@ def build_index(
     trials = sample.take(np.arange(min(held_out, len(sample) // 5)))
     training = _matrix(sample["embedding"][len(trials) :]) if common else np.ones((1, size))
 
-    wanted = min(partitions or math.ceil(math.sqrt(n_rows) / 4), MAX_PARTS**2)
+    wanted = min(partitions or math.ceil(math.sqrt(n_rows)), MAX_PARTS**2)
     parts = wanted if wanted <= MAX_PARTS else math.ceil(math.sqrt(wanted))
     router = Router(PartClassifier.fit(training, parts))
     if parts < wanted:
