@@ -68,11 +68,12 @@ def drop_near_duplicates(
 
     Null ids come last, and of repeated rows one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
-    firsts = _first_of_group(prints, F.col("identity"), max_distance)
-    kept = firsts.where("own = first").select(F.col("first").alias("identity"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    prints = docs.select("doc_id", identity, fingerprint("text", shingle_words).alias("fingerprint"))
+    firsts = _first_of_group(prints, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity"), max_distance)
+    kept = firsts.where("own = first").select("first.identity")
+    # Dropping repeated rows and the join need the same partitioning, so the texts are shuffled once.
+    rows = docs.select(identity, F.struct("*").alias("row"))
     different = first_rows(rows, ["identity"], ["identity"], 1, "rank")
     return different.join(kept, "identity", "left_semi").select("row.*")
 
