@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.executors import ship_library
 from starloom.functions import ColumnOrName
-from starloom.llm.arrays import offsets_of, owners, places, split_words
+from starloom.llm.arrays import offsets_of, places, split_words
 from starloom.llm.workers import map_texts
 from starloom.operators.components import connected_components
 from starloom.operators.ranking import first_rows
@@ -34,6 +34,7 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 BUCKET_LIMIT = 1024
 
+_SHINGLES_AT_ONCE = 1 << 17
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -112,21 +113,27 @@ def _first_of_group(prints: DataFrame, key: Column, max_distance: int) -> DataFr
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words, sizes = split_words(pc.ascii_lower(texts))
     counts = np.where(sizes >= shingle_words, sizes - shingle_words + 1, np.minimum(sizes, 1))
-    text_of, bounds = owners(counts), offsets_of(sizes)
-    starts, ends = bounds[text_of] + places(counts), bounds[text_of + 1]
-    words = words.cast(pa.binary())
-    columns = [words.take(pa.array(starts + n, mask=starts + n >= ends)) for n in range(shingle_words)]
-    shingles = pc.binary_join_element_wise(*columns, b" ", null_handling="skip").to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(shingles))
-
-    votes = [
-        np.bincount(text_of * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > counts[:, None]
+    words, word_bounds, shingle_bounds = words.cast(pa.binary()), offsets_of(sizes), offsets_of(counts)
+    votes = np.zeros((len(texts), 8, 8))
+    for first in range(0, shingle_bounds[-1], _SHINGLES_AT_ONCE):
+        numbers = np.arange(first, min(first + _SHINGLES_AT_ONCE, shingle_bounds[-1]))
+        text_of = np.searchsorted(shingle_bounds, numbers, "right") - 1
+        starts = word_bounds[text_of] + numbers - shingle_bounds[text_of]
+        hashes = _shingle_hashes(words, starts, word_bounds[text_of + 1], shingle_words)
+        # Counting the values of each byte takes an eighth of the steps of counting each bit.
+        for place, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            values = np.bincount(text_of * 256 + byte, minlength=256 * len(texts))
+            votes[:, place] += values.reshape(-1, 256) @ _BITS_OF_BYTE
+    majority = 2 * votes.reshape(-1, 64) > counts[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
 
+def _shingle_hashes(words: pa.Array, starts: np.ndarray, text_ends: np.ndarray, shingle_words: int) -> np.ndarray:
+    columns = [words.take(pa.array(starts + n, mask=starts + n >= text_ends)) for n in range(shingle_words)]
+    shingles = pc.binary_join_element_wise(*columns, b" ", null_handling="skip").to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(shingles))
+
+
 def _bucket_entries(members: DataFrame, segments: int, width: int) -> DataFrame:
     """One entry per segment of `rest`, in that segment's bucket. The segments after it become the new `rest`."""
 
