@@ -34,8 +34,8 @@ def map_values(values: Column, compute: Callable[[pa.Array], pa.Array], returns:
     ship_library(SparkSession.active())
 
     @F.arrow_udf(returns)
-    def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch[part]) for part in slices(batch)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(batch[part]) for batch in batches for part in slices(batch))
 
     return in_slices(values)
 
