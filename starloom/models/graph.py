@@ -1,12 +1,13 @@
 """Which model is made from which tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.dates import day_of_key
 from starloom.models.calendar import CLOSING_DAY, date_dimension, sales_days
 from starloom.models.products import clean_products, product_dimension
 from starloom.models.rates import SALES_CURRENCY, Pricing, daily_rates, rates_on_sales_days
@@ -21,6 +22,10 @@ STAGING = "staging"
 MAIN = "main"
 FACT_TABLE = f"{MAIN}.fact_sales"
 
+Columns = Collection[tuple[str, str]]
+# The models that have a row per sales line, and their column for its day.
+_ORDER_DAYS = {"stg_sales_order": "order_date", "fact_sales": "order_date_key"}
+
 
 @dataclass(frozen=True)
 class ModelOptions:
@@ -95,24 +100,34 @@ def warehouse_models(options: ModelOptions = ModelOptions()) -> dict[str, Model]
     return {model.name: model for model in models}
 
 
-def derived_models(raw: Tables, options: ModelOptions = ModelOptions(), keep_sales: bool = False) -> Tables:
+def derived_models(raw: Tables, options: ModelOptions = ModelOptions(), reused: Columns = ()) -> Tables:
     """The raw tables and every model as a plan over them.
 
-    With `keep_sales`, lines and headers are joined once and the result is kept, for a job that reads it often.
+    A job that reads the sales more than once names the `reused` columns, as pairs of model and column. Lines
+    and headers are then joined once, those columns are kept, and the calendar is taken from them as well.
     """
     models = warehouse_models(options)
-
-    def derive(name: str) -> DataFrame:
-        if name == "stg_sales_order" and keep_sales:
-            return materialize(models[name].derive(tables))
-        if name == "stg_date" and not keep_sales:
+    kept = {name: {column for model, column in reused if model == name} for name in _ORDER_DAYS}
+
+    def plan(name: str) -> DataFrame:
+        if name == "stg_date":
+            if kept["fact_sales"]:
+                return sales_days(tables["fact_sales"].select(day_of_key("order_date_key").alias("order_date")))
+            if kept["stg_sales_order"]:
+                return sales_days(tables["stg_sales_order"])
             # Orders span the same days as their lines, and are fewer to join.
             return sales_days(sales_orders(raw["sales_order_header"], raw["sales_order_detail"]))
         if name == "fact_sales":
             # The staged rates are cut to the sales range, which would take a second pass over the sales.
-            return sales_fact(tables["stg_sales_order"], daily_rates(raw["currency_rate_data"], options.pricing))
+            return sales_fact(plan("stg_sales_order"), daily_rates(raw["currency_rate_data"], options.pricing))
         return models[name].derive(tables) if name in models else raw[name]
 
+    def derive(name: str) -> DataFrame:
+        rows = plan(name)
+        if not kept.get(name):
+            return rows
+        return materialize(rows.drop(*(set(rows.columns) - kept[name] - {_ORDER_DAYS[name]})))
+
     tables = LazyTables(derive)
     return tables
 
@@ -133,11 +148,9 @@ def built_pricing(warehouse: Warehouse) -> Pricing:
     return Pricing.of(warehouse.table(FACT_TABLE))
 
 
-def open_models(
-    spark: SparkSession, data_dir: str, options: ModelOptions = AT_CLOSING, keep_sales: bool = False
-) -> Tables:
+def open_models(spark: SparkSession, data_dir: str, options: ModelOptions = AT_CLOSING, reused: Columns = ()) -> Tables:
     """The stored models if `data_dir` is a built warehouse; otherwise the `derived_models` of its raw tables."""
     warehouse = Warehouse(spark, data_dir)
     if is_built(warehouse):
         return stored_models(warehouse)
-    return derived_models(raw_tables(spark, data_dir), options, keep_sales)
+    return derived_models(raw_tables(spark, data_dir), options, reused)

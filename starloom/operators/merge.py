@@ -17,7 +17,7 @@ from starloom.operators.skew import fits_broadcast, lookup
 from starloom.warehouse import Table
 
 MAX_KEY_RANGES = 64
-_MAX_BUCKETS = 8192
+_MAX_BUCKETS = 4096
 
 
 @contextmanager
@@ -38,7 +38,7 @@ def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 def key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
     """Up to `MAX_KEY_RANGES` ranges that hold every value of an integer column, and leave out its widest gaps."""
-    for shift in range(4, 64, 8):
+    for shift in range(10, 64, 6):
         buckets = batch.where(F.isnotnull(key)).groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
         spans = sorted((lowest, highest) for _, lowest, highest in buckets.take(_MAX_BUCKETS + 1))
         if len(spans) <= _MAX_BUCKETS:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import call_together, run_together
 from starloom.functions.text import NOT_AVAILABLE
 from starloom.models.graph import open_models
-from starloom.models.sales import with_dimension_keys
+from starloom.models.sales import FACT_SALES_COLUMNS, with_dimension_keys
 from starloom.operators.shape import conform, stack
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
@@ -59,7 +59,8 @@ def quarantine_fact(models: Tables, warehouse: Warehouse) -> DataFrame:
 
 def fact_sales_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set aside the fact rows that fail a check, and list their keys with the reasons."""
-    failing = quarantine_fact(open_models(spark, data_dir, keep_sales=True), warehouse or Warehouse.of_session(spark))
+    models = open_models(spark, data_dir, reused=[("fact_sales", column) for column in FACT_SALES_COLUMNS])
+    failing = quarantine_fact(models, warehouse or Warehouse.of_session(spark))
     return failing.groupBy("sales_fact_key", "sales_order_id", "reasons").agg(F.count("*").alias("row_count"))
 
 

@@ -196,7 +196,7 @@ def weekly_sales_by_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the fact with its four dimensions as one flat table. A key without a dimension row gives nulls."""
-    models = open_models(spark, data_dir, keep_sales=True)
+    models = open_models(spark, data_dir, reused=[("fact_sales", column) for column in WIDE_EXPORT_COLUMNS])
     dimensions = [
         models["dim_date"].select(F.col("date_key").alias("order_date_key"), "full_date", "quarter_label"),
         models["dim_product"].select("product_key", "product_name", "category_name", "discrete_price"),

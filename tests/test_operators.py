@@ -185,6 +185,6 @@ def test_shifting_all_prices_leaves_the_outliers_the_same(spark, values_per_row)
 def test_key_ranges_leave_out_the_widest_gaps(spark, monkeypatch):
     monkeypatch.setattr(merge, "MAX_KEY_RANGES", 3)
     strays = frame(spark, "id bigint", [(-(2**63),), (5,), (90,), (None,)])
-    expected = [(-(2**63), -(2**63)), (5, 90), (10**9, 10**9 + 999_900)]
-    assert merge.key_ranges(spark.range(10**9, 10**9 + 10**6, 100).union(strays), "id") == expected
+    expected = [(-(2**63), -(2**63)), (5, 90), (10**9, 10**9 + 10**8 - 10**4)]
+    assert merge.key_ranges(spark.range(10**9, 10**9 + 10**8, 10**4).union(strays), "id") == expected
     assert merge.key_ranges(strays.where("id IS NULL"), "id") == []
