@@ -141,12 +141,17 @@ def _block(doc_ids: Sequence[pa.Array], sizes: Sequence[np.ndarray], hashes: Seq
     )
 
 
+def _first_bits(shard_bits: int) -> int:
+    """The leading bits by which a block is cut: those of the shards, or half of them on the way to relays."""
+    return shard_bits if shard_bits <= DIRECT_BITS else shard_bits // 2
+
+
 def _explode(docs: DataFrame, order: int, shard_bits: int | None = None) -> _Exploded:
     blocks = _blocks(docs)
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_bits = shard_bits or max(n_words // SHARD_WORDS, 2 * tasks).bit_length()
-    first_bits = shard_bits if shard_bits <= DIRECT_BITS else shard_bits // 2
+    first_bits = _first_bits(shard_bits)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
@@ -207,7 +212,7 @@ def _score(exploded: _Exploded, model: NgramModel, backoff: float, leave_out: bo
     tables = model.counts.toDF(*model.counts.columns)
     joined = ngrams.groupBy("n", "shard").cogroup(tables.groupBy("n", "shard")).applyInArrow(_join_counts, _JOINED)
     if exploded.relayed is not None:
-        wider = F.shiftright("shard", model.shard_bits - model.shard_bits // 2).alias("range")
+        wider = F.shiftright("shard", model.shard_bits - _first_bits(model.shard_bits)).alias("range")
         answers = joined.select("*", wider).groupBy("n", "range", "block")
         joined = exploded.relayed.groupBy("n", "shard", "relay").cogroup(answers).applyInArrow(_pass_back, _JOINED)
     order, n_words = model.order, model.n_words
