@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.executors import ship_library
+from starloom.llm.arrays import offsets_of
 from starloom.llm.sampling import hashed_sample
 from starloom.llm.vector_routing import PartClassifier, Router, nearest
 from starloom.operators.ranking import first_rows
@@ -93,9 +94,8 @@ def search(
     """
     router = index.router
     sizes = _partition_sizes(index.rows, router)
-    enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
     asked = _usable(queries).where(F.size("embedding") == len(router.top.centre)).distinct()
-    routed = materialize(asked.withColumn("partition", _routes(router, max(probes or index.probes_for(), enough))))
+    routed = materialize(asked.withColumn("partition", _routes(router, probes or index.probes_for(), sizes, k)))
     visits = routed.withColumn("partition", F.explode("partition"))
 
     row_blocks, query_blocks = _blocks(sizes, tile_rows), _blocks(_partition_sizes(visits, router), tile_rows)
@@ -148,13 +148,17 @@ def _home(router: Router) -> Column:
     return home_partition("embedding")
 
 
-def _routes(router: Router, probes: int) -> Column:
+def _routes(router: Router, probes: int, sizes: np.ndarray, k: int) -> Column:
+    """A query's `probes` likeliest partitions, and further ones until they hold `k` vectors beside its own."""
     shared = SparkSession.active().sparkContext.broadcast(router)
+    most = max(probes, int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1)
 
     @F.arrow_udf("array<int>")
     def likeliest_partitions(vectors: pa.Array) -> pa.Array:
-        routes = shared.value.route(_matrix(vectors), probes)
-        return pa.ListArray.from_arrays(np.arange(len(routes) + 1, dtype=np.int32) * routes.shape[1], routes.ravel())
+        routes = shared.value.route(_matrix(vectors), most)
+        held = sizes[routes]
+        visited = (held > 0) & ((np.arange(routes.shape[1]) < probes) | (held.cumsum(axis=1) - held <= k))
+        return pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)).astype(np.int32), routes[visited])
 
     return likeliest_partitions("embedding")
 
