@@ -38,8 +38,8 @@ def published_totals(spark: SparkSession) -> DataFrame:
         )
 
     summaries = [summary(FACT_TABLE, fact.agg(*measures))]
-    for name, (key, reference) in DIMENSION_KEYS.items():
-        per_key = fact.groupBy(F.col(reference).alias(key)).agg(*measures)
+    for name, (key, fact_key) in DIMENSION_KEYS.items():
+        per_key = fact.groupBy(F.col(fact_key).alias(key)).agg(*measures)
         summaries.append(summary(name, per_key.join(spark.table(name), key, "left_semi")))
     return stack(summaries)
 

@@ -1,8 +1,11 @@
 """A later full extract: its change log, the corrected fact, the revised revenue and the published names."""
 
+import re
 import shutil
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from starloom.incremental import corrections, sql
@@ -108,3 +111,7 @@ def test_the_names_show_the_newest_build_and_outlive_the_earlier_ones(spark, war
         (earlier_build,) = table.superseded_folders()
         shutil.rmtree(earlier_build)
     assert_rows(published_totals(spark.newSession()), seen.where("build_number = 2").drop("build_number").collect())
+
+    (recipe,) = re.findall(r"```sql\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
+    without_spark = duckdb.connect().sql(recipe.replace("/data/warehouse", warehouse.root))
+    assert_rows(spark.table("main.fact_sales"), without_spark.fetchall())
