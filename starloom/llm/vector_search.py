@@ -3,6 +3,9 @@
 Every vector is stored in the partition that the router finds most probable for it. A query visits
 several, and the vectors there are ranked by their exact distance. How many it must visit depends on
 the data, so the index measures that against brute force on vectors that the router has not seen.
+
+Consecutive partitions are put on shelves of the size that a task can hold. A query is sent to each
+shelf once, however many partitions it visits there, and comes back with one list of neighbours.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.executors import ship_library
-from starloom.llm.arrays import offsets_of
+from starloom.llm.arrays import offsets_of, owners, places
 from starloom.llm.sampling import hashed_sample
 from starloom.llm.vector_routing import PartClassifier, Router, nearest
 from starloom.operators.ranking import first_rows
@@ -25,13 +28,14 @@ from starloom.scratch import materialize
 
 NEIGHBOURS = 10
 TARGET_RECALL = 0.97
-# A task compares about this many queries with this many vectors at most, however large a partition is.
-TILE_ROWS = 8192
+# A task holds about this many components of queries, and as many of vectors, however large a partition is.
+TILE_VALUES = 1 << 22
 # The most parts of one classifier. Two levels of them make a router of about 40 MB for 64 dimensions.
 MAX_PARTS = 256
 
-_SMALLEST_SPLIT_PARTITION = 128
-_FOUND = "query_id long, vec_id long, score double, partition int"
+_SMALLEST_SPLIT_SHELF = 128
+_ROUTES_AT_ONCE = 1 << 21
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -84,25 +88,32 @@ def build_index(
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS, probes: int | None = None, tile_rows: int = TILE_ROWS
+    index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS, probes: int | None = None, tile_rows: int | None = None
 ) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and their distance as `score`.
 
     Queries have a `vec_id` and an `embedding`, and take part under the same conditions as indexed rows.
     A query never finds its own id, and ties go to the smaller id. `probes` partitions are searched, by
     default enough for `TARGET_RECALL`, and more where they hold too few vectors. With all, the search is exact.
+    A task gets about `tile_rows` queries and as many vectors at most, by default what `TILE_VALUES` allows.
     """
-    router = index.router
-    sizes = _partition_sizes(index.rows, router)
-    asked = _usable(queries).where(F.size("embedding") == len(router.top.centre)).distinct()
-    routed = materialize(asked.withColumn("partition", _routes(router, probes or index.probes_for(), sizes, k)))
-    visits = routed.withColumn("partition", F.explode("partition"))
-
-    row_blocks, query_blocks = _blocks(sizes, tile_rows), _blocks(_partition_sizes(visits, router), tile_rows)
-    tile = ("partition", "row_block", "query_block")
-    stored = _tiled(index.rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*tile)
+    router, dimensions = index.router, len(index.router.top.centre)
+    tile_rows = tile_rows or math.ceil(TILE_VALUES / (dimensions + 4 * k))
+    rows, sizes = index.rows, _sizes(index.rows, "partition", router.partitions)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shelf_of = _shelves(sizes, min(tile_rows // 2, sizes.sum() // tasks))
+    shelved = rows.withColumn("shelf", F.lit(shelf_of)[F.col("partition")])
+
+    asked = _usable(queries).where(F.size("embedding") == dimensions).distinct()
+    routes = _routes(router, probes or index.probes_for(), sizes, shelf_of, k)
+    visits = materialize(asked.withColumn("route", routes)).select("vec_id", "embedding", F.inline("route"))
+
+    row_blocks = _blocks(np.bincount(shelf_of, sizes), tile_rows)
+    query_blocks = _blocks(_sizes(visits, "shelf", shelf_of[-1] + 1), tile_rows)
+    tile = ("shelf", "row_block", "query_block")
+    stored = _tiled(shelved, "row_block", row_blocks, "query_block", query_blocks).groupBy(*tile)
     visiting = _tiled(visits, "query_block", query_blocks, "row_block", row_blocks).groupBy(*tile)
-    found = visiting.cogroup(stored).applyInArrow(lambda asking, rows: _nearest_rows(asking, rows, k), _FOUND)
+    found = visiting.cogroup(stored).applyInArrow(lambda asking, held: _search_tile(asking, held, k), _FOUND)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -127,7 +138,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _finer_classifiers(vectors: DataFrame, router: Router, parts: int, sample_size: int) -> dict[int, PartClassifier]:
     placed = vectors.withColumn("partition", _home(router))
-    sizes = F.lit(np.maximum(_partition_sizes(placed, router), 1))[F.col("partition")]
+    sizes = F.lit(np.maximum(_sizes(placed, "partition", router.partitions), 1))[F.col("partition")]
     samples = placed.where(F.pmod(F.xxhash64("vec_id"), sizes) < sample_size).distinct()
 
     def fit(sample: pa.Table) -> pa.Table:
@@ -148,30 +159,50 @@ def _home(router: Router) -> Column:
     return home_partition("embedding")
 
 
-def _routes(router: Router, probes: int, sizes: np.ndarray, k: int) -> Column:
-    """A query's `probes` likeliest partitions, and further ones until they hold `k` vectors beside its own."""
+def _shelves(sizes: np.ndarray, shelf_rows: int) -> np.ndarray:
+    """The shelf of each partition, from 0. A shelf exceeds `shelf_rows` by less than its last partition."""
+    return np.unique(offsets_of(sizes)[:-1] // max(shelf_rows, 1), return_inverse=True)[1].astype(np.int32)
+
+
+def _routes(router: Router, probes: int, sizes: np.ndarray, shelf_of: np.ndarray, k: int) -> Column:
+    """By shelf, a query's `probes` likeliest partitions, and more until they hold `k` vectors beside its own."""
     shared = SparkSession.active().sparkContext.broadcast(router)
     most = max(probes, int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1)
+    at_once = math.ceil(_ROUTES_AT_ONCE / most)
 
-    @F.arrow_udf("array<int>")
-    def likeliest_partitions(vectors: pa.Array) -> pa.Array:
+    def route(vectors: pa.Array) -> pa.Array:
         routes = shared.value.route(_matrix(vectors), most)
         held = sizes[routes]
         visited = (held > 0) & ((np.arange(routes.shape[1]) < probes) | (held.cumsum(axis=1) - held <= k))
-        return pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)).astype(np.int32), routes[visited])
+        return _by_shelf(routes[visited], visited.sum(axis=1), shelf_of)
+
+    @F.arrow_udf("array<struct<shelf: int, partitions: array<int>>>")
+    def likeliest_partitions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (route(batch.slice(first, at_once)) for batch in batches for first in range(0, len(batch), at_once))
 
     return likeliest_partitions("embedding")
 
 
-def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:
-    counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(router.partitions)])
+def _by_shelf(partitions: np.ndarray, counts: np.ndarray, shelf_of: np.ndarray) -> pa.Array:
+    """Group the `partitions` of consecutive queries, which have `counts` of them, into one visit per shelf."""
+    query_of = owners(counts)
+    partitions = partitions[np.lexsort((partitions, query_of))]
+    shelves = shelf_of[partitions]
+    firsts = np.flatnonzero(np.diff(query_of, prepend=-1) | np.diff(shelves, prepend=-1))
+    visited = pa.ListArray.from_arrays(np.append(firsts, len(partitions)), partitions)
+    visits = pa.StructArray.from_arrays([shelves[firsts], visited], ["shelf", "partitions"])
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets_of(counts)), visits)
+
+
+def _sizes(rows: DataFrame, by: str, groups: int) -> np.ndarray:
+    counts = dict(rows.groupBy(by).count().collect())
+    return np.array([counts.get(group, 0) for group in range(groups)])
 
 
 def _blocks(sizes: np.ndarray, tile_rows: int) -> Column:
-    """The number of blocks of a row's partition. One that is far above the usual size is split even if it is small."""
-    limit = min(tile_rows, max(2 * sizes.mean(), _SMALLEST_SPLIT_PARTITION))
-    return F.lit(np.ceil(sizes / limit).clip(min=1).astype(np.int32))[F.col("partition")]
+    """The number of blocks of a row's shelf. One that is far above the usual size is split even if it is small."""
+    limit = min(tile_rows, max(2 * sizes.mean(), _SMALLEST_SPLIT_SHELF))
+    return F.lit(np.ceil(sizes / limit).clip(min=1).astype(np.int32))[F.col("shelf")]
 
 
 def _tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
@@ -180,13 +211,29 @@ def _tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_bloc
     return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
 
 
-def _nearest_rows(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    query, row, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` nearest among the rows of its own `partitions`."""
+    visitors = owners(pc.list_value_length(queries["partitions"]).to_numpy())
+    visited, homes = pc.list_flatten(queries["partitions"]).to_numpy(), rows["partition"].to_numpy()
+    queries = queries.select(["vec_id", "embedding"]).combine_chunks()
+    # The first k columns hold the best so far, the others a partition's offers. NaN is a free place and sorts last.
+    scores, ids = np.full((len(queries), 2 * k), np.nan), np.zeros((len(queries), 2 * k), np.int64)
+    for partition in np.intersect1d(visited, homes):
+        asking = visitors[visited == partition]
+        query, found, distance = _nearest_rows(queries.take(asking), rows.filter(homes == partition), k)
+        offers = asking[query], k + places(np.bincount(query))
+        scores[offers], ids[offers] = distance, found["vec_id"].to_numpy()
+        in_order = asking[:, None], np.lexsort((ids[asking], scores[asking]))
+        scores[asking], ids[asking] = scores[in_order], ids[in_order]
+    filled = np.nonzero(~np.isnan(scores[:, :k]))
+    return pa.table({"query_id": queries["vec_id"].take(filled[0]), "vec_id": ids[filled], "score": scores[filled]})
+
+
+def _nearest_rows(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, pa.Table, np.ndarray]:
+    """What `nearest` finds, with the id and partition of each row in place of its index."""
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    if len(queries) and len(rows):
-        query, row, distance = nearest(_matrix(queries["embedding"]), query_ids, _matrix(rows["embedding"]), row_ids, k)
-    partitions = rows["partition"].to_numpy()[row]
-    return pa.table({"query_id": query_ids[query], "vec_id": row_ids[row], "score": distance, "partition": partitions})
+    query, row, distance = nearest(_matrix(queries["embedding"]), query_ids, _matrix(rows["embedding"]), row_ids, k)
+    return query, rows.select(["vec_id", "partition"]).take(row), distance
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -199,10 +246,12 @@ def _recall_by_probes(rows: DataFrame, router: Router, trials: pa.Table, k: int)
         return np.append(np.zeros(router.partitions - 1), 1.0)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest_rows(trials, pa.table(batch), k).to_batches()
+        for batch in filter(len, batches):
+            query, found, distance = _nearest_rows(trials, pa.table(batch), k)
+            columns = [trials["vec_id"].take(query), found["vec_id"], distance, found["partition"]]
+            yield from pa.table(columns, ["query_id", "vec_id", "score", "partition"]).to_batches()
 
-    true = _best(rows.mapInArrow(brute_force, _FOUND), k).select("query_id", "partition").collect()
+    true = _best(rows.mapInArrow(brute_force, f"{_FOUND}, partition int"), k).select("query_id", "partition").collect()
     routes = router.route(_matrix(trials["embedding"]), router.partitions)
     turn_of = dict(zip(trials["vec_id"].to_pylist(), np.argsort(routes, axis=1)))
     turns = [turn_of[query][partition] for query, partition in true] or [router.partitions - 1]

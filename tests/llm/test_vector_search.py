@@ -61,6 +61,27 @@ def test_a_search_of_all_partitions_is_exact_whatever_the_tiles_and_ties(spark):
     assert_rows(found, brute_force(dict(enumerate(points.tolist())), range(0, 600, 5)))
 
 
+@pytest.mark.parametrize("tile_rows", [None, 20])
+def test_a_query_sees_just_the_partitions_it_is_routed_to_however_they_are_shelved(spark, tile_rows):
+    points = np.random.default_rng(0).normal(size=(2_000, 16)).astype(np.float32)
+    vectors = vectors_frame(spark, points)
+    index = build_index(vectors)
+    homes = dict(index.rows.select("vec_id", "partition").collect())
+    expected = []
+    for query, route in zip(range(0, 2_000, 20), index.router.route(points[::20].astype(np.float64), 5)):
+        seen = {vec_id: points[vec_id].tolist() for vec_id, home in homes.items() if home in route}
+        expected += brute_force(seen, [query])
+    assert_rows(search(index, vectors.where("vec_id % 20 = 0"), probes=5, tile_rows=tile_rows), expected)
+
+
+def test_a_query_goes_to_each_shelf_once():
+    shelf_of = vector_search._shelves(np.array([4, 4, 4, 30, 0, 4]), shelf_rows=10)
+    assert shelf_of.tolist() == [0, 0, 0, 1, 2, 2]
+    visits = vector_search._by_shelf(np.array([5, 2, 0, 5]), np.array([3, 0, 1]), shelf_of).to_pylist()
+    last_shelf = {"shelf": 2, "partitions": [5]}
+    assert visits == [[{"shelf": 0, "partitions": [0, 2]}, last_shelf], [], [last_shelf]]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     usable = {0: [1, 0], 1: [1, 0], 2: [0, -2], 3: [4, 4]}
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, math.inf], [-math.inf, 1], [1, 2, 3]]
