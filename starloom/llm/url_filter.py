@@ -1,8 +1,10 @@
 """Allowing or blocking pages by their address: by rule where one fits, and otherwise by naive Bayes.
 
-The classifier needs no labelled data. It learns from all the pages themselves, where a page counts
-as its rule says; without a rule it counts as blocked if a word of its host is on a short list, and
-as allowed if not. So it also picks up the words and paths that keep company with blocked ones.
+The classifier needs no labelled data. It learns from all the pages themselves. A page counts as its
+rule says if that rule is for a whole host; otherwise it counts as blocked if a word of its host is on a
+short list, and as allowed if not. So it also picks up the words and paths that keep company with blocked
+ones. A rule for one section teaches nothing, or it would spill over to the host's other sections and to
+that path on other hosts.
 """
 
 import math
@@ -88,7 +90,8 @@ def judge_urls(
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
     tokens = F.concat("host_words", F.transform(path_words, lambda word: F.concat(F.lit("/"), word)))
     is_listed = F.arrays_overlap("host_words", F.lit(sorted(blocked_words)).cast("array<string>"))
-    label = F.coalesce(F.col("verdict") == "block", is_listed)
+    for_whole_host = F.col("rule").isin([rule.name for rule in rules if rule.path in ("", "/")])
+    label = F.when(for_whole_host, F.col("verdict") == "block").otherwise(is_listed)
     examples = materialize(worded.withColumns({"tokens": tokens, "label": label}))
 
     scored = examples.join(naive_bayes_log_odds(examples), "row", "left")

@@ -97,3 +97,36 @@ def test_the_classifier_blocks_hidden_words_and_the_company_they_keep(spark, wor
     first = by_key(judged, "page_id")
     assert [first[page_id].verdict for page_id in range(3)] == ["block", "allow", "allow"]
     assert first[2].host_words == ["best", "casino", "org"]
+
+
+def pages_at(spark, urls):
+    return frame(spark, "page_id bigint, url string", list(enumerate(urls)))
+
+
+def test_only_rules_for_whole_hosts_are_carried_over_to_other_pages(spark, word_counts):
+    rules = [UrlRule("block", "com", "/de/"), UrlRule("block", "org", "/es/"), UrlRule("block", "zqxv.net")]
+    urls = ["http://news.com/es/", "http://zqxv.info/"]
+    urls += ["http://news.com/de/", "http://news.org/es/", "http://zqxv.net/", *["http://garden.net/en/"] * 3] * 20
+    judged = by_key(judge_urls(pages_at(spark, urls), rules, word_counts), "page_id")
+    assert [(judged[page_id].rule, judged[page_id].verdict) for page_id in (0, 1)] == [(None, "allow"), (None, "block")]
+
+
+def test_held_out_hosts_are_judged_by_the_words_they_are_made_of(spark):
+    topics = {
+        "block": "lucky spin bonus prize wager chips payout dice".split(),
+        "allow": "garden recipe library museum weather school travel science".split(),
+    }
+    neutral = "best online daily world".split()
+    text = " ".join([*topics["block"], *topics["allow"], *neutral] * 10)
+    names = [
+        ("".join([first, filler, second]), verdict)
+        for verdict, words in topics.items()
+        for first, second in combinations(words, 2)
+        for filler in neutral
+    ]
+    random.Random(0).shuffle(names)
+    rules = [UrlRule(verdict, f"{name}.net") for name, verdict in names[40:] if verdict == "block"]
+    pages = pages_at(spark, [f"https://{name}.net/home" for name, _ in names])
+    judged = judge_urls(pages, rules, count_words(frame(spark, "text string", [(text,)]), "text"), blocked_words=())
+    held_out = [(page_id, None, verdict) for page_id, (_, verdict) in enumerate(names[:40])]
+    assert_rows(judged.where("page_id < 40").select("page_id", "rule", "verdict"), held_out)
