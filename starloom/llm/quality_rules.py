@@ -24,12 +24,17 @@ _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The fewest words, and the largest shares, with which a text is kept. N-gram limits are by length, from 2."""
+    """The fewest words, and the largest shares, with which a text is kept. N-gram limits are by length, from 2.
+
+    One repeated line is a third of a text of three, however short it is. So `dup_line_share` applies only
+    beyond `tolerated_dup_lines`; up to there, repeated lines are judged by their characters alone.
+    """
 
     min_words: int = 50
     repeat_word_percent: int = 50
     symbols_per_word: float = 0.1
     dup_line_share: float = 0.3
+    tolerated_dup_lines: int = 2
     dup_line_char_share: float = 0.2
     top_ngram_share: Mapping[int, float] = field(default_factory=lambda: {2: 0.20, 3: 0.18, 4: 0.16})
     dup_ngram_share: Mapping[int, float] = field(
@@ -82,6 +87,7 @@ def _report(texts: pa.Array, rules: QualityRules) -> pa.Array:
         "repeat_word_percent": 100 * measures["n_repeat_words"] > rules.repeat_word_percent * measures["n_words"],
         **{name: measures[name] > limit for name, limit in rules.share_limits().items()},
     }
+    broken["dup_line_share"] &= measures["n_dup_lines"] > rules.tolerated_dup_lines
     by_rule = np.array(list(broken.values()))
     kept = ~by_rule.any(axis=0)
     fields = {

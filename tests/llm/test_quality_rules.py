@@ -66,6 +66,16 @@ def test_each_rejected_text_names_the_rule_that_it_breaks(spark):
     assert_rows(judged, [(doc_id, rule is None, rule) for doc_id, rule in enumerate(rules.values())])
 
 
+def test_a_few_repeated_lines_reject_a_text_only_if_they_are_long(spark):
+    rules = {
+        f"Read more\n{prose(1)}\nRead more": None,
+        f"Read more\n{prose(1)}" + "\nRead more" * 2: None,
+        f"Read more\n{prose(1)}" + "\nRead more" * 3: "dup_line_share",
+        f"{prose(2, 50)}\n{prose(1)}\n{prose(2, 50)}": "dup_line_char_share",
+    }
+    assert_rows(judge_quality(documents(spark, list(rules))).select("doc_id", "failed_rule"), enumerate(rules.values()))
+
+
 def test_the_rules_agree_with_the_labels(spark, generated_dir):
     quality = stored_column(generated_dir, "labels", "quality")
     judged = [row for row in queries.quality_rules(spark, generated_dir).collect() if row.n_words >= 50]
