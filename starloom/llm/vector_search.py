@@ -33,6 +33,8 @@ TILE_VALUES = 1 << 22
 # The most parts of one classifier. Two levels of them make a router of about 40 MB for 64 dimensions.
 MAX_PARTS = 256
 
+# A partition is crowded if it has more than this many times the mean size.
+_CROWDED = 4
 _SMALLEST_SPLIT_SHELF = 128
 _ROUTES_AT_ONCE = 1 << 21
 _FOUND = "query_id long, vec_id long, score double"
@@ -99,7 +101,7 @@ def search(
     """
     router, dimensions = index.router, len(index.router.top.centre)
     tile_rows = tile_rows or math.ceil(TILE_VALUES / (dimensions + 4 * k))
-    rows, sizes = index.rows, _sizes(index.rows, "partition", router.partitions)
+    rows, sizes = _candidates(index, k)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shelf_of = _shelves(sizes, min(tile_rows // 2, sizes.sum() // tasks))
     shelved = rows.withColumn("shelf", F.lit(shelf_of)[F.col("partition")])
@@ -159,6 +161,22 @@ def _home(router: Router) -> Column:
     return home_partition("embedding")
 
 
+def _candidates(index: VectorIndex, k: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows that a search must look at, and how many each partition has.
+
+    Ties go to the smaller id, so of equal vectors no query can find any but the first `k` and one in place
+    of its own. Crowded partitions are rid of the others, which would all be measured against each other.
+    """
+    sizes = _sizes(index.rows, "partition", index.router.partitions)
+    crowded = np.flatnonzero(sizes > _CROWDED * sizes.mean())
+    if not len(crowded):
+        return index.rows, sizes
+    is_crowded = F.col("partition").isin(crowded.tolist())
+    firsts = first_rows(index.rows.where(is_crowded), ["partition", "embedding"], ["vec_id"], k + 1, "copy")
+    rows = index.rows.where(~is_crowded).unionByName(materialize(firsts.drop("copy")))
+    return rows, _sizes(rows, "partition", index.router.partitions)
+
+
 def _shelves(sizes: np.ndarray, shelf_rows: int) -> np.ndarray:
     """The shelf of each partition, from 0. A shelf exceeds `shelf_rows` by less than its last partition."""
     return np.unique(offsets_of(sizes)[:-1] // max(shelf_rows, 1), return_inverse=True)[1].astype(np.int32)

@@ -74,6 +74,14 @@ def test_a_query_sees_just_the_partitions_it_is_routed_to_however_they_are_shelv
     assert_rows(search(index, vectors.where("vec_id % 20 = 0"), probes=5, tile_rows=tile_rows), expected)
 
 
+def test_of_many_equal_vectors_only_those_that_can_be_found_are_compared(spark):
+    points = clustered(900)
+    points[::3] = points[0]
+    rows, sizes = vector_search._candidates(build_index(vectors_frame(spark, points)), k=2)
+    assert_rows(rows.where("vec_id % 3 = 0").select("vec_id"), [(0,), (3,), (6,)])
+    assert rows.count() == sizes.sum() == 603
+
+
 def test_a_query_goes_to_each_shelf_once():
     shelf_of = vector_search._shelves(np.array([4, 4, 4, 30, 0, 4]), shelf_rows=10)
     assert shelf_of.tolist() == [0, 0, 0, 1, 2, 2]
