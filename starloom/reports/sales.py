@@ -56,14 +56,15 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     An order lies in one month, so the longer periods add up the months, order counts included.
     """
     sales = SalesData(spark, data_dir)
-    start = month_start("order_date").alias("start")
     converted = in_pln(sales.lines, "order_date", sales.daily_rates)
-    amounts = converted.groupBy(start).agg(*line_measures(), total("line_total_pln").alias("revenue_pln"))
-    # Counted apart: grouping the joined lines by order would keep Spark from splitting a large order in the join.
-    orders = sales.orders.groupBy(start).agg(F.count("*").alias("order_count"))
+    # Grouped by the bare id, the rows would have to stay as the join leaves them, and it could not split a large order.
+    order = F.struct("sales_order_id", month_start("order_date").alias("start")).alias("order")
+    orders = converted.groupBy(order).agg(*line_measures(), total("line_total_pln").alias("pln"))
+    start = F.col("order.start").alias("start")
+    amounts = orders.groupBy(start).agg(*order_measures(), total("pln").alias("revenue_pln"))
 
     periods = {"year": F.year, "half_year": half_year, "quarter": F.quarter, "month": F.month}
-    months = stack([amounts, orders]).withColumns({name: part("start") for name, part in periods.items()})
+    months = amounts.withColumns({name: part("start") for name, part in periods.items()})
     rolled = months.rollup(*periods).agg(
         _grain("month", "quarter", "half_year", "year", "total"),
         *_subtotals(),
