@@ -28,6 +28,8 @@ BLOCKED_WORDS = frozenset(
     phishing pills poker porn roulette slots spam viagra warez xxx
     """.split()
 )
+# A listed word counts as seen on this many more blocked pages, so that it tells even where it is rare.
+LISTED_WORD_COUNT = 50
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A part of a real host has up to 63 characters. A longer run of letters is segmented in parts of that length.
@@ -94,22 +96,24 @@ def judge_urls(
     label = F.when(for_whole_host, F.col("verdict") == "block").otherwise(is_listed)
     examples = materialize(worded.withColumns({"tokens": tokens, "label": label}))
 
-    scored = examples.join(naive_bayes_log_odds(examples), "row", "left")
+    scored = examples.join(naive_bayes_log_odds(examples, blocked_words), "row", "left")
     verdict = F.coalesce("verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict")
     probability = (1 / (1 + F.exp(-F.col("log_odds")))).alias("block_probability")
     return scored.select("page_id", "host", "path", "rule", verdict, "host_words", probability)
 
 
-def naive_bayes_log_odds(examples: DataFrame) -> DataFrame:
+def naive_bayes_log_odds(examples: DataFrame, listed_words: Collection[str] = ()) -> DataFrame:
     """Fit multinomial naive Bayes to all `tokens` and boolean `label`s, and give each `row` with tokens its `log_odds`.
 
-    Every count is smoothed by adding one. The weights stay a table, however many different tokens there are.
+    Every count is smoothed by adding one. The `listed_words` get `LISTED_WORD_COUNT` more positive occurrences,
+    which stay out of the totals so that no other weight changes. The weights stay a table, however many there are.
     """
     by_label = F.count_if("label").alias("positive"), F.count_if(~F.col("label")).alias("negative")
     occurrences = examples.select("row", "label", F.explode("tokens").alias("token"))
     counts = materialize(occurrences.groupBy("token").agg(*by_label))
     positive, negative = (F.col(name) + 1 for name in ("positive", "negative"))
     all_positive, all_negative = (total or 1 for total in counts.agg(F.sum(positive), F.sum(negative)).first())
+    positive += F.when(F.col("token").isin(sorted(listed_words)), LISTED_WORD_COUNT).otherwise(0)
     weights = counts.select("token", F.log(positive / all_positive / (negative / all_negative)).alias("weight"))
     rows = examples.agg(*by_label).first()
     prior = math.log((rows["positive"] + 1) / (rows["negative"] + 1))

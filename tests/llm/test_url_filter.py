@@ -111,6 +111,12 @@ def test_only_rules_for_whole_hosts_are_carried_over_to_other_pages(spark, word_
     assert [(judged[page_id].rule, judged[page_id].verdict) for page_id in (0, 1)] == [(None, "allow"), (None, "block")]
 
 
+def test_a_listed_word_tells_even_if_only_one_page_has_it(spark, word_counts):
+    urls = ["http://bestcasino.net/news", *["http://bestgarden.net/news"] * 30]
+    judged = judge_urls(pages_at(spark, urls), [], word_counts)
+    assert_rows(judged.where("verdict = 'block'").select("page_id"), [(0,)])
+
+
 def test_held_out_hosts_are_judged_by_the_words_they_are_made_of(spark):
     topics = {
         "block": "lucky spin bonus prize wager chips payout dice".split(),
