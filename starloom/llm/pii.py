@@ -4,9 +4,10 @@ Every pattern takes time in proportion to the text, also on long runs of letters
 """
 
 import ipaddress
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import chain, compress, cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,9 @@ class Recognizer:
 
     `hint` is an RE2 pattern found within every match of `pattern`; texts without it need no closer
     look. A match that is valid starts with `score`, and gains if one of the `context` words is near.
+
+    A pattern that takes a whole run of numbers fails its check where two of them stand side by side. A
+    recognizer that is `within` an earlier kind searches only such failed matches, and from every start.
     """
 
     kind: str
@@ -50,6 +54,7 @@ class Recognizer:
     is_valid: Callable[[str], bool]
     score: float
     context: str
+    within: str | None = None
 
 
 def _digits(match: str) -> list[int]:
@@ -119,6 +124,8 @@ _IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+# The first four digits of the cards of the large networks. No year is among them.
+_CARD_ISSUER = "(?:2[2-7]|35|4[0-9]|5[1-5]|6[0-9])[0-9]{2}"
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _ADDRESS_WORDS = "address client host ip login server"
@@ -141,6 +148,24 @@ BASE_RECOGNIZERS = (
 # Those that score below `MIN_SCORE` are reported only beside one of their context words.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    Recognizer(
+        kind="adjoining_card",
+        hint="(?:[0-9][ -]?){15}",
+        pattern=rf"(?<![0-9])(?:[0-9]{{16,19}}|{_CARD_ISSUER}([ -])[0-9]{{4}}(?:\1[0-9]{{4}}){{2}})(?![0-9])",
+        is_valid=passes_luhn,
+        score=0.6,
+        context=_CARD_WORDS,
+        within="card",
+    ),
+    Recognizer(
+        kind="adjoining_phone",
+        hint=r"\+[0-9]",
+        pattern=r"\+[1-9](?:[ ().-]{0,2}[0-9]){7,14}(?![0-9])",
+        is_valid=bool,
+        score=0.6,
+        context=_PHONE_WORDS,
+        within="phone",
+    ),
     Recognizer("iban", "[A-Z]{2}[0-9]{2}", rf"\b(?:{_IBAN})\b", passes_mod_97, 0.9, "account bank iban konto"),
     Recognizer(
         kind="ipv6",
@@ -185,7 +210,8 @@ def pii_spans(
 
     Places count code points from 0, and the end is exclusive. Spans come in the order of the
     recognizers and then of their start. Those of one kind are the leftmost that do not overlap, and
-    a match that fails its check is not tried in a shorter form. A null or empty text has no spans.
+    a match that fails its check is not tried in a shorter form. What lies within such a match is reported
+    as an adjoining kind, whose overlapping readings make one span. A null or empty text has no spans.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -224,19 +250,32 @@ def _find_in_batch(
     rows = np.flatnonzero(pc.match_substring_regex(texts, any_hint))
     suspects = texts.take(rows)
     hinted = zip(*(pc.match_substring_regex(suspects, recognizer.hint).to_pylist() for recognizer in recognizers))
-    patterns = [regex.compile(recognizer.pattern) for recognizer in recognizers]
+    compiled = [(recognizer, regex.compile(recognizer.pattern)) for recognizer in recognizers]
     for row, text, hints in zip(rows.tolist(), suspects.to_pylist(), hinted):
-        spans = [
-            Span(recognizer.kind, *match.span(), score)
-            for recognizer, pattern, has_hint in zip(recognizers, patterns, hints)
-            if has_hint
-            for match in pattern.finditer(text)
-            if recognizer.is_valid(match[0]) and (score := _score(recognizer, text, *match.span())) >= min_score
-        ]
-        if spans:
+        if spans := _find_in_text(text, compress(compiled, hints), min_score):
             yield row, spans
 
 
+def _find_in_text(text: str, compiled: Iterable[tuple[Recognizer, regex.Pattern]], min_score: float) -> list[Span]:
+    spans, failed = [], defaultdict(list)
+    for recognizer, pattern in compiled:
+        stretches = failed[recognizer.within] if recognizer.within else [(0, len(text))]
+        searches = (pattern.finditer(text, *stretch, overlapped=bool(recognizer.within)) for stretch in stretches)
+        for match in chain.from_iterable(searches):
+            if not recognizer.is_valid(match[0]):
+                failed[recognizer.kind].append(match.span())
+            elif (score := _score(recognizer, text, *match.span())) >= min_score:
+                _add_span(spans, Span(recognizer.kind, *match.span(), score))
+    return spans
+
+
+def _add_span(spans: list[Span], span: Span) -> None:
+    if spans and (last := spans[-1]).kind == span.kind and span.start < last.end:
+        spans[-1] = last._replace(end=max(last.end, span.end), score=max(last.score, span.score))
+    else:
+        spans.append(span)
+
+
 def _score(recognizer: Recognizer, text: str, start: int, end: int) -> float:
     """Only whole words count, so each side is read one character further and a word that reaches it is left out."""
     first, last = start - CONTEXT_CHARS - 1, end + CONTEXT_CHARS + 1
