@@ -99,6 +99,7 @@ def search(
     default enough for `TARGET_RECALL`, and more where they hold too few vectors. With all, the search is exact.
     A task gets about `tile_rows` queries and as many vectors at most, by default what `TILE_VALUES` allows.
     """
+    ship_library(queries.sparkSession)
     router, dimensions = index.router, len(index.router.top.centre)
     tile_rows = tile_rows or math.ceil(TILE_VALUES / (dimensions + 4 * k))
     rows, sizes = _candidates(index, k)
