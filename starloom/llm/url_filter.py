@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName
 from starloom.llm.word_segmentation import segment_names
+from starloom.operators.ranking import first_rows
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 
@@ -32,6 +33,7 @@ BLOCKED_WORDS = frozenset(
 LISTED_WORD_COUNT = 50
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_WHOLE_HOST = r"^[^/]*/?\z"
 # A part of a real host has up to 63 characters. A longer run of letters is segmented in parts of that length.
 _NAME = "[a-z]{1,63}"
 
@@ -54,28 +56,35 @@ def visible_text(html: ColumnOrName) -> Column:
     return F.regexp_replace(html, "<[^<>]*+>", " ")
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
     """`page_id`, the `host` and `path` of its `url`, and the longest `rule` that fits with its `verdict`, or null.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case, and the path goes on
-    to `?` or `#`. Both are empty if the url is null or has no `://`. Of equally long rules, one that blocks wins.
+    to `?` or `#`. Both are empty if the url is null or has no `://`. Of equally long rules, one that blocks wins,
+    and then the first by name.
+
+    A list of rules is tested on each row, without a shuffle. A blocklist of any size can be given as a table
+    with the columns of `UrlRule`, and is joined. There a null path is `/`, repeated rows count once, and rows
+    without a host or with another verdict than `allow` or `block` are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     parsed = pages.select("page_id", host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
+    if isinstance(rules, DataFrame):
+        return _join_rules(parsed, rules)
 
     def outcome(rule: UrlRule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
         return F.when(fits, F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
 
-    ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
+    ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     first = F.coalesce(*map(outcome, ordered), F.lit(None).cast("struct<rule: string, verdict: string>"))
     return parsed.withColumn("first", first).select(*parsed.columns, "first.*")
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     word_counts: DataFrame,
     blocked_words: Collection[str] = BLOCKED_WORDS,
 ) -> DataFrame:
@@ -92,8 +101,7 @@ def judge_urls(
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
     tokens = F.concat("host_words", F.transform(path_words, lambda word: F.concat(F.lit("/"), word)))
     is_listed = F.arrays_overlap("host_words", F.lit(sorted(blocked_words)).cast("array<string>"))
-    for_whole_host = F.col("rule").isin([rule.name for rule in rules if rule.path in ("", "/")])
-    label = F.when(for_whole_host, F.col("verdict") == "block").otherwise(is_listed)
+    label = F.when(F.col("rule").rlike(_WHOLE_HOST), F.col("verdict") == "block").otherwise(is_listed)
     examples = materialize(worded.withColumns({"tokens": tokens, "label": label}))
 
     scored = examples.join(naive_bayes_log_odds(examples, blocked_words), "row", "left")
@@ -120,6 +128,26 @@ def naive_bayes_log_odds(examples: DataFrame, listed_words: Collection[str] = ()
     return lookup(occurrences, weights, "token").groupBy("row").agg((F.sum("weight") + prior).alias("log_odds"))
 
 
+def _join_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look up each domain of a host, and then the path cut to each length that this domain's rules have.
+
+    So a page meets only the rules that fit it, however many its host has.
+    """
+    valid = rules.where("host IS NOT NULL AND verdict IN ('allow', 'block')")
+    keyed = valid.selectExpr("host AS domain", "coalesce(path, '/') AS prefix", "verdict")
+    table = materialize(keyed.distinct())
+    lengths = materialize(table.selectExpr("domain", "length(prefix) AS size").distinct())
+    depth = table.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    rows = materialize(addresses.withColumn("row", F.monotonically_increasing_id()))
+    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -parts) for parts in range(1, depth + 1))))
+    listed = lookup(rows.select("row", "path", F.explode(domains).alias("domain")), lengths, "domain", "inner")
+    asked = materialize(listed.where("size <= length(path)").selectExpr("row", "domain", "left(path, size) AS prefix"))
+    fitting = lookup(asked, table, ["domain", "prefix"], "inner").withColumn("rule", F.concat("domain", "prefix"))
+    first = first_rows(fitting, ["row"], [-F.length("rule"), F.col("verdict") != "block", "rule"], 1, "rank")
+    return rows.join(first, "row", "left").select(*addresses.columns, "rule", "verdict")
+
+
 def _host_words(pages: DataFrame, word_counts: DataFrame, listed_words: Collection[str]) -> DataFrame:
     letters = F.regexp_extract_all("host", F.lit(_NAME), 0)
     names = materialize(pages.select("host").distinct().select("host", F.posexplode(letters).alias("place", "name")))

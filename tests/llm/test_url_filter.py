@@ -2,9 +2,11 @@
 
 import math
 import random
+from dataclasses import astuple
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import queries, sql
 from starloom.llm.url_filter import UrlRule, apply_rules, judge_urls, naive_bayes_log_odds
@@ -103,8 +105,39 @@ def pages_at(spark, urls):
     return frame(spark, "page_id bigint, url string", list(enumerate(urls)))
 
 
-def test_only_rules_for_whole_hosts_are_carried_over_to_other_pages(spark, word_counts):
+def rule_table(spark, rules):
+    return frame(spark, "verdict string, host string, path string", map(astuple, rules))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_table_of_rules_decides_as_their_list_does(spark, broadcast_limit):
+    session, noise = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+
+    def place(size: int) -> tuple[str, str]:
+        host, path = noise.choices("ab", k=noise.randint(1, size)), noise.choices("é/", k=noise.randrange(size))
+        return ".".join(host), "/" + "".join(path)
+
+    rules = [*queries.URL_RULES, *(UrlRule(noise.choice(["allow", "block"]), *place(3)) for _ in range(40))]
+    pages = pages_at(session, [*ODD_URLS, *("http://" + "".join(place(5)) for _ in range(300))])
+    pages = pages.union(pages).withColumn("page_id", F.nullif("page_id", F.lit(20)))
+    assert_rows(apply_rules(pages, rule_table(session, rules)), apply_rules(pages, rules).collect())
+
+
+def test_a_large_blocklist_may_have_most_of_its_rules_on_one_host(spark):
+    host, path = "if(id % 4 = 0, concat('h', id, '.net'), 'big.net')", "if(id % 4 = 0, NULL, concat('/', id))"
+    rules = spark.range(400_000).selectExpr("'block' AS verdict", f"{host} AS host", f"{path} AS path")
+    odd = rule_table(spark, [UrlRule(None, "net"), UrlRule("maybe", "net"), UrlRule("block", None)])
+    pages = pages_at(spark, ["http://www.h8.net/a", "http://h9.net/", "http://big.net/1234x", "http://big.net/x"])
+    found = apply_rules(pages, rules.union(odd)).select("page_id", "rule")
+    assert_rows(found, [(0, "h8.net/"), (1, None), (2, "big.net/1234"), (3, None)])
+    assert_rows(apply_rules(pages, odd).select("rule"), [(None,)] * 4)
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_only_rules_for_whole_hosts_are_carried_over_to_other_pages(spark, word_counts, as_table):
     rules = [UrlRule("block", "com", "/de/"), UrlRule("block", "org", "/es/"), UrlRule("block", "zqxv.net")]
+    rules = rule_table(spark, rules) if as_table else rules
     urls = ["http://news.com/es/", "http://zqxv.info/"]
     urls += ["http://news.com/de/", "http://news.org/es/", "http://zqxv.net/", *["http://garden.net/en/"] * 3] * 20
     judged = by_key(judge_urls(pages_at(spark, urls), rules, word_counts), "page_id")
