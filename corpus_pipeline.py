@@ -18,6 +18,7 @@ from starloom.llm.queries import checksummed_pieces, quality_network, read_table
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.scratch import materialize
 from starloom.session import build_session
+from starloom.warehouse import Warehouse
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +71,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Like `run`, but each result stays as the table `corpus.<stage>`, and stages that have one are not run again.
+
+    So a run outlives its application. The tables belong to one folder, whose files must not change in between.
+    """
+    spark, source = warehouse.spark, {"source": sf_dir.rstrip("/")}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = warehouse.table(f"corpus.{name}")
+        if not table.exists():
+            table.replace(stage(spark, docs, sf_dir), progress=source)
+        elif table.progress() != source:
+            raise ValueError(f"{table.location} was not made from {sf_dir}")
+        docs = table.read()
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a folder that does not exist yet, for one row per training sequence")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume after the last one kept")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
+    if arguments.work_dir:
+        pieces = run_resumably(Warehouse(build_session(), arguments.work_dir), arguments.data_dir)
+    else:
+        pieces = run(build_session(), arguments.data_dir)
+    assemble_sequences(pieces).write.parquet(arguments.output)

@@ -11,7 +11,7 @@ from starloom.llm.pii import find_pii
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.scratch import materialize
-from tests.llm.samples import ODD_TEXTS, documents, long_text, prose, stored_column
+from tests.llm.samples import ODD_TEXTS, documents, long_text, prose, stored_column, write_corpus
 from tests.support import assert_rows, by_key
 
 CLASHING = "ids piece start length offset sequence_id report kept score spans fingerprint first block n_words".split()
@@ -50,6 +50,25 @@ def test_the_whole_run_keeps_clean_documents_and_no_junk_or_copies(spark, genera
     assert len(clean & kept) >= 0.95 * len(clean)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(warehouse, tmp_path, empty_corpus_dir, monkeypatch):
+    texts = [prose(1), "too short", prose(1), f"{prose(2)} a@example.org"]
+    folder = write_corpus(tmp_path, documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    stages = corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + stopping[3:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(warehouse, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:3] + stages[3:])
+    expected = pack(documents(warehouse.spark, [prose(1), f"{prose(2)} [EMAIL]"], [0, 3]))
+    assert_rows(corpus_pipeline.run_resumably(warehouse, folder), expected.collect())
+    with pytest.raises(ValueError, match="was not made from"):
+        corpus_pipeline.run_resumably(warehouse, empty_corpus_dir)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
     assert queries.quality_classifier(spark, empty_corpus_dir).isEmpty()
