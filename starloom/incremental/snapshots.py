@@ -3,9 +3,12 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.models.calendar import CLOSING_DAY, LATER_EXTRACT_DAY
+from starloom.models.graph import ModelOptions, derived_models
+from starloom.sources.catalog import later_state, raw_tables
 from starloom.warehouse import DEFAULT_PARTITION, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,3 +72,12 @@ def snapshot_dimension(warehouse: Warehouse, name: str, dimension: DataFrame, da
     history, columns = warehouse.table(f"{HISTORY}.{name}"), TRACKED_COLUMNS[name]
     take_snapshot(history, dimension.select(*columns), columns[0], day)
     return history.read()
+
+
+def dim_product_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The versions of every product after snapshots of the first extract of the catalogue and of the later one."""
+    warehouse, raw = warehouse or Warehouse.of_session(spark), raw_tables(spark, data_dir)
+    for day, state in {CLOSING_DAY: raw, LATER_EXTRACT_DAY: later_state(raw)}.items():
+        dimension = derived_models(state, ModelOptions(as_of=day))["dim_product"]
+        history = snapshot_dimension(warehouse, "dim_product", dimension, day)
+    return history

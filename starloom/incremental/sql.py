@@ -1,6 +1,6 @@
 """What the merged tables must end up holding, stated in DuckDB SQL as a rebuild. The tests compare both."""
 
-from starloom.models.sql import CONVERTED_SALES_LINES, FACT_SALES, RATE_CHANGES, SALES_LINES
+from starloom.models.sql import CONVERTED_SALES_LINES, DIM_PRODUCT, FACT_SALES, RATE_CHANGES, SALES_LINES
 from starloom.plans.sql import LATER_STATE, RATE_ELEMENTS, union_all
 from starloom.sources.catalog import RAW_COLUMNS
 
@@ -69,6 +69,18 @@ SELECT month_start, ifnull(sum(reported), 0)::DECIMAL(28,4) AS reported_pln,
 FROM entry GROUP BY month_start
 """
 
+TRACKED_PRODUCTS = f"""
+SELECT product_key, product_name, category_name, subcategory_name, list_price, standard_cost, discrete_price, active
+FROM ({DIM_PRODUCT})
+"""
+
+PRODUCT_VERSIONS = f"""
+WITH earlier AS ({TRACKED_PRODUCTS}), later AS ({LATER_STATE} {TRACKED_PRODUCTS})
+SELECT *, DATE '2014-07-01' AS valid_from, DATE '2014-10-31' AS valid_until FROM (FROM earlier EXCEPT FROM later)
+UNION ALL SELECT *, DATE '2014-07-01', NULL FROM (FROM earlier INTERSECT FROM later)
+UNION ALL SELECT *, DATE '2014-11-01', NULL FROM (FROM later EXCEPT FROM earlier)
+"""
+
 
 def _changes_of(table: str, key: str) -> str:
     names = ", ".join(f"""if(a."{name}" IS DISTINCT FROM b."{name}", '{name}', NULL)""" for name in RAW_COLUMNS[table])

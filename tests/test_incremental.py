@@ -6,13 +6,14 @@ from starloom.incremental import fact, rates, snapshots, sql, summary
 from starloom.models.sql import FACT_SALES
 from starloom.sources.catalog import raw_tables
 from starloom.warehouse import Table
-from tests.samples import frame, line, order, write_tables
+from tests.samples import frame, line, order, product, write_tables
 from tests.support import assert_matches_sql, assert_rows
 
 STATEMENTS = {
     fact.fact_sales_incremental_merge: sql.MERGED_FACT,
     summary.monthly_product_sales_upsert: sql.MONTHLY_PRODUCT_SALES,
     rates.rate_history_upsert: sql.MERGED_RATE_HISTORY,
+    snapshots.dim_product_snapshot: sql.PRODUCT_VERSIONS,
 }
 WRITERS = {
     fact.INCREMENTAL_FACT_TABLE: fact.fact_sales_incremental_merge,
@@ -144,6 +145,22 @@ def test_snapshots_keep_a_version_per_change_and_leave_ended_ones_alone(spark, w
     assert history.read().where("valid_until IS NULL").isEmpty()
 
 
+def test_the_later_catalogue_starts_and_ends_product_versions(spark, warehouse, tmp_path):
+    later = [product(1, color="Red"), product(2, list_price=100), product(4, sell_end_date="2014-10-01")]
+    folder = write_tables(tmp_path / "raw", product=[product(1), product(2), product(3)], product_later=later)
+    july, october, november = date(2014, 7, 1), date(2014, 10, 31), date(2014, 11, 1)
+    expected = [
+        (1, "LOW", "ACTIVE", july, None),
+        (2, "LOW", "ACTIVE", july, october),
+        (2, "MEDIUM", "ACTIVE", november, None),
+        (3, "LOW", "ACTIVE", july, october),
+        (4, "LOW", "INACTIVE", november, None),
+    ]
+    for _ in range(2):
+        history = snapshots.dim_product_snapshot(spark, folder, warehouse)
+        assert_rows(history.select("product_key", "discrete_price", "active", *snapshots.VALIDITY), expected)
+
+
 def test_restating_gives_the_fact_that_the_full_feed_would_have(spark, warehouse, awkward_dir):
     table, raw = warehouse.table("main.fact"), raw_tables(spark, awkward_dir)
     feed = raw["currency_rate_data"]
