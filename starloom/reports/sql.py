@@ -179,7 +179,8 @@ FROM sales_order_header
 ORDER_TOTALS_BY_CHANNEL = """
 SELECT date_trunc('month', order_date)::DATE AS month_start, online_order_flag <> 0 AS online_order_flag,
        count(*) AS order_count, sum(lines)::BIGINT AS line_count,
-       sum(ifnull(COLUMNS('^(sub_total|tax_amt|freight|total_due)$'), 0))::DECIMAL(28,4),
+       sum(ifnull(sub_total, 0))::DECIMAL(28,4) AS sub_total, sum(ifnull(tax_amt, 0))::DECIMAL(28,4) AS tax_amt,
+       sum(ifnull(freight, 0))::DECIMAL(28,4) AS freight, sum(ifnull(total_due, 0))::DECIMAL(28,4) AS total_due,
        avg(ifnull(head.total_due, 0)) AS avg_order_value
 FROM sales_order_header head
 JOIN (SELECT sales_order_id, count(*) AS lines FROM sales_order_detail GROUP BY 1) USING (sales_order_id)
