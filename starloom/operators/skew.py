@@ -1,8 +1,9 @@
 """Keys and groups that are too large for one task: finding them, and spreading them out in joins."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.scratch import materialize
@@ -12,6 +13,9 @@ HOT_SHARE = 0.01
 HOT_ROWS = 100_000
 PROBED_SHARE = 0.001
 
+_REMEMBERED_PROBES = 256
+_probes: WeakKeyDictionary[SparkSession, dict[tuple[int, int], list]] = WeakKeyDictionary()
+
 
 def oversized_groups(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and `group_size` of the groups with more than `limit` rows, or None if there are none."""
@@ -21,9 +25,22 @@ def oversized_groups(rows: DataFrame, by: Sequence[str], limit: int) -> DataFram
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of a column, estimated from a sample. They decide how rows are routed, never a result."""
-    counts = rows.select(key).sample(PROBED_SHARE, seed=0).rollup(key).count()
-    largest = counts.orderBy(F.desc("count")).take(1 + round(1 / HOT_SHARE))
+    """The hot values of a column, estimated from a sample. They decide how rows are routed, never a result.
+
+    A session remembers them, and reads the same rows again only if their files have changed in size.
+    """
+    sample = rows.select(key).sample(fraction=PROBED_SHARE, seed=0)
+    known, probe = _probes.setdefault(rows.sparkSession, {}), (sample.semanticHash(), _estimated_bytes(rows))
+    if (hot := known.get(probe)) is None:
+        # Every batch of a stream is a new table.
+        if len(known) >= _REMEMBERED_PROBES:
+            known.clear()
+        hot = known[probe] = _frequent_values(sample, key)
+    return hot
+
+
+def _frequent_values(sample: DataFrame, key: str) -> list:
+    largest = sample.rollup(key).count().orderBy(F.desc("count")).take(1 + round(1 / HOT_SHARE))
     # The rollup's total, whose key is null, is the largest count of all.
     probed = largest[0]["count"] if largest else 0
     threshold = max(HOT_SHARE * probed, HOT_ROWS * PROBED_SHARE)
@@ -33,7 +50,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size that `explain("cost")` shows lies within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup(

@@ -1,6 +1,7 @@
 """The plans that matter at size, on small tables with Spark's thresholds scaled down to match."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,19 @@ def test_only_a_key_with_many_rows_and_a_large_share_is_hot(spark):
     assert hot(90_000, a_third_each) == hot(0, a_third_each) == hot(40_000_000, "id % 200") == []
 
 
+def test_a_table_is_probed_for_hot_keys_once_until_it_changes(cluster_like, tmp_path, monkeypatch):
+    folder, probe = str(tmp_path / "lines"), Mock(wraps=skew._frequent_values)
+    monkeypatch.setattr(skew, "_frequent_values", probe)
+
+    def hot(key: str) -> list:
+        return sorted(skew.hot_keys(cluster_like.read.parquet(folder), key))
+
+    cluster_like.range(300_000).selectExpr("1 AS a", "2 AS b").write.parquet(folder)
+    assert (hot("a"), hot("b"), hot("a"), probe.call_count) == ([1], [2], [1], 2)
+    cluster_like.range(300_000).selectExpr("3 AS a", "2 AS b").write.parquet(folder, mode="append")
+    assert (hot("a"), probe.call_count) == ([1, 3], 3)
+
+
 @pytest.fixture
 def repeats_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
