@@ -11,7 +11,7 @@ from starloom.models.calendar import OPEN_YEAR_START
 from starloom.models.sales_data import SalesData
 from starloom.operators.ranking import dense_index, first_rows
 from starloom.operators.shape import stack
-from starloom.operators.skew import lookup
+from starloom.operators.skew import hot_keys, lookup, spread
 from starloom.scratch import materialize
 
 # Added to a product's baskets when judging its partners, so that a rare product's count for less.
@@ -71,12 +71,15 @@ def recommend(purchases: DataFrame, n: int = 10, min_orders: int = 3, min_confid
     votes = lookup(owned, rules, "product_id", "inner").selectExpr(
         "customer_id", "partner AS product_id", "orders * confidence AS vote"
     )
+    # A customer's candidates meet in one task, which passes on only the best. Those of a hot customer are parted.
+    part = F.when(F.col("customer_id").isin(hot_keys(owned, "customer_id")), F.col("product_id"))
+    candidates = stack([votes, popular, owned]).withColumn("part", part)
     scored = (
-        stack([votes, popular, owned])
-        .groupBy(*CUSTOMER_AND_PRODUCT)
+        spread(candidates, ["customer_id", "part"], _candidate_count(owned, rules, n))
+        .groupBy(*CUSTOMER_AND_PRODUCT, "part")
         .agg(F.coalesce(F.sum("vote"), F.max("score")).alias("score"), F.sum("orders").alias("orders"))
     )
-    new = scored.where(F.isnull("orders")).drop("orders")
+    new = scored.where(F.isnull("orders")).drop("orders", "part")
     return first_rows(new, ["customer_id"], [F.desc("score"), "product_id"], n, "recommendation_rank")
 
 
@@ -90,3 +93,12 @@ def product_recommendations(
     recommended = recommend(purchases.where("NOT bought_later"), n)
     tested = recommended.join(outcomes, CUSTOMER_AND_PRODUCT, "left").fillna(False, "bought_later")
     return tested.select("customer_id", "recommendation_rank", "product_id", "score", "bought_later")
+
+
+def _candidate_count(owned: DataFrame, rules: DataFrame, n: int) -> int:
+    """About how many votes, bestsellers and own products there are to score, without making them."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    partners = rules.groupBy("product_id").agg(F.count("*").alias("partners"))
+    votes = buyers.join(partners, "product_id").selectExpr("sum(buyers * partners) AS candidates")
+    others = owned.selectExpr(f"2 * count(*) + {n} * approx_count_distinct(customer_id) AS candidates")
+    return sum(count or 0 for (count,) in stack([votes, others]).collect())

@@ -1,12 +1,13 @@
 """The plans that matter at size, on small tables with Spark's thresholds scaled down to match."""
 
 import re
+from contextlib import contextmanager
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.mining import baskets
+from starloom.mining import baskets, recommendations
 from starloom.mining import sql as mining_sql
 from starloom.models import publish
 from starloom.models.sales_data import SalesData
@@ -290,3 +291,38 @@ ON_STAGED_SALES = {
 @pytest.mark.parametrize("report", ON_STAGED_SALES, ids=lambda report: report.__name__)
 def test_a_built_warehouse_spares_reports_the_join_of_lines_and_orders(spark, built_dir, generated_dir, report):
     assert_matches_sql(report(spark, built_dir), generated_dir, ON_STAGED_SALES[report])
+
+
+@pytest.fixture
+def dealt_to_many_tasks(spark, monkeypatch, request):
+    """Lower a task's share until `rows` need far more tasks than there are cores, and expect a stage of that many."""
+    context = spark.sparkContext
+    tasks, tracker = 5 * max(8, context.defaultParallelism), context.statusTracker()
+
+    @contextmanager
+    def expect(rows: int):
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", rows / tasks, raising=False)
+        context.setLocalProperty("spark.jobGroup.id", request.node.name)
+        try:
+            yield
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        assert max(stage.numTasks for stage in stages if stage) >= tasks
+
+    return expect
+
+
+def test_more_candidates_are_scored_by_more_tasks(spark, dealt_to_many_tasks):
+    purchases = spark.range(400).selectExpr("id AS customer_id", "id AS sales_order_id", "id % 20 AS product_id")
+    expected = [(buyer, item) for buyer in range(400) for item in [n for n in range(20) if n != buyer % 20][:10]]
+    with dealt_to_many_tasks(rows=4_000):
+        assert_rows(recommendations.recommend(purchases).select("customer_id", "product_id"), expected)
+
+
+def test_a_hot_customer_gets_the_same_recommendations(spark, repeats_are_hot):
+    purchases = spark.range(30).selectExpr("greatest(id, 9) AS customer_id", "id AS sales_order_id", "id AS product_id")
+    advice = recommendations.recommend(purchases).where("customer_id = 9").select("recommendation_rank", "product_id")
+    assert_rows(advice, enumerate(range(10, 20), 1))
