@@ -14,12 +14,15 @@ from starloom.models.sales import FACT_SALES_COLUMNS, ORDER_MONTH, clean_sales,
 from starloom.operators.diff import row_changes
 from starloom.operators.merge import swap_rows
 from starloom.operators.shape import conform
+from starloom.operators.sieve import split_by_keys
 from starloom.scratch import materialize
 from starloom.sources.catalog import Tables, raw_tables
 from starloom.warehouse import Table, Warehouse
 
 INCREMENTAL_FACT_TABLE = "main.fact_sales_incremental"
 
+_LINE = "sales_order_detail_id"
+
 
 def merge_sales_fact(
     table: Table,
@@ -39,16 +42,22 @@ def merge_sales_fact(
     if load is None:
         return
     changes, progress, run = load.changes(raw), load.progress | pricing.progress, F.lit(load.run)
-    sales = clean_sales(changes.headers, changes.details, keep_copies=False)
-    rows = sales_fact(sales, daily_rates(raw["currency_rate_data"], pricing))
+    daily = daily_rates(raw["currency_rate_data"], pricing)
+
+    def fact_rows(details: DataFrame) -> DataFrame:
+        return sales_fact(clean_sales(changes.headers, details, keep_copies=False), daily)
+
     if load.is_first:
-        table.replace(rows.withColumn("loaded_in_run", run), ORDER_MONTH, progress)
+        table.replace(fact_rows(changes.details).withColumn("loaded_in_run", run), ORDER_MONTH, progress)
         return
 
-    differences = materialize(row_changes(changes.affected(table.read(), key).select(*FACT_SALES_COLUMNS), rows, key))
-    if load.advances or not differences.isEmpty():
+    stored = materialize(changes.affected(table.read(), key).select(*FACT_SALES_COLUMNS))
+    # Most lines of a load have never been stored, and so have nothing to be compared with.
+    known, new = map(fact_rows, split_by_keys(changes.details, stored.withColumnRenamed(key, _LINE), _LINE))
+    differences = materialize(row_changes(stored, known, key))
+    if load.advances or not (differences.isEmpty() and new.isEmpty()):
         removed, added = (differences.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old_row", "new_row"))
-        swap_rows(table, removed, added.withColumn("loaded_in_run", run), key, progress)
+        swap_rows(table, removed, added.unionByName(new).withColumn("loaded_in_run", run), key, progress)
 
 
 def fact_sales_incremental_merge(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.calendar import OPEN_YEAR_START
-from starloom.operators.merge import near_keys_of
+from starloom.operators.merge import near_keys_of, with_keys_of
 from starloom.operators.shape import stack
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
@@ -49,10 +49,9 @@ class Changes:
     def affected(self, stored: DataFrame, line_key: str) -> DataFrame:
         """The stored rows that belong to these orders or lines, given the name of their line id."""
         line_ids = materialize(self.details.select(F.col("sales_order_detail_id").alias(line_key)).distinct())
-        of_orders = lookup(near_keys_of(stored, self.order_ids, _ORDER), self.order_ids, _ORDER, "left_semi")
-        near_lines = near_keys_of(stored, line_ids, line_key)
-        of_lines = lookup(near_lines, line_ids, line_key, "left_semi")
-        return stack([of_orders, lookup(of_lines, self.order_ids, _ORDER, "left_anti", like=near_lines)])
+        of_orders = with_keys_of(stored, self.order_ids, _ORDER)
+        of_lines = materialize(with_keys_of(stored, line_ids, line_key))
+        return stack([of_orders, lookup(of_lines, self.order_ids, _ORDER, "left_anti")])
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,7 @@ class Load:
         settled = {name: mark - self.overlap for name, mark in self.since.items()}
         order_ids = materialize(headers.where(~_modified_before(settled.get(_HEADERS))).select(_ORDER))
         is_old = _modified_before(settled.get(_LINES))
-        old_lines = near_keys_of(details.where(is_old), order_ids, _ORDER)
-        lines = materialize(details.where(~is_old).unionByName(lookup(old_lines, order_ids, _ORDER, "left_semi")))
+        lines = materialize(details.where(~is_old).unionByName(with_keys_of(details.where(is_old), order_ids, _ORDER)))
         return Changes(order_ids, near_keys_of(headers, lines, _ORDER), lines)
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.shape import conform
+from starloom.operators.sieve import split_by_keys
 from starloom.operators.skew import fits_broadcast, lookup
 from starloom.warehouse import Table
 
-MAX_KEY_RANGES = 64
+# A much longer condition makes the code of a scan too large for the JVM to compile, and every row many times slower.
+MAX_KEY_RANGES = 12
 _MAX_BUCKETS = 4096
 
 
@@ -59,6 +61,15 @@ def near_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return near.join(F.broadcast(keys), key, "left_semi").select(rows.columns) if fits_broadcast(keys) else near
 
 
+def with_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key a batch has. However many keys that is, few other rows are shuffled."""
+    near, keys = near_keys_of(rows, batch, key), batch.select(key)
+    if fits_broadcast(keys):
+        return near
+    possible, _ = split_by_keys(near, keys, key)
+    return lookup(possible, keys, key, "left_semi").select(rows.columns)
+
+
 def insert_missing(table: Table, rows: DataFrame, key: str, progress: Mapping | None = None) -> None:
     """Append one row for each key that is new. The key is never null, and rows that share it are copies."""
     stored = near_keys_of(table.read(table.partitions_of(rows)), rows, key)

@@ -7,12 +7,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.incremental import fact
+from starloom.incremental import sql as merge_sql
 from starloom.mining import baskets, recommendations
 from starloom.mining import sql as mining_sql
 from starloom.models import publish
 from starloom.models.sales_data import SalesData
 from starloom.models.sql import FACT_SALES
-from starloom.operators import components, itemsets, skew
+from starloom.operators import components, itemsets, sieve, skew
 from starloom.operators.merge import near_keys_of
 from starloom.plans.build import build_warehouse
 from starloom.plans.refresh import fact_sales_refresh_preview
@@ -326,3 +328,26 @@ def test_a_hot_customer_gets_the_same_recommendations(spark, repeats_are_hot):
     purchases = spark.range(30).selectExpr("greatest(id, 9) AS customer_id", "id AS sales_order_id", "id AS product_id")
     advice = recommendations.recommend(purchases).where("customer_id = 9").select("recommendation_rank", "product_id")
     assert_rows(advice, enumerate(range(10, 20), 1))
+
+
+def test_scattered_keys_leave_a_scan_small_enough_for_the_jvm_to_compile(cluster_like, capsys):
+    history, batch = materialize(cluster_like.range(500_000)), cluster_like.range(0, 500_000, 500)
+    narrowed = near_keys_of(history, batch, "id")
+    narrowed.explain("codegen")
+    # The JVM compiles methods of up to 8,000 bytes, and the steps that follow the scan share this one.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000 / 2
+    assert batch.subtract(narrowed).isEmpty()
+
+
+@pytest.mark.parametrize(("max_words", "most_in_doubt"), [(sieve.MAX_WORDS, 1_500), (1, 10_001)])
+def test_a_sieve_loses_no_row_and_no_match(spark, monkeypatch, max_words, most_in_doubt):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    rows = spark.range(-5_000, 5_001).selectExpr("nullif(id, 1) AS id")
+    others = spark.range(-5_000, 5_000, 10).selectExpr("int(id) AS id")
+    in_doubt, rest = sieve.split_by_keys(rows, others, "id")
+    assert_rows(in_doubt.union(rest), rows.collect())
+    assert rest.join(others, "id").isEmpty() and in_doubt.count() <= most_in_doubt
+
+
+def test_a_load_too_large_to_broadcast_is_merged_alike(cluster_like, awkward_dir):
+    assert_matches_sql(fact.fact_sales_incremental_merge(cluster_like, awkward_dir), awkward_dir, merge_sql.MERGED_FACT)
