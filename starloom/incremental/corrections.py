@@ -18,9 +18,10 @@ from starloom.models.rates import Pricing, daily_rates, with_rate
 from starloom.models.sales import ORDER_AMOUNTS, ORDER_MONTH, clean_sales, priced_lines, sales_fact, shipped_orders
 from starloom.models.sales_data import SalesData
 from starloom.models.salespeople import salesperson_key
-from starloom.operators.diff import DELETED, KEPT, row_changes
-from starloom.operators.merge import near_keys_of, swap_rows
+from starloom.operators.diff import DELETED, KEPT, row_changes, unshared_rows
+from starloom.operators.merge import swap_rows, with_keys_of
 from starloom.operators.shape import conform, stack
+from starloom.operators.sieve import split_by_keys
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
 from starloom.sources.catalog import LATER_EXTRACTS, Tables, later_state, raw_tables
@@ -78,7 +79,7 @@ def correct_orders(fact: Table, raw: Tables) -> DataFrame:
     orders = materialize(_differing_orders(stored, headers))
 
     def of_orders(rows: DataFrame) -> DataFrame:
-        return materialize(lookup(near_keys_of(rows, orders, _ORDER), orders, _ORDER, "left_semi"))
+        return materialize(with_keys_of(rows, orders, _ORDER))
 
     old, new_headers, lines = run_together(fact.spark, of_orders, [stored, headers, raw["sales_order_detail"]])
     new = sales_fact(clean_sales(new_headers, lines), daily_rates(raw["currency_rate_data"], Pricing.of(fact)))
@@ -88,8 +89,8 @@ def correct_orders(fact: Table, raw: Tables) -> DataFrame:
     if is_needed or not log.exists() or last_run(log) != last_run(fact):
         log.replace(changes, progress={"run": last_run(fact) + is_needed})
     if is_needed:
-        removed, added = (lookup(rows, changes.select(_LINE), _LINE, "left_semi") for rows in (old, new))
-        swap_rows(fact, removed, added, _LINE, log.progress())
+        removed = changes.where(F.isnotnull("old_row")).select("old_row.*")
+        swap_rows(fact, removed, lookup(new, changes.select(_LINE), _LINE, "left_semi"), _LINE, log.progress())
     return log.read()
 
 
@@ -102,7 +103,7 @@ def fact_sales_order_corrections(spark: SparkSession, data_dir: str, warehouse:
         fact.replace(sales_fact(sales, daily_rates(raw["currency_rate_data"], pricing)), ORDER_MONTH, pricing.progress)
     changes = correct_orders(fact, later_state(raw)).withColumnRenamed("change_type", "merge_action")
     shown = [name for name in CORRECTION_COLUMNS if name in fact.columns()]
-    present = _counted(fact.read().select(*shown)).join(changes.select(_LINE, "merge_action"), _LINE, "left")
+    present = _lines_with_actions(fact.read().select(*shown), changes.select(_LINE, "merge_action"))
     deleted = changes.where(F.col("merge_action") == DELETED).select("old_row.*", "merge_action")
     lines = stack([present.fillna({"merge_action": KEPT}), deleted.withColumn("row_count", F.lit(0))])
     return lines.select(*CORRECTION_COLUMNS)
@@ -152,9 +153,16 @@ def _differing_orders(fact: DataFrame, headers: DataFrame) -> DataFrame:
         "territory_key": F.col("territory_id"),
         **{f"order_{name}": F.col(name) for name in ORDER_AMOUNTS},
     }
-    stored = fact.select(*shown).distinct()
+    stored = fact.select(*shown)
     due = conform(shipped_orders(headers).withColumns(shown), dict(stored.dtypes))
-    return row_changes(stored, due, _ORDER).select(_ORDER)
+    return row_changes(*unshared_rows(stored, due), _ORDER).select(_ORDER)
+
+
+def _lines_with_actions(fact: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each line once, with its `row_count` and its action, if any. Of a single, unchanged row only the key moves."""
+    repeated = fact.groupBy(_LINE).count().where("count > 1").select(_LINE)
+    special, single = split_by_keys(fact, materialize(repeated).union(actions.select(_LINE)), _LINE)
+    return stack([_counted(lookup(special, actions, _LINE)), single.withColumn("row_count", F.lit(1))])
 
 
 def _counted(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.scratch import materialize
+
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 
@@ -56,6 +58,13 @@ def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return paired.withColumns({"change_type": change_type, "changed_columns": changed_columns})
 
 
+def unshared_rows(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that only `old` has, and those that only `new` has, from a single shuffle."""
+    both = old.withColumn("_side", F.lit(1)).unionByName(new.withColumn("_side", F.lit(2)))
+    unshared = materialize(both.groupBy(old.columns).agg(F.bit_or("_side").alias("_side")).where("_side != 3"))
+    return unshared.where("_side = 1").drop("_side"), unshared.where("_side = 2").drop("_side")
+
+
 def apply_changes(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The new state of a table, from its old one and the `row_changes` between them."""
     untouched = old.join(changes, key, "left_anti").select(old.columns)

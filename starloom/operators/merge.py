@@ -87,10 +87,15 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], progress: Mapp
 def swap_rows(table: Table, removed: DataFrame, added: DataFrame, key: str, progress: Mapping | None = None) -> None:
     """Delete the stored rows `removed`, found by their key, and insert `added`. Here a key may change its partition.
 
-    Only the partitions that lose a row are rewritten; the others just gain a file.
+    Only the partitions that lose a row are rewritten, and few of their rows shuffled; the others just gain a file.
     """
     partitions = table.partitions_of(removed)
-    kept = lookup(table.read(partitions), removed.select(key).distinct(), key, "left_anti")
+    stored, keys = table.read(partitions), removed.select(key).distinct()
+    if fits_broadcast(keys):
+        kept = lookup(stored, keys, key, "left_anti")
+    else:
+        in_doubt, untouched = split_by_keys(stored, removed, key)
+        kept = untouched.unionByName(table.gathered(lookup(in_doubt, keys, key, "left_anti")))
     table.replace_partitions(kept.unionByName(table.gathered(added)), partitions, progress)
 
 

@@ -7,14 +7,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.incremental import fact
+from starloom.incremental import corrections, fact
 from starloom.incremental import sql as merge_sql
 from starloom.mining import baskets, recommendations
 from starloom.mining import sql as mining_sql
 from starloom.models import publish
 from starloom.models.sales_data import SalesData
 from starloom.models.sql import FACT_SALES
-from starloom.operators import components, itemsets, sieve, skew
+from starloom.operators import components, itemsets, merge, sieve, skew
 from starloom.operators.merge import near_keys_of
 from starloom.plans.build import build_warehouse
 from starloom.plans.refresh import fact_sales_refresh_preview
@@ -24,7 +24,7 @@ from starloom.reports import customers, orders, products, sales, sql
 from starloom.scratch import materialize
 from starloom.sources.catalog import RAW_COLUMNS, LazyTables, raw_tables
 from starloom.warehouse import Warehouse
-from tests.samples import CLEAN, write_tables
+from tests.samples import CLEAN, line, order, write_tables
 from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 LINES = 30_000
@@ -351,3 +351,19 @@ def test_a_sieve_loses_no_row_and_no_match(spark, monkeypatch, max_words, most_i
 
 def test_a_load_too_large_to_broadcast_is_merged_alike(cluster_like, awkward_dir):
     assert_matches_sql(fact.fact_sales_incremental_merge(cluster_like, awkward_dir), awkward_dir, merge_sql.MERGED_FACT)
+
+
+def test_a_correction_neither_joins_nor_groups_the_rows_it_leaves_alone(cluster_like, tmp_path, monkeypatch):
+    headers = [order(n, "2013-01-10") for n in range(300)]
+    tables = {
+        "sales_order_header": headers,
+        "sales_order_header_later": [order(1, "2013-02-10"), *headers[2:]],
+        "sales_order_detail": [line(n, n) for n in (1, 7, *range(300))],
+    }
+    folder = write_tables(tmp_path, **CLEAN | tables)
+    joined, grouped = Mock(wraps=merge.lookup), Mock(wraps=corrections._counted)
+    monkeypatch.setattr(merge, "lookup", joined)
+    monkeypatch.setattr(corrections, "_counted", grouped)
+    corrected = corrections.fact_sales_order_corrections(cluster_like, folder)
+    assert_matches_sql(corrected, folder, merge_sql.CORRECTED_LINES)
+    assert max(call.args[0].count() for call in joined.call_args_list + grouped.call_args_list) < 30
