@@ -22,7 +22,7 @@ from starloom.models.salespeople import salesperson_key
 from starloom.operators.allocation import allocate
 from starloom.operators.ranking import dense_index, rank_descending, window_totals
 from starloom.operators.series import fill_gaps, span_of
-from starloom.operators.skew import lookup, oversized_groups
+from starloom.operators.skew import lookup, oversized_groups, spread
 from starloom.scratch import materialize
 from starloom.sources.catalog import raw_tables
 
@@ -74,7 +74,9 @@ def _allocate_charges(lines: DataFrame, small_groups: bool) -> DataFrame:
 
 def _charges_of_small_orders(headers: DataFrame, details: DataFrame) -> DataFrame:
     # One shuffle by order serves the join, the removal of copies and the running totals.
-    lines = priced_lines(details.repartition("sales_order_id")).join(shipped_orders(headers), "sales_order_id")
+    row_count = details.count() + headers.count()
+    details, orders = (spread(rows, ["sales_order_id"], row_count) for rows in (details, shipped_orders(headers)))
+    lines = priced_lines(details.join(orders, "sales_order_id"))
     return _allocate_charges(_with_charges(lines).distinct(), small_groups=True)
 
 

@@ -367,3 +367,12 @@ def test_a_correction_neither_joins_nor_groups_the_rows_it_leaves_alone(cluster_
     corrected = corrections.fact_sales_order_corrections(cluster_like, folder)
     assert_matches_sql(corrected, folder, merge_sql.CORRECTED_LINES)
     assert max(call.args[0].count() for call in joined.call_args_list + grouped.call_args_list) < 30
+
+
+def test_more_lines_get_their_charges_in_more_tasks(cluster_like, tmp_path, dealt_to_many_tasks):
+    headers = [order(n, "2013-01-10", tax_amt=4, freight=2) for n in range(200)]
+    details = [line(n, n // 2) for n in (0, *range(400))]
+    folder = write_tables(tmp_path, sales_order_header=headers, sales_order_detail=details)
+    with dealt_to_many_tasks(rows=len(headers) + len(details)):
+        charges = orders.order_charge_allocation(cluster_like, folder).drop("line_total")
+        assert_rows(charges, [(n, n // 2, 2, 1) for n in range(400)])
