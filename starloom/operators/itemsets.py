@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ranking import first_rows
 from starloom.operators.shape import stack
-from starloom.operators.skew import lookup, oversized_groups
+from starloom.operators.skew import hot_keys, lookup, oversized_groups, spread
 from starloom.scratch import materialize
 
 BLOCK_SIZE = 128
+_HOT_PAIR_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -51,21 +52,20 @@ def frequent_pairs(
     basket, item, pair = [*stem, "basket"], [*stem, "item"], [*stem, "item_a", "item_b"]
     large = oversized_groups(members, basket, block_size)
     if large is None:
-        occurrences = _pairs_in_tiles(_one_tile(members).withColumn("slack", F.lit(0)), basket).drop("slack")
-        return Pairs(_counted(occurrences, pair, min_baskets), occurrences)
+        counts, seen = _candidate_pairs(_one_tile(members).withColumn("slack", F.lit(0)), stem, min_baskets)
+        return Pairs(counts.drop("slack"), seen)
 
     in_large = materialize(lookup(members, large, basket, "inner"))
     largest = first_rows(in_large, item, [F.desc("group_size"), "basket"], min_baskets - 1, "rank")
     withheld = materialize(largest.groupBy(*item).agg(F.collect_list("basket").alias("withheld_from")))
     small_tiles = _one_tile(_without_withheld(lookup(members, large, basket, "left_anti"), withheld, item))
     large_tiles = _many_tiles(_without_withheld(in_large, withheld, item), basket, block_size)
-    seen = _pairs_in_tiles(stack([small_tiles, large_tiles]), basket)
+    counts, seen = _candidate_pairs(stack([small_tiles, large_tiles]), stem, min_baskets)
 
-    counts = seen.groupBy(*pair).agg(F.count("*").alias("baskets"), F.max("slack").alias("slack"))
-    candidates = materialize(counts.where(F.expr("baskets + slack") >= min_baskets))
+    candidates = materialize(counts)
     unseen = _withheld_occurrences(candidates.where("slack > 0"), withheld, in_large, stem)
     totals = stack([candidates, _counted(unseen, pair, 1)]).groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
-    return Pairs(totals.where(F.col("baskets") >= min_baskets), seen.drop("slack").unionByName(unseen))
+    return Pairs(totals.where(F.col("baskets") >= min_baskets), seen.unionByName(unseen))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -112,6 +112,27 @@ def _many_tiles(members: DataFrame, basket: Sequence[str], block_size: int) -> D
     )
 
 
+def _candidate_pairs(tiled: DataFrame, stem: Sequence[str], min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs whose `baskets` and `slack` together reach `min_baskets`, and where any pair was seen.
+
+    Most pairs occur once, so counting them before the shuffle would fill a task's memory and save
+    little. The tiles tell beforehand how many there will be, and so how many tasks must count them.
+    """
+    basket, pair = [*stem, "basket"], [*stem, "item_a", "item_b"]
+    tiled = materialize(tiled.select(*basket, "tile", "item", "side", "slack"))
+    sizes = tiled.groupBy(*basket, "tile").agg(F.count("*").alias("n"))
+    member_count, pair_count = (total or 0 for total in sizes.selectExpr("sum(n)", "sum(n * (n - 1) div 2)").first())
+    seen = _pairs_in_tiles(spread(tiled, [*basket, "tile"], member_count), basket)
+
+    # Only two hot items can make a hot pair. Such a pair is counted in parts, which are added up afterwards.
+    hot = hot_keys(tiled, "item")
+    part = F.when(F.col("item_a").isin(hot) & F.col("item_b").isin(hot), F.pmod(F.xxhash64("basket"), _HOT_PAIR_PARTS))
+    parts = spread(seen.withColumn("part", part), [*pair, "part"], pair_count).groupBy(*pair, "part")
+    slack, is_candidate = F.max("slack").alias("slack"), F.expr("baskets + slack") >= min_baskets
+    counts = parts.agg(F.count("*").alias("baskets"), slack).where(is_candidate | F.isnotnull("part"))
+    return counts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"), slack).where(is_candidate), seen.drop("slack")
+
+
 def _pairs_in_tiles(tiled: DataFrame, basket: Sequence[str]) -> DataFrame:
     tile = [*basket, "tile"]
 

@@ -376,3 +376,16 @@ def test_more_lines_get_their_charges_in_more_tasks(cluster_like, tmp_path, deal
     with dealt_to_many_tasks(rows=len(headers) + len(details)):
         charges = orders.order_charge_allocation(cluster_like, folder).drop("line_total")
         assert_rows(charges, [(n, n // 2, 2, 1) for n in range(400)])
+
+
+@pytest.fixture(scope="module")
+def bundle_dir(tmp_path_factory):
+    """Twenty orders of the same five products, which makes 200 pairs."""
+    headers = [order(n, "2013-01-10") for n in range(20)]
+    details = [line(n, n // 5) | {"product_id": n % 5} for n in range(100)]
+    return write_tables(tmp_path_factory.mktemp("bundle"), sales_order_header=headers, sales_order_detail=details)
+
+
+def test_more_links_are_counted_by_more_tasks(spark, bundle_dir, dealt_to_many_tasks):
+    with dealt_to_many_tasks(rows=200):
+        assert_rows(baskets.product_affinity_groups(spark, bundle_dir), [(n, 0, 5) for n in range(5)])
