@@ -389,3 +389,9 @@ def bundle_dir(tmp_path_factory):
 def test_more_links_are_counted_by_more_tasks(spark, bundle_dir, dealt_to_many_tasks):
     with dealt_to_many_tasks(rows=200):
         assert_rows(baskets.product_affinity_groups(spark, bundle_dir), [(n, 0, 5) for n in range(5)])
+
+
+def test_hot_pairs_are_counted_in_parts_that_add_up(spark, bundle_dir, repeats_are_hot, dealt_to_many_tasks):
+    with dealt_to_many_tasks(rows=200):
+        pairs = baskets.products_bought_together(spark, bundle_dir)
+        assert_matches_sql(pairs, bundle_dir, mining_sql.PRODUCTS_BOUGHT_TOGETHER)
