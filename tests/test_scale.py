@@ -395,3 +395,9 @@ def test_hot_pairs_are_counted_in_parts_that_add_up(spark, bundle_dir, repeats_a
     with dealt_to_many_tasks(rows=200):
         pairs = baskets.products_bought_together(spark, bundle_dir)
         assert_matches_sql(pairs, bundle_dir, mining_sql.PRODUCTS_BOUGHT_TOGETHER)
+
+
+def test_more_sets_are_counted_by_more_tasks(spark, bundle_dir, dealt_to_many_tasks):
+    with dealt_to_many_tasks(rows=200):
+        sets = baskets.frequent_product_sets(spark, bundle_dir)
+        assert_matches_sql(sets, bundle_dir, mining_sql.FREQUENT_PRODUCT_SETS)
