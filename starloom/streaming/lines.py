@@ -17,7 +17,7 @@ from starloom.models.sales import (
     priced_lines,
     sales_fact,
 )
-from starloom.operators.merge import insert_missing, near_keys_of
+from starloom.operators.merge import cached, insert_missing, near_keys_of
 from starloom.operators.shape import conform, stack
 from starloom.operators.skew import lookup
 from starloom.scratch import materialize
@@ -102,21 +102,27 @@ def match_lines_with_orders(
         return lookup(stored, near(closed, stored), order, "left_anti")
 
     def apply(batch: Batch) -> None:
+        # Every pass over a batch reads all its columns, so whatever needs only the order ids takes them from a cache.
+        with cached(batch.rows.select(order, F.isnull("status").alias("is_line"))) as ids:
+            match(batch, ids)
+
+    def match(batch: Batch, ids: DataFrame) -> None:
+        line_ids, header_ids = ids.where("is_line"), ids.where("NOT is_line")
         new_lines = batch.rows.where(F.isnull("status")).select(*LINE_COLUMNS)
         new_headers = batch.rows.where(F.isnotnull("status")).select(*CLOSED_ORDER_COLUMNS)
         if batch.is_new_to(closed):
             numbered = new_headers.withColumn("closed_in_batch", F.lit(batch.number).cast("bigint"))
             insert_missing(closed, numbered, order, batch.progress)
             compact_if_due(closed)
-        orders = near(closed, batch.rows)
+        orders = near(closed, ids)
         if batch.is_new_to(target):
             just_closed = orders.where(F.col("closed_in_batch") == batch.number)
-            released = lookup(near(waiting, new_headers), just_closed, order, "inner")
-            matched = stack([lookup(new_lines, orders, order, "inner"), released]).where(is_shipped())
+            released = lookup(near(waiting, header_ids), just_closed, order, "inner")
+            matched = stack([lookup(new_lines, orders, order, "inner", like=line_ids), released]).where(is_shipped())
             complete = priced_lines(matched).withColumn("complete_at", F.greatest("modified_date", "closed_at"))
             target.append(target.gathered(conform(complete, MATCHED_LINE_COLUMNS)), batch.progress)
             compact_if_due(target)
         # Written last, because it is the table that tells whether the batch has been applied.
-        waiting.append(lookup(new_lines, orders, order, "left_anti"), batch.progress)
+        waiting.append(lookup(new_lines, orders, order, "left_anti", like=line_ids), batch.progress)
 
     return start_stream(arrivals, waiting, apply, every, fold=still_waiting)

@@ -205,3 +205,19 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, target):
         assert query.isActive and target.read().count() == 1
     finally:
         query.stop()
+
+
+def test_matching_reads_a_batch_only_a_few_times(spark, tmp_path, target):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    deliver(tmp_path, DETAIL, [line(1, 1)])
+    deliver(tmp_path, HEADER, [order(1, "2013-01-01")])
+    details, headers = (read_stream(spark, str(tmp_path / name), name) for name in (DETAIL, HEADER))
+    lines.match_lines_with_orders(details.mapInArrow(counting, details.schema), headers, target).awaitTermination()
+    assert target.read().count() == 1
+    assert 1 <= rows_read.value <= 7
