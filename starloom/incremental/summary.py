@@ -44,7 +44,8 @@ def upsert_monthly_sales(
     # This also catches up on a run that was stopped after it had written the journal.
     if last_run(table) < last_run(journal):
         pending = journal.read().where(F.col("run") > last_run(table)).withColumns(dict.fromkeys(RUNS, F.col("run")))
-        accumulate(table, _totals(pending), lambda rows: _totals(rows).where("line_count > 0"), journal.progress())
+        increments = pending.select(*KEYS, *MEASURES, *RUNS)
+        accumulate(table, increments, _rows_with_sales, journal.progress(), cache=False)
 
 
 def monthly_product_sales_upsert(
@@ -78,6 +79,10 @@ def _entries(journal: Table, load: Load, raw: Tables) -> DataFrame:
     return materialize(balances.where(" OR ".join(f"{name} != 0" for name in MEASURES)))
 
 
+def _rows_with_sales(rows: DataFrame) -> DataFrame:
+    return _totals(rows).where("line_count > 0")
+
+
 def _totals(rows: DataFrame) -> DataFrame:
     runs = F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
     return rows.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES), *runs)

@@ -1,11 +1,11 @@
 """Merging changes into a stored table by key. Only the partitions that they fall in are read and written.
 
 The table's partition must follow from the key, so that a key never moves between partitions, and
-`changes` must hold each key once. Null keys match each other.
+the `changes` of an upsert must hold each key once. Null keys match each other.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from heapq import nlargest
 from itertools import pairwise
 
@@ -100,15 +100,19 @@ def swap_rows(table: Table, removed: DataFrame, added: DataFrame, key: str, prog
 
 
 def accumulate(
-    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Mapping | None = None
+    table: Table,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    progress: Mapping | None = None,
+    cache: bool = True,
 ) -> None:
     """Fold increments into running figures.
 
     `combine` gets the stored rows of the affected partitions stacked on the increments, and returns
     one row per key. Applying the same increments twice would count them twice, so record in
-    `progress` what has been applied.
+    `progress` what has been applied. The increments are read twice; stored ones need no `cache` for that.
     """
-    with cached(changes):
+    with cached(changes) if cache else nullcontext():
         partitions = table.partitions_of(changes)
         stacked = table.read(partitions).unionByName(changes, allowMissingColumns=True)
         table.replace_partitions(table.gathered(conform(combine(stacked), table.columns())), partitions, progress)

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -184,3 +185,12 @@ def test_merging_the_same_responses_again_keeps_every_rate(spark, warehouse, awk
     again = rates.rate_history_upsert(spark, awkward_dir, warehouse)
     assert {row.merge_action for row in first} == {"inserted", "updated", "kept"}
     assert_rows(again, [(*row[:3], row.rate, "kept") for row in first])
+
+
+def test_a_load_groups_its_increments_only_once(spark, warehouse, tmp_path, monkeypatch):
+    grouped, table = Mock(wraps=summary._totals), warehouse.table("reports.monthly")
+    monkeypatch.setattr(summary, "_totals", grouped)
+    tables = {"sales_order_header": [order(1, "2013-03-01")], "sales_order_detail": [line(1, 1), line(2, 1)]}
+    summary.upsert_monthly_sales(table, raw_tables(spark, write_tables(tmp_path, **tables)))
+    assert_rows(table.read().select("line_count", "revenue"), [(2, 20)])
+    assert grouped.call_count == 1
