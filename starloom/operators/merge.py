@@ -12,9 +12,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.ranking import first_rows
 from starloom.operators.shape import conform
 from starloom.operators.sieve import split_by_keys
-from starloom.operators.skew import fits_broadcast, lookup
+from starloom.operators.skew import fits_broadcast, hot_keys, lookup, spread
 from starloom.warehouse import Table
 
 # A much longer condition makes the code of a scan too large for the JVM to compile, and every row many times slower.
@@ -72,8 +73,15 @@ def with_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def insert_missing(table: Table, rows: DataFrame, key: str, progress: Mapping | None = None) -> None:
     """Append one row for each key that is new. The key is never null, and rows that share it are copies."""
-    stored = near_keys_of(table.read(table.partitions_of(rows)), rows, key)
-    table.append(rows.dropDuplicates([key]).join(stored, key, "left_anti"), progress)
+    with cached(rows.select(key)) as keys:
+        stored = near_keys_of(table.read(table.partitions_of(keys)), keys, key)
+        # Dropping copies before the shuffle would hold a whole file in memory, so that is done only for hot keys.
+        if hot := hot_keys(keys, key):
+            is_hot = F.col(key).isin(hot).eqNullSafe(True)
+            rows = rows.where(~is_hot).unionByName(rows.where(is_hot).dropDuplicates([key]))
+        # One sort serves the removal of copies and the join.
+        distinct = first_rows(spread(rows, [key], keys.count() + stored.count()), [key], [key], 1, "_copy")
+        table.append(distinct.drop("_copy").join(stored, key, "left_anti"), progress)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], progress: Mapping | None = None) -> None:

@@ -401,3 +401,12 @@ def test_more_sets_are_counted_by_more_tasks(spark, bundle_dir, dealt_to_many_ta
     with dealt_to_many_tasks(rows=200):
         sets = baskets.frequent_product_sets(spark, bundle_dir)
         assert_matches_sql(sets, bundle_dir, mining_sql.FREQUENT_PRODUCT_SETS)
+
+
+def test_a_larger_batch_loses_its_copies_in_more_tasks(cluster_like, tmp_path, repeats_are_hot, dealt_to_many_tasks):
+    table = Warehouse(cluster_like, str(tmp_path)).table("live.lines")
+    table.replace(cluster_like.range(100).selectExpr("id", "-id AS amount"))
+    keys = cluster_like.range(3_000).selectExpr("if(id < 2000, id div 2, 500) AS id")
+    with dealt_to_many_tasks(rows=3_000):
+        merge.insert_missing(table, keys.selectExpr("id", "-id AS amount"), "id")
+    assert_rows(table.read(), [(n, -n) for n in range(1_000)])
