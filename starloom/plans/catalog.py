@@ -5,10 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.money import or_zero, total
 from starloom.models.calendar import LATER_EXTRACT_DAY
 from starloom.models.graph import AT_CLOSING, FACT_TABLE, warehouse_models
 from starloom.operators.shape import stack
+from starloom.operators.skew import lookup
 from starloom.plans.build import build_models
 from starloom.scratch import materialize
 from starloom.sources.catalog import later_state, raw_tables
@@ -37,11 +39,16 @@ def published_totals(spark: SparkSession) -> DataFrame:
             total("line_total_pln").alias("revenue_pln"),
         )
 
-    summaries = [summary(FACT_TABLE, fact.agg(*measures))]
-    for name, (key, fact_key) in DIMENSION_KEYS.items():
-        per_key = fact.groupBy(F.col(fact_key).alias(key)).agg(*measures)
-        summaries.append(summary(name, per_key.join(spark.table(name), key, "left_semi")))
-    return stack(summaries)
+    def known_keys(name: str) -> DataFrame:
+        key, fact_key = DIMENSION_KEYS[name]
+        return materialize(spark.table(name).selectExpr(f"{key} AS {fact_key}", f"true AS {flags[name]}").distinct())
+
+    # The amounts are added up once, for each combination of dimensions that a row can be reached from.
+    marked, flags = fact, {name: f"has_{fact_key}" for name, (_, fact_key) in DIMENSION_KEYS.items()}
+    for (_, fact_key), known in zip(DIMENSION_KEYS.values(), run_together(spark, known_keys, DIMENSION_KEYS)):
+        marked = lookup(marked, known, fact_key, like=fact)
+    totals = materialize(marked.groupBy(*flags.values()).agg(*measures))
+    return stack([summary(FACT_TABLE, totals), *(summary(name, totals.where(flag)) for name, flag in flags.items())])
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from starloom.incremental import corrections, sql
 from starloom.models.sql import FACT_SALES
 from starloom.operators.diff import apply_changes
-from starloom.plans.catalog import publish_star_schema, published_totals
+from starloom.plans.catalog import DIMENSION_KEYS, publish_star_schema, published_totals
 from starloom.plans.sql import LATER_STATE, TOTALS_AFTER_EACH_BUILD
 from starloom.sources.catalog import LATER_EXTRACTS, raw_tables
 from starloom.warehouse import Table
@@ -115,3 +115,22 @@ def test_the_names_show_the_newest_build_and_outlive_the_earlier_ones(spark, war
     (recipe,) = re.findall(r"```sql\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
     without_spark = duckdb.connect().sql(recipe.replace("/data/warehouse", warehouse.root))
     assert_rows(spark.table("main.fact_sales"), without_spark.fetchall())
+
+
+def test_the_published_totals_add_up_the_fact_only_once(spark, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    keys = (f"nullif(id, 0) AS {fact_key}" for _, fact_key in DIMENSION_KEYS.values())
+    fact = spark.range(10).selectExpr(*keys, "1.0 AS line_total", "2.0 AS line_total_pln")
+    # Each dimension holds null, 1 and 2, all of them twice.
+    members = spark.range(6).selectExpr("nullif(id div 2, 0)")
+    tables = {name: members.toDF(key) for name, (key, _) in DIMENSION_KEYS.items()}
+    monkeypatch.setattr(spark, "table", (tables | {"main.fact_sales": fact.mapInArrow(counting, fact.schema)}).get)
+    expected = [("main.fact_sales", 10, 10, 10, 20), *((name, 6, 2, 2, 4) for name in tables)]
+    assert_rows(published_totals(spark), expected)
+    assert rows_read.value <= 2 * 10
