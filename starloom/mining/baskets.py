@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starloom.functions.money import ratio
 from starloom.models.sales_data import SalesData
 from starloom.operators.components import connected_components
-from starloom.operators.itemsets import frequent_items, frequent_pairs, frequent_sets
-from starloom.operators.skew import lookup
+from starloom.operators.itemsets import frequent_items, frequent_pairs, frequent_sets, members_among
+from starloom.operators.skew import group_sizes, lookup
 from starloom.scratch import materialize
 
 
@@ -23,17 +23,19 @@ def _all_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     """The pairs that share at least `min_orders` baskets, with that number and each product's own."""
     products = materialize(frequent_items(members, min_orders))
-    found = frequent_pairs(lookup(members, products, "item", "left_semi"), min_orders).frequent
+    found = frequent_pairs(members_among(members, products), min_orders).frequent
     pairs = stored = materialize(found.toDF("product_a", "product_b", "pair_orders"))
+    pair_count = stored.count()
     for end in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}", "inner", like=stored)
+        orders = products.toDF(f"product_{end}", f"orders_{end}")
+        pairs = lookup(pairs, orders, f"product_{end}", "inner", like=stored, row_count=pair_count)
     return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Pairs of products that are ordered together, with confidence and lift, for cross-selling."""
     members = _all_members(spark, data_dir)
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
+    all_baskets = group_sizes(members, ["basket"]).agg(F.count("*")).scalar()
     return product_pairs(members, min_orders).withColumns(
         {
             "confidence_a_to_b": ratio("pair_orders", "orders_a"),
@@ -61,7 +63,7 @@ def product_affinity_groups(
     members = _all_members(spark, data_dir)
     overlaps = f"100 * pair_orders >= {min_overlap_percent} * (orders_a + orders_b - pair_orders)"
     links = product_pairs(members, min_orders).where(overlaps).selectExpr("product_a AS a", "product_b AS b")
-    products = members.selectExpr("item AS node").distinct()
+    products = group_sizes(members, ["item"]).selectExpr("item AS node")
     return products.join(connected_components(materialize(links)), "node", "left").selectExpr(
         "node AS product_id", "coalesce(component, node) AS group_id", "coalesce(size, 1) AS group_size"
     )

@@ -9,7 +9,7 @@ from starloom.models.graph import built_pricing, is_built, open_models
 from starloom.models.products import with_hierarchy
 from starloom.models.rates import daily_rates
 from starloom.models.sales import ORDER_COLUMNS, line_measures, sales_orders
-from starloom.operators.skew import lookup
+from starloom.operators.skew import in_bounded_tasks, lookup
 from starloom.sources.catalog import raw_tables
 from starloom.warehouse import Warehouse
 
@@ -35,12 +35,15 @@ class SalesData:
     @cached_property
     def orders(self) -> DataFrame:
         """One row per shipped order that has lines, with its `line_count`, `units` and `revenue`."""
-        return self._totals()
+        return self._totals(self._stored_lines)
 
     @cached_property
     def purchases(self) -> DataFrame:
-        """Like `orders`, with one row for each different `product_id` of an order."""
-        return self._totals("product_id")
+        """Like `orders`, with one row for each different `product_id` of an order.
+
+        These are nearly as many as the lines, so adding them up before the shuffle would only fill a task's memory.
+        """
+        return in_bounded_tasks(self._stored_lines, ["sales_order_id"], lambda lines: self._totals(lines, "product_id"))
 
     @cached_property
     def daily_rates(self) -> DataFrame:
@@ -49,16 +52,19 @@ class SalesData:
 
     def with_product(self, rows: DataFrame, *columns: Column) -> DataFrame:
         """Add `columns` of the raw product that each row's `product_id` names; nulls if it is unknown."""
-        stored_lines = self.lines if self._is_built else self.raw["sales_order_detail"]
-        return lookup(rows, self.raw["product"].select("product_id", *columns), "product_id", like=stored_lines)
+        return lookup(rows, self.raw["product"].select("product_id", *columns), "product_id", like=self._stored_lines)
 
     def with_category(self, rows: DataFrame) -> DataFrame:
         """Add the `product_name` and hierarchy of each row's `product_id`. An unknown product is in 'N/A'."""
         listed = self.with_product(rows, F.col("name").alias("product_name"), F.col("product_subcategory_id"))
         return with_hierarchy(listed, self.raw["product_subcategory"], self.raw["product_category"])
 
-    def _totals(self, *by: str) -> DataFrame:
+    @property
+    def _stored_lines(self) -> DataFrame:
+        return self.lines if self._is_built else self.raw["sales_order_detail"]
+
+    def _totals(self, lines: DataFrame, *by: str) -> DataFrame:
         if not self._is_built:
-            return sales_orders(self.raw["sales_order_header"], self.raw["sales_order_detail"], *by)
+            return sales_orders(self.raw["sales_order_header"], lines, *by)
         of_order = (F.any_value(name).alias(name) for name in ORDER_COLUMNS)
-        return self.lines.groupBy("sales_order_id", *by).agg(*line_measures(), *of_order)
+        return lines.groupBy("sales_order_id", *by).agg(*line_measures(), *of_order)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ranking import first_rows
 from starloom.operators.shape import stack
-from starloom.operators.skew import hot_keys, lookup, oversized_groups, spread
+from starloom.operators.skew import group_sizes, hot_keys, lookup, oversized_groups, spread
 from starloom.scratch import materialize
 
 BLOCK_SIZE = 128
@@ -39,7 +39,12 @@ class Pairs:
 
 def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     """The `item`s that are in at least `min_baskets` `baskets`, from distinct rows of `basket` and `item`."""
-    return _counted(members, ["item"], min_baskets)
+    return group_sizes(members, ["item"], "baskets").where(F.col("baskets") >= min_baskets)
+
+
+def members_among(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The members whose `item` is one of `items`. They are stored, since `frequent_pairs` reads them repeatedly."""
+    return materialize(lookup(members, items, "item", "left_semi", row_count=members.count()))
 
 
 def frequent_pairs(
@@ -55,16 +60,19 @@ def frequent_pairs(
         counts, seen = _candidate_pairs(_one_tile(members).withColumn("slack", F.lit(0)), stem, min_baskets)
         return Pairs(counts.drop("slack"), seen)
 
-    in_large = materialize(lookup(members, large, basket, "inner"))
+    member_count = members.count()
+    in_large = materialize(lookup(members, large, basket, "inner", row_count=member_count))
+    in_small = lookup(members, large, basket, "left_anti", row_count=member_count)
     largest = first_rows(in_large, item, [F.desc("group_size"), "basket"], min_baskets - 1, "rank")
     withheld = materialize(largest.groupBy(*item).agg(F.collect_list("basket").alias("withheld_from")))
-    small_tiles = _one_tile(_without_withheld(lookup(members, large, basket, "left_anti"), withheld, item))
-    large_tiles = _many_tiles(_without_withheld(in_large, withheld, item), basket, block_size)
+    small_tiles = _one_tile(_without_withheld(in_small, withheld, item, like=members))
+    large_tiles = _many_tiles(_without_withheld(in_large, withheld, item, like=in_large), basket, block_size)
     counts, seen = _candidate_pairs(stack([small_tiles, large_tiles]), stem, min_baskets)
 
     candidates = materialize(counts)
     unseen = _withheld_occurrences(candidates.where("slack > 0"), withheld, in_large, stem)
-    totals = stack([candidates, _counted(unseen, pair, 1)]).groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
+    parts = spread(stack([candidates, _counted(unseen, pair, 1)]), pair, candidates.count())
+    totals = parts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
     return Pairs(totals.where(F.col("baskets") >= min_baskets), seen.unionByName(unseen))
 
 
@@ -88,9 +96,10 @@ def _counted(rows: DataFrame, keys: Sequence[str], min_baskets: int) -> DataFram
     return rows.groupBy(*keys).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
-def _without_withheld(members: DataFrame, withheld: DataFrame, item: Sequence[str]) -> DataFrame:
+def _without_withheld(members: DataFrame, withheld: DataFrame, item: Sequence[str], like: DataFrame) -> DataFrame:
     """Drop the withheld rows. An item's `slack` is how many of its baskets go uncounted for that."""
-    marked = lookup(members, withheld, item).withColumn("withheld_from", F.coalesce("withheld_from", F.array()))
+    marked = lookup(members, withheld, item, like=like, row_count=like.count())
+    marked = marked.withColumn("withheld_from", F.coalesce("withheld_from", F.array()))
     return marked.where("NOT array_contains(withheld_from, basket)").withColumn("slack", F.size("withheld_from"))
 
 
@@ -120,7 +129,7 @@ def _candidate_pairs(tiled: DataFrame, stem: Sequence[str], min_baskets: int) ->
     """
     basket, pair = [*stem, "basket"], [*stem, "item_a", "item_b"]
     tiled = materialize(tiled.select(*basket, "tile", "item", "side", "slack"))
-    sizes = tiled.groupBy(*basket, "tile").agg(F.count("*").alias("n"))
+    sizes = group_sizes(tiled, [*basket, "tile"], "n")
     member_count, pair_count = (total or 0 for total in sizes.selectExpr("sum(n)", "sum(n * (n - 1) div 2)").first())
     seen = _pairs_in_tiles(spread(tiled, [*basket, "tile"], member_count), basket)
 

@@ -410,3 +410,26 @@ def test_a_larger_batch_loses_its_copies_in_more_tasks(cluster_like, tmp_path, r
     with dealt_to_many_tasks(rows=3_000):
         merge.insert_missing(table, keys.selectExpr("id", "-id AS amount"), "id")
     assert_rows(table.read(), [(n, -n) for n in range(1_000)])
+
+
+def test_more_lines_become_purchases_in_more_tasks(cluster_like, skewed_dir, repeats_are_hot, dealt_to_many_tasks):
+    expected = SalesData(cluster_like, skewed_dir).lines.groupBy("sales_order_id", "product_id").count().collect()
+    with dealt_to_many_tasks(rows=LINES):
+        purchases = SalesData(cluster_like, skewed_dir).purchases
+        assert_rows(purchases.select("sales_order_id", "product_id", "line_count"), expected)
+
+
+def test_more_groups_are_sized_by_more_tasks(cluster_like, repeats_are_hot, dealt_to_many_tasks):
+    rows = cluster_like.range(3_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id div 6 END AS key")
+    with dealt_to_many_tasks(rows=3_000):
+        sizes = skew.oversized_groups(rows, ["key"], 1)
+        assert_rows(sizes, [(-1, 1_000), (None, 1_000), *((key, 2) for key in range(500))])
+
+
+def test_baskets_meet_a_catalogue_too_large_to_broadcast_in_bounded_tasks(cluster_like, largest_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    members = cluster_like.range(6_000, numPartitions=30)
+    members = members.selectExpr("id div 2 AS basket", "if(id % 2 = 0, -1, id div 10) AS item")
+    assert_rows(baskets.product_pairs(members, 5), [(-1, item, 5, 3_000, 5) for item in range(600)])
+    assert max(largest for _, largest in largest_tasks) <= 600
