@@ -3,7 +3,7 @@ import logging
 import pytest
 
 from starloom.models.graph import open_models
-from starloom.quality import checks, raw, reconciliation, repair, sql, suites, timeliness
+from starloom.quality import checks, integer_keys, raw, reconciliation, repair, sql, suites, timeliness
 from starloom.sources.catalog import raw_tables
 from tests.samples import frame
 from tests.support import assert_matches_sql, assert_rows, by_key, physical_plan
@@ -93,6 +93,37 @@ def test_accepted_values_may_have_another_type_than_their_column(spark):
     assert_rows(failing, [("text", "x"), ("text", "3"), ("number", "3")])
 
 
+@pytest.mark.parametrize("keys_per_shard", [7, 400])
+def test_many_integer_keys_are_shuffled_packed_and_fail_alike(spark, monkeypatch, keys_per_shard):
+    extremes = frame(spark, "id bigint", [(2**63 - 1,), (2**63 - 1,), (2**63 - 2,), (-(2**63),), (None,)])
+    keys = "CASE id % 5 WHEN 0 THEN -7 WHEN 1 THEN NULL WHEN 2 THEN id div 15 ELSE id END AS id"
+    child = spark.range(1_500, numPartitions=3).selectExpr(keys).union(extremes)
+    tables = {
+        "child": child.selectExpr("id", "int(id % 100) AS small", "bigint(NULL) AS unset"),
+        "parent": spark.range(-20, 2_000).selectExpr("nullif(int(id div 2), 3) AS id", "string(id * 2) AS text"),
+    }
+    declared = [
+        *checks.key("child", "id", "small", "unset"),
+        *checks.relationships("child", "id", "parent"),
+        *checks.relationships("child", "small", "parent", "text"),
+        *checks.unique("parent", "id", "text"),
+    ]
+    values, results = (run(spark, tables, declared).collect() for run in (checks.failing_values, checks.run_checks))
+    assert ("child", "id", "unique", None, str(2**63 - 1), 2) in values
+    monkeypatch.setattr(integer_keys, "KEYS_PER_SHARD", keys_per_shard)
+    packed = checks.failing_values(spark, tables, declared)
+    assert "shard#" in physical_plan(packed)
+    assert_rows(packed, values)
+    assert_rows(checks.run_checks(spark, tables, declared), results)
+
+
+def test_a_check_of_many_keys_that_raises_is_singled_out(spark, tables, monkeypatch):
+    monkeypatch.setattr(integer_keys, "KEYS_PER_SHARD", 2)
+    tables["child"] = tables["child"].repartition(1).selectExpr("id", "if(id = 2, raise_error('stop'), id) AS broken")
+    results = checks.run_checks(spark, tables, checks.unique("child", "id", "broken"))
+    assert_rows(results.select("column_name", "failures"), [("id", 2), ("broken", None)])
+
+
 def test_an_unknown_kind_of_check_is_refused():
     with pytest.raises(ValueError, match="unknown check"):
         checks.Check("child", "id", "positive")

@@ -1,6 +1,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -134,3 +135,11 @@ def test_only_a_local_session_may_do_without_a_shared_folder(tmp_path, monkeypat
     session.sparkContext.master = "local[2]"
     shared_folder(session)
     assert Path(*session.sparkContext.setCheckpointDir.call_args.args).parent == tmp_path
+
+
+@pytest.mark.parametrize("partition_by", [None, "id % 2"])
+def test_labels_are_written_with_a_dictionary_but_ids_and_amounts_without(spark, warehouse, partition_by):
+    sales = spark.range(2_000, numPartitions=1).selectExpr("id % 4 AS id", "id % 3 * 1.5 AS amount", "'web' AS channel")
+    assert_rows(warehouse.replace("main.sales", sales, partition_by), sales.collect())
+    stored = pq.read_metadata(next(Path(warehouse.root).rglob("*.parquet"))).row_group(0)
+    assert ["DICTIONARY" in str(stored.column(at).encodings) for at in range(3)] == [False, False, True]
