@@ -31,10 +31,14 @@ _HOT_PAIR_PARTS = 256
 
 @dataclass(frozen=True)
 class Pairs:
-    """Pairs as `item_a` < `item_b`: the frequent ones with their `baskets`, and a superset of where they occur."""
+    """Pairs as `item_a` < `item_b`: the frequent ones with their `baskets`, and a superset of where they occur.
+
+    `occurrence_count` is about how many rows that superset has, known without making them.
+    """
 
     frequent: DataFrame
     occurrences: DataFrame
+    occurrence_count: int
 
 
 def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -57,8 +61,8 @@ def frequent_pairs(
     basket, item, pair = [*stem, "basket"], [*stem, "item"], [*stem, "item_a", "item_b"]
     large = oversized_groups(members, basket, block_size)
     if large is None:
-        counts, seen = _candidate_pairs(_one_tile(members).withColumn("slack", F.lit(0)), stem, min_baskets)
-        return Pairs(counts.drop("slack"), seen)
+        counts, seen, seen_count = _candidate_pairs(_one_tile(members).withColumn("slack", F.lit(0)), stem, min_baskets)
+        return Pairs(counts.drop("slack"), seen, seen_count)
 
     member_count = members.count()
     in_large = materialize(lookup(members, large, basket, "inner", row_count=member_count))
@@ -67,18 +71,18 @@ def frequent_pairs(
     withheld = materialize(largest.groupBy(*item).agg(F.collect_list("basket").alias("withheld_from")))
     small_tiles = _one_tile(_without_withheld(in_small, withheld, item, like=members))
     large_tiles = _many_tiles(_without_withheld(in_large, withheld, item, like=in_large), basket, block_size)
-    counts, seen = _candidate_pairs(stack([small_tiles, large_tiles]), stem, min_baskets)
+    counts, seen, seen_count = _candidate_pairs(stack([small_tiles, large_tiles]), stem, min_baskets)
 
     candidates = materialize(counts)
     unseen = _withheld_occurrences(candidates.where("slack > 0"), withheld, in_large, stem)
     parts = spread(stack([candidates, _counted(unseen, pair, 1)]), pair, candidates.count())
     totals = parts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
-    return Pairs(totals.where(F.col("baskets") >= min_baskets), seen.unionByName(unseen))
+    return Pairs(totals.where(F.col("baskets") >= min_baskets), seen.unionByName(unseen), seen_count)
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The sets of 2 to `max_size` items, as ascending `items`, that at least `min_baskets` `baskets` hold."""
-    members = lookup(members, materialize(frequent_items(members, min_baskets)), "item", "left_semi")
+    members = members_among(members, materialize(frequent_items(members, min_baskets)))
     stem, found = [], []
     for size in range(2, max_size + 1):
         pairs = frequent_pairs(members, min_baskets, stem, block_size)
@@ -87,7 +91,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block_siz
         if size == max_size or frequent.isEmpty():
             break
         stem = [*stem, f"stem_{size - 1}"]
-        grown = lookup(pairs.occurrences, frequent, whole_set, "left_semi")
+        grown = lookup(pairs.occurrences, frequent, whole_set, "left_semi", row_count=pairs.occurrence_count)
         members = materialize(grown.withColumnsRenamed({"item_a": stem[-1], "item_b": "item"}))
     return stack(found)
 
@@ -121,8 +125,8 @@ def _many_tiles(members: DataFrame, basket: Sequence[str], block_size: int) -> D
     )
 
 
-def _candidate_pairs(tiled: DataFrame, stem: Sequence[str], min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs whose `baskets` and `slack` together reach `min_baskets`, and where any pair was seen.
+def _candidate_pairs(tiled: DataFrame, stem: Sequence[str], min_baskets: int) -> tuple[DataFrame, DataFrame, int]:
+    """The pairs whose `baskets` and `slack` together reach `min_baskets`, where any pair was seen, and about how often.
 
     Most pairs occur once, so counting them before the shuffle would fill a task's memory and save
     little. The tiles tell beforehand how many there will be, and so how many tasks must count them.
@@ -136,10 +140,12 @@ def _candidate_pairs(tiled: DataFrame, stem: Sequence[str], min_baskets: int) ->
     # Only two hot items can make a hot pair. Such a pair is counted in parts, which are added up afterwards.
     hot = hot_keys(tiled, "item")
     part = F.when(F.col("item_a").isin(hot) & F.col("item_b").isin(hot), F.pmod(F.xxhash64("basket"), _HOT_PAIR_PARTS))
-    parts = spread(seen.withColumn("part", part), [*pair, "part"], pair_count).groupBy(*pair, "part")
+    # Without hot items `part` is a constant, and Spark would follow a shuffle by that with a second one.
+    parts = spread(seen.withColumn("part", part), [*pair, "part"] if hot else pair, pair_count).groupBy(*pair, "part")
     slack, is_candidate = F.max("slack").alias("slack"), F.expr("baskets + slack") >= min_baskets
     counts = parts.agg(F.count("*").alias("baskets"), slack).where(is_candidate | F.isnotnull("part"))
-    return counts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"), slack).where(is_candidate), seen.drop("slack")
+    counts = counts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"), slack).where(is_candidate)
+    return counts, seen.drop("slack"), pair_count
 
 
 def _pairs_in_tiles(tiled: DataFrame, basket: Sequence[str]) -> DataFrame:

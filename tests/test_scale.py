@@ -433,3 +433,30 @@ def test_baskets_meet_a_catalogue_too_large_to_broadcast_in_bounded_tasks(cluste
     members = members.selectExpr("id div 2 AS basket", "if(id % 2 = 0, -1, id div 10) AS item")
     assert_rows(baskets.product_pairs(members, 5), [(-1, item, 5, 3_000, 5) for item in range(600)])
     assert max(largest for _, largest in largest_tasks) <= 600
+
+
+def test_sets_are_grown_from_pairs_too_many_to_broadcast_in_bounded_tasks(cluster_like, largest_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    members = cluster_like.range(6_000, numPartitions=30).selectExpr("id div 3 AS basket", "id % 1200 AS item")
+    places = ([0, 1], [0, 2], [1, 2], [0, 1, 2])
+    expected = [([first + at for at in chosen], 5) for first in range(0, 1_200, 3) for chosen in places]
+    assert_rows(itemsets.frequent_sets(members, 5, 3), expected)
+    assert max(largest for _, largest in largest_tasks) <= 400
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_of_more_rows_joins_them_in_more_tasks(cluster_like, monkeypatch, how):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    rows, table = cluster_like.range(600), cluster_like.range(0, 900, 3)
+    joined = skew.lookup(rows, table, "id", how, row_count=600)
+    assert re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", physical_plan(joined)) == ["30", "30"]
+    assert_rows(joined, rows.join(table, "id", how).collect())
+
+
+def test_pairs_without_hot_items_are_counted_in_the_tasks_they_were_dealt_to(cluster_like, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    members = cluster_like.range(600).selectExpr("id div 2 AS basket", "id % 120 AS item")
+    pairs = itemsets.frequent_pairs(members, 5).frequent
+    assert re.findall(r"hashpartitioning\(item_a#.*, (\d+)\)", physical_plan(pairs)) == ["15"]
+    assert_rows(pairs, [(item, item + 1, 5) for item in range(0, 120, 2)])
